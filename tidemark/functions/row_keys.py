@@ -24,7 +24,7 @@ def encode_key(schema: StructType, columns: Sequence[str]) -> Column:
     complete = F.lit(True)
     parts = []
     for name in columns:
-        value = F.col(name)
+        value = F.col("`" + name.replace("`", "``") + "`")
         complete &= value.isNotNull()
         as_is = isinstance(schema[name].dataType, formatted_by_json)
         parts.append((value if as_is else value.cast("string")).alias(name))

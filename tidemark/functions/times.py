@@ -17,9 +17,9 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def moment(at: datetime) -> Column:
+def moment(at: datetime | None) -> Column:
     """A ``timestamp_ntz`` literal."""
-    return F.lit(at.isoformat()).cast("timestamp_ntz")
+    return F.lit(at and at.isoformat()).cast("timestamp_ntz")
 
 
 def whole_seconds(column: str) -> Column:
@@ -37,6 +37,6 @@ def hours(count: Column | str) -> Column:
     return F.make_dt_interval(F.lit(0), count)
 
 
-def hour_start(column: str) -> Column:
+def hour_start(column: Column | str) -> Column:
     """The start of the clock hour that a timestamp lies in."""
     return F.to_date(column).cast("timestamp_ntz") + hours(F.hour(column))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.changes import distinct_changes
 from tidemark.operators.skew import BLOCK, Groups, join_lookup
 from tidemark.operators.tracking import pending
+from tidemark.sources.scratch import materialize
 
 _ENTITY_BLOCK = ["entity_id", BLOCK]
 
@@ -26,22 +27,19 @@ def plan_runs(journal: DataFrame, version_log: DataFrame, limit: int) -> DataFra
         raise ValueError("A run must be allowed at least one change.")
     waiting = pending(journal, version_log)
     entities = Groups(waiting, ["entity_id"])
-    changes = distinct_changes(waiting, "mark")
-    commits = changes.groupBy("entity_id", "version").agg(F.count("*").alias("changes"))
+    ordinary, hot = entities.split(waiting)
 
     # Before its first commit, an entity has no run and no room.
-    blocks = entities.ordinary(commits).selectExpr("*", f"0 AS {BLOCK}", f"{limit}L AS fill", "0L AS runs")
-    if entities.any_hot:
-        hot = entities.hot_blocks(commits, ["version"])
-        blocks = blocks.unionByName(hot.join(_entry_states(hot, limit), _ENTITY_BLOCK))
-    run_numbers = (
-        blocks.repartition(*_ENTITY_BLOCK)
-        .sortWithinPartitions(*_ENTITY_BLOCK, "version")
-        .mapInPandas(partial(_number_runs, limit), "entity_id bigint, version bigint, run_no int")
-    )
-
-    runs = (
-        join_lookup(changes, run_numbers, ["entity_id", "version"])
+    first_block = f"0 AS {BLOCK}", f"{limit}L AS fill", "0L AS runs"
+    run_numbers = _run_numbers(_commit_sizes(ordinary).selectExpr("*", *first_block), limit)
+    if hot is not None:
+        blocks = entities.cut(_commit_sizes(hot), ["version"])
+        blocks = blocks.join(_entry_states(blocks, limit), _ENTITY_BLOCK)
+        run_numbers = run_numbers.union(_run_numbers(blocks.repartition(*_ENTITY_BLOCK), limit))
+
+    numbered = join_lookup(waiting, materialize(run_numbers), ["entity_id", "version"])
+    runs = materialize(
+        distinct_changes(numbered, "run_no", "mark")
         .groupBy("entity_id", "run_no", "mark")
         .agg(
             F.max("version").alias("until_version"),
@@ -59,6 +57,18 @@ def plan_runs(journal: DataFrame, version_log: DataFrame, limit: int) -> DataFra
     )
 
 
+def _commit_sizes(journal: DataFrame) -> DataFrame:
+    commits = distinct_changes(journal).groupBy("entity_id", "version")
+    return commits.agg(F.count("*").alias("changes"))
+
+
+def _run_numbers(blocks: DataFrame, limit: int) -> DataFrame:
+    """The ``run_no`` of every commit. All rows of a block must be in the same partition."""
+    return blocks.sortWithinPartitions(*_ENTITY_BLOCK, "version").mapInPandas(
+        partial(_number_runs, limit), "entity_id bigint, version bigint, run_no int"
+    )
+
+
 def _number_runs(limit: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Walk sorted commits; each block starts from the ``fill`` and ``runs`` that its rows carry."""
     current, fill, run_no = None, 0, 0
@@ -79,7 +89,9 @@ def _entry_states(hot: DataFrame, limit: int) -> DataFrame:
     """The ``fill`` of the open run and the number of ``runs`` so far at the start of each block."""
 
     def block_effect(block: pd.DataFrame) -> pd.DataFrame:
-        fills, opened = _pack_from_every_fill(block.sort_values("version")["changes"].to_numpy(), limit)
+        fills, opened = _pack_from_every_fill(
+            block.sort_values("version")["changes"].to_numpy(), limit
+        )
         return block[_ENTITY_BLOCK].head(1).assign(fills=[fills], opened=[opened])
 
     def chain(effects: pd.DataFrame) -> pd.DataFrame:
@@ -100,10 +112,12 @@ def _entry_states(hot: DataFrame, limit: int) -> DataFrame:
 
 
 def _pack_from_every_fill(sizes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each entry fill from 0 to ``limit``: the fill after these commits, and the runs opened."""
+    """For each entry fill up to ``limit``: the fill after these commits, and the runs opened."""
     ends = np.cumsum(sizes)
     begins = ends - sizes
-    next_start = np.maximum(np.searchsorted(ends, begins + limit, "right"), np.arange(len(sizes)) + 1)
+    next_start = np.maximum(
+        np.searchsorted(ends, begins + limit, "right"), np.arange(len(sizes)) + 1
+    )
     entry = np.arange(limit + 1)
     fills, opened = entry + ends[-1], np.zeros_like(entry)
     start = np.searchsorted(ends, limit - entry, "right")

@@ -15,6 +15,8 @@ OPERATIONS = ("I", "U", "D")
 KEY = ["entity_id", "row_key"]
 CHANGE = [*KEY, "version"]
 
+_KNOWN = "_known"
+
 
 def is_change() -> Column:
     """Whether a journal row has a key, a positive version and a known operation."""
@@ -31,19 +33,33 @@ def distinct_changes(journal: DataFrame, *columns: str) -> DataFrame:
     return valid_rows(journal).select(*CHANGE, *columns).distinct()
 
 
-def unseen_changes(changes: DataFrame, known: DataFrame | None) -> DataFrame:
-    """The distinct ``changes`` that are not among the ``known`` ones.
+def commit_span(changes: DataFrame) -> tuple[Column, Column]:
+    """The first and the last commit time, as literals that a file scan can skip by."""
+    span = changes.agg(F.min("commit_ts"), F.max("commit_ts")).first()
+    return moment(span[0]), moment(span[1])
+
+
+def first_arrivals(changes: DataFrame, *measures: Column) -> DataFrame:
+    """Each change once. A change that was delivered again keeps its first ``landed_ts``."""
+    content = [name for name in changes.columns if name not in ("landed_ts", _KNOWN)]
+    return changes.groupBy(*content).agg(F.min("landed_ts").alias("landed_ts"), *measures)
+
+
+def unseen_changes(changes: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``first_arrivals`` among ``changes`` that are not ``known`` yet.
 
     Copies share their commit time, so only that stretch of the known changes is read. A delivery
     therefore costs in proportion to the time that it spans, not to the whole history.
     """
-    if known is None:
-        return changes.distinct()
-    first, last = changes.agg(F.min("commit_ts"), F.max("commit_ts")).first()
-    if first is None:
-        return changes
-    overlap = known.where(F.col("commit_ts").between(moment(first), moment(last)))
-    return changes.distinct().join(overlap.select(*CHANGE).distinct(), CHANGE, "left_anti")
+    span = commit_span(changes)
+    overlap = known.where(F.col("commit_ts").between(*span))
+    if "commit_date" in known.columns:
+        overlap = overlap.where(F.col("commit_date").between(*map(F.to_date, span)))
+    # One aggregation over both sides drops the repeats and the known changes in a single shuffle.
+    both = changes.withColumn(_KNOWN, F.lit(False)).union(
+        overlap.select(*changes.columns, F.lit(True))
+    )
+    return first_arrivals(both, F.bool_or(_KNOWN).alias(_KNOWN)).where(~F.col(_KNOWN)).drop(_KNOWN)
 
 
 def net_operation(order: Column | str = "version") -> Column:
@@ -150,7 +166,7 @@ def with_key_columns(changes: DataFrame, key_schema: StructType) -> DataFrame:
 
 
 def unpack_keys(items: DataFrame, *columns: str) -> DataFrame:
-    """One row per key column of each ``row_key``: ``ordinal``, ``column_name`` and ``key_value``."""
+    """One row per key column of each ``row_key``: ``ordinal``, ``column_name``, ``key_value``."""
     members = F.posexplode(key_members("row_key")).alias("ordinal", "column_name", "key_value")
     return items.select(*columns, members).withColumn("ordinal", F.col("ordinal") + 1)
 
@@ -158,8 +174,9 @@ def unpack_keys(items: DataFrame, *columns: str) -> DataFrame:
 def key_lifetimes(journal: DataFrame) -> DataFrame:
     """Cut each key's history after every delete, and describe each piece as one life."""
     histories = Groups(journal, KEY).preceding(
-        distinct_changes(journal, "operation"),
+        journal,
         ["version"],
+        lambda rows: distinct_changes(rows, "operation"),
         deaths=(F.sum, F.expr("CAST(operation = 'D' AS INT)")),
     )
     life_no = F.expr("CAST(coalesce(deaths, 0) + 1 AS INT) AS life_no")

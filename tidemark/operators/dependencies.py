@@ -5,12 +5,16 @@ with more than ``spark.tidemark.groupRows`` references is solved by repeated joi
 shorten chains as they go.
 """
 
-from collections import Counter, defaultdict, deque
-from collections.abc import Callable
+from collections import Counter, deque
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidemark.operators.catalog import CATALOG_KEY, DATABASE
 from tidemark.operators.skew import join_lookup
@@ -18,9 +22,13 @@ from tidemark.session import group_limit
 from tidemark.sources.scratch import materialize
 
 _SOURCE = [*DATABASE, "source"]
-_PATHS = "server_name string, database_name string, table_no bigint, steps bigint, origin bigint"
+_PATHS = pa.schema(
+    dict.fromkeys(DATABASE, pa.string())
+    | dict.fromkeys(["table_no", "steps", "origin"], pa.int64())
+)
+_ROWS_PER_BATCH = 10_000
 
-# Going round a cycle would double a length for ever. No path without a cycle is this long.
+# Following a cycle would double a length for ever. No path without a cycle is this long.
 _LONGEST_PATH = 2**40
 
 
@@ -45,7 +53,7 @@ def truncation_order(catalog: DataFrame) -> DataFrame:
 
 
 def tracking_closure(catalog: DataFrame) -> DataFrame:
-    """The untracked tables that tracked ones lead to, with the nearest of these and the ``hops``."""
+    """The untracked tables that tracked ones lead to, with the ``hops`` from the nearest."""
     nearest = _solve(_references(catalog), _nearest_tracked_in_task, _nearest_tracked_by_joins)
     return (
         catalog.where("NOT tracked")
@@ -77,25 +85,36 @@ def _solve(
 ) -> DataFrame:
     """The best path to each table, as its number of ``steps`` and the table it starts from."""
 
-    def solve_database(key: tuple, edges: pa.Table) -> pa.Table:
-        targets, tracked = defaultdict(list), set()
-        for edge in edges.select(["source", "table_no", "tracked"]).to_pylist():
-            targets[edge["source"]].append(edge["table_no"])
-            if edge["tracked"]:
-                tracked.add(edge["source"])
-        paths = in_task(dict(targets), tracked)
-        numbers = [list(paths), [p[0] for p in paths.values()], [p[1] for p in paths.values()]]
-        columns = [pa.repeat(name, len(paths)) for name in key]
-        columns += [pa.array(values, pa.int64()) for values in numbers]
-        return pa.table(columns, [*CATALOG_KEY, "steps", "origin"])
+    def in_tasks(edges: DataFrame) -> DataFrame:
+        by_database = edges.repartition(*DATABASE).sortWithinPartitions(*DATABASE)
+        return by_database.mapInArrow(partial(_solve_databases, in_task), from_arrow_schema(_PATHS))
 
     sizes = references.groupBy(*DATABASE).count()
     large = sizes.where(F.col("count") > group_limit(references.sparkSession)).drop("count")
     if large.isEmpty():
-        return references.groupBy(*DATABASE).applyInArrow(solve_database, _PATHS)
-    small = join_lookup(references, large, DATABASE, "left_anti")
+        return in_tasks(references)
+    large = materialize(large)
     solved = by_joins(materialize(join_lookup(references, large, DATABASE, "left_semi")))
-    return small.groupBy(*DATABASE).applyInArrow(solve_database, _PATHS).unionByName(solved)
+    return in_tasks(join_lookup(references, large, DATABASE, "left_anti")).unionByName(solved)
+
+
+def _solve_databases(
+    solve: Callable[[dict, set], dict], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Solve the databases of a sorted partition, holding the edges of one at a time."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    found = []
+    for database, edges in groupby(rows, itemgetter(*DATABASE)):
+        targets, tracked = {}, set()
+        for edge in edges:
+            targets.setdefault(edge["source"], []).append(edge["table_no"])
+            if edge["tracked"]:
+                tracked.add(edge["source"])
+        found += [(*database, table, *path) for table, path in solve(targets, tracked).items()]
+        if len(found) >= _ROWS_PER_BATCH:
+            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_PATHS)))
+            found = []
+    yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_PATHS)))
 
 
 def _longest_paths_in_task(targets: dict, _tracked: set) -> dict:
@@ -165,7 +184,9 @@ def _advance(
         F.min("source").alias("source_before"),
         F.min("length").alias("length_before"),
     )
-    sources = paths.join(incoming, CATALOG_KEY, "full_outer").withColumnRenamed("table_no", "source")
+    sources = paths.join(incoming, CATALOG_KEY, "full_outer").withColumnRenamed(
+        "table_no", "source"
+    )
     retiring, improving = Observation(), Observation()
     walked = join_lookup(edges, materialize(sources), _SOURCE, "left")
     walked = materialize(walked.observe(retiring, F.expr("count_if(degree IS NULL) AS retired")))

@@ -42,6 +42,10 @@ _ENVELOPE_TEXTS = pa.struct(
     dict.fromkeys(["entity", *_HEADER_ELEMENTS], pa.string()) | {"changes": pa.list_(_CHANGE_TEXTS)}
 )
 
+# A key that needs no escaping at all, as most don't, becomes XML by a single replacement.
+_SIMPLE_MEMBER = r'"(?!context"|\w*_x)[A-Za-z_]\w*+":"[ -~&&[^"\\&<>]]*+"'
+_SIMPLE_KEY = rf"\A\{{{_SIMPLE_MEMBER}(?:,{_SIMPLE_MEMBER})*+\}}\z"
+
 _READABLE = r"""
     texts.processed RLIKE r'\A\s*\d{4}-\d\d-\d\d'
     AND try_cast(texts.processed AS TIMESTAMP_NTZ) IS NOT NULL
@@ -113,13 +117,18 @@ def encode_envelopes(
     envelope. Keys that are not JSON objects have no columns to write, and are left out.
     """
     wanted = join_lookup(changes, entities.select("entity_id"), "entity_id", "left_semi")
-    order = ["version", "row_key"]
     numbered = Groups(wanted, ["entity_id"]).preceding(
-        net_changes(wanted.where(is_json_object("row_key")), KEY), order, earlier=(F.sum, F.lit(1))
+        wanted.where(is_json_object("row_key")),
+        ["version", "row_key"],
+        lambda rows: net_changes(rows, KEY),
+        earlier=(F.sum, F.lit(1)),
     )
     chunks = ordered_list(
         numbered,
-        ["entity_id", F.expr(f"CAST(coalesce(earlier, 0) DIV {chunk_size} + 1 AS INT) AS chunk_no")],
+        [
+            "entity_id",
+            F.expr(f"CAST(coalesce(earlier, 0) DIV {chunk_size} + 1 AS INT) AS chunk_no"),
+        ],
         ["earlier"],
         separator="",
         measures=[F.max("version").alias("max_version"), F.count("*").alias("change_count")],
@@ -137,15 +146,19 @@ def encode_envelopes(
         entities.select("entity_id", F.concat_ws(".", "schema_name", "name").alias("entity"))
         .join(chunks, "entity_id", "left")
         .fillna({"chunk_no": 1, "change_count": 0})
-        .select("entity_id", "chunk_no", "entity", "max_version", "change_count", body.alias("body"))
+        .select(
+            "entity_id", "chunk_no", "entity", "max_version", "change_count", body.alias("body")
+        )
     )
 
 
 def _change_element() -> Column:
-    key_columns = F.transform(F.map_entries(key_members("row_key")), _key_element)
-    content = F.concat_ws("", xml.element("context", xml.base64_text("context")), key_columns)
-    opening = F.format_string('<change version="%d" operation="%s">', "version", "operation")
-    return F.concat(opening, content, F.lit("</change>"))
+    any_key = F.array_join(F.transform(F.map_entries(key_members("row_key")), _key_element), "")
+    simple_key = F.regexp_replace("row_key", r'[{,]"(\w+)":"([^"]*)"\}?', "<$1>$2</$1>")
+    key = F.when(F.col("row_key").rlike(_SIMPLE_KEY), simple_key).otherwise(any_key)
+    opening = F.expr("""concat('<change version="', version, '" operation="', operation, '">')""")
+    context = xml.element("context", xml.base64_text("context"))
+    return F.concat_ws("", opening, context, key, F.lit("</change>"))
 
 
 def _key_element(member: Column) -> Column:

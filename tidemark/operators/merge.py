@@ -112,11 +112,17 @@ def find_key_conflicts(
     )
     contested = (
         holders.groupBy(*alternate_keys)
-        .agg(F.expr("sum(_in_target) AS _stored"), F.expr("sum(_in_batch) AS _batch"), F.count("*").alias("_keys"))
+        .agg(
+            F.expr("sum(_in_target) AS _stored"),
+            F.expr("sum(_in_batch) AS _batch"),
+            F.count("*").alias("_keys"),
+        )
         .where("_keys > 1 AND _batch > 0")
     )
     return join_lookup(holders.where("_in_batch = 1"), contested, alternate_keys).select(
-        *names, F.expr("_stored - _in_target AS stored_holders"), F.expr("_batch - 1 AS batch_holders")
+        *names,
+        F.expr("_stored - _in_target AS stored_holders"),
+        F.expr("_batch - 1 AS batch_holders"),
     )
 
 

@@ -13,7 +13,7 @@ _LANES_PER_PARTITION = 8
 def assign_ids(
     rows: DataFrame, column: str, above: int, keys: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame:
-    """Add distinct ids greater than ``above``; among rows with equal ``keys`` they rise in ``order``.
+    """Add distinct ids greater than ``above``. Within equal ``keys`` they rise in ``order``.
 
     The keys are hashed to lanes, and each lane counts in steps of the number of lanes from its own
     offset. That leaves a few gaps, but needs neither a global sort nor a counting pass, and a

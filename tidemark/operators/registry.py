@@ -48,15 +48,17 @@ def validate_requests(requests: DataFrame, authorities: DataFrame, catalog: Data
         )
     )
     servers = databases.groupBy("server_key").agg(F.lit(True).alias("server_exists"))
-    facts = join_lookup(join_lookup(asked, locations, LOCATION, "left"), servers, "server_key", "left")
+    facts = join_lookup(
+        join_lookup(asked, locations, LOCATION, "left"), servers, "server_key", "left"
+    )
     return facts.select(*requests.columns, first_broken_rule(REQUEST_RULES).alias("error_number"))
 
 
 def merge_authorities(authorities: DataFrame, accepted: DataFrame, highest_id: int) -> DataFrame:
     """The authorities after the accepted requests, with the ``action`` taken on each.
 
-    Applying a name's requests in order comes to this: the first one sets the spelling, the retention
-    and the active flag of a new authority, and the last one sets the connection.
+    Applying a name's requests in order comes to this: the first one sets the spelling, the
+    retention and the active flag of a new authority, and the last one sets the connection.
     """
     on_insert = F.struct(
         "name", "retention_hours", F.expr("endpoint IS NOT NULL AND broker IS NOT NULL AS active")
@@ -79,7 +81,9 @@ def add_entities(
     are skipped.
     """
     listed = (
-        requests.select(fold("name").alias("name_key"), F.explode(tokens("table_list")).alias("entry"))
+        requests.select(
+            fold("name").alias("name_key"), F.explode(tokens("table_list")).alias("entry")
+        )
         .where(F.col("entry").rlike(r"\A[^.]+\.[^.]+\z"))
         .select(
             "name_key",
@@ -92,7 +96,9 @@ def add_entities(
     key = ["authority_id", "schema_name", "name"]
     unseen = missing_keys(entities, join_lookup(names, listed, "name_key"), key, upper_cols=key[1:])
     new_rows = assign_ids(unseen, "entity_id", highest_id, key)
-    return with_added(entities, new_rows.selectExpr("*", "false AS active", "0L AS min_valid_version"))
+    return with_added(
+        entities, new_rows.selectExpr("*", "false AS active", "0L AS min_valid_version")
+    )
 
 
 def find_tables(entities: DataFrame, authorities: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -118,7 +124,9 @@ def refresh_keys(
     )
     differing = (
         entities.select("entity_id")
-        .join(found.selectExpr("entity_id", "key_columns.column_name AS wanted"), "entity_id", "left")
+        .join(
+            found.selectExpr("entity_id", "key_columns.column_name AS wanted"), "entity_id", "left"
+        )
         .join(recorded, "entity_id", "left")
         .where("NOT wanted <=> recorded")
     )
@@ -142,7 +150,9 @@ def enabling_report(authorities: DataFrame, entities: DataFrame, catalog: DataFr
     named = catalog_by_name(catalog)
     databases = named.groupBy(*LOCATION).agg(F.bool_or("tracked").alias("any_tracked"))
     tables = named.groupBy(*LOCATION, *TABLE_NAME).agg(F.expr("count_if(NOT tracked) AS untracked"))
-    registered = locate(entities, authorities).groupBy("authority_id", *LOCATION, *TABLE_NAME).count()
+    registered = (
+        locate(entities, authorities).groupBy("authority_id", *LOCATION, *TABLE_NAME).count()
+    )
     counts = (
         join_lookup(registered, tables, LOCATION + TABLE_NAME, "left")
         .groupBy("authority_id")

@@ -29,24 +29,31 @@ _COMBINE = {
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``lookup`` that has few rows per key.
 
     The lookup is broadcast only if it is within the session's broadcast threshold. If the
     optimizer's estimate does not show that, it is written out and its files are measured. A larger
-    lookup is joined by a shuffle in which the hot keys are salted. ``how`` is ``inner``, ``left``,
+    lookup is joined by a shuffle in which the hot keys are salted; ``skewed_like`` may name a table
+    in which they are cheaper to find than in ``rows``. ``how`` is ``inner``, ``left``,
     ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     limit = broadcast_limit(rows.sparkSession)
     size = _estimated_bytes(lookup)
     if 0 < limit < size:
+        if _estimated_bytes(rows) <= limit:
+            return rows.join(lookup, keys, how)
         lookup = materialize(lookup)
         size = _estimated_bytes(lookup)
     if size <= limit:
-        return rows.join(lookup, keys, how)
-    return Groups(rows, keys).join(rows, lookup, how)
+        return rows.join(F.broadcast(lookup), keys, how)
+    return Groups(rows if skewed_like is None else skewed_like, keys).join(rows, lookup, how)
 
 
 class Groups:
@@ -72,22 +79,22 @@ class Groups:
             if size > largest
         }
 
-    @property
-    def any_hot(self) -> bool:
-        """Whether some group is too large for one task."""
-        return bool(self._salts)
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary groups, and those of hot groups if there are any.
 
-    def ordinary(self, rows: DataFrame) -> DataFrame:
-        """The rows of the groups that fit into one task."""
-        return rows.where(~self._bucket.isin(*self._salts)) if self.any_hot else rows
+        The ordinary rows come partitioned by group, so work within a group needs no more shuffles.
+        """
+        if not self._salts:
+            return rows.repartition(*self.by), None
+        is_hot = self._bucket.isin(*self._salts)
+        return rows.where(~is_hot).repartition(*self.by), rows.where(is_hot)
 
-    def hot_blocks(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-        """The rows of the hot groups, cut into stretches that ``BLOCK`` numbers in ``order``.
+    def cut(self, hot: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        """Cut hot groups into stretches of consecutive rows, which ``BLOCK`` numbers in ``order``.
 
         A group gets at most one block per shuffle partition. Spark samples the range boundaries,
         so the result is written out: every reader and every retry then sees the same blocks.
         """
-        hot = rows.where(self._bucket.isin(*self._salts))
         ranged = hot.repartitionByRange(self._partitions, *self.by, *order)
         return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
 
@@ -97,29 +104,35 @@ class Groups:
         Only the lookup rows of hot buckets are copied. A row's salt comes from the partition it is
         read from, which also separates identical rows and is the same when a task is retried.
         """
-        if not self.any_hot:
+        if not self._salts:
             return rows.join(lookup, self.by, how)
-        by_bucket = F.create_map(*(F.lit(n).cast("long") for p in self._salts.items() for n in p))
-        salts = F.coalesce(by_bucket[self._bucket], F.lit(1))
+        pairs = ", ".join(f"{bucket}L, {salts}" for bucket, salts in self._salts.items())
+        salts = F.coalesce(F.expr(f"map({pairs})")[self._bucket], F.lit(1))
         salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
         copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*self.by, _SALT], how).drop(_SALT)
 
     def preceding(
-        self, rows: DataFrame, order: Sequence[Column | str], **measures: Measure
+        self,
+        rows: DataFrame,
+        order: Sequence[Column | str],
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        **measures: Measure,
     ) -> DataFrame:
         """Add to each row aggregates over the rows before it in its group; null for the first.
 
-        Each measure is ``F.sum``, ``F.max`` or ``F.min`` with the column to aggregate. Ordinary
-        groups use one window. Hot groups use a window per block, and a second one over the block
+        Each measure is ``F.sum``, ``F.max`` or ``F.min`` with the column to aggregate. ``prepare``
+        may first de-duplicate or aggregate the rows within their groups. For ordinary groups all
+        this takes one shuffle. Hot groups use a window per block, and a second one over the block
         totals for what the earlier blocks carry into it.
         """
-        ordinary = self.ordinary(rows).withColumns(_over_preceding(measures, self.by, order))
-        if not self.any_hot:
+        ordinary, hot = self.split(rows)
+        ordinary = prepare(ordinary).withColumns(_over_preceding(measures, self.by, order))
+        if hot is None:
             return ordinary
 
         block_key = ["_group", BLOCK]
-        blocks = self.hot_blocks(rows, order).withColumn("_group", F.struct(*self.by))
+        blocks = self.cut(prepare(hot), order).withColumn("_group", F.struct(*self.by))
         of_totals = {f"_{name}": (total, f"_{name}") for name, (total, _) in measures.items()}
         carried = (
             blocks.groupBy(*block_key)
@@ -130,8 +143,10 @@ class Groups:
             name: _COMBINE[total](F.col(f"_{name}"), F.col(name))
             for name, (total, _) in measures.items()
         }
+        # Rows of one key compress so well that adaptive execution would merge the blocks again.
         hot = (
-            blocks.withColumns(_over_preceding(measures, block_key, order))
+            blocks.repartition(self._partitions, *block_key)
+            .withColumns(_over_preceding(measures, block_key, order))
             .join(carried, block_key)
             .withColumns(combined)
         )

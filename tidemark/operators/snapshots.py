@@ -36,8 +36,37 @@ def snapshot_differences(exports: DataFrame, keys: Sequence[str]) -> DataFrame:
     compared in one pass over each key's appearances, and only a SHA-256 digest of the payload is
     shuffled. The job fails if different rows of one export share a key.
     """
-    sequence = _export_sequence(exports)
-    payload = [name for name in exports.columns if name not in (*EXPORT_COLUMNS, *keys)]
+    listing = exports.groupBy("snapshot_no").agg(
+        F.max("source_version").alias("version"), F.max("taken_at").alias("commit_ts")
+    )
+    return _differences(exports.drop("taken_at", "source_version"), keys, listing)
+
+
+def capture_changes(
+    before: DataFrame,
+    after: DataFrame,
+    keys: Sequence[str],
+    version: int,
+    commit_ts: datetime,
+    context: bytes | None = None,
+) -> DataFrame:
+    """The journal rows, with typed keys, that lead from one state of a table to another."""
+    states = before.selectExpr("*", "1 AS snapshot_no").unionByName(
+        after.selectExpr("*", "2 AS snapshot_no")
+    )
+    listing = before.sparkSession.range(1, 3, numPartitions=1).select(
+        F.col("id").cast("int").alias("snapshot_no"),
+        F.lit(version).cast("long").alias("version"),
+        moment(commit_ts).alias("commit_ts"),
+    )
+    tag = F.lit(context).cast("binary").alias("context")
+    return _differences(states, keys, listing).select(
+        *keys, "version", "operation", tag, "commit_ts"
+    )
+
+
+def _differences(exports: DataFrame, keys: Sequence[str], listing: DataFrame) -> DataFrame:
+    payload = [name for name in exports.columns if name not in ("snapshot_no", *keys)]
     history = Window.partitionBy(*keys).orderBy("snapshot_no")
     appearances = (
         exports.select("snapshot_no", *keys, _digest(payload).alias("digest"))
@@ -60,39 +89,18 @@ def snapshot_differences(exports: DataFrame, keys: Sequence[str]) -> DataFrame:
         named_struct('export', next, 'operation', CASE
             WHEN NOT seen_after <=> next.snapshot_no THEN 'D' END)))"""
     return (
-        join_lookup(appearances, sequence, "snapshot_no")
+        join_lookup(appearances, _with_neighbours(listing), "snapshot_no")
         .selectExpr(*keys, events)
         .where("operation IS NOT NULL")
         .select("export.*", *keys, "operation")
     )
 
 
-def capture_changes(
-    before: DataFrame,
-    after: DataFrame,
-    keys: Sequence[str],
-    version: int,
-    commit_ts: datetime,
-    context: bytes | None = None,
-) -> DataFrame:
-    """The journal rows, with typed keys, that lead from one state of a table to another."""
-
-    def as_export(rows: DataFrame, number: int) -> DataFrame:
-        values = F.lit(number), moment(commit_ts), F.lit(version).cast("long")
-        return rows.withColumns(dict(zip(EXPORT_COLUMNS, values)))
-
-    differences = snapshot_differences(as_export(before, 1).unionByName(as_export(after, 2)), keys)
-    tag = F.lit(context).cast("binary").alias("context")
-    return differences.select(*keys, "version", "operation", tag, "commit_ts")
-
-
-def _export_sequence(exports: DataFrame) -> DataFrame:
-    """One row per export, which describes it (``this``) and its successor (``next``)."""
+def _with_neighbours(listing: DataFrame) -> DataFrame:
+    """Describe each export (``this``) and its successor (``next``). There is one row per export."""
     in_order = Window.orderBy("snapshot_no")
     return (
-        exports.groupBy("snapshot_no")
-        .agg(F.max("source_version").alias("version"), F.max("taken_at").alias("commit_ts"))
-        .withColumn("previous_version", F.lag("version").over(in_order))
+        listing.withColumn("previous_version", F.lag("version").over(in_order))
         .withColumn("this", F.struct("snapshot_no", "previous_version", "version", "commit_ts"))
         .select(
             "snapshot_no",

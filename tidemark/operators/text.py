@@ -9,7 +9,7 @@ from tidemark.functions.text import distinct_tokens, fill_placeholders, ordered_
 
 
 def split_distinct(rows: DataFrame, column: str, delimiter: str = ",") -> DataFrame:
-    """Replace a text column by one row per distinct token: ``token_index``, ``token``, ``alpha``."""
+    """Replace a text column by a row per distinct token: ``token_index``, ``token``, ``alpha``."""
     others = [name for name in rows.columns if name != column]
     parts = F.posexplode(distinct_tokens(column, delimiter)).alias("token_index", "token")
     return (

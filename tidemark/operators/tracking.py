@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.errors import Problem
@@ -105,6 +105,12 @@ def check_entities(
     return facts.select("entity_id", "authority_id", "mark", error_number)
 
 
+def refusal_reason() -> Column:
+    """The ``error_number`` of a failed check as a word, such as ``inactive`` or ``stale``."""
+    cases = (f"WHEN {check.number} THEN '{check.name.lower()}'" for check in EXTRACTION_CHECKS)
+    return F.expr(f"CASE error_number {' '.join(cases)} END")
+
+
 def extract_authority(journal: DataFrame, checked: DataFrame) -> DataFrame:
     """The net changes of the entities that passed ``check_entities``, each from its own mark."""
     eligible = checked.where("error_number IS NULL").select("entity_id", "authority_id", "mark")

@@ -67,7 +67,9 @@ def minimal_unique_keys(
 
 
 def _uniqueness(rows: DataFrame, candidates: Candidates, by: Sequence[str]) -> DataFrame:
-    names = F.element_at(F.lit([list(candidate) for candidate in candidates]), F.col("candidate_no"))
+    names = F.element_at(
+        F.lit([list(candidate) for candidate in candidates]), F.col("candidate_no")
+    )
     return (
         _value_counts(rows, candidates, by)
         .groupBy(*by, "candidate_no")
@@ -77,7 +79,7 @@ def _uniqueness(rows: DataFrame, candidates: Candidates, by: Sequence[str]) -> D
 
 
 def _value_counts(rows: DataFrame, candidates: Candidates, by: Sequence[str]) -> DataFrame:
-    """The ``copies`` of each value of each candidate, for all candidates in one scan and shuffle."""
+    """The ``copies`` of each value of each candidate, all in one scan and one shuffle."""
     used = list(dict.fromkeys(name for candidate in candidates for name in candidate))
     # Spark's id of a grouping set has a bit set for each column that the set leaves out.
     numbers_by_set = {}

@@ -16,7 +16,7 @@ from tidemark.functions.times import moment, utc_now
 from tidemark.operators.changes import summarize_changes
 from tidemark.operators.merge import DUPLICATE_KEY_MESSAGE
 from tidemark.operators.numbering import assign_ids
-from tidemark.operators.quarantine import error_records, flag
+from tidemark.operators.quarantine import error_records
 from tidemark.operators.skew import join_lookup
 from tidemark.operators.tracking import logged_items
 from tidemark.sources.store import Store
@@ -48,12 +48,21 @@ def log_errors(store: Store, flagged: DataFrame, operator: str) -> DataFrame:
     return store.append(ERRORS, error_records(flagged, operator))
 
 
+def log_error(store: Store, number: int, operator: str, **details) -> None:
+    """Append one error record, whose payload holds ``details``."""
+    log_errors(store, _single_row(store, error_number=number, **details), operator)
+
+
 def log_new_errors(store: Store, flagged: DataFrame, operator: str) -> DataFrame:
     """Like ``log_errors``, but skip the rows that an earlier run of ``operator`` has reported."""
     records = error_records(flagged, operator)
     if not store.is_blank(ERRORS):
-        identity = F.unhex(F.sha2(F.concat_ws(" ", "error_number", "payload"), 256)).alias("identity")
-        reported = store.read(ERRORS).where(F.col("operator") == operator).select(identity).distinct()
+        identity = F.unhex(F.sha2(F.concat_ws(" ", "error_number", "payload"), 256)).alias(
+            "identity"
+        )
+        reported = (
+            store.read(ERRORS).where(F.col("operator") == operator).select(identity).distinct()
+        )
         records = join_lookup(records.select("*", identity), reported, "identity", "left_anti")
     return store.append(ERRORS, records.drop("identity"))
 
@@ -75,7 +84,9 @@ def append_item_log(
     store: Store, items: DataFrame, keys: Sequence[str] = ("run_id", "row_key")
 ) -> DataFrame:
     """Number items, which ``keys`` identify, and add them to the item log."""
-    return store.append(ITEM_LOG, assign_ids(items, "item_id", store.highest_id(ITEM_LOG, "item_id"), keys))
+    return store.append(
+        ITEM_LOG, assign_ids(items, "item_id", store.highest_id(ITEM_LOG, "item_id"), keys)
+    )
 
 
 def append_version_log(
@@ -107,12 +118,17 @@ def log_runs(
 
 
 def log_single_run(
-    store: Store, entity_id: int, items: DataFrame, version_if_empty: int | None = None
+    store: Store,
+    entity_id: int,
+    items: DataFrame,
+    mark_before: int | None = None,
+    version_if_empty: int | None = None,
 ) -> Extraction:
     """Store ``items`` as one run of an entity."""
-    run_id = F.lit(_highest_run_id(store) + 1).cast("long").alias("run_id")
-    run = store.spark.range(1).select(run_id, F.lit(entity_id).cast("long").alias("entity_id"))
-    return log_runs(store, run, items.select("*", run_id), version_if_empty=version_if_empty)
+    run_id = _highest_run_id(store) + 1
+    run = _single_row(store, run_id=run_id, entity_id=entity_id, mark_before=mark_before)
+    items = items.withColumn("run_id", F.lit(run_id))
+    return log_runs(store, run, items, version_if_empty=version_if_empty)
 
 
 def committed_items(store: Store, *run_columns: str) -> DataFrame:
@@ -125,11 +141,14 @@ def _highest_run_id(store: Store) -> int:
     return max(store.highest_id(table, "run_id") for table in (VERSION_LOG, ITEM_LOG))
 
 
+def _single_row(store: Store, **values) -> DataFrame:
+    columns = (F.lit(value).alias(name) for name, value in values.items())
+    return store.spark.range(1, numPartitions=1).select(*columns)
+
+
 def _record_failure(store: Store, operator: str, error: Exception) -> None:
     try:
-        cause = store.spark.range(1).select(
-            F.lit(type(error).__name__).alias("exception"), F.lit(str(error)).alias("message")
-        )
-        log_errors(store, flag(cause, Problem.JOB_FAILED), operator)
+        details = {"exception": type(error).__name__, "message": str(error)}
+        log_error(store, Problem.JOB_FAILED.number, operator, **details)
     except Exception:
         _log.exception("Could not record the failure of %s", operator)

@@ -20,7 +20,9 @@ CAPTURED_JOURNAL = Table(
 
 
 @job
-def capture_snapshots(store: Store, entity_id: int, exports: DataFrame, keys: Sequence[str]) -> DataFrame:
+def capture_snapshots(
+    store: Store, entity_id: int, exports: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """Append the differences of the exports that were not captured yet; return the new rows.
 
     ``exports`` must still hold the last captured one, which the next is compared with.
@@ -34,8 +36,12 @@ def capture_snapshots(store: Store, entity_id: int, exports: DataFrame, keys: Se
             raise ValueError(f"Export {captured} is needed to capture export {baseline}.")
         store.set_position(f"captured/{entity_id}", latest)
 
-    events = project_change_keys(snapshot_differences(exports, keys), keys, "snapshot_no", "commit_ts")
-    return store.append(CAPTURED_JOURNAL, events.withColumn("entity_id", F.lit(entity_id).cast("long")))
+    events = project_change_keys(
+        snapshot_differences(exports, keys), keys, "snapshot_no", "commit_ts"
+    )
+    return store.append(
+        CAPTURED_JOURNAL, events.withColumn("entity_id", F.lit(entity_id).cast("long"))
+    )
 
 
 @job

@@ -23,12 +23,17 @@ DURATION_MODEL = Table("duration_model", "intercept double, slope double, traini
 
 
 def export_envelopes(
-    store: Store, folder: str, processed: datetime | None = None, chunk_size: int = CHANGES_PER_ENVELOPE
+    store: Store,
+    folder: str,
+    processed: datetime | None = None,
+    chunk_size: int = CHANGES_PER_ENVELOPE,
 ) -> DataFrame:
     """Write the pending changes of active entities as envelopes to a new folder. No mark moves."""
     waiting = pending(store.read(JOURNAL), store.read(VERSION_LOG))
     active = store.read(ENTITIES).where("active")
-    return materialize(encode_envelopes(waiting, active, processed or utc_now(), chunk_size), folder)
+    return materialize(
+        encode_envelopes(waiting, active, processed or utc_now(), chunk_size), folder
+    )
 
 
 def export_manifests(store: Store, folder: str) -> DataFrame:
@@ -45,7 +50,9 @@ def update_key_sketches(store: Store) -> DataFrame:
     sketches = daily_key_sketches(store.read(JOURNAL), store.read(ENTITIES))
     if not store.is_blank(KEY_SKETCHES):
         days = sketches.unionByName(store.read(KEY_SKETCHES)).groupBy("authority_id", "commit_date")
-        sketches = days.agg(F.max("max_version").alias("max_version"), F.hll_union_agg("sketch").alias("sketch"))
+        sketches = days.agg(
+            F.max("max_version").alias("max_version"), F.hll_union_agg("sketch").alias("sketch")
+        )
     return store.replace(KEY_SKETCHES, sketches)
 
 

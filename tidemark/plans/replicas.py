@@ -25,7 +25,12 @@ def create_replica(store: Store, name: str, rows: DataFrame, version: int = 0) -
 
 @job
 def refresh_replica(
-    store: Store, replica: Table, entity_id: int, source: DataFrame, keys: Sequence[str], version: int
+    store: Store,
+    replica: Table,
+    entity_id: int,
+    source: DataFrame,
+    keys: Sequence[str],
+    version: int,
 ) -> DataFrame:
     """Advance a copy to ``version``, at which ``source`` was read, touching only changed keys.
 

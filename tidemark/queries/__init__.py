@@ -5,3 +5,44 @@ store under ``spark.checkpoint.dir``, and never changes the folder. Where SQL ca
 a constant ending in ``_SQL`` follows the query; it is written for DuckDB, with the tables as views,
 and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidemark.queries import (
+    audits,
+    documents,
+    estimates,
+    exports,
+    extraction,
+    monitoring,
+    netting,
+    registry,
+    streams,
+    upkeep,
+)
+
+AREAS = (
+    extraction,
+    netting,
+    registry,
+    upkeep,
+    exports,
+    documents,
+    audits,
+    monitoring,
+    estimates,
+    streams,
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the area modules."""
+    return {
+        name: function
+        for area in AREAS
+        for name, function in inspect.getmembers(area, inspect.isfunction)
+        if function.__module__ == area.__name__ and not name.startswith("_")
+    }

@@ -101,7 +101,8 @@ JOURNAL_ORDER_VIOLATIONS_SQL = f"""
 WITH {CHANGES},
 placed AS (
     SELECT *,
-        lag(operation) OVER (PARTITION BY entity_id, row_key ORDER BY version) AS previous_operation,
+        lag(operation) OVER (PARTITION BY entity_id, row_key ORDER BY version)
+            AS previous_operation,
         max(commit_ts) OVER (PARTITION BY entity_id ORDER BY version
             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
     FROM changes)

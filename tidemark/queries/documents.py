@@ -100,7 +100,8 @@ steps(statement_id, statement_text, parameters, done) AS (
     FROM statement_calls LEFT JOIN lists USING (statement_id)
     UNION ALL
     SELECT statement_id,
-        coalesce(replace(statement_text, '{{' || done || '}}', parameters[done + 1]), statement_text),
+        coalesce(replace(statement_text, '{{' || done || '}}', parameters[done + 1]),
+            statement_text),
         parameters, done + 1
     FROM steps WHERE done < len(parameters))
 SELECT statement_id, statement_text FROM steps WHERE done = len(parameters)"""

@@ -9,7 +9,9 @@ from tidemark.queries.common import new_store, read
 from tidemark.reports import estimates, forecast, profiles
 from tidemark.sources.tables import ENTITIES, JOURNAL, SNAPSHOTS, VERSION_LOG
 
-SCREENED_KEYS = [["site_no"], ["sku"], ["barcode"], ["counted_at"], ["site_no", "sku"], ["sku", "counted_at"]]
+SCREENED_KEYS = [
+    ["site_no"], ["sku"], ["barcode"], ["counted_at"], ["site_no", "sku"], ["sku", "counted_at"]
+]
 TRAINING_END = datetime(2024, 5, 4)
 
 
@@ -40,7 +42,7 @@ GROUP BY ALL HAVING 1000 * count(*) > (SELECT count(row_key) FROM change_journal
 
 
 def fit_run_duration(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn from early runs how time depends on size, and flag later ones that were far too slow."""
+    """Learn from early runs how time depends on size, and flag later, far slower ones."""
     store = new_store(spark, folder, VERSION_LOG)
     publishing.train_duration_model(store, TRAINING_END)
     return publishing.score_runs(store, TRAINING_END)

@@ -55,7 +55,9 @@ def capture_and_extract(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark, folder)
     capture.capture_snapshots(store, BIN_ENTITY, SNAPSHOTS.read(spark, folder), BIN_KEY)
     items = capture.extract_captured(store, BIN_ENTITY).items
-    return with_key_columns(items, BIN_KEY_SCHEMA).select(*BIN_KEY, "operation", "version", "events")
+    return with_key_columns(items, BIN_KEY_SCHEMA).select(
+        *BIN_KEY, "operation", "version", "events"
+    )
 
 
 CAPTURE_AND_EXTRACT_SQL = f"""
@@ -70,7 +72,9 @@ FROM differences GROUP BY ALL"""
 def apply_changes_to_replica(spark: SparkSession, folder: str) -> DataFrame:
     """Bring a copy of export 2 up to export 4, touching only the keys that the journal reports."""
     exports, store = SNAPSHOTS.read(spark, folder), new_store(spark, folder, JOURNAL)
-    replica = replicas.create_replica(store, "bins", snapshot(exports, 2), snapshot_version(exports, 2))
+    replica = replicas.create_replica(
+        store, "bins", snapshot(exports, 2), snapshot_version(exports, 2)
+    )
     refreshed = replicas.refresh_replica(
         store, replica, BIN_ENTITY, snapshot(exports, 4), BIN_KEY, snapshot_version(exports, 4)
     )
@@ -157,7 +161,9 @@ def replace_child_rows(spark: SparkSession, folder: str) -> DataFrame:
     """For the skus that were being counted in export 1, take all their bins from export 4."""
     rows = SNAPSHOTS.read(spark, folder).select("sku", "site_no", *MERGED_COLUMNS, "snapshot_no")
     target, incoming = rows.where("snapshot_no = 1"), rows.where("snapshot_no = 4")
-    return merge.replace_children(target, incoming, target.where("status = 'counting'"), ["sku"]).distinct()
+    return merge.replace_children(
+        target, incoming, target.where("status = 'counting'"), ["sku"]
+    ).distinct()
 
 
 REPLACE_CHILD_ROWS_SQL = f"""
@@ -225,7 +231,8 @@ def minimal_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
 MINIMAL_UNIQUE_KEYS_SQL = f"""
 WITH {BINS},
 sets AS (
-    SELECT mask, [bit + 1 FOR bit IN range({len(SEARCHED_COLUMNS)}) IF mask >> bit & 1 = 1] AS places
+    SELECT mask,
+        [bit + 1 FOR bit IN range({len(SEARCHED_COLUMNS)}) IF mask >> bit & 1 = 1] AS places
     FROM range(1, {2 ** len(SEARCHED_COLUMNS)}) masks(mask)),
 projected AS (
     SELECT snapshot_no, mask, places,
@@ -238,7 +245,8 @@ SELECT snapshot_no, array_to_string(list_select({SEARCHED_COLUMNS}, places), ',
     len(places)::INT AS column_count, has_nulls
 FROM unique_sets u WHERE NOT EXISTS (
     FROM unique_sets part
-    WHERE part.snapshot_no = u.snapshot_no AND part.mask != u.mask AND part.mask & u.mask = part.mask)"""
+    WHERE part.snapshot_no = u.snapshot_no
+        AND part.mask != u.mask AND part.mask & u.mask = part.mask)"""
 
 
 def composite_reference_orphans(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,7 +261,8 @@ orphans AS (
     SELECT snapshot_no, site_no, sku, refill_site_no, refill_sku FROM bins b
     WHERE refill_site_no IS NOT NULL AND refill_sku IS NOT NULL AND NOT EXISTS (
         FROM bins p
-        WHERE p.snapshot_no = b.snapshot_no AND p.site_no = b.refill_site_no AND p.sku = b.refill_sku))"""
+        WHERE p.snapshot_no = b.snapshot_no
+            AND p.site_no = b.refill_site_no AND p.sku = b.refill_sku))"""
 COMPOSITE_REFERENCE_ORPHANS_SQL = f"WITH {_ORPHANS} SELECT * FROM orphans"
 
 
@@ -263,7 +272,11 @@ def cascade_orphans(spark: SparkSession, folder: str) -> DataFrame:
         new_store(spark, folder), SNAPSHOTS, SNAPSHOTS.read(spark, folder), REFILL
     )
     return removed.selectExpr(
-        "snapshot_no", *BIN_KEY, "depth", "missing.site_no AS missing_site_no", "missing.sku AS missing_sku"
+        "snapshot_no",
+        *BIN_KEY,
+        "depth",
+        "missing.site_no AS missing_site_no",
+        "missing.sku AS missing_sku",
     )
 
 

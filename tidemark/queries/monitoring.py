@@ -47,12 +47,15 @@ CHANGE_VOLUME_ROLLUP_SQL = f"""
 WITH {CHANGES}
 SELECT commit_ts::DATE AS commit_date, authority_id, entity_id, {OPERATION_COUNTS},
     count(DISTINCT (entity_id, row_key)) AS changed_keys, count(*) / changed_keys AS changes_per_key
-FROM changes JOIN entities USING (entity_id) GROUP BY commit_date, ROLLUP (authority_id, entity_id)"""
+FROM changes JOIN entities USING (entity_id)
+GROUP BY commit_date, ROLLUP (authority_id, entity_id)"""
 
 
 def summarize_pending_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The backlog of each source: how many net changes wait, and since when."""
-    return health.backlog_by_authority(*read(spark, folder, JOURNAL, VERSION_LOG, ENTITIES, AUTHORITIES))
+    return health.backlog_by_authority(
+        *read(spark, folder, JOURNAL, VERSION_LOG, ENTITIES, AUTHORITIES)
+    )
 
 
 SUMMARIZE_PENDING_CHANGES_SQL = f"""
@@ -137,10 +140,11 @@ def error_bursts(spark: SparkSession, folder: str) -> DataFrame:
 
 ERROR_BURSTS_SQL = """
 WITH timed AS (
-    SELECT *, upper(rtrim(machine_name, ' ')) AS machine FROM error_log WHERE logged_at IS NOT NULL),
+    SELECT *, upper(rtrim(machine_name, ' ')) AS machine
+    FROM error_log WHERE logged_at IS NOT NULL),
 flagged AS (
-    SELECT *, logged_at > INTERVAL 300 SECONDS
-        + lag(logged_at) OVER (PARTITION BY machine, error_number ORDER BY logged_at, error_id) AS opens
+    SELECT *, logged_at > INTERVAL 300 SECONDS + lag(logged_at)
+        OVER (PARTITION BY machine, error_number ORDER BY logged_at, error_id) AS opens
     FROM timed),
 numbered AS (
     SELECT *, count(*) FILTER (opens)

@@ -64,7 +64,7 @@ FROM bin_changes GROUP BY site_no, upper(rtrim(sku, ' '))"""
 
 
 def changes_from_other_writers(spark: SparkSession, folder: str) -> DataFrame:
-    """The pending feed without the keys that only the replica wrote, so that they don't echo back."""
+    """The pending feed without the keys that only the replica wrote, which would echo back."""
     waiting = pending(*read(spark, folder, JOURNAL, VERSION_LOG))
     distinct = distinct_changes(waiting, "operation", "context")
     return changes.net_foreign_changes(distinct, REPLICA_CONTEXT.encode()).drop("context")
@@ -114,7 +114,8 @@ SELECT entity_id, row_key, max(version) AS version,
     CASE WHEN last(operation ORDER BY version, item_id) = 'D' THEN 'D'
         WHEN first(operation ORDER BY version, item_id) = 'I' THEN 'I' ELSE 'U' END AS operation,
     count(DISTINCT run_id) AS runs
-FROM logged WHERE started >= '{CONSUMER_AWAY_SINCE}' AND operation IN ('I', 'U', 'D') GROUP BY ALL"""
+FROM logged WHERE started >= '{CONSUMER_AWAY_SINCE}' AND operation IN ('I', 'U', 'D')
+GROUP BY ALL"""
 
 
 def key_audit_trails(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +127,8 @@ KEY_AUDIT_TRAILS_SQL = f"""
 WITH {LOGGED}
 SELECT entity_id, row_key, count(*) AS entries, min(started) AS first_reported,
     string_agg(operation || '@' || version, ', ' ORDER BY version, operation) AS trail
-FROM (SELECT entity_id, row_key, version, operation, min(started) AS started FROM logged GROUP BY ALL)
+FROM (SELECT entity_id, row_key, version, operation, min(started) AS started
+      FROM logged GROUP BY ALL)
 GROUP BY ALL"""
 
 

@@ -1,7 +1,6 @@
 """The registry: saving sources, registering and enabling tables, and reading their keys."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import catalog, dependencies
 from tidemark.operators.skew import join_lookup
@@ -24,7 +23,8 @@ _LOCATION = ("server_name", "database_name")
 _JUDGED = f"""requests AS (SELECT DISTINCT * FROM registration_requests),
 judged AS (
     SELECT *, CASE
-        WHEN server_name IS NOT NULL AND database_name IS NOT NULL AND rtrim(server_name, ' ') != '.'
+        WHEN server_name IS NOT NULL AND database_name IS NOT NULL
+            AND rtrim(server_name, ' ') != '.'
             AND NOT EXISTS (FROM source_tables s WHERE {same("r", "s", "server_name")}) THEN 51001
         WHEN coalesce(
             (SELECT bool_or(NOT {same("r", "a", "name")}) FROM authorities a
@@ -63,7 +63,15 @@ def save_authorities(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the acceptable registrations into the registry by name; return all authorities."""
     store = new_store(spark, folder, AUTHORITIES, CATALOG)
     return onboarding.save_authorities(store, REQUESTS.read(spark, folder)).select(
-        "authority_id", "name", "server_name", "database_name", "endpoint", "broker", "retention_hours", "active", "action"
+        "authority_id",
+        "name",
+        "server_name",
+        "database_name",
+        "endpoint",
+        "broker",
+        "retention_hours",
+        "active",
+        "action",
     )
 
 
@@ -142,7 +150,8 @@ facts AS (
         (SELECT count(*) FROM entities e WHERE e.authority_id = a.authority_id) AS registered
     FROM authorities a)
 SELECT authority_id,
-    CASE WHEN is_on THEN 'already_on' WHEN NOT is_on THEN 'switched_on' ELSE 'not_found' END AS status,
+    CASE WHEN is_on THEN 'already_on' WHEN NOT is_on THEN 'switched_on' ELSE 'not_found' END
+        AS status,
     if(status = 'switched_on', retention_hours, NULL) AS applied_retention,
     switched AS tables_switched_on, found AS entities_found, registered - found AS entities_missing
 FROM facts"""

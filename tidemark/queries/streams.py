@@ -37,14 +37,20 @@ from tidemark.streaming.replay import Recording, by_day, replay, scattered
 UNORDERED_BATCHES = 3
 
 _DAILY_BATCHES = f"""{CHANGES},
+dated AS (SELECT *, landed_ts::DATE AS batch_date FROM changes),
+days AS (SELECT entity_id, batch_date, max(version) AS reached FROM dated GROUP BY ALL),
 batched AS (
-    SELECT *, landed_ts::DATE AS batch_date, coalesce(max(version) OVER (
-        PARTITION BY entity_id ORDER BY landed_ts::DATE
-        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) AS mark
-    FROM changes)"""
+    FROM dated JOIN (
+        SELECT entity_id, batch_date, (
+            SELECT coalesce(max(reached), 0) FROM days earlier
+            WHERE earlier.entity_id = days.entity_id AND earlier.batch_date < days.batch_date
+        ) AS mark
+        FROM days) USING (entity_id, batch_date))"""
 
 
-def _record(spark: SparkSession, folder: str, table: Table, batch_no: Column | None = None) -> Recording:
+def _record(
+    spark: SparkSession, folder: str, table: Table, batch_no: Column | None = None
+) -> Recording:
     batch_no = scattered(UNORDERED_BATCHES) if batch_no is None else batch_no
     return Recording(table, table.read(spark, folder), batch_no)
 
@@ -141,17 +147,26 @@ def stream_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark, folder)
     exports = _record(spark, folder, SNAPSHOTS, F.col("snapshot_no"))
     bins = snapshots.maintained_table("bins", exports.stream)
-    start = partial(snapshots.stream_snapshot_upsert, store, bins, keys=BIN_KEY, update_cols=MERGED_COLUMNS)
+    start = partial(
+        snapshots.stream_snapshot_upsert, store, bins, keys=BIN_KEY, update_cols=MERGED_COLUMNS
+    )
     replay(start, exports)
     return store.read(bins).select(
-        *BIN_KEY, "unit_cost", "barcode", *MERGED_COLUMNS, "first_snapshot", "last_snapshot", "active"
+        *BIN_KEY,
+        "unit_cost",
+        "barcode",
+        *MERGED_COLUMNS,
+        "first_snapshot",
+        "last_snapshot",
+        "active",
     )
 
 
 STREAM_SNAPSHOT_UPSERT_SQL = f"""
 WITH {BINS}
 SELECT site_no, sku,
-    first(unit_cost ORDER BY snapshot_no) AS unit_cost, first(barcode ORDER BY snapshot_no) AS barcode,
+    first(unit_cost ORDER BY snapshot_no) AS unit_cost,
+    first(barcode ORDER BY snapshot_no) AS barcode,
     last(quantity ORDER BY snapshot_no) AS quantity, last(status ORDER BY snapshot_no) AS status,
     min(snapshot_no) AS first_snapshot, max(snapshot_no) AS last_snapshot,
     max(snapshot_no) = (SELECT max(snapshot_no) FROM bins) AS active

@@ -22,13 +22,19 @@ from tidemark.sources.tables import (
 
 CLEANUP_TIME = datetime(2024, 5, 7)
 PRUNE_BEFORE = datetime(2024, 5, 4)
-TRUNCATION_ATTEMPTS = (ENTITIES, VERSION_LOG, ITEM_LOG, VERSION_LOG, ENTITIES, ENTITY_KEYS, ENTITIES)
+TRUNCATION_ATTEMPTS = (
+    ENTITIES, VERSION_LOG, ITEM_LOG, VERSION_LOG, ENTITIES, ENTITY_KEYS, ENTITIES
+)
 
 
 def quarantine_journal_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Split the raw journal into sound rows and errors; return each bad row with its first rule."""
-    errors = loading.quarantine_journal(new_store(spark, folder, ENTITIES), JOURNAL.read(spark, folder))
-    rows = rejected_rows(errors, "entity_id bigint, row_key string, version bigint, operation string")
+    errors = loading.quarantine_journal(
+        new_store(spark, folder, ENTITIES), JOURNAL.read(spark, folder)
+    )
+    rows = rejected_rows(
+        errors, "entity_id bigint, row_key string, version bigint, operation string"
+    )
     rule_no = F.col("error_number") - Problem.MISSING_KEY.number + 1
     return rows.withColumn("rule_no", rule_no).drop("error_number")
 
@@ -49,7 +55,9 @@ def expire_journal(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the journal rows that are past retention; return what each table kept and lost."""
     store = new_store(spark, folder, AUTHORITIES, ENTITIES, JOURNAL)
     entities = cleanup.expire_journal(store, CLEANUP_TIME)
-    return entities.join(store.read(JOURNAL).groupBy("entity_id").count(), "entity_id", "left").selectExpr(
+    return entities.join(
+        store.read(JOURNAL).groupBy("entity_id").count(), "entity_id", "left"
+    ).selectExpr(
         "entity_id", "coalesce(count, 0) AS kept_rows", "expired_rows", "min_valid_version"
     )
 

@@ -25,25 +25,28 @@ _STRETCH_BITS = 20
 
 def commit_summaries(journal: DataFrame, entities: DataFrame) -> DataFrame:
     """One row per source transaction: all changes of one authority that share a version."""
-    changes = distinct_changes(journal, "operation", "commit_ts", "landed_ts")
-    per_entity = changes.groupBy("entity_id", "version").agg(
-        *operation_counts(),
-        F.min("commit_ts").alias("commit_ts"),
-        F.max("landed_ts").alias("complete_at"),
-    )
-    commits = (
-        with_authority(per_entity, entities)
-        .groupBy("authority_id", "version")
-        .agg(
-            F.count("*").alias("entity_count"),
-            *_sums(*COUNTS),
+
+    def commits(rows: DataFrame) -> DataFrame:
+        changes = distinct_changes(rows, "authority_id", "operation", "commit_ts", "landed_ts")
+        return changes.groupBy("authority_id", "version").agg(
+            F.count_distinct("entity_id").alias("entity_count"),
+            *operation_counts(),
             F.min("commit_ts").alias("commit_ts"),
-            F.max("complete_at").alias("complete_at"),
+            F.max("landed_ts").alias("complete_at"),
         )
-    )
-    sources = Groups(with_authority(journal, entities), ["authority_id"])
-    return sources.preceding(commits, ["version"], previous_version=(F.max, "version")).select(
-        "authority_id", "version", "previous_version", "entity_count", *COUNTS, "commit_ts", "complete_at"
+
+    owned = with_authority(journal, entities)
+    sources = Groups(owned, ["authority_id"])
+    return sources.preceding(
+        owned, ["version"], commits, previous_version=(F.max, "version")
+    ).select(
+        "authority_id",
+        "version",
+        "previous_version",
+        "entity_count",
+        *COUNTS,
+        "commit_ts",
+        "complete_at",
     )
 
 

@@ -14,10 +14,13 @@ from tidemark.operators.integrity import referring_rows
 from tidemark.operators.skew import Groups, join_lookup
 from tidemark.operators.snapshots import snapshot_differences
 from tidemark.operators.tracking import catalog_by_name, locate, logged_items, with_marks
+from tidemark.sources.scratch import materialize
 from tidemark.sources.tables import ForeignKey, Table
 
 
-def missing_parents(read: Callable[[Table], DataFrame], references: Iterable[ForeignKey]) -> DataFrame:
+def missing_parents(
+    read: Callable[[Table], DataFrame], references: Iterable[ForeignKey]
+) -> DataFrame:
     """Each id that a child table holds and its parent lacks, with the number of ``child_rows``."""
 
     def check(reference: ForeignKey) -> DataFrame:
@@ -90,28 +93,37 @@ def doubly_logged_items(item_log: DataFrame, version_log: DataFrame) -> DataFram
         join_lookup(items, first, change)
         .where("item_id != kept.item_id")
         .selectExpr(
-            "item_id", "run_id", *change, "kept.item_id AS kept_item_id", "kept.run_id AS kept_run_id"
+            "item_id",
+            "run_id",
+            *change,
+            "kept.item_id AS kept_item_id",
+            "kept.run_id AS kept_run_id",
         )
     )
 
 
 def order_violations(journal: DataFrame) -> DataFrame:
-    """The changes that can't follow their key's previous one, or that turn their entity's clock back."""
-    commits = valid_rows(journal).groupBy("entity_id", "version")
-    commits = commits.agg(F.min("commit_ts").alias("earliest"), F.max("commit_ts").alias("latest"))
+    """The changes that can't follow their key's previous one, or turn their entity's clock back."""
+    commit = ["entity_id", "version"]
+
+    def commit_times(rows: DataFrame) -> DataFrame:
+        times = F.min("commit_ts").alias("earliest"), F.max("commit_ts").alias("latest")
+        return valid_rows(rows).groupBy(*commit).agg(*times)
+
     early_commits = (
         Groups(journal, ["entity_id"])
-        .preceding(commits, ["version"], clock=(F.max, "latest"))
+        .preceding(journal, ["version"], commit_times, clock=(F.max, "latest"))
         .where("earliest < clock")
-        .select("entity_id", "version", "clock")
+        .select(*commit, "clock")
     )
     histories = Groups(journal, KEY).preceding(
-        distinct_changes(journal, "operation", "commit_ts"),
+        journal,
         ["version"],
+        lambda rows: distinct_changes(rows, "operation", "commit_ts"),
         previous=(F.max, F.struct("version", "operation")),
     )
     return (
-        join_lookup(histories, early_commits, ["entity_id", "version"], "left")
+        join_lookup(histories, early_commits, commit, "left", skewed_like=journal)
         .selectExpr(
             *KEY,
             "version",
@@ -124,7 +136,9 @@ def order_violations(journal: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_journal_gaps(exports: DataFrame, journal: DataFrame, key_schema: StructType) -> DataFrame:
+def snapshot_journal_gaps(
+    exports: DataFrame, journal: DataFrame, key_schema: StructType
+) -> DataFrame:
     """The differences between exports of a table for which its journal has no change.
 
     Differences and changes are merged into one history per key, so that each difference sees the
@@ -132,13 +146,15 @@ def snapshot_journal_gaps(exports: DataFrame, journal: DataFrame, key_schema: St
     """
     keys = key_schema.names
     changes = with_key_columns(valid_rows(journal), key_schema).select(*keys, "version")
-    history = snapshot_differences(exports, keys).unionByName(
-        changes.withColumn("changed_at", F.col("version")).distinct(), allowMissingColumns=True
-    )
+    changes = changes.distinct().withColumn("changed_at", F.col("version"))
+    differences = snapshot_differences(exports, keys).drop("commit_ts")
+    history = materialize(differences.unionByName(changes, allowMissingColumns=True))
     return (
-        Groups(changes, keys)
+        Groups(history, keys)
         .preceding(history, ["version", "snapshot_no"], last_change=(F.max, "changed_at"))
-        .where("snapshot_no IS NOT NULL AND (last_change IS NULL OR last_change <= previous_version)")
+        .where(
+            "snapshot_no IS NOT NULL AND (last_change IS NULL OR last_change <= previous_version)"
+        )
         .select("snapshot_no", *keys, "operation")
     )
 
@@ -176,7 +192,9 @@ def key_shape_drift(journal: DataFrame, entity_keys: DataFrame) -> DataFrame:
     spellings = per_key.agg(
         F.count("*").alias("changes"), F.min("version").alias("low"), F.max("version").alias("high")
     )
-    seen = spellings.groupBy("entity_id", F.coalesce(_shape("names"), F.lit("?")).alias("seen_shape"))
+    seen = spellings.groupBy(
+        "entity_id", F.coalesce(_shape("names"), F.lit("?")).alias("seen_shape")
+    )
     seen = seen.agg(
         F.sum("changes").alias("changes"),
         F.min("low").alias("first_version"),
@@ -188,7 +206,14 @@ def key_shape_drift(journal: DataFrame, entity_keys: DataFrame) -> DataFrame:
     return (
         join_lookup(seen, registered, "entity_id", "left")
         .where("NOT seen_shape <=> registered_shape")
-        .select("entity_id", "seen_shape", "registered_shape", "changes", "first_version", "last_version")
+        .select(
+            "entity_id",
+            "seen_shape",
+            "registered_shape",
+            "changes",
+            "first_version",
+            "last_version",
+        )
     )
 
 

@@ -7,7 +7,7 @@ SLOW_FACTOR = 5
 
 
 def fit_duration_model(runs: DataFrame) -> DataFrame:
-    """The least-squares line of ln(1 + seconds) over ln(1 + changes); no row without usable runs."""
+    """The least-squares line of ln(1 + seconds) over ln(1 + changes); no row without runs."""
     points = _usable(runs).selectExpr("log1p(change_count) AS x", "log1p(duration_s) AS y")
     return (
         points.selectExpr(

@@ -11,8 +11,9 @@ from tidemark.functions.times import seconds_between
 from tidemark.operators.changes import KEY, valid_rows
 from tidemark.operators.tracking import with_authority
 
-# HyperLogLog with 2**14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
-SKETCH_BITS = 14
+# HyperLogLog sizes. 2**12 registers take 4 KB for a standard error of 1.6%; 2**14 give 0.8%.
+DAILY_SKETCH_BITS = 12
+SCREENING_SKETCH_BITS = 14
 # A percentile is off by at most one position in this many.
 PERCENTILE_ACCURACY = 5000
 
@@ -21,9 +22,17 @@ def daily_key_sketches(journal: DataFrame, entities: DataFrame) -> DataFrame:
     """Per authority and commit date: the highest version and a ``sketch`` of the changed keys."""
     return (
         with_authority(valid_rows(journal), entities)
-        .select("authority_id", F.to_date("commit_ts").alias("commit_date"), "version", F.xxhash64(*KEY).alias("key"))
+        .select(
+            "authority_id",
+            F.to_date("commit_ts").alias("commit_date"),
+            "version",
+            F.xxhash64(*KEY).alias("key"),
+        )
         .groupBy("authority_id", "commit_date")
-        .agg(F.max("version").alias("max_version"), F.hll_sketch_agg("key", SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.max("version").alias("max_version"),
+            F.hll_sketch_agg("key", DAILY_SKETCH_BITS).alias("sketch"),
+        )
     )
 
 
@@ -46,7 +55,7 @@ def screen_keys(
 
     def measures(columns: Sequence[str]):
         complete = reduce(and_, (F.col(name).isNotNull() for name in columns))
-        sketch = F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), SKETCH_BITS)
+        sketch = F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), SCREENING_SKETCH_BITS)
         return F.struct(
             F.lit(",".join(columns)).alias("candidate"),
             F.count("*").alias("row_count"),

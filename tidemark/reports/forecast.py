@@ -1,9 +1,9 @@
 """Tomorrow's number of changes per entity, to size polling and retention.
 
 Daily counts are short series with rare, very large commits. Each entity's level is therefore a
-weighted mean of ln(1 + changes), which one such commit hardly moves. How fast old days fade, and how
-far a busy day can exceed the forecast, are learned from the whole fleet by forecasting each past day
-from the days before it.
+weighted mean of ln(1 + changes), which one such commit hardly moves. How fast old days fade, and
+how far a busy day can exceed the forecast, are learned from the whole fleet by forecasting each
+past day from the days before it.
 """
 
 from datetime import date, timedelta
@@ -21,7 +21,10 @@ COVERAGE = 0.95
 
 
 def forecast_changes(
-    journal: DataFrame, entities: DataFrame, day: date | None = None, history_days: int = HISTORY_DAYS
+    journal: DataFrame,
+    entities: DataFrame,
+    day: date | None = None,
+    history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """One forecast per entity for ``day``, by default the day after the last commit.
 
@@ -40,7 +43,9 @@ def forecast_changes(
     series = _daily_series(counts, entities, day, known_days)
     decay, margin = _learn(series.where("age > 0"))
     return (
-        series.withColumns({"level": _level(decay), "last_day_changes": F.lag("count").over(_in_time())})
+        series.withColumns(
+            {"level": _level(decay), "last_day_changes": F.lag("count").over(_in_time())}
+        )
         .where("age = 0 AND level IS NOT NULL")
         .select(
             "entity_id",
@@ -65,10 +70,15 @@ def _daily_series(counts: DataFrame, entities: DataFrame, day: date, known_days:
 
 
 def _learn(past: DataFrame) -> tuple[float, float | None]:
-    """The decay with the smallest mean error on past days, and the margin that covers its errors."""
-    errors = past.select(*((F.log1p("count") - _level(d)).alias(f"e{i}") for i, d in enumerate(DECAYS)))
+    """The decay with the smallest mean error on past days, and a margin that covers most days."""
+    errors = past.select(
+        *((F.log1p("count") - _level(d)).alias(f"e{i}") for i, d in enumerate(DECAYS))
+    )
     scores = errors.select(
-        *(F.struct(F.avg(F.abs(name)), F.percentile_approx(name, COVERAGE)) for name in errors.columns)
+        *(
+            F.struct(F.avg(F.abs(name)), F.percentile_approx(name, COVERAGE))
+            for name in errors.columns
+        )
     ).first()
     if scores[0][0] is None:
         return DECAYS[0], None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.names import fold
 from tidemark.functions.times import hours, moment, seconds_between, whole_seconds
-from tidemark.operators.changes import KEY, distinct_changes
+from tidemark.operators.changes import CHANGE, KEY, distinct_changes, valid_rows
 from tidemark.operators.retention import entity_retention
 from tidemark.operators.skew import Groups, join_lookup
 from tidemark.operators.tracking import pending, with_authority
@@ -85,21 +85,19 @@ def extraction_lag(journal: DataFrame, version_log: DataFrame) -> DataFrame:
     Commits and runs are merged into one sequence per entity by falling version, in which the
     covering run is simply the earliest one so far. The percentiles come from a histogram of lags.
     """
-    entities = Groups(journal.select("entity_id").union(version_log.select("entity_id")), ["entity_id"])
-    commits = (
-        distinct_changes(journal, "commit_ts")
-        .groupBy("entity_id", "version", whole_seconds("commit_ts").alias("committed"))
-        .agg(F.count("*").alias("changes"))
-    )
-    runs = version_log.where("version IS NOT NULL").groupBy("entity_id", "version")
-    sequence = commits.unionByName(
-        runs.agg(F.min(whole_seconds("started")).alias("started")), allowMissingColumns=True
-    )
+    changes = valid_rows(journal).select(*CHANGE, whole_seconds("commit_ts").alias("committed"))
+    runs = version_log.where("version IS NOT NULL")
+    runs = runs.select("entity_id", "version", whole_seconds("started").alias("started"))
+    sequence = changes.unionByName(runs, allowMissingColumns=True)
+    entities = Groups(journal.select("entity_id").union(runs.select("entity_id")), ["entity_id"])
+    runs_first = [F.desc("version"), F.asc_nulls_first("row_key")]
     histogram = materialize(
-        entities.preceding(sequence, [F.desc("version"), "committed"], passed=(F.min, "started"))
-        .where("changes IS NOT NULL")
+        entities.preceding(
+            sequence, runs_first, lambda rows: rows.distinct(), passed=(F.min, "started")
+        )
+        .where("row_key IS NOT NULL")
         .groupBy("entity_id", F.expr("passed - committed AS lag"))
-        .agg(F.sum("changes").alias("changes"))
+        .agg(F.count("*").alias("changes"))
     )
 
     totals = histogram.groupBy("entity_id").agg(
@@ -107,10 +105,15 @@ def extraction_lag(journal: DataFrame, version_log: DataFrame) -> DataFrame:
         F.expr("sum(IF(lag IS NULL, changes, 0)) AS uncovered"),
     )
     ranked = entities.preceding(
-        join_lookup(histogram, totals, "entity_id"), [F.asc_nulls_last("lag")], faster=(F.sum, "changes")
+        join_lookup(histogram, totals, "entity_id"),
+        [F.asc_nulls_last("lag")],
+        faster=(F.sum, "changes"),
     )
     percentiles = (
-        F.expr(f"min(IF(100 * (coalesce(faster, 0) + changes) >= {p} * covered, lag, NULL)) AS p{p}_lag_s")
+        F.expr(
+            f"min(IF(100 * (coalesce(faster, 0) + changes) >= {p} * covered, lag, NULL)) "
+            f"AS p{p}_lag_s"
+        )
         for p in (50, 95)
     )
     return ranked.groupBy("entity_id", "covered", "uncovered").agg(

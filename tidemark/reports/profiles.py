@@ -1,4 +1,4 @@
-"""Grouping entities by the time of day at which they change, to give each group a polling schedule."""
+"""Grouping entities by the time of day at which they change, for a polling schedule per group."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -72,8 +72,10 @@ def _starting_centres(profiles: DataFrame, clusters: int) -> np.ndarray:
     return centres[np.lexsort(centres.T)]
 
 
-def _trial(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """The cost and the centres that k-means reaches from ``centres``; infinite if one runs empty."""
+def _trial(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The cost and centres that k-means reaches from ``centres``; infinite if one runs empty."""
     assigned = None
     for _ in range(_MAX_ITERATIONS):
         squares = ((points[:, None] - centres) ** 2).sum(axis=2)

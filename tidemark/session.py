@@ -1,7 +1,10 @@
 """The Spark session and the settings that decide how work is spread over it."""
 
 import re
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 GROUP_ROWS_SETTING = "spark.tidemark.groupRows"
@@ -42,3 +45,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, so that small writes hide behind large ones.
+
+    Returns their results. A failure is raised only after all of them have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

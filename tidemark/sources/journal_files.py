@@ -3,24 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.row_keys import STRICT_JSON
+from tidemark.functions.row_keys import STRICT_JSON, is_json_object
 from tidemark.sources.tables import JOURNAL
 
-_IS_READABLE = """row._corrupt_record IS NULL
+_IS_COMPLETE = """row._corrupt_record IS NULL
     AND row.entity_id IS NOT NULL AND row.commit_ts IS NOT NULL AND row.landed_ts IS NOT NULL"""
 
+# from_json would silently drop a second row on the same line. A line whose only braces outside
+# strings are its first and last characters has none, which spares it the thorough check.
+_ONE_FLAT_OBJECT = r'\A\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+\}\z'
+
 
 def read_journal_lines(spark: SparkSession, path: str) -> DataFrame:
     """The journal columns of every non-blank line under ``path``.
 
-    A line that doesn't fit the declared schema, or lacks the entity or a time, is kept as it came in
-    ``unreadable_line``, which is null for all others.
+    A line that doesn't fit the declared schema, or lacks the entity or a time, is kept as it came
+    in ``unreadable_line``, which is null for all others.
     """
     row = F.from_json("value", f"{JOURNAL.ddl}, _corrupt_record string", STRICT_JSON)
+    one_object = F.col("value").rlike(_ONE_FLAT_OBJECT) | is_json_object("value")
+    unreadable = F.when(~(F.expr(_IS_COMPLETE) & one_object), F.col("value"))
     return (
         spark.read.text(str(path))
         .where("trim(value) != ''")
         .select("value", row.alias("row"))
-        .selectExpr("row.*", f"IF({_IS_READABLE}, NULL, value) AS unreadable_line")
+        .select("row.*", unreadable.alias("unreadable_line"))
         .drop("_corrupt_record")
     )

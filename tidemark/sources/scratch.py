@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,13 +32,3 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several writes of one job, and release them afterwards."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

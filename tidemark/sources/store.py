@@ -8,12 +8,14 @@ leaves the earlier state intact and a DataFrame that is being read stays valid.
 
 import copy
 import json
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.errors import ConcurrentWriteError
 from tidemark.sources.files import Folder
@@ -26,10 +28,11 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.in_transaction = False
         self._commits = Folder(spark, f"{self.root}/commits")
+        self._lock = threading.Lock()
         self._number = 0
         self._state = {"adopted": {}, "segments": {}, "highest": {}, "positions": {}}
-        self.in_transaction = False
         if published := self._commits.names():
             self._load(int(published[-1].removesuffix(".json")))
 
@@ -40,7 +43,7 @@ class Store:
         Reads in the block see its own writes. A nested block joins the outer one.
         """
         outermost = not self.in_transaction
-        before = copy.deepcopy(self._current())
+        before = self._current()
         self.in_transaction = True
         try:
             yield
@@ -54,12 +57,12 @@ class Store:
 
     def adopt(self, folder: str, *tables: Table) -> None:
         """Start tables that the store lacks from an input folder, without copying their rows."""
-        with self.transaction():
+        with self._editing() as state:
             for table in tables:
-                if table.name not in self._state["segments"]:
-                    self._state["segments"][table.name] = []
-                    self._state["adopted"][table.name] = table.path_in(folder)
-                    self._state["highest"].pop(table.name, None)
+                if table.name not in state["segments"]:
+                    state["segments"][table.name] = []
+                    state["adopted"][table.name] = table.path_in(folder)
+                    state["highest"].pop(table.name, None)
 
     def is_blank(self, table: Table) -> bool:
         """Whether the table has no files at all. This runs no Spark job."""
@@ -72,11 +75,13 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with its partition columns; none if it was never written."""
         state = self._current()
-        written = self._read_segments(table, state["segments"].get(table.name, []), table.schema)
+        segments = state["segments"].get(table.name)
+        written = self._read_segments(table, segments, table.schema) if segments else None
         if table.name not in state["adopted"]:
-            return written
+            return written if segments else table.with_folder(table.no_rows(self.spark))
         adopted = self.spark.read.schema(table.ddl).parquet(state["adopted"][table.name])
-        return _with_folder_columns(adopted, table).unionByName(written)
+        adopted = table.with_folder(adopted)
+        return adopted.unionByName(written) if segments else adopted
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as stored.
@@ -84,13 +89,17 @@ class Store:
         Declared columns that ``rows`` lack are null. Other columns describe this write only: they
         come back in the result, but are no part of the table.
         """
-        absent = {f.name: F.lit(None).cast(f.dataType) for f in _absent_fields(table, rows)}
-        complete = rows.withColumns(absent)
+        rows = table.conform(rows)
         segment = f"segment=s{uuid.uuid4().hex}"
         with self.transaction():
-            self._write(table, complete, segment)
-            self._state["segments"].setdefault(table.name, []).append(segment)
-        return self._read_segments(table, [segment], complete.schema)
+            self._look_up_ids(table)
+            written_ids = self._write(table, rows, segment)
+            with self._editing() as state:
+                state["segments"].setdefault(table.name, []).append(segment)
+                for column, value in written_ids.items():
+                    highest = state["highest"][table.name]
+                    highest[column] = max(highest[column], value)
+        return self._read_segments(table, [segment], rows.schema)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from the table itself, its whole content."""
@@ -101,16 +110,17 @@ class Store:
     def clear(self, table: Table, restart_ids: bool = False) -> None:
         """Empty a table. It keeps its schema, and by default its ids are not given out again."""
         with self.transaction():
-            if restart_ids:
-                self._state["highest"].pop(table.name, None)
-            else:
-                self._highest_ids(table)
-            self._state["segments"][table.name] = []
-            self._state["adopted"].pop(table.name, None)
+            self._look_up_ids(table)
+            with self._editing() as state:
+                state["segments"][table.name] = []
+                state["adopted"].pop(table.name, None)
+                if restart_ids:
+                    state["highest"].pop(table.name, None)
 
     def highest_id(self, table: Table, column: str) -> int:
         """The highest value that an id column has ever held; at least 0."""
-        return self._highest_ids(table)[column]
+        self._look_up_ids(table)
+        return self._state["highest"][table.name][column]
 
     def position(self, name: str, default=None):
         """How far a job has come: the value last given to ``set_position``."""
@@ -118,8 +128,8 @@ class Store:
 
     def set_position(self, name: str, value) -> None:
         """Record a job's progress, in the same commit as the rows that it stands for."""
-        with self.transaction():
-            self._state["positions"][name] = value
+        with self._editing() as state:
+            state["positions"][name] = value
 
     def unused_segments(self) -> list[str]:
         """Folders that no table uses any more. They may be removed while no job is running."""
@@ -131,39 +141,39 @@ class Store:
             if segment not in used.get(name, [])
         ]
 
-    def _write(self, table: Table, rows: DataFrame, segment: str) -> None:
-        rows = _with_folder_columns(rows, table)
+    def _write(self, table: Table, rows: DataFrame, segment: str) -> dict[str, int]:
+        """Write a segment, and return the highest ids in it."""
+        rows, folders = table.with_folder(rows), table.folder_schema.names
         if table.sorted_by:
-            rows = rows.sortWithinPartitions(*table.folders, *table.sorted_by)
-        highest = self._highest_ids(table)
+            rows = rows.sortWithinPartitions(*folders, *table.sorted_by)
         written = Observation()
-        if highest:
-            rows = rows.observe(written, *(F.max(column).alias(column) for column in highest))
-        rows.write.partitionBy(*table.folders).parquet(f"{self.root}/tables/{table.name}/{segment}")
-        for column in highest:
-            highest[column] = max(highest[column], written.get[column] or 0)
+        if table.id_columns:
+            rows = rows.observe(written, *_highest_ids(table))
+        rows.write.partitionBy(*folders).parquet(f"{self.root}/tables/{table.name}/{segment}")
+        return written.get if table.id_columns else {}
 
-    def _read_segments(self, table: Table, segments: list[str], schema) -> DataFrame:
+    def _read_segments(self, table: Table, segments: list[str], schema: StructType) -> DataFrame:
         folder = f"{self.root}/tables/{table.name}"
-        if table.folders or not segments:
-            no_rows = _with_folder_columns(_no_rows(self.spark, schema), table)
-            if not segments:
-                return no_rows
-            schema = no_rows.schema
-        reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{segment}" for segment in segments)).drop("segment")
-
-    def _highest_ids(self, table: Table) -> dict[str, int]:
-        """Ids are looked up in the rows only once, for an adopted table; writes keep them current."""
-        if not table.id_columns:
-            return {}
-        if table.name not in self._current()["highest"]:
+        reader = self.spark.read.schema(StructType([*schema, *table.folder_schema]))
+        paths = (f"{folder}/{segment}" for segment in segments)
+        return reader.option("basePath", folder).parquet(*paths).drop("segment")
+
+    def _look_up_ids(self, table: Table) -> None:
+        """Only an adopted table is searched for its highest ids, once; writes keep them current."""
+        if table.id_columns and table.name not in self._current()["highest"]:
             found = dict.fromkeys(table.id_columns, 0)
             if not self.is_blank(table):
-                maxima = (F.expr(f"greatest(max({name}), 0) AS {name}") for name in found)
-                found = self.read(table).agg(*maxima).first().asDict()
-            self._state["highest"][table.name] = found
-        return self._state["highest"][table.name]
+                found = self.read(table).agg(*_highest_ids(table)).first().asDict()
+            with self._editing() as state:
+                state["highest"].setdefault(table.name, found)
+
+    @contextmanager
+    def _editing(self) -> Iterator[dict]:
+        """A copy of the state that replaces it afterwards, so that a rollback needs no undoing."""
+        with self.transaction(), self._lock:
+            state = copy.deepcopy(self._state)
+            yield state
+            self._state = state
 
     def _current(self) -> dict:
         if not self.in_transaction:
@@ -190,15 +200,5 @@ def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
 
 
-def _absent_fields(table: Table, rows: DataFrame) -> list:
-    present = set(rows.columns)
-    return [field for field in table.schema if field.name not in present]
-
-
-def _with_folder_columns(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.withColumns({name: F.expr(sql) for name, sql in table.folders.items()})
-
-
-def _no_rows(spark: SparkSession, schema) -> DataFrame:
-    """An empty relation that the optimizer recognises as such, so joins with it disappear."""
-    return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema.toDDL()}>>"))).limit(0)
+def _highest_ids(table: Table) -> list:
+    return [F.expr(f"greatest(max({name}), 0) AS {name}") for name in table.id_columns]

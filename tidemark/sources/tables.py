@@ -1,9 +1,10 @@
 """The declared tables: the registry, the journal, the logs and the inputs that feed them."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -11,15 +12,15 @@ from pyspark.sql.types import StructType
 class Table:
     """A table's name and columns, and how a store lays it out.
 
-    ``id_columns`` hold ids that must never be given out twice. ``folders`` maps each partition
-    column to the SQL expression that derives it. ``sorted_by`` orders the rows within each file,
-    so that filters on these columns skip row groups.
+    ``id_columns`` hold ids that must never be given out twice. ``folder`` is the name, the type and
+    the SQL expression of a derived column by which the files are partitioned. ``sorted_by`` orders
+    the rows within each file, so that filters on these columns skip row groups.
     """
 
     name: str
     ddl: str
     id_columns: tuple[str, ...] = ()
-    folders: dict[str, str] = field(default_factory=dict)
+    folder: tuple[str, str, str] | None = None
     sorted_by: tuple[str, ...] = ()
 
     @classmethod
@@ -32,9 +33,40 @@ class Table:
         """The columns as a Spark schema."""
         return StructType.fromDDL(self.ddl)
 
+    @cached_property
+    def folder_schema(self) -> StructType:
+        """The partition column, if any, as a Spark schema."""
+        return StructType.fromDDL(" ".join(self.folder[:2])) if self.folder else StructType()
+
+    def with_folder(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column, if the table has one."""
+        if not self.folder:
+            return rows
+        name, data_type, expression = self.folder
+        return rows.withColumn(name, F.expr(expression).cast(data_type))
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Give ``rows`` every declared column in its declared type, and no partition column."""
+        given = dict(rows.dtypes)
+        fitted = {
+            f.name: (F.col(f.name) if f.name in given else F.lit(None)).cast(f.dataType)
+            for f in self.schema
+            if given.get(f.name) != f.dataType.simpleString()
+        }
+        return rows.withColumns(fitted).drop(*self.folder_schema.names)
+
+    def no_rows(self, spark: SparkSession) -> DataFrame:
+        """The empty table. The optimizer sees that it is empty, so joins with it cost nothing."""
+        return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{self.ddl}>>)) LIMIT 0")
+
+    @property
+    def file_name(self) -> str:
+        """The name of the table's file or subfolder in an input folder."""
+        return f"{self.name}.parquet"
+
     def path_in(self, folder: str) -> str:
         """Where the table lies in an input folder."""
-        return f"{str(folder).rstrip('/')}/{self.name}.parquet"
+        return f"{str(folder).rstrip('/')}/{self.file_name}"
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read the table from an input folder. Columns that its files lack are null."""
@@ -74,7 +106,7 @@ JOURNAL = Table(
     "change_journal",
     "entity_id bigint, row_key string, version bigint, operation string, context binary, "
     "commit_ts timestamp_ntz, landed_ts timestamp_ntz",
-    folders={"commit_date": "CAST(commit_ts AS DATE)"},
+    folder=("commit_date", "date", "commit_ts"),
     sorted_by=("entity_id", "version"),
 )
 SNAPSHOTS = Table(

@@ -12,6 +12,7 @@ from tidemark.operators.tracking import with_marks
 from tidemark.plans.bookkeeping import log_errors
 from tidemark.plans.extraction import extract_from
 from tidemark.plans.loading import ingest_envelopes
+from tidemark.session import in_parallel
 from tidemark.sources.store import Store
 from tidemark.sources.tables import ENTITIES, ITEM_LOG, VERSION_LOG, Table
 from tidemark.streaming.runner import start_stream
@@ -29,7 +30,9 @@ def stream_extract(store: Store, journal: DataFrame, trigger: dict | None = None
     return start_stream(store, "stream_extract", journal, _extract_batch, trigger)
 
 
-def stream_envelopes(store: Store, replies: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+def stream_envelopes(
+    store: Store, replies: DataFrame, trigger: dict | None = None
+) -> StreamingQuery:
     """Load XML replies into the logs as they arrive. A reply that comes twice is loaded once."""
     return start_stream(store, "stream_envelopes", replies, ingest_envelopes, trigger)
 
@@ -49,18 +52,29 @@ def stream_committed_items(
 
 
 def _extract_batch(store: Store, batch: DataFrame) -> None:
+    active = store.read(ENTITIES).where("active").select("entity_id")
+    marks = with_marks(active, store.read(VERSION_LOG))
     changed = valid_rows(batch).groupBy("entity_id").agg(F.max("landed_ts").alias("landed_until"))
-    active = changed.join(store.read(ENTITIES).where("active"), "entity_id", "left_semi")
-    runs = extract_from(store, batch, with_marks(active, store.read(VERSION_LOG))).runs
 
-    rules = {**CHANGE_RULES, Problem.LATE_CHANGE: "mark_before IS NULL OR version > mark_before"}
-    judged = join_lookup(batch, runs.select("entity_id", "mark_before"), "entity_id", "left")
-    log_errors(store, judged.withColumn("error_number", first_broken_rule(rules)), "stream_extract")
+    rules = {**CHANGE_RULES, Problem.LATE_CHANGE: "mark IS NULL OR version > mark"}
+    judged = join_lookup(batch, marks, "entity_id", "left")
+    judged = judged.withColumn("error_number", first_broken_rule(rules))
+    in_parallel(
+        store.spark,
+        lambda: extract_from(store, batch, changed.join(marks, "entity_id")),
+        lambda: log_errors(store, judged, "stream_extract"),
+    )
 
 
 def _release_batch(store: Store, batch: DataFrame) -> None:
-    store.append(ARRIVED_RUNS, batch.where("run IS NOT NULL").select("run.*"))
-    runs = store.read(ARRIVED_RUNS)
+    new_runs = batch.where("run IS NOT NULL").select("run.*")
+    runs = new_runs.unionByName(store.read(ARRIVED_RUNS))
     items = batch.where("item IS NOT NULL").select("item.*").unionByName(store.read(WAITING_ITEMS))
-    store.append(RELEASED_ITEMS, join_lookup(items, runs, "run_id"))
-    store.replace(WAITING_ITEMS, join_lookup(items, runs.select("run_id"), "run_id", "left_anti"))
+    matched = join_lookup(items, runs, "run_id", "left")
+    waiting = matched.where("entity_id IS NULL").select(*ITEM_LOG.schema.names)
+    in_parallel(
+        store.spark,
+        lambda: store.append(ARRIVED_RUNS, new_runs),
+        lambda: store.append(RELEASED_ITEMS, matched.where("entity_id IS NOT NULL")),
+        lambda: store.replace(WAITING_ITEMS, waiting),
+    )

@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.times import hour_start, seconds_between
-from tidemark.operators.changes import (
-    KEY,
-    net_changes,
-    operation_counts,
-    unseen_changes,
-    valid_rows,
-)
+from tidemark.operators.changes import KEY, commit_span, net_changes, operation_counts, valid_rows
 from tidemark.operators.skew import join_lookup
 from tidemark.operators.tracking import filter_tracked
 from tidemark.plans.bookkeeping import log_errors
 from tidemark.plans.extraction import damaged_rows
+from tidemark.plans.loading import append_unseen
+from tidemark.session import in_parallel
 from tidemark.sources.store import Store
 from tidemark.sources.tables import AUTHORITIES, CATALOG, ENTITIES, JOURNAL, Table
 from tidemark.streaming.live_tables import LiveTable
@@ -29,7 +25,7 @@ FEED_BUCKETS = 8
 TRACKED_FEED = Table(
     "tracked_feed",
     f"authority_id bigint, {JOURNAL.ddl}",
-    folders={"authority_bucket": f"CAST(pmod(authority_id, {FEED_BUCKETS}) AS INT)"},
+    folder=("authority_bucket", "int", f"pmod(authority_id, {FEED_BUCKETS})"),
     sorted_by=("authority_id", "version"),
 )
 
@@ -48,25 +44,32 @@ HOURLY_VOLUME = LiveTable(
 )
 COUNTED_CHANGES = Table(
     "counted_changes",
-    "entity_id bigint, row_key string, version bigint, operation string, commit_ts timestamp_ntz",
+    "entity_id bigint, row_key string, version bigint, operation string, commit_ts timestamp_ntz, "
+    "landed_ts timestamp_ntz",
 )
 
 STREAM_MARKS = Table("stream_marks", "entity_id bigint, mark bigint")
 LATE_CHANGES = Table("late_changes", f"{JOURNAL.ddl}, mark bigint, delay_s bigint")
 
 
-def stream_tracked_feed(store: Store, journal: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+def stream_tracked_feed(
+    store: Store, journal: DataFrame, trigger: dict | None = None
+) -> StreamingQuery:
     """Append each change of an active, tracked entity to ``TRACKED_FEED``, once."""
     return start_stream(store, "stream_tracked_feed", journal, _route_batch, trigger)
 
 
 def read_feed(store: Store, authority_id: int) -> DataFrame:
     """One authority's part of the feed, read from its bucket's folders only."""
-    in_bucket = store.read(TRACKED_FEED).where(F.col("authority_bucket") == authority_id % FEED_BUCKETS)
+    in_bucket = store.read(TRACKED_FEED).where(
+        F.col("authority_bucket") == authority_id % FEED_BUCKETS
+    )
     return in_bucket.where(F.col("authority_id") == authority_id).drop("authority_bucket")
 
 
-def stream_net_state(store: Store, journal: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+def stream_net_state(
+    store: Store, journal: DataFrame, trigger: dict | None = None
+) -> StreamingQuery:
     """Keep each key's net change in ``NET_STATE``, whatever the order of arrival.
 
     Spark's state holds the first and the last change of a key, which repeats cannot alter.
@@ -75,41 +78,52 @@ def stream_net_state(store: Store, journal: DataFrame, trigger: dict | None = No
     return start_stream(store, "stream_net_state", netted, NET_STATE.update, trigger, "update")
 
 
-def stream_hourly_volume(store: Store, journal: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+def stream_hourly_volume(
+    store: Store, journal: DataFrame, trigger: dict | None = None
+) -> StreamingQuery:
     """Keep the distinct changes per entity and commit hour in ``HOURLY_VOLUME``."""
     changes = valid_rows(journal).select(*COUNTED_CHANGES.schema.names)
     return start_stream(store, "stream_hourly_volume", changes, _count_batch, trigger)
 
 
-def stream_late_changes(store: Store, journal: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+def stream_late_changes(
+    store: Store, journal: DataFrame, trigger: dict | None = None
+) -> StreamingQuery:
     """Append to ``LATE_CHANGES`` what arrives at or below the versions of earlier batches."""
     return start_stream(store, "stream_late_changes", valid_rows(journal), _watch_batch, trigger)
 
 
-def _append_unseen(store: Store, table: Table, changes: DataFrame) -> DataFrame:
-    known = None if store.is_blank(table) else store.read(table)
-    return store.append(table, unseen_changes(changes, known))
-
-
 def _route_batch(store: Store, batch: DataFrame) -> None:
     registry = (store.read(table) for table in (ENTITIES, AUTHORITIES, CATALOG))
-    _append_unseen(store, TRACKED_FEED, filter_tracked(valid_rows(batch), *registry))
-    log_errors(store, damaged_rows(batch), "stream_tracked_feed")
+    tracked = filter_tracked(valid_rows(batch), *registry)
+    in_parallel(
+        store.spark,
+        lambda: append_unseen(store, TRACKED_FEED, tracked),
+        lambda: log_errors(store, damaged_rows(batch), "stream_tracked_feed"),
+    )
 
 
 def _count_batch(store: Store, batch: DataFrame) -> None:
     keys = list(HOURLY_VOLUME.keys)
-    fresh = _append_unseen(store, COUNTED_CHANGES, batch).withColumn("hour_start", hour_start("commit_ts"))
-    added = fresh.groupBy(*keys).agg(*operation_counts(), F.max("version").alias("max_version"))
-    so_far = HOURLY_VOLUME.read(store).join(added, keys, "left_semi")
+    fresh = append_unseen(store, COUNTED_CHANGES, batch)
+    added = fresh.groupBy("entity_id", hour_start("commit_ts").alias("hour_start"))
+    added = added.agg(*operation_counts(), F.max("version").alias("max_version"))
+
+    first, last = commit_span(fresh)
+    recent = HOURLY_VOLUME.read(store).where(F.col("hour_start").between(hour_start(first), last))
+    touched = added.unionByName(recent.join(added, keys, "left_semi")).groupBy(*keys)
     totals = (F.sum(name).alias(name) for name in ("inserts", "updates", "deletes"))
-    merged = added.unionByName(so_far).groupBy(*keys).agg(*totals, F.max("max_version").alias("max_version"))
-    HOURLY_VOLUME.update(store, merged)
+    HOURLY_VOLUME.update(store, touched.agg(*totals, F.max("max_version").alias("max_version")))
 
 
 def _watch_batch(store: Store, batch: DataFrame) -> None:
     marks = store.read(STREAM_MARKS)
     late = join_lookup(batch, marks, "entity_id").where("version <= mark").distinct()
-    store.append(LATE_CHANGES, late.withColumn("delay_s", seconds_between("commit_ts", "landed_ts")))
+    late = late.withColumn("delay_s", seconds_between("commit_ts", "landed_ts"))
     versions = batch.selectExpr("entity_id", "version AS mark").unionByName(marks)
-    store.replace(STREAM_MARKS, versions.groupBy("entity_id").agg(F.max("mark").alias("mark")))
+    raised = versions.groupBy("entity_id").agg(F.max("mark").alias("mark"))
+    in_parallel(
+        store.spark,
+        lambda: store.append(LATE_CHANGES, late),
+        lambda: store.replace(STREAM_MARKS, raised),
+    )

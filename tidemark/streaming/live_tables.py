@@ -32,7 +32,9 @@ class LiveTable:
         """The current row of every key. Filters on key columns reach the files."""
         stored = store.read(self.revisions)
         values = [name for name in stored.columns if name not in (*self.keys, "revision")]
-        return stored.groupBy(*self.keys).agg(*(F.max_by(name, "revision").alias(name) for name in values))
+        return stored.groupBy(*self.keys).agg(
+            *(F.max_by(name, "revision").alias(name) for name in values)
+        )
 
     def update(self, store: Store, rows: DataFrame) -> None:
         """Make ``rows`` the current rows of their keys."""

@@ -18,7 +18,9 @@ class Recording:
     def __init__(self, table: Table, rows: DataFrame, batch_no: Column):
         spark = rows.sparkSession
         root = scratch_path(spark, "replay")
-        self._waiting, self._inbox = Folder(spark, f"{root}/waiting"), Folder(spark, f"{root}/inbox")
+        self._waiting, self._inbox = Folder(spark, f"{root}/waiting"), Folder(
+            spark, f"{root}/inbox"
+        )
         rows.withColumn("batch", batch_no).write.partitionBy("batch").parquet(self._waiting.path)
         self._inbox.create()
         self.batches = {int(name.removeprefix("batch=")) for name in self._waiting.names()}

@@ -29,7 +29,7 @@ def stream_snapshot_upsert(
     """Merge exports, which must arrive whole and in order, into ``table``.
 
     New keys are inserted whole and known keys take ``update_cols``. No key is removed: it is
-    ``active`` while the latest export has it, and notes its ``first_snapshot`` and ``last_snapshot``.
+    ``active`` while the latest export has it, and has a ``first_snapshot`` and ``last_snapshot``.
     """
 
     def merge_batch(store: Store, batch: DataFrame) -> None:
@@ -37,9 +37,13 @@ def stream_snapshot_upsert(
         for number in sorted(row.snapshot_no for row in numbers.collect()):
             export = _as_rows(batch.where(F.col("snapshot_no") == number))
             merged = upsert_rows(store.read(table), export, keys, [*update_cols, "last_snapshot"])
-            store.replace(table, merged.withColumn("active", F.col("action") != "kept").drop("action"))
+            store.replace(
+                table, merged.withColumn("active", F.col("action") != "kept").drop("action")
+            )
 
-    return start_stream(store, f"stream_snapshot_upsert_{table.name}", exports, merge_batch, trigger)
+    return start_stream(
+        store, f"stream_snapshot_upsert_{table.name}", exports, merge_batch, trigger
+    )
 
 
 def _as_rows(exports: DataFrame) -> DataFrame:
