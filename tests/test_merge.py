@@ -3,10 +3,10 @@
 import pytest
 
 from tests.support import change, fill, frame, rows
-from tidemark.errors import DuplicateKeyError
+from tidemark.errors import DuplicateKeyError, OutdatedSnapshotError
 from tidemark.operators import merge
 from tidemark.plans import replicas
-from tidemark.sources.tables import JOURNAL
+from tidemark.sources.tables import ENTITIES, JOURNAL
 
 ROW = "id string, a int, b int"
 
@@ -82,3 +82,11 @@ def test_a_replica_takes_only_the_keys_that_changed(spark, store):
         replicas.refresh_replica(store, replica, 1, source, ["id"], 20)
         assert rows(store.read(replica)) == [("new", 1, 1), ("silent", 0, 0), ("updated", 1, 1)]
         assert store.position("replica/copy") == 20
+
+
+def test_a_replica_that_retention_has_overtaken_is_refused(spark, store):
+    fill(store, ENTITIES, [(1, 1, "S", "T", True, 11)])
+    source = frame(spark, ROW, [("x", 1, 1)])
+    replica = replicas.create_replica(store, "copy", source, version=10)
+    with pytest.raises(OutdatedSnapshotError):
+        replicas.refresh_replica(store, replica, 1, source, ["id"], 20)

@@ -81,6 +81,13 @@ def test_a_batch_that_fails_halfway_is_done_again(spark, store, monkeypatch):
     assert rows(store.read(ITEM_LOG), "version") == [(5,)]
 
 
+def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_rows(spark, store):
+    store.set_position("stream/stream_late_changes", 7)
+    journal = _recording(spark, JOURNAL, [change("a", 5)])
+    with pytest.raises(StreamingQueryException, match="older than its store"):
+        replay(partial(feeds.stream_late_changes, store), journal)
+
+
 def test_state_survives_a_repeated_batch_and_takes_in_older_changes(spark, store, monkeypatch):
     journal = _recording(
         spark, JOURNAL, [change("a", 9, context=b"new")], [change("a", 2, "I", context=b"old")]

@@ -130,10 +130,7 @@ def _follow(store, path):
 @_command("--authorities")
 def _feed(store, authorities):
     """Show the pending net changes without logging them."""
-    feed = extraction.pending_feed(store, authorities)
-    if stale := feed.stale.count():
-        print(f"{stale} stale entities are left out; 'status' lists them.", file=sys.stderr)
-    return feed.changes
+    return extraction.pending_feed(store, authorities).changes
 
 
 @_command()

@@ -50,4 +50,4 @@ class ConcurrentWriteError(TidemarkError):
 
 
 class OutdatedSnapshotError(TidemarkError):
-    """A snapshot is too old to restart an entity's tracking from."""
+    """A copy of a table is too old for the journal to bring it up to date."""

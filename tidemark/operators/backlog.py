@@ -89,9 +89,8 @@ def _entry_states(hot: DataFrame, limit: int) -> DataFrame:
     """The ``fill`` of the open run and the number of ``runs`` so far at the start of each block."""
 
     def block_effect(block: pd.DataFrame) -> pd.DataFrame:
-        fills, opened = _pack_from_every_fill(
-            block.sort_values("version")["changes"].to_numpy(), limit
-        )
+        sizes = block.sort_values("version")["changes"].to_numpy()
+        fills, opened = _pack_from_every_fill(sizes, limit)
         return block[_ENTITY_BLOCK].head(1).assign(fills=[fills], opened=[opened])
 
     def chain(effects: pd.DataFrame) -> pd.DataFrame:
@@ -115,9 +114,8 @@ def _pack_from_every_fill(sizes: np.ndarray, limit: int) -> tuple[np.ndarray, np
     """For each entry fill up to ``limit``: the fill after these commits, and the runs opened."""
     ends = np.cumsum(sizes)
     begins = ends - sizes
-    next_start = np.maximum(
-        np.searchsorted(ends, begins + limit, "right"), np.arange(len(sizes)) + 1
-    )
+    first_beyond_limit = np.searchsorted(ends, begins + limit, "right")
+    next_start = np.maximum(first_beyond_limit, np.arange(len(sizes)) + 1)
     entry = np.arange(limit + 1)
     fills, opened = entry + ends[-1], np.zeros_like(entry)
     start = np.searchsorted(ends, limit - entry, "right")

@@ -123,12 +123,10 @@ def encode_envelopes(
         lambda rows: net_changes(rows, KEY),
         earlier=(F.sum, F.lit(1)),
     )
+    chunk_no = F.expr(f"CAST(coalesce(earlier, 0) DIV {chunk_size} + 1 AS INT) AS chunk_no")
     chunks = ordered_list(
         numbered,
-        [
-            "entity_id",
-            F.expr(f"CAST(coalesce(earlier, 0) DIV {chunk_size} + 1 AS INT) AS chunk_no"),
-        ],
+        ["entity_id", chunk_no],
         ["earlier"],
         separator="",
         measures=[F.max("version").alias("max_version"), F.count("*").alias("change_count")],

@@ -19,7 +19,10 @@ CHANGE_RULES: Rules = {
     Problem.INVALID_OPERATION: f"operation IN {OPERATIONS}",
 }
 
-_DESCRIPTIONS = "map({})".format(", ".join(f"{p.number}, {p.description!r}" for p in Problem))
+_DESCRIPTIONS = ", ".join(
+    "{}, '{}'".format(problem.number, problem.description.replace("'", r"\'"))
+    for problem in Problem
+)
 
 
 def first_broken_rule(rules: Rules) -> Column:
@@ -31,6 +34,11 @@ def first_broken_rule(rules: Rules) -> Column:
     return F.coalesce(*numbers)
 
 
+def with_error_number(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Add the ``error_number`` of the first rule that each row breaks."""
+    return rows.withColumn("error_number", first_broken_rule(rules))
+
+
 def flag(rows: DataFrame, problem: Problem) -> DataFrame:
     """Give all rows the ``error_number`` of one problem."""
     return rows.withColumn("error_number", F.lit(problem.number))
@@ -41,7 +49,7 @@ def error_records(rows: DataFrame, operator: str, at: datetime | None = None) ->
     content = F.struct(*(name for name in rows.columns if name != "error_number"))
     return rows.where("error_number IS NOT NULL").select(
         "error_number",
-        F.expr(f"{_DESCRIPTIONS}[error_number] AS description"),
+        F.expr(f"map({_DESCRIPTIONS})[error_number] AS description"),
         moment(at or utc_now()).alias("logged_at"),
         F.lit(operator).alias("operator"),
         F.current_user().alias("user_name"),
@@ -53,7 +61,7 @@ def quarantine_rows(
     rows: DataFrame, rules: Rules, operator: str, at: datetime | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into those that meet every rule and error records for all others."""
-    judged = rows.withColumn("error_number", first_broken_rule(rules))
+    judged = with_error_number(rows, rules)
     valid = judged.where("error_number IS NULL").drop("error_number")
     return valid, error_records(judged, operator, at)
 

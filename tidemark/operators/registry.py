@@ -48,9 +48,8 @@ def validate_requests(requests: DataFrame, authorities: DataFrame, catalog: Data
         )
     )
     servers = databases.groupBy("server_key").agg(F.lit(True).alias("server_exists"))
-    facts = join_lookup(
-        join_lookup(asked, locations, LOCATION, "left"), servers, "server_key", "left"
-    )
+    facts = join_lookup(asked, locations, LOCATION, "left")
+    facts = join_lookup(facts, servers, "server_key", "left")
     return facts.select(*requests.columns, first_broken_rule(REQUEST_RULES).alias("error_number"))
 
 
@@ -80,10 +79,9 @@ def add_entities(
     A request applies to every authority with its name. List entries other than ``schema.table``
     are skipped.
     """
+    name_key = fold("name").alias("name_key")
     listed = (
-        requests.select(
-            fold("name").alias("name_key"), F.explode(tokens("table_list")).alias("entry")
-        )
+        requests.select(name_key, F.explode(tokens("table_list")).alias("entry"))
         .where(F.col("entry").rlike(r"\A[^.]+\.[^.]+\z"))
         .select(
             "name_key",
@@ -92,13 +90,12 @@ def add_entities(
         )
         .distinct()
     )
-    names = authorities.select("authority_id", fold("name").alias("name_key"))
+    names = authorities.select("authority_id", name_key)
     key = ["authority_id", "schema_name", "name"]
-    unseen = missing_keys(entities, join_lookup(names, listed, "name_key"), key, upper_cols=key[1:])
+    unseen = missing_keys(entities, join_lookup(listed, names, "name_key"), key, upper_cols=key[1:])
     new_rows = assign_ids(unseen, "entity_id", highest_id, key)
-    return with_added(
-        entities, new_rows.selectExpr("*", "false AS active", "0L AS min_valid_version")
-    )
+    defaults = {"active": F.lit(False), "min_valid_version": F.lit(0)}
+    return with_added(entities, new_rows.withColumns(defaults))
 
 
 def find_tables(entities: DataFrame, authorities: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -122,11 +119,10 @@ def refresh_keys(
     recorded = entity_keys.groupBy("entity_id").agg(
         ordered_values("column_name", "entity_key_id").alias("recorded")
     )
+    wanted = found.selectExpr("entity_id", "key_columns.column_name AS wanted")
     differing = (
         entities.select("entity_id")
-        .join(
-            found.selectExpr("entity_id", "key_columns.column_name AS wanted"), "entity_id", "left"
-        )
+        .join(wanted, "entity_id", "left")
         .join(recorded, "entity_id", "left")
         .where("NOT wanted <=> recorded")
     )
@@ -135,6 +131,16 @@ def refresh_keys(
     return replace_children(entity_keys, new_rows.drop("ordinal"), differing, ["entity_id"])
 
 
+def deactivate(entities: DataFrame, authorities: DataFrame) -> DataFrame:
+    """Turn the true flags of the given authorities' entities to false."""
+    retired = authorities.select("authority_id", F.lit(True).alias("retired"))
+    return (
+        join_lookup(entities, retired, "authority_id", "left")
+        .withColumn("active", F.expr("IF(retired AND active, false, active)"))
+        .select(*entities.columns)
+    )
+
+
 def set_tracked(catalog: DataFrame, chosen: DataFrame, on: list[str], tracked: bool) -> DataFrame:
     """Switch tracking for the catalog rows that match ``chosen`` on folded name columns."""
     matches = chosen.groupBy(*on).agg(F.lit(tracked).alias("switched"))

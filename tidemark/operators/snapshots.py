@@ -60,9 +60,8 @@ def capture_changes(
         moment(commit_ts).alias("commit_ts"),
     )
     tag = F.lit(context).cast("binary").alias("context")
-    return _differences(states, keys, listing).select(
-        *keys, "version", "operation", tag, "commit_ts"
-    )
+    differences = _differences(states, keys, listing)
+    return differences.select(*keys, "version", "operation", tag, "commit_ts")
 
 
 def _differences(exports: DataFrame, keys: Sequence[str], listing: DataFrame) -> DataFrame:
@@ -89,7 +88,7 @@ def _differences(exports: DataFrame, keys: Sequence[str], listing: DataFrame) ->
         named_struct('export', next, 'operation', CASE
             WHEN NOT seen_after <=> next.snapshot_no THEN 'D' END)))"""
     return (
-        join_lookup(appearances, _with_neighbours(listing), "snapshot_no")
+        join_lookup(appearances, _with_neighbours(listing), "snapshot_no", skewed_like=exports)
         .selectExpr(*keys, events)
         .where("operation IS NOT NULL")
         .select("export.*", *keys, "operation")

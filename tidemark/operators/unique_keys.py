@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidemark.sources.scratch import materialize
@@ -49,9 +49,10 @@ def minimal_unique_keys(
         ]
         if not candidates:
             break
-        verdicts.append(materialize(_uniqueness(rows, candidates, by)))
-        failed = verdicts[-1].where("NOT is_unique").select("key_columns").distinct()
-        extendable = {tuple(row.key_columns) for row in failed.collect()}
+        tested = Observation()
+        failed = F.expr("collect_set(IF(is_unique, NULL, key_columns)) AS failed")
+        verdicts.append(materialize(_uniqueness(rows, candidates, by).observe(tested, failed)))
+        extendable = set(map(tuple, tested.get["failed"]))
 
     # A group has at most one row per column set here, whatever the size of the table.
     unique_sets = F.collect_list("key_columns").over(Window.partitionBy(*by))

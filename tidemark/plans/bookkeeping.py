@@ -48,21 +48,18 @@ def log_errors(store: Store, flagged: DataFrame, operator: str) -> DataFrame:
     return store.append(ERRORS, error_records(flagged, operator))
 
 
-def log_error(store: Store, number: int, operator: str, **details) -> None:
+def log_error(store: Store, error_number: int, operator: str, **details) -> None:
     """Append one error record, whose payload holds ``details``."""
-    log_errors(store, _single_row(store, error_number=number, **details), operator)
+    log_errors(store, _single_row(store, error_number=error_number, **details), operator)
 
 
 def log_new_errors(store: Store, flagged: DataFrame, operator: str) -> DataFrame:
     """Like ``log_errors``, but skip the rows that an earlier run of ``operator`` has reported."""
     records = error_records(flagged, operator)
     if not store.is_blank(ERRORS):
-        identity = F.unhex(F.sha2(F.concat_ws(" ", "error_number", "payload"), 256)).alias(
-            "identity"
-        )
-        reported = (
-            store.read(ERRORS).where(F.col("operator") == operator).select(identity).distinct()
-        )
+        identity = F.expr("unhex(sha2(concat(error_number, payload), 256)) AS identity")
+        earlier = store.read(ERRORS).where(F.col("operator") == operator)
+        reported = earlier.select(identity).distinct()
         records = join_lookup(records.select("*", identity), reported, "identity", "left_anti")
     return store.append(ERRORS, records.drop("identity"))
 
@@ -84,9 +81,8 @@ def append_item_log(
     store: Store, items: DataFrame, keys: Sequence[str] = ("run_id", "row_key")
 ) -> DataFrame:
     """Number items, which ``keys`` identify, and add them to the item log."""
-    return store.append(
-        ITEM_LOG, assign_ids(items, "item_id", store.highest_id(ITEM_LOG, "item_id"), keys)
-    )
+    highest_id = store.highest_id(ITEM_LOG, "item_id")
+    return store.append(ITEM_LOG, assign_ids(items, "item_id", highest_id, keys))
 
 
 def append_version_log(

@@ -5,13 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.errors import OutdatedSnapshotError
 from tidemark.operators.consumers import apply_changes
 from tidemark.operators.integrity import cascading_orphans
 from tidemark.operators.merge import upsert_rows
 from tidemark.operators.skew import join_lookup
+from tidemark.operators.tracking import only
 from tidemark.plans.bookkeeping import job
 from tidemark.sources.store import Store
-from tidemark.sources.tables import JOURNAL, Table
+from tidemark.sources.tables import ENTITIES, JOURNAL, Table
 
 
 @job
@@ -39,9 +41,11 @@ def refresh_replica(
     reached = store.position(f"replica/{replica.name}", 0)
     if version <= reached:
         return store.read(replica).withColumn("refreshed", F.lit(False))
-    changes = store.read(JOURNAL).where(
-        (F.col("entity_id") == entity_id) & F.col("version").between(reached + 1, version)
-    )
+    entity = only(store.read(ENTITIES), "entity_id", [entity_id]).first()
+    if entity and entity.min_valid_version > reached:
+        raise OutdatedSnapshotError(f"Changes that {replica.name} lacks have expired.")
+    changes = only(store.read(JOURNAL), "entity_id", [entity_id])
+    changes = changes.where(F.col("version").between(reached + 1, version))
     store.set_position(f"replica/{replica.name}", version)
     return store.replace(replica, apply_changes(store.read(replica), source, changes, keys))
 

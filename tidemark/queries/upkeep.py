@@ -55,10 +55,12 @@ def expire_journal(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the journal rows that are past retention; return what each table kept and lost."""
     store = new_store(spark, folder, AUTHORITIES, ENTITIES, JOURNAL)
     entities = cleanup.expire_journal(store, CLEANUP_TIME)
-    return entities.join(
-        store.read(JOURNAL).groupBy("entity_id").count(), "entity_id", "left"
-    ).selectExpr(
-        "entity_id", "coalesce(count, 0) AS kept_rows", "expired_rows", "min_valid_version"
+    kept = store.read(JOURNAL).groupBy("entity_id").count()
+    return entities.join(kept, "entity_id", "left").selectExpr(
+        "entity_id",
+        "coalesce(count, 0) AS kept_rows",
+        "removed_rows AS expired_rows",
+        "min_valid_version",
     )
 
 

@@ -19,8 +19,8 @@ from tidemark.operators.tracking import logged_items, with_authority
 
 COUNTS = ["inserts", "updates", "deletes"]
 
-# A trail is built from stretches of 2**20 versions, which bounds what one task has to sort.
-_STRETCH_BITS = 20
+# A page of an audit trail covers 2**20 versions.
+_PAGE_BITS = 20
 
 
 def commit_summaries(journal: DataFrame, entities: DataFrame) -> DataFrame:
@@ -37,9 +37,8 @@ def commit_summaries(journal: DataFrame, entities: DataFrame) -> DataFrame:
 
     owned = with_authority(journal, entities)
     sources = Groups(owned, ["authority_id"])
-    return sources.preceding(
-        owned, ["version"], commits, previous_version=(F.max, "version")
-    ).select(
+    in_order = sources.preceding(owned, ["version"], commits, previous_version=(F.max, "version"))
+    return in_order.select(
         "authority_id",
         "version",
         "previous_version",
@@ -91,24 +90,30 @@ def catch_up(item_log: DataFrame, version_log: DataFrame, since: datetime) -> Da
     return net_changes(items, KEY, runs, order=F.struct("version", "item_id"))
 
 
-def audit_trails(item_log: DataFrame, version_log: DataFrame) -> DataFrame:
-    """Everything that was reported for each key, as one text such as ``I@120, U@135``."""
+def audit_trail_pages(item_log: DataFrame, version_log: DataFrame) -> DataFrame:
+    """What was reported for each key, as texts such as ``I@120, U@135`` of bounded length.
+
+    A ``page`` covers a fixed range of versions, so even the hottest key is spread over many tasks.
+    """
     entries = (
         logged_items(item_log, version_log, "started")
         .groupBy(*KEY, "version", "operation")
-        .agg(F.min("started").alias("first_reported"))
+        .agg(F.min("started").alias("started"))
     )
-    first_reported = F.min("first_reported").alias("first_reported")
-    stretches = ordered_list(
+    return ordered_list(
         entries,
-        [*KEY, F.shiftright("version", _STRETCH_BITS).alias("stretch")],
+        [*KEY, F.shiftright("version", _PAGE_BITS).alias("page")],
         ["version", "operation"],
-        measures=[F.count("*").alias("entries"), first_reported],
+        measures=[F.count("*").alias("entries"), F.min("started").alias("first_reported")],
         trail=F.concat_ws("@", "operation", "version"),
     )
-    return ordered_list(
-        stretches, KEY, ["stretch"], measures=[*_sums("entries"), first_reported], trail="trail"
-    )
+
+
+def audit_trails(item_log: DataFrame, version_log: DataFrame) -> DataFrame:
+    """Each key's ``audit_trail_pages`` joined into one text, which Spark limits to 2 GB."""
+    measures = [*_sums("entries"), F.min("first_reported").alias("first_reported")]
+    pages = audit_trail_pages(item_log, version_log)
+    return ordered_list(pages, KEY, ["page"], measures=measures, trail="trail")
 
 
 def _sums(*columns: str) -> list:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.names import LOCATION, TABLE_NAME, fold, with_location
 from tidemark.functions.row_keys import is_json_object
-from tidemark.operators.changes import KEY, distinct_changes, valid_rows, with_key_columns
+from tidemark.operators.changes import CHANGE, KEY, distinct_changes, valid_rows, with_key_columns
 from tidemark.operators.integrity import referring_rows
 from tidemark.operators.skew import Groups, join_lookup
 from tidemark.operators.snapshots import snapshot_differences
@@ -72,30 +72,27 @@ def missed_changes(journal: DataFrame, version_log: DataFrame, item_log: DataFra
         .agg(
             F.max(behind).alias("version"),
             F.char(F.max_by(F.ascii("operation"), behind)).alias("operation"),
-            F.max_by("context", behind).alias("context"),
             F.max_by("landed_ts", behind).alias("landed_ts"),
             F.expr("bool_or(version > mark) AS will_heal"),
         )
     )
-    logged = logged_items(item_log, version_log).groupBy(*KEY)
-    return latest.join(logged.agg(F.max("version").alias("logged_version")), KEY, "left").where(
-        "version > coalesce(logged_version, 0)"
-    )
+    logged = logged_items(item_log, version_log)
+    reported = logged.groupBy(*KEY).agg(F.max("version").alias("logged_version"))
+    return latest.join(reported, KEY, "left").where("version > coalesce(logged_version, 0)")
 
 
 def doubly_logged_items(item_log: DataFrame, version_log: DataFrame) -> DataFrame:
     """Each repeated report of a change, with the copy to keep: that of the earliest run."""
-    change = [*KEY, "version"]
     items = logged_items(item_log, version_log, "started")
     earliest = F.min(F.struct("started", "run_id", "item_id")).alias("kept")
-    first = items.groupBy(*change).agg(earliest, F.count("*").alias("copies")).where("copies > 1")
+    first = items.groupBy(*CHANGE).agg(earliest, F.count("*").alias("copies")).where("copies > 1")
     return (
-        join_lookup(items, first, change)
+        join_lookup(items, first, CHANGE)
         .where("item_id != kept.item_id")
         .selectExpr(
             "item_id",
             "run_id",
-            *change,
+            *CHANGE,
             "kept.item_id AS kept_item_id",
             "kept.run_id AS kept_run_id",
         )
@@ -152,9 +149,8 @@ def snapshot_journal_gaps(
     return (
         Groups(history, keys)
         .preceding(history, ["version", "snapshot_no"], last_change=(F.max, "changed_at"))
-        .where(
-            "snapshot_no IS NOT NULL AND (last_change IS NULL OR last_change <= previous_version)"
-        )
+        .where("snapshot_no IS NOT NULL")
+        .where("last_change IS NULL OR last_change <= previous_version")
         .select("snapshot_no", *keys, "operation")
     )
 
@@ -188,14 +184,13 @@ def key_shape_drift(journal: DataFrame, entity_keys: DataFrame) -> DataFrame:
     A key that is no JSON object has the shape ``?``.
     """
     names = F.when(is_json_object("row_key"), F.json_object_keys("row_key"))
-    per_key = distinct_changes(journal).groupBy("entity_id", names.alias("names"))
-    spellings = per_key.agg(
+    # Names are folded and sorted once per spelling that occurs, not once per change.
+    by_spelling = distinct_changes(journal).groupBy("entity_id", names.alias("names"))
+    spellings = by_spelling.agg(
         F.count("*").alias("changes"), F.min("version").alias("low"), F.max("version").alias("high")
     )
-    seen = spellings.groupBy(
-        "entity_id", F.coalesce(_shape("names"), F.lit("?")).alias("seen_shape")
-    )
-    seen = seen.agg(
+    seen_shape = F.coalesce(_shape("names"), F.lit("?")).alias("seen_shape")
+    seen = spellings.groupBy("entity_id", seen_shape).agg(
         F.sum("changes").alias("changes"),
         F.min("low").alias("first_version"),
         F.max("high").alias("last_version"),

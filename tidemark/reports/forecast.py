@@ -8,7 +8,7 @@ past day from the days before it.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import distinct_changes
@@ -42,10 +42,9 @@ def forecast_changes(
 
     series = _daily_series(counts, entities, day, known_days)
     decay, margin = _learn(series.where("age > 0"))
+    from_history = {"level": _level(decay), "last_day_changes": F.lag("count").over(_in_time())}
     return (
-        series.withColumns(
-            {"level": _level(decay), "last_day_changes": F.lag("count").over(_in_time())}
-        )
+        series.withColumns(from_history)
         .where("age = 0 AND level IS NOT NULL")
         .select(
             "entity_id",
@@ -71,19 +70,21 @@ def _daily_series(counts: DataFrame, entities: DataFrame, day: date, known_days:
 
 def _learn(past: DataFrame) -> tuple[float, float | None]:
     """The decay with the smallest mean error on past days, and a margin that covers most days."""
-    errors = past.select(
-        *((F.log1p("count") - _level(d)).alias(f"e{i}") for i, d in enumerate(DECAYS))
+    attempts = (
+        F.struct(F.lit(decay).alias("decay"), _level(decay).alias("level")) for decay in DECAYS
     )
-    scores = errors.select(
-        *(
-            F.struct(F.avg(F.abs(name)), F.percentile_approx(name, COVERAGE))
-            for name in errors.columns
-        )
-    ).first()
-    if scores[0][0] is None:
-        return DECAYS[0], None
-    (_, margin), decay = min(zip(scores, DECAYS), key=lambda scored: round(scored[0][0], 9))
-    return decay, max(margin, 0.0)
+    # Errors in hundredths take few values, which keeps the exact percentile small and repeatable.
+    best = (
+        past.select("count", F.array(*attempts).alias("attempts"))
+        .select("count", F.inline("attempts"))
+        .selectExpr("decay", "CAST(round(100 * (log1p(count) - level)) AS INT) AS error")
+        .where("error IS NOT NULL")
+        .groupBy("decay")
+        .agg(F.sum(F.abs("error")).alias("total"), F.percentile("error", COVERAGE).alias("margin"))
+        .orderBy("total", F.desc("decay"))
+        .first()
+    )
+    return (best.decay, max(best.margin / 100, 0.0)) if best else (DECAYS[0], None)
 
 
 def _level(decay: float) -> Column:
@@ -93,5 +94,5 @@ def _level(decay: float) -> Column:
     return F.sum(weight * F.log1p("count")).over(earlier) / F.sum(weight).over(earlier)
 
 
-def _in_time():
+def _in_time() -> WindowSpec:
     return Window.partitionBy("entity_id").orderBy(F.desc("age"))

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import fold
@@ -82,7 +82,7 @@ def retention_loss(
 def extraction_lag(journal: DataFrame, version_log: DataFrame) -> DataFrame:
     """Exact percentiles of the seconds from a change's commit to the first run that passed it.
 
-    Commits and runs are merged into one sequence per entity by falling version, in which the
+    Changes and runs are merged into one sequence per entity by falling version, in which the
     covering run is simply the earliest one so far. The percentiles come from a histogram of lags.
     """
     changes = valid_rows(journal).select(*CHANGE, whole_seconds("commit_ts").alias("committed"))
@@ -92,33 +92,12 @@ def extraction_lag(journal: DataFrame, version_log: DataFrame) -> DataFrame:
     entities = Groups(journal.select("entity_id").union(runs.select("entity_id")), ["entity_id"])
     runs_first = [F.desc("version"), F.asc_nulls_first("row_key")]
     histogram = materialize(
-        entities.preceding(
-            sequence, runs_first, lambda rows: rows.distinct(), passed=(F.min, "started")
-        )
+        entities.preceding(sequence, runs_first, _distinct, passed=(F.min, "started"))
         .where("row_key IS NOT NULL")
         .groupBy("entity_id", F.expr("passed - committed AS lag"))
         .agg(F.count("*").alias("changes"))
     )
-
-    totals = histogram.groupBy("entity_id").agg(
-        F.expr("sum(IF(lag IS NULL, 0, changes)) AS covered"),
-        F.expr("sum(IF(lag IS NULL, changes, 0)) AS uncovered"),
-    )
-    ranked = entities.preceding(
-        join_lookup(histogram, totals, "entity_id"),
-        [F.asc_nulls_last("lag")],
-        faster=(F.sum, "changes"),
-    )
-    percentiles = (
-        F.expr(
-            f"min(IF(100 * (coalesce(faster, 0) + changes) >= {p} * covered, lag, NULL)) "
-            f"AS p{p}_lag_s"
-        )
-        for p in (50, 95)
-    )
-    return ranked.groupBy("entity_id", "covered", "uncovered").agg(
-        *percentiles, F.max("lag").alias("max_lag_s")
-    )
+    return _lag_percentiles(histogram, entities)
 
 
 def polling_health(version_log: DataFrame, entities: DataFrame) -> DataFrame:
@@ -198,3 +177,25 @@ def error_bursts(error_log: DataFrame, gap_seconds: int = 300) -> DataFrame:
             "first.description",
         )
     )
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
+def _lag_percentiles(histogram: DataFrame, entities: Groups) -> DataFrame:
+    """Summarise the ``changes`` per entity and ``lag``, which is null for uncovered ones."""
+    totals = histogram.groupBy("entity_id").agg(
+        F.expr("sum(IF(lag IS NULL, 0, changes)) AS covered"),
+        F.expr("sum(IF(lag IS NULL, changes, 0)) AS uncovered"),
+    )
+    counted = join_lookup(histogram, totals, "entity_id")
+    ranked = entities.preceding(counted, [F.asc_nulls_last("lag")], faster=(F.sum, "changes"))
+
+    def percentile(percent: int) -> Column:
+        reached = F.expr(f"100 * (coalesce(faster, 0) + changes) >= {percent} * covered")
+        return F.min(F.when(reached, F.col("lag"))).alias(f"p{percent}_lag_s")
+
+    return ranked.groupBy("entity_id", "covered", "uncovered").agg(
+        percentile(50), percentile(95), F.max("lag").alias("max_lag_s")
+    )

@@ -14,7 +14,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column costs several JVM round trips each.
+    # Recording the Python call site of every column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state holds one row per changed key, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.errors import Problem
 from tidemark.operators.changes import valid_rows
-from tidemark.operators.quarantine import CHANGE_RULES, first_broken_rule
+from tidemark.operators.quarantine import CHANGE_RULES, with_error_number
 from tidemark.operators.skew import join_lookup
 from tidemark.operators.tracking import with_marks
 from tidemark.plans.bookkeeping import log_errors
@@ -57,8 +57,7 @@ def _extract_batch(store: Store, batch: DataFrame) -> None:
     changed = valid_rows(batch).groupBy("entity_id").agg(F.max("landed_ts").alias("landed_until"))
 
     rules = {**CHANGE_RULES, Problem.LATE_CHANGE: "mark IS NULL OR version > mark"}
-    judged = join_lookup(batch, marks, "entity_id", "left")
-    judged = judged.withColumn("error_number", first_broken_rule(rules))
+    judged = with_error_number(join_lookup(batch, marks, "entity_id", "left"), rules)
     in_parallel(
         store.spark,
         lambda: extract_from(store, batch, changed.join(marks, "entity_id")),

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.times import hour_start, seconds_between
 from tidemark.operators.changes import KEY, commit_span, net_changes, operation_counts, valid_rows
+from tidemark.operators.quarantine import CHANGE_RULES, with_error_number
 from tidemark.operators.skew import join_lookup
 from tidemark.operators.tracking import filter_tracked
 from tidemark.plans.bookkeeping import log_errors
-from tidemark.plans.extraction import damaged_rows
 from tidemark.plans.loading import append_unseen
 from tidemark.session import in_parallel
 from tidemark.sources.store import Store
@@ -99,7 +99,7 @@ def _route_batch(store: Store, batch: DataFrame) -> None:
     in_parallel(
         store.spark,
         lambda: append_unseen(store, TRACKED_FEED, tracked),
-        lambda: log_errors(store, damaged_rows(batch), "stream_tracked_feed"),
+        lambda: log_errors(store, with_error_number(batch, CHANGE_RULES), "stream_tracked_feed"),
     )
 
 

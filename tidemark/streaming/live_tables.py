@@ -31,6 +31,8 @@ class LiveTable:
     def read(self, store: Store) -> DataFrame:
         """The current row of every key. Filters on key columns reach the files."""
         stored = store.read(self.revisions)
+        if store.segment_count(self.revisions) <= 1:
+            return stored.drop("revision")
         values = [name for name in stored.columns if name not in (*self.keys, "revision")]
         return stored.groupBy(*self.keys).agg(
             *(F.max_by(name, "revision").alias(name) for name in values)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.errors import TidemarkError
 from tidemark.plans.bookkeeping import job
 from tidemark.sources.store import Store
 from tidemark.sources.tables import Table
@@ -34,12 +35,15 @@ def start_stream(
     own_handle = Store(store.spark, store.root)
 
     def apply_once(store: Store, batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.position(position, -1):
+        applied = store.position(position, -1)
+        if batch_id > applied:
             apply(store, batch)
             store.set_position(position, batch_id)
-        else:
+        elif batch_id == applied:
             # Spark saves the state of a stateful stream only while the batch is being read.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise TidemarkError(f"The checkpoint of {name} is older than its store.")
 
     apply_once.__name__ = name
     return (
