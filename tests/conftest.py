@@ -5,7 +5,8 @@ import os
 import pytest
 
 from tests import odd_fleet
-from tidemark.session import GROUP_ROWS_SETTING, build_session
+from tests.support import AS_IF_LARGE
+from tidemark.session import build_session
 from tidemark.sources.store import Store
 
 
@@ -58,11 +59,10 @@ def store(spark, tmp_path):
 @pytest.fixture
 def as_if_large(spark):
     """Take the paths meant for large data: nothing is broadcast, and small groups count as hot."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", GROUP_ROWS_SETTING: "5"}
-    for name, value in settings.items():
+    for name, value in AS_IF_LARGE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in AS_IF_LARGE:
         spark.conf.unset(name)
 
 

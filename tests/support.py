@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidemark.session import GROUP_ROWS_SETTING
 from tidemark.sources.tables import AUTHORITIES, CATALOG, ENTITIES, ENTITY_KEYS, ERRORS, Table
 
 START = datetime(2024, 5, 1)
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", GROUP_ROWS_SETTING: "5"}
 
 
 def at(hours: float) -> datetime:

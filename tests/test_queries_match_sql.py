@@ -1,10 +1,11 @@
 """Every query that SQL can state gives what DuckDB computes from that SQL."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 from tidemark.queries import all_queries
 
 QUERIES = all_queries()
@@ -14,6 +15,28 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir):
+    """The selected comparisons, started several at a time: each mostly waits for tiny jobs.
+
+    The sample fleet takes the ordinary paths, and the odd one those for large data.
+    """
+    as_if_large = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(name, value)
+    setups = {"sample": (spark, sample_dir), "odd": (as_if_large, odd_dir)}
+
+    def compare(fleet, name):
+        session, folder = setups[fleet]
+        assert_matches_sql(QUERIES[name](session, folder), folder, SQL[name])
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
-def test_query_matches_its_sql(spark, fleet_dir, name):
-    assert_matches_sql(QUERIES[name](spark, fleet_dir), fleet_dir, SQL[name])
+@pytest.mark.parametrize("fleet", ["sample", "odd"])
+def test_query_matches_its_sql(request, comparisons, fleet, name):
+    comparisons[request.node.name].result()

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tidemark.functions.names import fold
 from tidemark.functions.row_keys import encode_key, key_members
 from tidemark.functions.times import moment
-from tidemark.operators.skew import Groups
+from tidemark.operators.skew import Groups, Preceding
 
 OPERATIONS = ("I", "U", "D")
 KEY = ["entity_id", "row_key"]
@@ -173,12 +173,12 @@ def unpack_keys(items: DataFrame, *columns: str) -> DataFrame:
 
 def key_lifetimes(journal: DataFrame) -> DataFrame:
     """Cut each key's history after every delete, and describe each piece as one life."""
-    histories = Groups(journal, KEY).preceding(
-        journal,
-        ["version"],
-        lambda rows: distinct_changes(rows, "operation"),
-        deaths=(F.sum, F.expr("CAST(operation = 'D' AS INT)")),
-    )
+    return Groups(journal, KEY).process(journal, _lives)
+
+
+def _lives(journal: DataFrame, preceding: Preceding) -> DataFrame:
+    deaths = F.sum, F.expr("CAST(operation = 'D' AS INT)")
+    histories = preceding(distinct_changes(journal, "operation"), ["version"], deaths=deaths)
     life_no = F.expr("CAST(coalesce(deaths, 0) + 1 AS INT) AS life_no")
     starts_with_insert = F.min_by(F.col("operation") == "I", "version")
     return histories.groupBy(*KEY, life_no).agg(
@@ -189,7 +189,7 @@ def key_lifetimes(journal: DataFrame) -> DataFrame:
     )
 
 
-def _typed(text: Column, data_type) -> Column:
+def _typed(text: Column, data_type: DataType) -> Column:
     if data_type.typeName() == "binary":
         return F.try_to_binary(text, F.lit("base64"))
     if data_type.typeName() == "timestamp":

@@ -17,6 +17,7 @@ value with characters that XML forbids is written with ``encoding="base64"``.
 import base64
 import re
 from datetime import datetime
+from functools import partial
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -28,7 +29,7 @@ from tidemark.functions import xml
 from tidemark.functions.row_keys import is_json_object, key_members
 from tidemark.functions.times import seconds_between
 from tidemark.operators.changes import KEY, net_changes
-from tidemark.operators.skew import Groups, join_lookup
+from tidemark.operators.skew import Groups, Preceding, join_lookup
 from tidemark.operators.text import ordered_list
 
 CHANGES_PER_ENVELOPE = 1000
@@ -117,21 +118,7 @@ def encode_envelopes(
     envelope. Keys that are not JSON objects have no columns to write, and are left out.
     """
     wanted = join_lookup(changes, entities.select("entity_id"), "entity_id", "left_semi")
-    numbered = Groups(wanted, ["entity_id"]).preceding(
-        wanted.where(is_json_object("row_key")),
-        ["version", "row_key"],
-        lambda rows: net_changes(rows, KEY),
-        earlier=(F.sum, F.lit(1)),
-    )
-    chunk_no = F.expr(f"CAST(coalesce(earlier, 0) DIV {chunk_size} + 1 AS INT) AS chunk_no")
-    chunks = ordered_list(
-        numbered,
-        ["entity_id", chunk_no],
-        ["earlier"],
-        separator="",
-        measures=[F.max("version").alias("max_version"), F.count("*").alias("change_count")],
-        all_changes=_change_element(),
-    )
+    chunks = Groups(wanted, ["entity_id"]).process(wanted, partial(_chunks, chunk_size))
     content = F.concat_ws(
         "",
         xml.element("max_version", F.col("max_version").cast("string")),
@@ -150,6 +137,20 @@ def encode_envelopes(
     )
 
 
+def _chunks(chunk_size: int, changes: DataFrame, preceding: Preceding) -> DataFrame:
+    netted = net_changes(changes.where(is_json_object("row_key")), KEY)
+    numbered = preceding(netted, ["version", "row_key"], earlier=(F.sum, F.lit(1)))
+    chunk_no = F.expr(f"CAST(coalesce(earlier, 0) DIV {chunk_size} + 1 AS INT) AS chunk_no")
+    return ordered_list(
+        numbered,
+        ["entity_id", chunk_no],
+        ["earlier"],
+        separator="",
+        measures=[F.max("version").alias("max_version"), F.count("*").alias("change_count")],
+        all_changes=_change_element(),
+    )
+
+
 def _change_element() -> Column:
     any_key = F.array_join(F.transform(F.map_entries(key_members("row_key")), _key_element), "")
     simple_key = F.regexp_replace("row_key", r'[{,]"(\w+)":"([^"]*)"\}?', "<$1>$2</$1>")

@@ -14,11 +14,14 @@ from tidemark.session import broadcast_limit, group_limit, shuffle_partitions
 from tidemark.sources.scratch import materialize
 
 BLOCK = "_block"
+_FOUND = "_found"
 _SALT = "_salt"
 _BUCKETS_PER_PARTITION = 16
 _SALTS_PER_PARTITION = 4
 
+Order = Sequence[Column | str]
 Measure = tuple[Callable[[Column | str], Column], Column | str]
+Preceding = Callable[..., DataFrame]
 
 # How the value of a measure over earlier blocks combines with its value inside a block.
 _COMBINE = {
@@ -56,6 +59,16 @@ def join_lookup(
     return Groups(rows if skewed_like is None else skewed_like, keys).join(rows, lookup, how)
 
 
+def split_by_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is in ``lookup``, and the others. The lookup is sized once for both."""
+    keys = lookup.groupBy(*on).agg(F.lit(True).alias(_FOUND))
+    joined = join_lookup(rows, keys, on, "left")
+    found, others = joined.where(_FOUND), joined.where(F.col(_FOUND).isNull())
+    return found.select(*rows.columns), others.select(*rows.columns)
+
+
 class Groups:
     """The groups of a table by some columns, knowing which are too large for one task.
 
@@ -89,7 +102,7 @@ class Groups:
         is_hot = self._bucket.isin(*self._salts)
         return rows.where(~is_hot).repartition(*self.by), rows.where(is_hot)
 
-    def cut(self, hot: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    def cut(self, hot: DataFrame, order: Order) -> DataFrame:
         """Cut hot groups into stretches of consecutive rows, which ``BLOCK`` numbers in ``order``.
 
         A group gets at most one block per shuffle partition. Spark samples the range boundaries,
@@ -112,27 +125,30 @@ class Groups:
         copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*self.by, _SALT], how).drop(_SALT)
 
-    def preceding(
-        self,
-        rows: DataFrame,
-        order: Sequence[Column | str],
-        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        **measures: Measure,
+    def process(
+        self, rows: DataFrame, work: Callable[[DataFrame, Preceding], DataFrame]
     ) -> DataFrame:
-        """Add to each row aggregates over the rows before it in its group; null for the first.
+        """The result of ``work(rows, preceding)``, which must treat each group on its own.
 
-        Each measure is ``F.sum``, ``F.max`` or ``F.min`` with the column to aggregate. ``prepare``
-        may first de-duplicate or aggregate the rows within their groups. For ordinary groups all
-        this takes one shuffle. Hot groups use a window per block, and a second one over the block
-        totals for what the earlier blocks carry into it.
+        ``preceding(rows, order, name=(F.sum, column), ...)`` adds to every row the sum, maximum or
+        minimum over the rows before it in its group; null for the first. The work is planned once
+        for the ordinary groups, where all of it takes one shuffle, and once for the hot ones.
         """
         ordinary, hot = self.split(rows)
-        ordinary = prepare(ordinary).withColumns(_over_preceding(measures, self.by, order))
-        if hot is None:
-            return ordinary
+        result = work(ordinary, self._preceding_in_groups)
+        return result if hot is None else result.unionByName(work(hot, self._preceding_in_blocks))
+
+    def preceding(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
+        """``process`` where the ordered scan is all the work."""
+        return self.process(rows, lambda part, preceding: preceding(part, order, **measures))
+
+    def _preceding_in_groups(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
+        return rows.withColumns(_over_preceding(measures, self.by, order))
 
+    def _preceding_in_blocks(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
+        """A window per block, and one over the block totals for what earlier blocks carry in."""
         block_key = ["_group", BLOCK]
-        blocks = self.cut(prepare(hot), order).withColumn("_group", F.struct(*self.by))
+        blocks = self.cut(rows, order).withColumn("_group", F.struct(*self.by))
         of_totals = {f"_{name}": (total, f"_{name}") for name, (total, _) in measures.items()}
         carried = (
             blocks.groupBy(*block_key)
@@ -144,17 +160,17 @@ class Groups:
             for name, (total, _) in measures.items()
         }
         # Rows of one key compress so well that adaptive execution would merge the blocks again.
-        hot = (
+        return (
             blocks.repartition(self._partitions, *block_key)
             .withColumns(_over_preceding(measures, block_key, order))
             .join(carried, block_key)
             .withColumns(combined)
+            .select(*rows.columns, *measures)
         )
-        return ordinary.unionByName(hot.select(*ordinary.columns))
 
 
 def _over_preceding(
-    measures: dict[str, Measure], by: Sequence[str], order: Sequence[Column | str]
+    measures: dict[str, Measure], by: Sequence[str], order: Order
 ) -> dict[str, Column]:
     window = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return {name: total(value).over(window) for name, (total, value) in measures.items()}

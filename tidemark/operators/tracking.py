@@ -43,9 +43,12 @@ def pending(journal: DataFrame, version_log: DataFrame) -> DataFrame:
     return with_marks(valid_rows(journal), version_log).where("version > mark")
 
 
-def with_authority(rows: DataFrame, entities: DataFrame) -> DataFrame:
+def with_authority(
+    rows: DataFrame, entities: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add the entity's ``authority_id``, dropping the rows of other and unknown entities."""
-    return join_lookup(rows, entities.select("entity_id", "authority_id"), "entity_id")
+    owners = entities.select("entity_id", "authority_id")
+    return join_lookup(rows, owners, "entity_id", skewed_like=skewed_like)
 
 
 def logged_items(item_log: DataFrame, version_log: DataFrame, *run_columns: str) -> DataFrame:

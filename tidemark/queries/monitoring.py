@@ -88,6 +88,29 @@ SELECT entity_id, mark, count(*) AS pending_changes, count(*) FILTER (lost) AS l
 FROM dated GROUP BY ALL"""
 
 
+def needed_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many hours each source must keep changes, judging by how long they have waited."""
+    tables = read(spark, folder, JOURNAL, VERSION_LOG, ENTITIES, AUTHORITIES)
+    return health.needed_retention(*tables, CLEANUP_TIME)
+
+
+NEEDED_RETENTION_SQL = f"""
+WITH {CHANGES},
+waits AS (
+    SELECT c.entity_id,
+        date_diff('second', commit_ts, coalesce(min(started), '{CLEANUP_TIME}')) AS wait_s
+    FROM changes c LEFT JOIN version_log v ON v.entity_id = c.entity_id AND v.version >= c.version
+    GROUP BY c.entity_id, c.version, commit_ts),
+needs AS (
+    SELECT entity_id, greatest(ceil(max(wait_s) / 3600), 0)::BIGINT AS needed
+    FROM waits GROUP BY entity_id)
+SELECT authority_id, retention_hours, max(needed) AS needed_hours,
+    first(entity_id ORDER BY needed DESC, entity_id) AS slowest_entity_id,
+    count(*) FILTER (needed > retention_hours) AS entities_at_risk
+FROM needs JOIN entities e USING (entity_id) JOIN authorities USING (authority_id)
+WHERE e.active GROUP BY ALL"""
+
+
 def extraction_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How long each table's changes waited from their commit until a run passed them."""
     return health.extraction_lag(*read(spark, folder, JOURNAL, VERSION_LOG))

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import moment
@@ -13,7 +13,7 @@ from tidemark.operators.changes import (
     net_changes,
     operation_counts,
 )
-from tidemark.operators.skew import Groups
+from tidemark.operators.skew import Groups, Preceding
 from tidemark.operators.text import ordered_list
 from tidemark.operators.tracking import logged_items, with_authority
 
@@ -25,20 +25,9 @@ _PAGE_BITS = 20
 
 def commit_summaries(journal: DataFrame, entities: DataFrame) -> DataFrame:
     """One row per source transaction: all changes of one authority that share a version."""
-
-    def commits(rows: DataFrame) -> DataFrame:
-        changes = distinct_changes(rows, "authority_id", "operation", "commit_ts", "landed_ts")
-        return changes.groupBy("authority_id", "version").agg(
-            F.count_distinct("entity_id").alias("entity_count"),
-            *operation_counts(),
-            F.min("commit_ts").alias("commit_ts"),
-            F.max("landed_ts").alias("complete_at"),
-        )
-
     owned = with_authority(journal, entities)
-    sources = Groups(owned, ["authority_id"])
-    in_order = sources.preceding(owned, ["version"], commits, previous_version=(F.max, "version"))
-    return in_order.select(
+    commits = Groups(owned, ["authority_id"]).process(owned, _commits)
+    return commits.select(
         "authority_id",
         "version",
         "previous_version",
@@ -56,7 +45,7 @@ def hottest_keys(journal: DataFrame, entities: DataFrame, top: int = 10) -> Data
     its candidates to the final ranking.
     """
     per_key = distinct_changes(journal).groupBy(*KEY).agg(F.count("*").alias("changes"))
-    per_key = with_authority(per_key, entities)
+    per_key = with_authority(per_key, entities, skewed_like=journal)
     totals = per_key.groupBy("authority_id").agg(F.sum("changes").alias("total"))
     ranking = Window.partitionBy("authority_id").orderBy(F.desc("changes"), *KEY)
     leaders = per_key.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= top)
@@ -75,7 +64,7 @@ def change_volume(journal: DataFrame, entities: DataFrame) -> DataFrame:
     )
     levels = ["commit_date", "authority_id", "entity_id"]
     return (
-        with_authority(per_entity, entities)
+        with_authority(per_entity, entities, skewed_like=journal)
         .groupingSets([levels, levels[:2], levels[:1]], *levels)
         .agg(*_sums(*COUNTS, "changed_keys"))
         .withColumn("changes_per_key", F.expr("(inserts + updates + deletes) / changed_keys"))
@@ -116,5 +105,16 @@ def audit_trails(item_log: DataFrame, version_log: DataFrame) -> DataFrame:
     return ordered_list(pages, KEY, ["page"], measures=measures, trail="trail")
 
 
-def _sums(*columns: str) -> list:
+def _commits(journal: DataFrame, preceding: Preceding) -> DataFrame:
+    changes = distinct_changes(journal, "authority_id", "operation", "commit_ts", "landed_ts")
+    commits = changes.groupBy("authority_id", "version").agg(
+        F.count_distinct("entity_id").alias("entity_count"),
+        *operation_counts(),
+        F.min("commit_ts").alias("commit_ts"),
+        F.max("landed_ts").alias("complete_at"),
+    )
+    return preceding(commits, ["version"], previous_version=(F.max, "version"))
+
+
+def _sums(*columns: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in columns]

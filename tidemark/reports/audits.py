@@ -11,12 +11,14 @@ from tidemark.functions.names import LOCATION, TABLE_NAME, fold, with_location
 from tidemark.functions.row_keys import is_json_object
 from tidemark.operators.changes import CHANGE, KEY, distinct_changes, valid_rows, with_key_columns
 from tidemark.operators.integrity import referring_rows
-from tidemark.operators.skew import Groups, join_lookup
+from tidemark.operators.skew import Groups, Preceding, join_lookup
 from tidemark.operators.snapshots import snapshot_differences
 from tidemark.operators.tracking import catalog_by_name, locate, logged_items, with_marks
 from tidemark.sources.scratch import materialize
 from tidemark.sources.tables import ForeignKey, Table
 
+_COMMIT = ["entity_id", "version"]
+
 
 def missing_parents(
     read: Callable[[Table], DataFrame], references: Iterable[ForeignKey]
@@ -101,26 +103,10 @@ def doubly_logged_items(item_log: DataFrame, version_log: DataFrame) -> DataFram
 
 def order_violations(journal: DataFrame) -> DataFrame:
     """The changes that can't follow their key's previous one, or turn their entity's clock back."""
-    commit = ["entity_id", "version"]
-
-    def commit_times(rows: DataFrame) -> DataFrame:
-        times = F.min("commit_ts").alias("earliest"), F.max("commit_ts").alias("latest")
-        return valid_rows(rows).groupBy(*commit).agg(*times)
-
-    early_commits = (
-        Groups(journal, ["entity_id"])
-        .preceding(journal, ["version"], commit_times, clock=(F.max, "latest"))
-        .where("earliest < clock")
-        .select(*commit, "clock")
-    )
-    histories = Groups(journal, KEY).preceding(
-        journal,
-        ["version"],
-        lambda rows: distinct_changes(rows, "operation", "commit_ts"),
-        previous=(F.max, F.struct("version", "operation")),
-    )
+    early_commits = Groups(journal, ["entity_id"]).process(journal, _early_commits)
+    histories = Groups(journal, KEY).process(journal, _with_previous_change)
     return (
-        join_lookup(histories, early_commits, commit, "left", skewed_like=journal)
+        join_lookup(histories, early_commits, _COMMIT, "left", skewed_like=journal)
         .selectExpr(
             *KEY,
             "version",
@@ -212,5 +198,18 @@ def key_shape_drift(journal: DataFrame, entity_keys: DataFrame) -> DataFrame:
     )
 
 
+def _early_commits(journal: DataFrame, preceding: Preceding) -> DataFrame:
+    """The commits with a change from before the ``clock`` that lower versions had reached."""
+    times = F.min("commit_ts").alias("earliest"), F.max("commit_ts").alias("latest")
+    commits = valid_rows(journal).groupBy(*_COMMIT).agg(*times)
+    clocked = preceding(commits, ["version"], clock=(F.max, "latest"))
+    return clocked.where("earliest < clock").select(*_COMMIT, "clock")
+
+
+def _with_previous_change(journal: DataFrame, preceding: Preceding) -> DataFrame:
+    changes = distinct_changes(journal, "operation", "commit_ts")
+    return preceding(changes, ["version"], previous=(F.max, F.struct("version", "operation")))
+
+
 def _shape(names: Column | str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(F.transform(names, fold))), ",")

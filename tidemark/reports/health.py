@@ -9,8 +9,8 @@ from tidemark.functions.names import fold
 from tidemark.functions.times import hours, moment, seconds_between, whole_seconds
 from tidemark.operators.changes import CHANGE, KEY, distinct_changes, valid_rows
 from tidemark.operators.retention import entity_retention
-from tidemark.operators.skew import Groups, join_lookup
-from tidemark.operators.tracking import pending, with_authority
+from tidemark.operators.skew import Groups, Preceding, join_lookup
+from tidemark.operators.tracking import pending
 from tidemark.sources.scratch import materialize
 
 
@@ -29,7 +29,7 @@ def backlog_by_authority(
         )
     )
     per_authority = (
-        with_authority(per_entity, entities.where("active"))
+        per_entity.join(entities.where("active"), "entity_id")
         .groupBy("authority_id")
         .agg(
             F.max("version").alias("max_version"),
@@ -90,14 +90,47 @@ def extraction_lag(journal: DataFrame, version_log: DataFrame) -> DataFrame:
     runs = runs.select("entity_id", "version", whole_seconds("started").alias("started"))
     sequence = changes.unionByName(runs, allowMissingColumns=True)
     entities = Groups(journal.select("entity_id").union(runs.select("entity_id")), ["entity_id"])
-    runs_first = [F.desc("version"), F.asc_nulls_first("row_key")]
-    histogram = materialize(
-        entities.preceding(sequence, runs_first, _distinct, passed=(F.min, "started"))
-        .where("row_key IS NOT NULL")
-        .groupBy("entity_id", F.expr("passed - committed AS lag"))
-        .agg(F.count("*").alias("changes"))
+    histogram = materialize(entities.process(sequence, _lag_histogram))
+    totals = histogram.groupBy("entity_id").agg(
+        F.expr("sum(IF(lag IS NULL, 0, changes)) AS covered"),
+        F.expr("sum(IF(lag IS NULL, changes, 0)) AS uncovered"),
+    )
+    return entities.process(join_lookup(histogram, totals, "entity_id"), _lag_percentiles)
+
+
+def needed_retention(
+    journal: DataFrame,
+    version_log: DataFrame,
+    entities: DataFrame,
+    authorities: DataFrame,
+    as_of: datetime,
+) -> DataFrame:
+    """Per authority: the hours of retention under which no active entity would have lost a change.
+
+    That is the longest that a change waited for its run, or has been pending at ``as_of``. The
+    result names the ``slowest_entity_id``, and counts the entities that outwait the retention.
+    """
+    extracted = extraction_lag(journal, version_log).selectExpr("entity_id", "max_lag_s AS wait_s")
+    waiting = pending(journal, version_log).withColumn("now", moment(as_of))
+    waits = extracted.union(waiting.select("entity_id", seconds_between("commit_ts", "now")))
+    needed_hours = F.expr("greatest(ceil(max(wait_s) / 3600), 0) AS hours")
+    per_entity = (
+        waits.groupBy("entity_id").agg(needed_hours).join(entities.where("active"), "entity_id")
+    )
+    return (
+        join_lookup(
+            per_entity,
+            authorities.select("authority_id", "retention_hours"),
+            "authority_id",
+            skewed_like=entities,
+        )
+        .groupBy("authority_id", "retention_hours")
+        .agg(
+            F.max("hours").alias("needed_hours"),
+            F.expr("min_by(entity_id, struct(-hours, entity_id)) AS slowest_entity_id"),
+            F.expr("count_if(hours > retention_hours) AS entities_at_risk"),
+        )
     )
-    return _lag_percentiles(histogram, entities)
 
 
 def polling_health(version_log: DataFrame, entities: DataFrame) -> DataFrame:
@@ -179,18 +212,19 @@ def error_bursts(error_log: DataFrame, gap_seconds: int = 300) -> DataFrame:
     )
 
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
+def _lag_histogram(sequence: DataFrame, preceding: Preceding) -> DataFrame:
+    """The number of ``changes`` per entity and ``lag``, which is null for uncovered ones."""
+    runs_first = [F.desc("version"), F.asc_nulls_first("row_key")]
+    return (
+        preceding(sequence.distinct(), runs_first, passed=(F.min, "started"))
+        .where("row_key IS NOT NULL")
+        .groupBy("entity_id", F.expr("passed - committed AS lag"))
+        .agg(F.count("*").alias("changes"))
+    )
 
 
-def _lag_percentiles(histogram: DataFrame, entities: Groups) -> DataFrame:
-    """Summarise the ``changes`` per entity and ``lag``, which is null for uncovered ones."""
-    totals = histogram.groupBy("entity_id").agg(
-        F.expr("sum(IF(lag IS NULL, 0, changes)) AS covered"),
-        F.expr("sum(IF(lag IS NULL, changes, 0)) AS uncovered"),
-    )
-    counted = join_lookup(histogram, totals, "entity_id")
-    ranked = entities.preceding(counted, [F.asc_nulls_last("lag")], faster=(F.sum, "changes"))
+def _lag_percentiles(histogram: DataFrame, preceding: Preceding) -> DataFrame:
+    ranked = preceding(histogram, [F.asc_nulls_last("lag")], faster=(F.sum, "changes"))
 
     def percentile(percent: int) -> Column:
         reached = F.expr(f"100 * (coalesce(faster, 0) + changes) >= {percent} * covered")

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,9 @@ from tidemark.errors import ConcurrentWriteError
 from tidemark.sources.files import Folder
 from tidemark.sources.tables import Table
 
+_SEGMENT = "store_segment"
+_ADOPTED = "adopted"
+
 
 class Store:
     """Handle on the store at ``root``. Jobs that run at the same time need a handle each."""
@@ -73,15 +76,23 @@ class Store:
         return len(self._current()["segments"].get(table.name, []))
 
     def read(self, table: Table) -> DataFrame:
-        """The table's current rows, with its partition columns; none if it was never written."""
+        """The table's current rows, with its partition column; none if it was never written."""
+        return self.read_with_segments(table).drop(_SEGMENT)
+
+    def read_with_segments(self, table: Table) -> DataFrame:
+        """Like ``read``, with a column for the segment of each row, which ``remove_rows`` needs."""
         state = self._current()
-        segments = state["segments"].get(table.name)
-        written = self._read_segments(table, segments, table.schema) if segments else None
-        if table.name not in state["adopted"]:
-            return written if segments else table.with_folder(table.no_rows(self.spark))
-        adopted = self.spark.read.schema(table.ddl).parquet(state["adopted"][table.name])
-        adopted = table.with_folder(adopted)
-        return adopted.unionByName(written) if segments else adopted
+        segments, adopted = state["segments"].get(table.name), state["adopted"].get(table.name)
+        if segments and not adopted:
+            return self._read_segments(table, segments, table.schema)
+        reader = self.spark.read.schema(table.ddl)
+        rows = reader.parquet(adopted) if adopted else table.no_rows(self.spark)
+        rows = table.with_folder(rows.select(*table.schema.names)).withColumn(
+            _SEGMENT, F.lit(_ADOPTED)
+        )
+        if segments:
+            rows = rows.unionByName(self._read_segments(table, segments, table.schema))
+        return rows
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as stored.
@@ -90,7 +101,7 @@ class Store:
         come back in the result, but are no part of the table.
         """
         rows = table.conform(rows)
-        segment = f"segment=s{uuid.uuid4().hex}"
+        segment = f"s{uuid.uuid4().hex}"
         with self.transaction():
             self._look_up_ids(table)
             written_ids = self._write(table, rows, segment)
@@ -99,7 +110,7 @@ class Store:
                 for column, value in written_ids.items():
                     highest = state["highest"][table.name]
                     highest[column] = max(highest[column], value)
-        return self._read_segments(table, [segment], rows.schema)
+        return self._read_segments(table, [segment], rows.schema).drop(_SEGMENT)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from the table itself, its whole content."""
@@ -107,6 +118,19 @@ class Store:
             self.clear(table)
             return self.append(table, rows)
 
+    def remove_rows(self, table: Table, kept: DataFrame, removed: DataFrame) -> None:
+        """Apply a split of ``read_with_segments``, rewriting only the segments that lose rows."""
+        touched = [row[_SEGMENT] for row in removed.select(_SEGMENT).distinct().collect()]
+        if not touched:
+            return
+        with self.transaction():
+            self.append(table, kept.where(F.col(_SEGMENT).isin(touched)).drop(_SEGMENT))
+            with self._editing() as state:
+                segments = state["segments"][table.name]
+                segments[:] = [segment for segment in segments if segment not in touched]
+                if _ADOPTED in touched:
+                    del state["adopted"][table.name]
+
     def clear(self, table: Table, restart_ids: bool = False) -> None:
         """Empty a table. It keeps its schema, and by default its ids are not given out again."""
         with self.transaction():
@@ -133,13 +157,18 @@ class Store:
 
     def unused_segments(self) -> list[str]:
         """Folders that no table uses any more. They may be removed while no job is running."""
-        used = self._current()["segments"]
-        return [
-            f"{self.root}/tables/{name}/{segment}"
-            for name in Folder(self.spark, f"{self.root}/tables").names()
-            for segment in Folder(self.spark, f"{self.root}/tables/{name}").names()
-            if segment not in used.get(name, [])
-        ]
+        unused = []
+        for name in Folder(self.spark, f"{self.root}/tables").names():
+            folder = Folder(self.spark, self._table_path(name))
+            used = {self._segment_path(name, s) for s in self._current()["segments"].get(name, [])}
+            unused += sorted({f"{folder.path}/{entry}" for entry in folder.names()} - used)
+        return unused
+
+    def _table_path(self, name: str) -> str:
+        return f"{self.root}/tables/{name}"
+
+    def _segment_path(self, name: str, segment: str) -> str:
+        return f"{self._table_path(name)}/{_SEGMENT}={segment}"
 
     def _write(self, table: Table, rows: DataFrame, segment: str) -> dict[str, int]:
         """Write a segment, and return the highest ids in it."""
@@ -149,14 +178,15 @@ class Store:
         written = Observation()
         if table.id_columns:
             rows = rows.observe(written, *_highest_ids(table))
-        rows.write.partitionBy(*folders).parquet(f"{self.root}/tables/{table.name}/{segment}")
+        rows.write.partitionBy(*folders).parquet(self._segment_path(table.name, segment))
         return written.get if table.id_columns else {}
 
     def _read_segments(self, table: Table, segments: list[str], schema: StructType) -> DataFrame:
-        folder = f"{self.root}/tables/{table.name}"
-        reader = self.spark.read.schema(StructType([*schema, *table.folder_schema]))
-        paths = (f"{folder}/{segment}" for segment in segments)
-        return reader.option("basePath", folder).parquet(*paths).drop("segment")
+        reader = self.spark.read.schema(
+            StructType([*schema, *table.folder_schema]).add(_SEGMENT, "string")
+        )
+        paths = (self._segment_path(table.name, segment) for segment in segments)
+        return reader.option("basePath", self._table_path(table.name)).parquet(*paths)
 
     def _look_up_ids(self, table: Table) -> None:
         """Only an adopted table is searched for its highest ids, once; writes keep them current."""
@@ -200,5 +230,5 @@ def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
 
 
-def _highest_ids(table: Table) -> list:
+def _highest_ids(table: Table) -> list[Column]:
     return [F.expr(f"greatest(max({name}), 0) AS {name}") for name in table.id_columns]
