@@ -33,10 +33,19 @@ def frame(spark, shape: Table | str, values) -> DataFrame:
     return spark.createDataFrame(arrow_table(shape, values), getattr(shape, "ddl", shape))
 
 
-def fill(store, table: Table, values) -> None:
+def append(store, table: Table, values) -> None:
     store.append(table, frame(store.spark, table, values).coalesce(1))
 
 
+def fill(store, table: Table, values) -> None:
+    """Add rows to a stored table. The first ones are adopted from a file, which takes no job."""
+    if not store.is_blank(table):
+        return append(store, table, values)
+    folder = Path(store.root).parent
+    pq.write_table(arrow_table(table, values), table.path_in(folder))
+    store.adopt(folder, table)
+
+
 def records(source: DataFrame | str, table: Table | None = None) -> list[dict]:
     """The rows of a DataFrame, or of a table in an input folder."""
     return (pq.read_table(table.path_in(source)) if table else source.toArrow()).to_pylist()

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import change, error_counts, fill, frame, plan_of, records, rows
+from tests.support import append, change, error_counts, frame, plan_of, records, rows
 from tidemark.errors import ConcurrentWriteError, Problem, TidemarkError
 from tidemark.plans.bookkeeping import job
 from tidemark.plans.cleanup import compact
@@ -27,8 +27,8 @@ def test_an_unwritten_table_is_empty_but_typed(store):
 def test_writes_become_visible_together(spark, store):
     reader = Store(spark, store.root)
     with store.transaction():
-        fill(store, LEFT, [(1,)])
-        fill(store, RIGHT, [(2,)])
+        append(store, LEFT, [(1,)])
+        append(store, RIGHT, [(2,)])
         assert rows(store.read(LEFT)) == [(1,)]
         assert reader.is_blank(LEFT)
     assert rows(reader.read(LEFT)) + rows(reader.read(RIGHT)) == [(1,), (2,)]
@@ -40,7 +40,7 @@ def test_a_failed_job_publishes_only_its_failure(spark, store):
         store.set_position("done", True)
         in_parallel(spark, lambda: store.replace(LEFT, frame(spark, LEFT, [(2,)])), lambda: 1 / 0)
 
-    fill(store, LEFT, [(1,)])
+    append(store, LEFT, [(1,)])
     with pytest.raises(ZeroDivisionError):
         renumber(store)
 
@@ -71,7 +71,7 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
 def test_adopted_files_are_read_in_place_and_never_changed(store, small_dir):
     original = Path(ENTITIES.path_in(small_dir)).read_bytes()
     store.adopt(small_dir, ENTITIES)
-    fill(store, ENTITIES, [(-1,)])
+    append(store, ENTITIES, [(-1,)])
     assert store.read(ENTITIES).count() == len(records(small_dir, ENTITIES)) + 1
 
     store.clear(ENTITIES)
@@ -81,7 +81,7 @@ def test_adopted_files_are_read_in_place_and_never_changed(store, small_dir):
 
 
 def test_ids_outlive_their_rows(store):
-    fill(store, ENTITY_KEYS, [(7, 1, "a")])
+    append(store, ENTITY_KEYS, [(7, 1, "a")])
     store.replace(ENTITY_KEYS, store.read(ENTITY_KEYS).where("false"))
     assert store.highest_id(ENTITY_KEYS, "entity_key_id") == 7
     store.clear(ENTITY_KEYS, restart_ids=True)
@@ -89,9 +89,9 @@ def test_ids_outlive_their_rows(store):
 
 
 def test_the_journal_lies_in_date_folders_also_after_compaction(store):
-    fill(store, JOURNAL, [change(1, 1), change(1, 2, hour=30)])
-    fill(store, JOURNAL, [])
-    fill(store, JOURNAL, [change(1, 3, hour=31)])
+    append(store, JOURNAL, [change(1, 1), change(1, 2, hour=30)])
+    append(store, JOURNAL, [])
+    append(store, JOURNAL, [change(1, 3, hour=31)])
     before = rows(store.read(JOURNAL))
     compact(store, JOURNAL)
 

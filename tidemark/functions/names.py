@@ -17,6 +17,11 @@ def quote(name: Column | str) -> Column:
     return F.concat(F.lit("["), F.replace(name, F.lit("]"), F.lit("]]")), F.lit("]"))
 
 
+def identifier(name: str) -> str:
+    """Any column name in a form that Spark takes literally, dots and blanks included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def with_location(rows: DataFrame) -> DataFrame:
     """Add the ``LOCATION`` join columns, folded from ``server_name`` and ``database_name``."""
     return rows.withColumns(

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType, TimestampNTZType, TimestampType
 
+from tidemark.functions.names import identifier
+
 KEY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -24,7 +26,7 @@ def encode_key(schema: StructType, columns: Sequence[str]) -> Column:
     complete = F.lit(True)
     parts = []
     for name in columns:
-        value = F.col("`" + name.replace("`", "``") + "`")
+        value = F.col(identifier(name))
         complete &= value.isNotNull()
         as_is = isinstance(schema[name].dataType, formatted_by_json)
         parts.append((value if as_is else value.cast("string")).alias(name))

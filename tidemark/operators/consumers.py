@@ -33,9 +33,9 @@ def apply_changes(
 
     A key whose last change is a delete, or that the source no longer has, is removed.
     """
-    typed = with_key_columns(
-        net_changes(valid_rows(journal), ["row_key"]), replica.select(*keys).schema
-    )
+    netted = net_changes(valid_rows(journal), ["row_key"])
+    # Several texts can spell the same typed key, such as "7" and "07".
+    typed = with_key_columns(netted, replica.select(*keys).schema)
     last_operation = F.max_by("operation", F.struct("version", "row_key"))
     touched = materialize(typed.groupBy(*keys).agg((last_operation != "D").alias("alive")))
     fresh = join_lookup(source, touched.where("alive"), keys, "left_semi").distinct()

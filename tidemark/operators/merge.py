@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.names import fold
+from tidemark.functions.names import fold, identifier
 from tidemark.operators.skew import join_lookup
 
 DUPLICATE_KEY_MESSAGE = "Different rows share the key"
@@ -35,7 +35,7 @@ def upsert_rows(
     """
     match = _match_columns(target, keys, ignore_case)
     columns = target.columns
-    row = F.struct(*columns)
+    row = F.struct(*map(identifier, columns))
     old = target.withColumns(match).select(*match, row.alias("old"))
     new = (
         incoming.withColumns(match)
@@ -45,8 +45,8 @@ def upsert_rows(
     )
 
     def merged(name: str) -> Column:
-        takes_new = "new IS NOT NULL" if name in update_cols else "old IS NULL"
-        return F.expr(f"IF({takes_new}, new.`{name}`, old.`{name}`) AS `{name}`")
+        takes_new = F.expr("new IS NOT NULL" if name in update_cols else "old IS NULL")
+        return F.when(takes_new, F.col("new")[name]).otherwise(F.col("old")[name]).alias(name)
 
     action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept' ELSE 'updated' END"
     both = old.join(new, list(match), "full_outer")
@@ -101,14 +101,15 @@ def find_key_conflicts(
     names = [*keys, *alternate_keys]
     compared = [_compared(target, name, ignore_case).alias(name) for name in names]
 
-    def side(rows: DataFrame, stored: int) -> DataFrame:
-        return rows.dropna(subset=list(alternate_keys)).select(*compared, F.lit(stored).alias("_s"))
+    def holding(rows: DataFrame, in_target: int) -> DataFrame:
+        sides = F.lit(in_target).alias("_in_target"), F.lit(1 - in_target).alias("_in_batch")
+        return rows.dropna(subset=list(alternate_keys)).select(*compared, *sides)
 
     holders = (
-        side(target, 1)
-        .unionByName(side(incoming, 0))
+        holding(target, in_target=1)
+        .unionByName(holding(incoming, in_target=0))
         .groupBy(*names)
-        .agg(F.expr("max(_s) AS _in_target"), F.expr("1 - min(_s) AS _in_batch"))
+        .agg(F.max("_in_target").alias("_in_target"), F.max("_in_batch").alias("_in_batch"))
     )
     contested = (
         holders.groupBy(*alternate_keys)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import seconds_between
@@ -15,7 +15,9 @@ from tidemark.operators.tracking import with_authority
 DAILY_SKETCH_BITS = 12
 SCREENING_SKETCH_BITS = 14
 # A percentile is off by at most one position in this many.
-PERCENTILE_ACCURACY = 5000
+PERCENTILE_ACCURACY = 2000
+
+_BUCKETS_PER_HEAVY_KEY = 16
 
 
 def daily_key_sketches(journal: DataFrame, entities: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def screen_keys(
 ) -> DataFrame:
     """Exact row and null counts and estimated distinct values of each column list, in one scan."""
 
-    def measures(columns: Sequence[str]):
+    def measures(columns: Sequence[str]) -> Column:
         complete = reduce(and_, (F.col(name).isNotNull() for name in columns))
         sketch = F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), SCREENING_SKETCH_BITS)
         return F.struct(
@@ -84,16 +86,16 @@ def landing_delay(journal: DataFrame, entities: DataFrame) -> DataFrame:
 def heavy_keys(journal: DataFrame, one_in: int = 1000) -> DataFrame:
     """The keys that hold more than one in ``one_in`` of the journal's rows with a key.
 
-    A first scan keeps ``one_in`` frequent-item counters per task, which no such key can escape. A
-    second scan counts only these candidates, and everything else as one group.
+    A first scan counts rows per hash bucket, of which there is a fixed number. Such a key makes its
+    bucket heavy, so a second scan has to count only the keys in the few heavy buckets.
     """
-    keyed = journal.where("row_key IS NOT NULL").select(*KEY, F.xxhash64(*KEY).alias("hash"))
-    candidates = keyed.freqItems(["hash"], support=1 / one_in).first()[0]
-    key = F.when(F.expr(f"hash IN ({', '.join(map(str, candidates)) or 'NULL'})"), F.struct(*KEY))
+    keyed = journal.where("row_key IS NOT NULL")
+    bucket = F.pmod(F.xxhash64(*KEY), _BUCKETS_PER_HEAVY_KEY * one_in)
+    sizes = dict(keyed.groupBy(bucket).count().collect())
+    threshold = sum(sizes.values()) // one_in
     return (
-        keyed.groupBy(key.alias("key"))
+        keyed.where(bucket.isin([number for number, size in sizes.items() if size > threshold]))
+        .groupBy(*KEY)
         .agg(F.count("*").alias("estimated_rows"))
-        .withColumn("all_rows", F.sum("estimated_rows").over(Window.partitionBy()))
-        .where(f"key IS NOT NULL AND estimated_rows * {one_in} > all_rows")
-        .select("key.*", "estimated_rows")
+        .where(F.col("estimated_rows") > threshold)
     )

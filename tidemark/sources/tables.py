@@ -46,14 +46,10 @@ class Table:
         return rows.withColumn(name, F.expr(expression).cast(data_type))
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Give ``rows`` every declared column in its declared type, and no partition column."""
-        given = dict(rows.dtypes)
-        fitted = {
-            f.name: (F.col(f.name) if f.name in given else F.lit(None)).cast(f.dataType)
-            for f in self.schema
-            if given.get(f.name) != f.dataType.simpleString()
-        }
-        return rows.withColumns(fitted).drop(*self.folder_schema.names)
+        """The declared columns, null where ``rows`` lack them, followed by their other columns."""
+        own = {*self.schema.names, *self.folder_schema.names}
+        others = [field for field in rows.schema.toNullable() if field.name not in own]
+        return rows.to(StructType([*self.schema, *others]))
 
     def no_rows(self, spark: SparkSession) -> DataFrame:
         """The empty table. The optimizer sees that it is empty, so joins with it cost nothing."""

@@ -42,6 +42,7 @@ HOURLY_VOLUME = LiveTable(
     "max_version bigint",
     keys=("entity_id", "hour_start"),
 )
+# The changes counted so far, by which a repeat is recognised however late it comes.
 COUNTED_CHANGES = Table(
     "counted_changes",
     "entity_id bigint, row_key string, version bigint, operation string, commit_ts timestamp_ntz, "
@@ -61,10 +62,8 @@ def stream_tracked_feed(
 
 def read_feed(store: Store, authority_id: int) -> DataFrame:
     """One authority's part of the feed, read from its bucket's folders only."""
-    in_bucket = store.read(TRACKED_FEED).where(
-        F.col("authority_bucket") == authority_id % FEED_BUCKETS
-    )
-    return in_bucket.where(F.col("authority_id") == authority_id).drop("authority_bucket")
+    feed = store.read(TRACKED_FEED).where(F.col("authority_bucket") == authority_id % FEED_BUCKETS)
+    return feed.where(F.col("authority_id") == authority_id).drop("authority_bucket")
 
 
 def stream_net_state(
