@@ -83,38 +83,26 @@ class _Maker(random.Random):
 
     def location(self) -> dict:
         return {
-            "server_name": self.spelled(".", "Node"), "database_name": self.spelled("a", "é", "e")
+            "server_name": self.spelled(".", "Node"),
+            "database_name": self.spelled("a", "é", "e"),
         }
 
     def table_name(self) -> dict:
         return {
-            "schema_name": self.spelled("Depot"), "name": self.spelled("Bin", "Tag]", "R&D", "Ü")
+            "schema_name": self.spelled("Depot"),
+            "name": self.spelled("Bin", "Tag]", "R&D", "Ü"),
         }
 
     def entity(self) -> int:
         return self.pick(3, self.randint(1, 26))
 
     def with_repeats(self, values: list) -> list:
-        return self.sample(
-            values + values[::7] + values[:1] * 8, len(values) + len(values[::7]) + 8
-        )
+        repeated = values + values[::7] + values[:1] * 8
+        return self.sample(repeated, len(repeated))
 
     def authorities(self):
-        yield {
-            "authority_id": 1,
-            "name": "Main",
-            "server_name": ".",
-            "database_name": "a",
-            "retention_hours": 48,
-            "active": True,
-        }
-        yield {
-            "authority_id": 2,
-            "name": "Gone",
-            "server_name": "Node",
-            "database_name": "x",
-            "active": True,
-        }
+        yield (1, "Main", "a", ".", None, None, 48, True)
+        yield (2, "Gone", "x", "Node", None, None, None, True)
         for number in range(3, 7):
             yield self.location() | {
                 "authority_id": number,
@@ -163,7 +151,15 @@ class _Maker(random.Random):
 
     def registration_requests(self):
         entries = [
-            "Depot.Bin", " depot.bin ", "depot .tag]", "Depot. Ü", "a.b.c", ".x", "x.", "", "N.é"
+            "Depot.Bin",
+            " depot.bin ",
+            "depot .tag]",
+            "Depot. Ü",
+            "a.b.c",
+            ".x",
+            "x.",
+            "",
+            "N.é",
         ]
         requests = []
         for number in range(1, 41):

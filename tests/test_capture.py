@@ -53,7 +53,9 @@ def test_each_export_is_captured_and_extracted_once(spark, store):
     assert capture_snapshots(store, 1, exports, ["id"]).count() == 3
     assert capture_snapshots(store, 1, exports, ["id"]).count() == 0
     assert rows(extract_captured(store, 1).items, *item) == [
-        (key(1), "U", 30), (key(2), "D", 30), (key(3), "I", 30)
+        (key(1), "U", 30),
+        (key(2), "D", 30),
+        (key(3), "I", 30),
     ]
     assert rows(extract_captured(store, 1).runs, "version", "change_count") == [(None, 0)]
 

@@ -107,7 +107,11 @@ def test_only_a_whole_json_object_is_a_key(spark):
 def test_unpacking_keeps_order_and_repeated_names(spark):
     items = frame(spark, "row_key string", [('{"z":" a ","y":null,"x":[1, 2],"w":true,"z":7}',)])
     assert rows(unpack_keys(items)) == [
-        (1, "z", " a "), (2, "y", None), (3, "x", "[1,2]"), (4, "w", "true"), (5, "z", "7")
+        (1, "z", " a "),
+        (2, "y", None),
+        (3, "x", "[1,2]"),
+        (4, "w", "true"),
+        (5, "z", "7"),
     ]
 
 

@@ -17,7 +17,12 @@ def _references() -> dict[int, set[int]]:
     graph = {n: {n + 1} for n in range(CHAIN)}
     graph |= {n: set(pick(range(n + 1, CHAIN + 16), 2)) for n in range(CHAIN, CHAIN + 12)}
     return graph | {
-        900: {901}, 901: {902}, 902: {903, 902}, 903: {901, 904}, 904: {905}, 905: set()
+        900: {901},
+        901: {902},
+        902: {903, 902},
+        903: {901, 904},
+        904: {905},
+        905: set(),
     }
 
 

@@ -44,7 +44,8 @@ def test_each_table_is_read_from_its_own_mark(spark, store, monkeypatch):
 
     runs = remote.extract_from_database(store, 1, database)
     assert rows(runs, "entity_id", "mark_before", "version", "change_count") == [
-        (1, 5, 9, 1), (2, 0, 9, 2)
+        (1, 5, 9, 1),
+        (2, 0, 9, 2),
     ]
     assert rows(
         committed_items(store).where("entity_id = 1"), "row_key", "operation", "context"

@@ -19,7 +19,8 @@ LEFT, RIGHT = Table("left", "n int"), Table("right", "n int")
 
 def test_an_unwritten_table_is_empty_but_typed(store):
     assert store.read(JOURNAL).dtypes[-2:] == [
-        ("landed_ts", "timestamp_ntz"), ("commit_date", "date")
+        ("landed_ts", "timestamp_ntz"),
+        ("commit_date", "date"),
     ]
     assert rows(store.read(JOURNAL)) == []
 

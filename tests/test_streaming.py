@@ -1,5 +1,6 @@
 """Streams apply each batch exactly once, across failures and restarts."""
 
+from contextlib import contextmanager
 from functools import partial
 
 import pytest
@@ -18,7 +19,7 @@ from tests.support import (
     rows,
 )
 from tidemark.errors import Problem
-from tidemark.plans.bookkeeping import committed_items
+from tidemark.plans.bookkeeping import all_or_nothing, committed_items
 from tidemark.sources.tables import ITEM_LOG, JOURNAL, SNAPSHOTS, VERSION_LOG
 from tidemark.streaming import extraction, feeds, runner, snapshots
 from tidemark.streaming.live_tables import LiveTable
@@ -37,18 +38,16 @@ def _recording(spark, table, *batches):
 
 def _lose_the_acknowledgement(monkeypatch, start, recording):
     """Apply the first batch, but fail before Spark notes that, so that it will deliver it again."""
-    as_job = runner.job
 
-    def failing_afterwards(function):
-        def run(*arguments):
-            as_job(function)(*arguments)
-            raise OSError("Connection lost")
-
-        return run
+    @contextmanager
+    def failing_afterwards(store, name):
+        with all_or_nothing(store, name):
+            yield
+        raise OSError("Connection lost")
 
     recording.deliver(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(runner, "job", failing_afterwards)
+        patch.setattr(runner, "all_or_nothing", failing_afterwards)
         start(recording.stream).awaitTermination()
 
 
@@ -70,6 +69,22 @@ def test_a_repeated_batch_is_extracted_once(spark, store, monkeypatch):
     assert error_counts(store) == {Problem.MISSING_KEY.number: 1, Problem.LATE_CHANGE.number: 1}
 
 
+def test_a_running_stream_keeps_its_run_log_in_few_pieces(spark, store, monkeypatch):
+    monkeypatch.setattr(extraction, "MAX_SEGMENTS", 1)
+    register_tables(store, 1)
+    journal = _recording(spark, JOURNAL, *([change("a", version)] for version in (1, 2, 3)))
+    query = extraction.stream_extract(store, journal.stream, {"processingTime": "0 seconds"})
+    try:
+        for number in range(3):
+            journal.deliver(number)
+            while store.position("stream/stream_extract") != number:
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    assert store.segment_count(VERSION_LOG) <= 2
+    assert rows(store.read(VERSION_LOG), "mark_before", "version") == [(0, 1), (1, 2), (2, 3)]
+
+
 def test_a_batch_that_fails_halfway_is_done_again(spark, store, monkeypatch):
     register_tables(store, 1)
     journal = _recording(spark, JOURNAL, [change("a", 5)])

@@ -3,7 +3,8 @@
 import functools
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -25,20 +26,27 @@ from tidemark.sources.tables import ERRORS, ITEM_LOG, VERSION_LOG
 _log = logging.getLogger(__name__)
 
 
+@contextmanager
+def all_or_nothing(store: Store, operator: str) -> Iterator[None]:
+    """A transaction whose failure is recorded in the error table, and then raised."""
+    try:
+        with store.transaction():
+            yield
+    except Exception as error:
+        if not store.in_transaction:
+            _record_failure(store, operator, error)
+        if isinstance(error, PySparkException) and DUPLICATE_KEY_MESSAGE in str(error):
+            raise DuplicateKeyError(str(error)) from error
+        raise
+
+
 def job(function: Callable) -> Callable:
-    """Run a function of a store as one transaction, and record a failure in the error table."""
+    """Make a function of a store run ``all_or_nothing``."""
 
     @functools.wraps(function)
     def run(store: Store, *arguments, **options):
-        try:
-            with store.transaction():
-                return function(store, *arguments, **options)
-        except Exception as error:
-            if not store.in_transaction:
-                _record_failure(store, function.__name__, error)
-            if isinstance(error, PySparkException) and DUPLICATE_KEY_MESSAGE in str(error):
-                raise DuplicateKeyError(str(error)) from error
-            raise
+        with all_or_nothing(store, function.__name__):
+            return function(store, *arguments, **options)
 
     return run
 

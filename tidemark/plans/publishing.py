@@ -64,6 +64,6 @@ def train_duration_model(store: Store, before: datetime) -> DataFrame:
 
 
 def score_runs(store: Store, since: datetime) -> DataFrame:
-    """Judge the runs started from a time on by the stored duration model."""
+    """Score the runs started from a time on by the stored duration model."""
     recent = store.read(VERSION_LOG).where(F.col("started") >= moment(since))
     return score_durations(recent, store.read(DURATION_MODEL).first())

@@ -10,7 +10,12 @@ from tidemark.reports import estimates, forecast, profiles
 from tidemark.sources.tables import ENTITIES, JOURNAL, SNAPSHOTS, VERSION_LOG
 
 SCREENED_KEYS = [
-    ["site_no"], ["sku"], ["barcode"], ["counted_at"], ["site_no", "sku"], ["sku", "counted_at"]
+    ["site_no"],
+    ["sku"],
+    ["barcode"],
+    ["counted_at"],
+    ["site_no", "sku"],
+    ["sku", "counted_at"],
 ]
 TRAINING_END = datetime(2024, 5, 4)
 

@@ -23,7 +23,13 @@ from tidemark.sources.tables import (
 CLEANUP_TIME = datetime(2024, 5, 7)
 PRUNE_BEFORE = datetime(2024, 5, 4)
 TRUNCATION_ATTEMPTS = (
-    ENTITIES, VERSION_LOG, ITEM_LOG, VERSION_LOG, ENTITIES, ENTITY_KEYS, ENTITIES
+    ENTITIES,
+    VERSION_LOG,
+    ITEM_LOG,
+    VERSION_LOG,
+    ENTITIES,
+    ENTITY_KEYS,
+    ENTITIES,
 )
 
 

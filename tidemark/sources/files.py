@@ -16,6 +16,10 @@ class Folder:
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def full_path(self) -> str:
+        """The path with its file system, valid from any working directory."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._files.mkdirs(self._hadoop_path(self.path))

@@ -60,6 +60,7 @@ class Store:
 
     def adopt(self, folder: str, *tables: Table) -> None:
         """Start tables that the store lacks from an input folder, without copying their rows."""
+        folder = Folder(self.spark, folder).full_path()
         with self._editing() as state:
             for table in tables:
                 if table.name not in state["segments"]:
@@ -87,9 +88,7 @@ class Store:
             return self._read_segments(table, segments, table.schema)
         reader = self.spark.read.schema(table.ddl)
         rows = reader.parquet(adopted) if adopted else table.no_rows(self.spark)
-        rows = table.with_folder(rows.select(*table.schema.names)).withColumn(
-            _SEGMENT, F.lit(_ADOPTED)
-        )
+        rows = table.with_folder(rows.select(*table.schema.names, F.lit(_ADOPTED).alias(_SEGMENT)))
         if segments:
             rows = rows.unionByName(self._read_segments(table, segments, table.schema))
         return rows

@@ -10,13 +10,17 @@ from tidemark.operators.quarantine import CHANGE_RULES, with_error_number
 from tidemark.operators.skew import join_lookup
 from tidemark.operators.tracking import with_marks
 from tidemark.plans.bookkeeping import log_errors
+from tidemark.plans.cleanup import compact
 from tidemark.plans.extraction import extract_from
-from tidemark.plans.loading import ingest_envelopes
+from tidemark.plans.loading import ENVELOPE_LOG, ingest_envelopes
 from tidemark.session import in_parallel
 from tidemark.sources.store import Store
 from tidemark.sources.tables import ENTITIES, ITEM_LOG, VERSION_LOG, Table
 from tidemark.streaming.runner import start_stream
 
+# A table that every batch reads in full is rewritten once it has more pieces than this.
+MAX_SEGMENTS = 30
+
 ARRIVED_RUNS = Table("arrived_runs", "run_id bigint, entity_id bigint, started timestamp_ntz")
 WAITING_ITEMS = Table("waiting_items", ITEM_LOG.ddl)
 RELEASED_ITEMS = Table("released_items", f"{ITEM_LOG.ddl}, entity_id bigint, started timestamp_ntz")
@@ -34,7 +38,7 @@ def stream_envelopes(
     store: Store, replies: DataFrame, trigger: dict | None = None
 ) -> StreamingQuery:
     """Load XML replies into the logs as they arrive. A reply that comes twice is loaded once."""
-    return start_stream(store, "stream_envelopes", replies, ingest_envelopes, trigger)
+    return start_stream(store, "stream_envelopes", replies, _ingest_batch, trigger)
 
 
 def stream_committed_items(
@@ -51,7 +55,18 @@ def stream_committed_items(
     return start_stream(store, "stream_committed_items", arrivals, _release_batch, trigger)
 
 
+def _keep_compact(store: Store, table: Table) -> None:
+    if store.segment_count(table) > MAX_SEGMENTS:
+        compact(store, table)
+
+
+def _ingest_batch(store: Store, batch: DataFrame) -> None:
+    _keep_compact(store, ENVELOPE_LOG)
+    ingest_envelopes(store, batch)
+
+
 def _extract_batch(store: Store, batch: DataFrame) -> None:
+    _keep_compact(store, VERSION_LOG)
     active = store.read(ENTITIES).where("active").select("entity_id")
     marks = with_marks(active, store.read(VERSION_LOG))
     changed = valid_rows(batch).groupBy("entity_id").agg(F.max("landed_ts").alias("landed_until"))
@@ -66,6 +81,7 @@ def _extract_batch(store: Store, batch: DataFrame) -> None:
 
 
 def _release_batch(store: Store, batch: DataFrame) -> None:
+    _keep_compact(store, ARRIVED_RUNS)
     new_runs = batch.where("run IS NOT NULL").select("run.*")
     runs = new_runs.unionByName(store.read(ARRIVED_RUNS))
     items = batch.where("item IS NOT NULL").select("item.*").unionByName(store.read(WAITING_ITEMS))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.errors import TidemarkError
-from tidemark.plans.bookkeeping import job
+from tidemark.plans.bookkeeping import all_or_nothing
 from tidemark.sources.store import Store
 from tidemark.sources.tables import Table
 
+BatchJob = Callable[[Store, DataFrame], object]
+
 
 def read_stream(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     """The Parquet files that arrive in a folder or below it, with the table's declared schema."""
@@ -21,7 +23,7 @@ def start_stream(
     store: Store,
     name: str,
     stream: DataFrame,
-    apply: Callable[[Store, DataFrame], object],
+    apply: BatchJob,
     trigger: dict | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -31,25 +33,30 @@ def start_stream(
     failure, the number shows that it was applied. ``trigger`` holds the arguments of Spark's
     ``trigger``; by default the stream takes what has arrived and stops.
     """
-    position = f"stream/{name}"
     own_handle = Store(store.spark, store.root)
 
-    def apply_once(store: Store, batch: DataFrame, batch_id: int) -> None:
-        applied = store.position(position, -1)
-        if batch_id > applied:
-            apply(store, batch)
-            store.set_position(position, batch_id)
-        elif batch_id == applied:
-            # Spark saves the state of a stateful stream only while the batch is being read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            raise TidemarkError(f"The checkpoint of {name} is older than its store.")
-
-    apply_once.__name__ = name
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with all_or_nothing(own_handle, name):
+            _apply_once(own_handle, f"stream/{name}", apply, batch, batch_id)
+
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
-        .foreachBatch(lambda batch, batch_id: job(apply_once)(own_handle, batch, batch_id))
+        .foreachBatch(on_batch)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+def _apply_once(
+    store: Store, position: str, apply: BatchJob, batch: DataFrame, number: int
+) -> None:
+    applied = store.position(position, -1)
+    if number > applied:
+        apply(store, batch)
+        store.set_position(position, number)
+    elif number == applied:
+        # Spark saves the state of a stateful stream only while the batch is being read.
+        batch.write.format("noop").mode("append").save()
+    else:
+        raise TidemarkError(f"The checkpoint of {position} is older than its store.")
