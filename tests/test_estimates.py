@@ -132,12 +132,13 @@ def test_the_forecast_beats_repeating_yesterday_on_a_held_out_day(spark, sample_
     )
     forecasts = records(forecast_changes(*read(spark, sample_dir, JOURNAL, ENTITIES), day))
     actual = np.array([dict(counts).get(row["entity_id"], 0) for row in forecasts])
-    expected, high, yesterday = (
+    typical, mean, high, yesterday = (
         np.array([row[name] for row in forecasts])
-        for name in ("expected_changes", "high_changes", "last_day_changes")
+        for name in ("typical_changes", "mean_changes", "high_changes", "last_day_changes")
     )
     assert len(forecasts) == len(records(sample_dir, ENTITIES))
-    assert np.abs(expected - actual).mean() < 0.9 * np.abs(yesterday - actual).mean()
+    assert np.abs(typical - actual).mean() < 0.9 * np.abs(yesterday - actual).mean()
+    assert mean.sum() == pytest.approx(actual.sum(), rel=0.25)
     assert 0.9 <= (actual <= high).mean() <= 0.99
 
 
@@ -147,7 +148,7 @@ def test_a_steady_table_is_forecast_to_stay_steady(spark):
         spark, JOURNAL, [change(n, day + 1, hour=24 * day) for day in range(3) for n in range(5)]
     )
     assert rows(forecast_changes(journal, entities)) == [
-        (1, 1, date(2024, 5, 4), 5, pytest.approx(5), pytest.approx(5)),
-        (2, 1, date(2024, 5, 4), 0, pytest.approx(0), pytest.approx(0)),
+        (1, 1, date(2024, 5, 4), 5, *[pytest.approx(5)] * 3),
+        (2, 1, date(2024, 5, 4), 0, *[pytest.approx(0)] * 3),
     ]
     assert rows(forecast_changes(journal.where("false"), entities)) == []

@@ -2,6 +2,9 @@
 
 import re
 
+import pytest
+from py4j.protocol import Py4JJavaError
+
 from tests.support import at, error_counts, fill, frame, register_tables, rows
 from tidemark.errors import Problem
 from tidemark.plans import remote
@@ -57,3 +60,9 @@ def test_each_table_is_read_from_its_own_mark(spark, store, monkeypatch):
         for s in database.statements
     )
     assert error_counts(store) == {Problem.STALE.number: 1, Problem.UNTRACKED.number: 1}
+
+
+def test_spark_accepts_the_options_and_goes_on_to_look_for_a_connector(spark):
+    database = SourceDatabase(spark, "jdbc:nonesuch://host.invalid", {"fetchsize": "1000"})
+    with pytest.raises(Py4JJavaError, match="No suitable"):
+        database.changes("s", "t", ["id"], since=5, until=9)

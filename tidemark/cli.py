@@ -1,18 +1,22 @@
 """The command line: one command per job, over a store folder."""
 
 import argparse
+import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from tidemark.errors import TidemarkError
 from tidemark.functions.times import utc_now
 from tidemark.plans import capture, cleanup, extraction, lifecycle, loading, onboarding, publishing
+from tidemark.plans.remote import extract_from_database
 from tidemark.queries import all_queries
 from tidemark.session import build_session
 from tidemark.sources import tables
+from tidemark.sources.database import SourceDatabase
 from tidemark.sources.files import Folder
 from tidemark.sources.store import Store
 from tidemark.streaming.extraction import stream_extract
@@ -38,6 +42,8 @@ _ARGUMENTS = {
     "version": {"type": int, "help": "source version at which the copy was taken"},
     "keys": {"nargs": "+", "help": "key columns, in order"},
     "requests": {"help": "Parquet file or folder of registration requests"},
+    "authority": {"type": int, "help": "authority id"},
+    "connection": {"type": Path, "help": "JSON file with the JDBC url and further JDBC options"},
     "--authorities": {"type": int, "nargs": "+", "help": "authority ids (default: all)"},
     "--as-of": {"type": _time, "help": "UTC time (default: now)"},
 }
@@ -121,6 +127,14 @@ def _extract_entity(store, entity):
     return runs
 
 
+@_command("authority", "connection")
+def _extract_database(store, authority, connection):
+    """Log a run for every active table of a source, read from its live database."""
+    options = json.loads(connection.read_text())
+    database = SourceDatabase(store.spark, options.pop("url"), options)
+    return extract_from_database(store, authority, database)
+
+
 @_command("path")
 def _follow(store, path):
     """Extract the journal files that have arrived in a folder since the last call."""

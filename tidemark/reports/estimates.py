@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import seconds_between
 from tidemark.operators.changes import KEY, valid_rows
 from tidemark.operators.tracking import with_authority
+from tidemark.sources.scratch import materialize
 
 # HyperLogLog sizes. 2**12 registers take 4 KB for a standard error of 1.6%; 2**14 give 0.8%.
 DAILY_SKETCH_BITS = 12
@@ -89,12 +90,14 @@ def heavy_keys(journal: DataFrame, one_in: int = 1000) -> DataFrame:
     A first scan counts rows per hash bucket, of which there is a fixed number. Such a key makes its
     bucket heavy, so a second scan has to count only the keys in the few heavy buckets.
     """
-    keyed = journal.where("row_key IS NOT NULL")
     bucket = F.pmod(F.xxhash64(*KEY), _BUCKETS_PER_HEAVY_KEY * one_in)
-    sizes = dict(keyed.groupBy(bucket).count().collect())
-    threshold = sum(sizes.values()) // one_in
+    keyed = journal.where("row_key IS NOT NULL").withColumn("bucket", bucket)
+    sizes = materialize(keyed.groupBy("bucket").count())
+    threshold = (sizes.agg(F.sum("count")).first()[0] or 0) // one_in
+    heavy_buckets = sizes.where(F.col("count") > threshold)
     return (
-        keyed.where(bucket.isin([number for number, size in sizes.items() if size > threshold]))
+        # Fewer than ``one_in`` buckets can be heavy, whatever the size of the journal.
+        keyed.join(F.broadcast(heavy_buckets), "bucket", "left_semi")
         .groupBy(*KEY)
         .agg(F.count("*").alias("estimated_rows"))
         .where(F.col("estimated_rows") > threshold)

@@ -28,9 +28,10 @@ def forecast_changes(
 ) -> DataFrame:
     """One forecast per entity for ``day``, by default the day after the last commit.
 
-    ``expected_changes`` is the typical count. ``high_changes`` is the count that about 95% of days
-    stay below, and the one to size for; it is null while there is only one day to learn from. Only
-    days before ``day`` are used.
+    ``typical_changes`` is the best guess for one table. ``mean_changes`` includes the rare large
+    commits, so it is the one to add up over tables. ``high_changes`` is the count that about 95% of
+    days stay below; it is null while there is only one day to learn from. Only days before ``day``
+    are used.
     """
     dated = journal.withColumn("day", F.to_date("commit_ts"))
     if day:
@@ -42,7 +43,11 @@ def forecast_changes(
 
     series = _daily_series(counts, entities, day, known_days)
     decay, margin = _learn(series.where("age > 0"))
-    from_history = {"level": _level(decay), "last_day_changes": F.lag("count").over(_in_time())}
+    from_history = {
+        "level": _level(decay),
+        "mean_changes": _fading_mean(F.col("count"), decay),
+        "last_day_changes": F.lag("count").over(_in_time()),
+    }
     return (
         series.withColumns(from_history)
         .where("age = 0 AND level IS NOT NULL")
@@ -51,7 +56,8 @@ def forecast_changes(
             "authority_id",
             F.col("day").alias("forecast_date"),
             "last_day_changes",
-            F.expm1("level").alias("expected_changes"),
+            F.expm1("level").alias("typical_changes"),
+            "mean_changes",
             F.expm1(F.col("level") + F.lit(margin).cast("double")).alias("high_changes"),
         )
     )
@@ -88,10 +94,14 @@ def _learn(past: DataFrame) -> tuple[float, float | None]:
 
 
 def _level(decay: float) -> Column:
-    """The weighted mean of ln(1 + changes) over the entity's earlier days."""
+    return _fading_mean(F.log1p("count"), decay)
+
+
+def _fading_mean(value: Column, decay: float) -> Column:
+    """The weighted mean of a value over the entity's earlier days."""
     earlier = _in_time().rowsBetween(Window.unboundedPreceding, -1)
     weight = F.pow(F.lit(decay), "age")
-    return F.sum(weight * F.log1p("count")).over(earlier) / F.sum(weight).over(earlier)
+    return F.sum(weight * value).over(earlier) / F.sum(weight).over(earlier)
 
 
 def _in_time() -> WindowSpec:

@@ -9,7 +9,7 @@ from tidemark.sources.scratch import materialize
 
 DAY_PARTS = ["night", "morning", "afternoon", "evening"]
 
-_SEED_PROFILES = 4096
+_SEED_PROFILES = 200
 _SEED_ATTEMPTS = 16
 _MAX_ITERATIONS = 200
 # Shares are summed as decimals, so that a centre does not depend on the order of the rows.
