@@ -96,7 +96,7 @@ def test_the_journal_lies_in_date_folders_also_after_compaction(store):
     before = rows(store.read(JOURNAL))
     compact(store, JOURNAL)
 
-    assert store.segment_count(JOURNAL) == 1 and rows(store.read(JOURNAL)) == before
+    assert len(store.segments(JOURNAL)) == 1 and rows(store.read(JOURNAL)) == before
     second_day = store.read(JOURNAL).where("commit_date = '2024-05-02'")
     assert rows(second_day, "version") == [(2,), (3,)]
     assert "PartitionFilters: [isnotnull(commit_date" in plan_of(second_day)

@@ -81,7 +81,7 @@ def test_a_running_stream_keeps_its_run_log_in_few_pieces(spark, store, monkeypa
                 query.processAllAvailable()
     finally:
         query.stop()
-    assert store.segment_count(VERSION_LOG) <= 2
+    assert len(store.segments(VERSION_LOG)) <= 2
     assert rows(store.read(VERSION_LOG), "mark_before", "version") == [(0, 1), (1, 2), (2, 3)]
 
 
@@ -174,4 +174,4 @@ def test_a_live_table_compacts_without_changing(spark, store):
         expected[number % 2] = value
         table.update(store, frame(spark, table.ddl, [(number % 2, value)]))
         assert dict(rows(table.read(store))) == expected
-        assert store.segment_count(table.revisions) <= 2
+        assert len(store.segments(table.revisions)) <= 2

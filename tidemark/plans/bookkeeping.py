@@ -80,9 +80,14 @@ class Extraction:
     items: DataFrame
 
 
+def highest_run_id(store: Store) -> int:
+    """The highest run id in either log, so that no new run adopts items whose run row was lost."""
+    return max(store.highest_id(table, "run_id") for table in (VERSION_LOG, ITEM_LOG))
+
+
 def with_run_ids(store: Store, rows: DataFrame, key: str = "entity_id") -> DataFrame:
     """Add a new ``run_id`` to each row, which ``key`` identifies."""
-    return assign_ids(rows, "run_id", _highest_run_id(store), [key])
+    return assign_ids(rows, "run_id", highest_run_id(store), [key])
 
 
 def append_item_log(
@@ -129,7 +134,7 @@ def log_single_run(
     version_if_empty: int | None = None,
 ) -> Extraction:
     """Store ``items`` as one run of an entity."""
-    run_id = _highest_run_id(store) + 1
+    run_id = highest_run_id(store) + 1
     run = _single_row(store, run_id=run_id, entity_id=entity_id, mark_before=mark_before)
     items = items.withColumn("run_id", F.lit(run_id))
     return log_runs(store, run, items, version_if_empty=version_if_empty)
@@ -140,11 +145,6 @@ def committed_items(store: Store, *run_columns: str) -> DataFrame:
     return logged_items(store.read(ITEM_LOG), store.read(VERSION_LOG), *run_columns)
 
 
-def _highest_run_id(store: Store) -> int:
-    """The item log counts too, or a new run could adopt old items whose run row was lost."""
-    return max(store.highest_id(table, "run_id") for table in (VERSION_LOG, ITEM_LOG))
-
-
 def _single_row(store: Store, **values) -> DataFrame:
     columns = (F.lit(value).alias(name) for name, value in values.items())
     return store.spark.range(1, numPartitions=1).select(*columns)

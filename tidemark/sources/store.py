@@ -21,7 +21,7 @@ from tidemark.errors import ConcurrentWriteError
 from tidemark.sources.files import Folder
 from tidemark.sources.tables import Table
 
-_SEGMENT = "store_segment"
+SEGMENT = "store_segment"
 _ADOPTED = "adopted"
 
 
@@ -70,25 +70,25 @@ class Store:
 
     def is_blank(self, table: Table) -> bool:
         """Whether the table has no files at all. This runs no Spark job."""
-        return not self.segment_count(table) and table.name not in self._state["adopted"]
+        return not self.segments(table) and table.name not in self._state["adopted"]
 
-    def segment_count(self, table: Table) -> int:
-        """Number of separate writes that the table consists of."""
-        return len(self._current()["segments"].get(table.name, []))
+    def segments(self, table: Table) -> list[str]:
+        """The names of the writes that the table consists of. A segment never changes."""
+        return list(self._current()["segments"].get(table.name, []))
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with its partition column; none if it was never written."""
-        return self.read_with_segments(table).drop(_SEGMENT)
+        return self.read_with_segments(table).drop(SEGMENT)
 
     def read_with_segments(self, table: Table) -> DataFrame:
-        """Like ``read``, with a column for the segment of each row, which ``remove_rows`` needs."""
+        """Like ``read``, with each row's ``SEGMENT``. Filters on it skip whole segments."""
         state = self._current()
         segments, adopted = state["segments"].get(table.name), state["adopted"].get(table.name)
         if segments and not adopted:
             return self._read_segments(table, segments, table.schema)
         reader = self.spark.read.schema(table.ddl)
         rows = reader.parquet(adopted) if adopted else table.no_rows(self.spark)
-        rows = table.with_folder(rows.select(*table.schema.names, F.lit(_ADOPTED).alias(_SEGMENT)))
+        rows = table.with_folder(rows.select(*table.schema.names, F.lit(_ADOPTED).alias(SEGMENT)))
         if segments:
             rows = rows.unionByName(self._read_segments(table, segments, table.schema))
         return rows
@@ -109,7 +109,7 @@ class Store:
                 for column, value in written_ids.items():
                     highest = state["highest"][table.name]
                     highest[column] = max(highest[column], value)
-        return self._read_segments(table, [segment], rows.schema).drop(_SEGMENT)
+        return self._read_segments(table, [segment], rows.schema).drop(SEGMENT)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from the table itself, its whole content."""
@@ -119,11 +119,11 @@ class Store:
 
     def remove_rows(self, table: Table, kept: DataFrame, removed: DataFrame) -> None:
         """Apply a split of ``read_with_segments``, rewriting only the segments that lose rows."""
-        touched = [row[_SEGMENT] for row in removed.select(_SEGMENT).distinct().collect()]
+        touched = [row[SEGMENT] for row in removed.select(SEGMENT).distinct().collect()]
         if not touched:
             return
         with self.transaction():
-            self.append(table, kept.where(F.col(_SEGMENT).isin(touched)).drop(_SEGMENT))
+            self.append(table, kept.where(F.col(SEGMENT).isin(touched)).drop(SEGMENT))
             with self._editing() as state:
                 segments = state["segments"][table.name]
                 segments[:] = [segment for segment in segments if segment not in touched]
@@ -167,7 +167,7 @@ class Store:
         return f"{self.root}/tables/{name}"
 
     def _segment_path(self, name: str, segment: str) -> str:
-        return f"{self._table_path(name)}/{_SEGMENT}={segment}"
+        return f"{self._table_path(name)}/{SEGMENT}={segment}"
 
     def _write(self, table: Table, rows: DataFrame, segment: str) -> dict[str, int]:
         """Write a segment, and return the highest ids in it."""
@@ -182,7 +182,7 @@ class Store:
 
     def _read_segments(self, table: Table, segments: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(
-            StructType([*schema, *table.folder_schema]).add(_SEGMENT, "string")
+            StructType([*schema, *table.folder_schema]).add(SEGMENT, "string")
         )
         paths = (self._segment_path(table.name, segment) for segment in segments)
         return reader.option("basePath", self._table_path(table.name)).parquet(*paths)

@@ -56,7 +56,7 @@ def stream_committed_items(
 
 
 def _keep_compact(store: Store, table: Table) -> None:
-    if store.segment_count(table) > MAX_SEGMENTS:
+    if len(store.segments(table)) > MAX_SEGMENTS:
         compact(store, table)
 
 
