@@ -139,10 +139,13 @@ def key_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
 
 KEY_LIFETIMES_SQL = f"""
 WITH {CHANGES},
+deaths AS (
+    SELECT entity_id, row_key, version,
+        row_number() OVER (PARTITION BY entity_id, row_key ORDER BY version) AS death_no
+    FROM changes WHERE operation = 'D'),
 lives AS (
-    SELECT *, 1 + count(*) FILTER (operation = 'D') OVER (PARTITION BY entity_id, row_key
-        ORDER BY version ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)::INT AS life_no
-    FROM changes)
+    SELECT c.*, 1 + coalesce(death_no, 0)::INT AS life_no FROM changes c ASOF LEFT JOIN deaths d
+        ON c.entity_id = d.entity_id AND c.row_key = d.row_key AND c.version > d.version)
 SELECT entity_id, row_key, life_no,
     if(first(operation ORDER BY version) = 'I', min(version), NULL) AS inserted_version,
     max(version) FILTER (operation = 'D') AS deleted_version, max(version) AS last_version,
