@@ -5,10 +5,11 @@ import random
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.made_up import ODD_ROWS, applied, documents, prose
+from tests.llm.made_up import ODD_ROWS, documents, prose
 from tests.support import frame, ordered, records
 from tidemark.llm import perfect_hash
 from tidemark.llm.queries import default_encoder
@@ -27,11 +28,13 @@ def unpacked(ids: bytes) -> list[int]:
 
 
 @pytest.mark.parametrize("name, end_id", [("byte_bpe_50k.json", 0), ("word_bpe_49k.json", 70_000)])
-def test_ids_equal_those_of_whole_texts(spark, name, end_id):
+def test_ids_equal_those_of_whole_texts(name, end_id):
     parts = [*"   \n\n\t.,'sé7😀\x00\x1c\x85  `{", "the", "'ll", "<|endoftext|>", "..."]
     texts = ["".join(random.Random(seed).choices(parts, k=seed % 40)) for seed in range(3_000)]
     encoder = Encoder.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name), end_id)
-    found = applied(spark, encoder.encode("text"), enumerate(texts))
+    texts += [f"a{chr(point)} {chr(point)}b" for point in range(0x530)]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    found = [one for _, ids in encoder.encode([batch[:99], batch[99:]]) for one in ids.to_pylist()]
     assert encoder.by_piece == name.startswith("byte")
     assert [list(np.frombuffer(ids, encoder.id_type)) for ids in found] == token_ids(encoder, texts)
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import binaries, bounds_of, lists, raw_bytes, spread, text_slices
+from tidemark.llm.corpus import whole_text
 from tidemark.llm.tokens import Encoder
 
 _SEQUENCES_PER_PARTITION = 1 << 32
@@ -95,8 +96,8 @@ def pack_documents(
     id_bytes, id_type = encoder.id_type.itemsize, docs.schema["doc_id"].dataType.simpleString()
     # A text takes about as many bytes as its ids. Where that is off, a task packs several lots.
     (text_bytes,) = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + id_bytes)).first()
-    pieces = docs.select("doc_id", encoder.encode("text").alias("ids")).mapInArrow(
-        partial(_cut, piece_ids=max(costs), id_bytes=id_bytes),
+    pieces = docs.select("doc_id", whole_text().alias("text")).mapInArrow(
+        partial(_encode_and_cut, encoder=encoder, piece_ids=max(costs)),
         f"doc_id {id_type}, start bigint, ids binary",
     )
     ticket = F.xxhash64("doc_id", "start", "ids")
@@ -111,16 +112,16 @@ def pack_documents(
     )
 
 
-def _cut(
-    batches: Iterator[pa.RecordBatch], piece_ids: int, id_bytes: int
+def _encode_and_cut(
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, piece_ids: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, bounds = raw_bytes(batch["ids"])
+    id_bytes = encoder.id_type.itemsize
+    for doc_ids, whole in encoder.encode(batches):
+        data, bounds = raw_bytes(whole)
         document, piece = spread(-(-np.diff(bounds) // (piece_ids * id_bytes)))
         starts = piece * piece_ids
         ids = binaries(data, np.append(bounds[document] + starts * id_bytes, len(data)))
-        doc_ids = batch["doc_id"].take(document)
-        yield pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": ids})
+        yield pa.record_batch({"doc_id": doc_ids.take(document), "start": starts, "ids": ids})
 
 
 def _lots(batches: Iterator[pa.RecordBatch], lot_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -159,9 +159,8 @@ def write_token_files(
         docs.select("doc_id", whole_text().alias("text"))
         .repartitionByRange(shuffle_partitions(spark), *order)
         .sortWithinPartitions(*order)
-        .select("doc_id", encoder.encode("text").alias("ids"))
         .mapInArrow(
-            partial(_write_shard, path=path, id_bytes=encoder.id_type.itemsize),
+            partial(_write_shard, path=path, encoder=encoder),
             f"{_id_field(docs)}, {_PLACE}, file string",
         ),
         f"{path}/documents",
@@ -187,24 +186,24 @@ def write_token_files(
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], path: str, id_bytes: int
+    batches: Iterator[pa.RecordBatch], path: str, encoder: Encoder
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
     shard = TaskContext.get().partitionId()
     name = f"shards/{shard:06d}-{uuid.uuid4().hex}.bin"
     with _writer(path, name) as file:
-        for batch in chain([first], batches):
-            data, bounds = raw_bytes(batch["ids"])
-            bounds = (file.tell() + bounds) // id_bytes
+        for doc_ids, ids in encoder.encode(chain([first], batches)):
+            data, bounds = raw_bytes(ids)
+            bounds = (file.tell() + bounds) // encoder.id_type.itemsize
             file.write(data)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
+                    "doc_id": doc_ids,
                     "offset": bounds[:-1],
-                    "shard": np.full(len(batch), shard, np.int32),
+                    "shard": np.full(len(ids), shard, np.int32),
                     "n_tokens": np.diff(bounds).astype(np.int32),
-                    "file": pa.repeat(name, len(batch)),
+                    "file": pa.repeat(name, len(ids)),
                 }
             )
 

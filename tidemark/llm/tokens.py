@@ -1,20 +1,22 @@
 """Turning texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
+import codecs
 import json
-import os
 import re
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from tidemark.llm.batches import binaries, bounds_of, over_texts, raw_bytes, text_slices
+from tidemark.llm.batches import binaries, bounds_of, raw_bytes, text_slices
 
-# Pieces repeat, and each distinct one is encoded once per slice; so slices are large.
-_SLICE_BYTES = 40 << 20
+_SLICE_BYTES = 4 << 20
+_REMEMBERED_BYTES, _BYTES_PER_ENTRY = 64 << 20, 120
+# Latin, Greek or Cyrillic letters after an optional blank, which are never split any further.
+_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-ωЀ-ҁ]+")
 
 
 @dataclass(frozen=True)
@@ -37,34 +39,54 @@ class Encoder:
         definition = tokenizer.to_str()
         return cls(definition, end_id, id_type, _splits_like_byte_level(json.loads(definition)))
 
-    def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text and then ``end_id``, as a binary of ``id_type`` values.
+    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+        """Inside a task, turn batches of ``doc_id`` and non-null ``text`` into ids of both kinds.
 
-        The tokenizer adds no special tokens. A null or empty text gives ``end_id`` alone.
+        A text's ids, then ``end_id``, make one binary of ``id_type`` values. The tokenizer adds no
+        special tokens, so an empty text gives ``end_id`` alone.
         """
-        return over_texts(self._encode, "binary", text, limit=_SLICE_BYTES)
-
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        # Spark has given this task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        pieces, counts = pa.chunked_array([texts]), np.ones(len(texts), np.int64)
-        if self.by_piece:
-            pieces, counts = zip(*(_pieces(texts[rows]) for rows in text_slices(texts)))
-            pieces, counts = pa.chunked_array(pieces), np.concatenate(counts)
-        pieces = pieces.dictionary_encode().combine_chunks()
-        data, bounds = raw_bytes(self._encode_each(pieces.dictionary).take(pieces.indices))
-        bounds = bounds[bounds_of(counts)] // self.id_type.itemsize
-        ended = np.insert(data.view(self.id_type), bounds[1:], self.end_id)
-        return binaries(ended, bounds + np.arange(len(bounds)))
-
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        encode = Tokenizer.from_str(self.definition).encode_batch_fast
-        encoded = [pa.array([], pa.binary())]
-        for rows in text_slices(texts):
-            ids = [one.ids for one in encode(texts[rows].to_pylist(), add_special_tokens=False)]
-            flat = np.fromiter(chain.from_iterable(ids), self.id_type)
-            encoded.append(binaries(flat, bounds_of([len(one) for one in ids])))
-        return pa.concat_arrays(encoded)
+        known = _KnownPieces(self)
+        for batch in batches:
+            for rows in text_slices(batch["text"], limit=_SLICE_BYTES):
+                texts = batch["text"][rows]
+                pieces, counts = _pieces(texts) if self.by_piece else (texts, [1] * len(texts))
+                data, bounds = raw_bytes(known.ids_of(pieces))
+                bounds = bounds[bounds_of(counts)] // self.id_type.itemsize
+                ended = np.insert(data.view(self.id_type), bounds[1:], self.end_id)
+                yield batch["doc_id"][rows], binaries(ended, bounds + np.arange(len(bounds)))
+
+
+class _KnownPieces(dict):
+    """The ids of the pieces that a task has met. Pieces repeat, so few need the tokenizer."""
+
+    def __init__(self, encoder: Encoder):
+        self._encoder, self._held = encoder, 0
+        self._tokenizer = Tokenizer.from_str(encoder.definition)
+        self._merge, self._alphabet = self._tokenizer.model.tokenize, _byte_alphabet()
+
+    def ids_of(self, pieces: pa.Array) -> pa.Array:
+        if self._held > _REMEMBERED_BYTES:
+            self.clear()
+            self._held = 0
+        pieces = pieces.dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        return pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(pieces.indices)
+
+    def __missing__(self, piece: str) -> bytes:
+        if self._encoder.by_piece and _ONE_WORD.fullmatch(piece):
+            spelled, _ = codecs.charmap_decode(piece.encode(), "strict", self._alphabet)
+            ids = [token.id for token in self._merge(spelled)]
+        else:
+            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        self[piece] = packed = array(self._encoder.id_type.char, ids).tobytes()
+        self._held += len(piece) + len(packed) + _BYTES_PER_ENTRY
+        return packed
+
+
+def _byte_alphabet() -> str:
+    """How a byte-level vocabulary spells each byte: as itself, or if invisible from U+0100 on."""
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+    return "".join(chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256))
 
 
 def _splits_like_byte_level(definition: dict) -> bool:
@@ -81,6 +103,7 @@ def _splits_like_byte_level(definition: dict) -> bool:
             or added["rstrip"]
             or added["single_word"]
             or re.search(r"[\s.,]", added["content"])
+            or added["content"].isalpha()
             for added in definition["added_tokens"]
         )
     )
