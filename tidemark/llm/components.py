@@ -1,5 +1,6 @@
 """Connected components of a graph whose links are spread over the cluster."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,23 +14,23 @@ from tidemark.sources.scratch import materialize
 _LINK = "node bigint, root bigint"
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """For links given as two bigint columns: each ``node`` with the smallest of its component.
 
-    That smallest node, the ``root``, has no row of its own. Each pass turns the links of every
-    partition into stars, before and after bringing a node's links together, and then moves every
-    link one step nearer to the root. Chains at least halve, and a hub's links stay spread out.
+    That smallest node, the ``root``, has no row of its own. The links of every partition are turned
+    into stars. Each further pass moves all links one step nearer to the root, brings a node's links
+    together and makes stars again. Chains at least halve, and a hub's links stay spread out.
     """
-    links = links.toDF("node", "root")
+    links = links.coalesce(max(math.ceil(links.count() / links_per_task), 1))
     while True:
-        gathered = links.mapInArrow(_to_stars, _LINK).repartition("node")
-        stars = materialize(gathered.mapInArrow(_to_stars, _LINK))
+        stars = materialize(links.mapInArrow(_to_stars, _LINK))
         if _unsettled(stars).isEmpty():
             return stars
         above = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        links = join_lookup(stars, above, "root", "left").select(
+        moved = join_lookup(stars, above, "root", "left").select(
             "node", F.coalesce("above", "root").alias("root")
         )
+        links = moved.mapInArrow(_to_stars, _LINK).repartition("node")
 
 
 def _unsettled(stars: DataFrame) -> DataFrame:
