@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import at, change, fill, frame, records, register_tables, rows, run_sql
+from tidemark.errors import TidemarkError
 from tidemark.plans import cleanup, publishing
 from tidemark.queries import estimates
 from tidemark.queries.common import CHANGES, read
@@ -152,3 +153,24 @@ def test_a_steady_table_is_forecast_to_stay_steady(spark):
         (2, 1, date(2024, 5, 4), 0, *[pytest.approx(0)] * 3),
     ]
     assert rows(forecast_changes(journal.where("false"), entities)) == []
+
+
+def test_the_forecast_uses_old_history_and_survives_a_wrong_clock(spark):
+    old = [change(n, 1) for n in range(99)]
+    from_the_future = change("a", 2, hour=24 * 400, landed=24 * 49)
+    journal = frame(spark, JOURNAL, [*old, from_the_future])
+    found = forecast_changes(journal, frame(spark, ENTITIES, [(1, 1)]))
+    assert rows(found, "forecast_date", "last_day_changes") == [(date(2024, 6, 20), 1)]
+    only_old = forecast_changes(journal, frame(spark, ENTITIES, [(1, 1)]), date(2024, 6, 10))
+    assert only_old.first().mean_changes > 0
+
+
+def test_rare_profiles_get_clusters_and_unsettled_ones_are_refused(spark):
+    profiles = spark.range(5_000).selectExpr(
+        "id AS entity_id",
+        *(f"double(least(id, 2) = {n}) AS {name}" for n, name in enumerate(DAY_PARTS)),
+    )
+    sizes = cluster_profiles(profiles).groupBy("cluster_no").count()
+    assert rows(sizes, "count") == [(1,), (1,), (4_998,)]
+    with pytest.raises(TidemarkError, match="not settled"):
+        cluster_profiles(profiles, max_passes=2)

@@ -1,6 +1,6 @@
 """Estimates and models for sizing extraction, polling and retention."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,7 @@ SCREENED_KEYS = [
     ["site_no", "sku"],
     ["sku", "counted_at"],
 ]
+FORECAST_DAY = date(2024, 5, 7)
 TRAINING_END = datetime(2024, 5, 4)
 
 
@@ -71,5 +72,5 @@ def cluster_activity_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_change_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """How many changes each table will have on the day after the journal ends."""
-    return forecast.forecast_changes(*read(spark, folder, JOURNAL, ENTITIES))
+    """How many changes each table will have on the coming day."""
+    return forecast.forecast_changes(*read(spark, folder, JOURNAL, ENTITIES), FORECAST_DAY)

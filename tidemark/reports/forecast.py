@@ -3,88 +3,78 @@
 Daily counts are short series with rare, very large commits. Each entity's level is therefore a
 weighted mean of ln(1 + changes), which one such commit hardly moves. How fast old days fade, and
 how far a busy day can exceed the forecast, are learned from the whole fleet by forecasting each
-past day from the days before it.
+day of the last week from all days before it.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import distinct_changes
 from tidemark.sources.scratch import materialize
 
-HISTORY_DAYS = 28
+REHEARSED_DAYS = 7
 # Candidate weights of a day relative to the day after it; 1 weighs all days alike.
 DECAYS = (1.0, 0.9, 0.7, 0.5, 0.3, 0.1)
 COVERAGE = 0.95
 
 
-def forecast_changes(
-    journal: DataFrame,
-    entities: DataFrame,
-    day: date | None = None,
-    history_days: int = HISTORY_DAYS,
-) -> DataFrame:
-    """One forecast per entity for ``day``, by default the day after the last commit.
+def forecast_changes(journal: DataFrame, entities: DataFrame, day: date | None = None) -> DataFrame:
+    """One forecast per entity for ``day``, from the whole history before it.
 
     ``typical_changes`` is the best guess for one table. ``mean_changes`` includes the rare large
     commits, so it is the one to add up over tables. ``high_changes`` is the count that about 95% of
-    days stay below; it is null while there is only one day to learn from. Only days before ``day``
-    are used.
+    days stay below; it is null while there is only one day to learn from.
+
+    A change that a wrong clock dates after its own arrival counts on the day it arrived. By default
+    ``day`` follows the last day with a change.
     """
-    dated = journal.withColumn("day", F.to_date("commit_ts"))
+    dated = journal.withColumn("day", F.to_date(F.least("commit_ts", "landed_ts")))
     if day:
         dated = dated.where(F.col("day") < day)
     counts = materialize(distinct_changes(dated, "day").groupBy("entity_id", "day").count())
     first_day, last_day = counts.agg(F.min("day"), F.max("day")).first()
     day = day or (last_day and last_day + timedelta(days=1))
-    known_days = min((day - first_day).days, history_days) if first_day else 0
-
-    series = _daily_series(counts, entities, day, known_days)
-    decay, margin = _learn(series.where("age > 0"))
-    from_history = {
-        "level": _level(decay),
-        "mean_changes": _fading_mean(F.col("count"), decay),
-        "last_day_changes": F.lag("count").over(_in_time()),
-    }
-    return (
-        series.withColumns(from_history)
-        .where("age = 0 AND level IS NOT NULL")
-        .select(
-            "entity_id",
-            "authority_id",
-            F.col("day").alias("forecast_date"),
-            "last_day_changes",
-            F.expm1("level").alias("typical_changes"),
-            "mean_changes",
-            F.expm1(F.col("level") + F.lit(margin).cast("double")).alias("high_changes"),
-        )
+    known_days = (day - first_day).days if first_day else 0
+
+    # Ages count back from ``day``, and a ``target`` is the age of a day to forecast. Quiet days
+    # have no row: they add nothing to a sum, and their weight follows from ``known_days``.
+    forecast_date = F.lit(day).cast("date")
+    targets = F.lit(list(range(min(known_days, REHEARSED_DAYS + 1)))).cast("array<int>")
+    series = (
+        entities.select("entity_id", "authority_id")
+        .join(counts.withColumn("age", F.datediff(forecast_date, "day")), "entity_id", "left")
+        .withColumn("target", F.explode(targets))
+        .withColumn("days_before", known_days - F.col("target"))
     )
-
-
-def _daily_series(counts: DataFrame, entities: DataFrame, day: date, known_days: int) -> DataFrame:
-    """Each entity's count on ``day`` (age 0) and the days before it; quiet days count as 0."""
-    age = F.explode(F.sequence(F.lit(0), F.lit(known_days))).alias("age")
+    decay, margin = _learn(series.where("target > 0"))
+    level = _fading_mean(F.log1p("count"), decay)
     return (
-        entities.select("entity_id", "authority_id", age)
-        .withColumn("day", F.date_sub(F.lit(day).cast("date"), "age"))
-        .join(counts, ["entity_id", "day"], "left")
-        .fillna(0, "count")
+        series.where("target = 0")
+        .groupBy("entity_id", "authority_id", forecast_date.alias("forecast_date"), "days_before")
+        .agg(
+            F.expr("sum(IF(age = 1, count, 0)) AS last_day_changes"),
+            F.expm1(level).alias("typical_changes"),
+            _fading_mean(F.col("count"), decay).alias("mean_changes"),
+            F.expm1(level + F.lit(margin).cast("double")).alias("high_changes"),
+        )
+        .drop("days_before")
     )
 
 
 def _learn(past: DataFrame) -> tuple[float, float | None]:
     """The decay with the smallest mean error on past days, and a margin that covers most days."""
     attempts = (
-        F.struct(F.lit(decay).alias("decay"), _level(decay).alias("level")) for decay in DECAYS
+        F.struct(F.lit(decay).alias("decay"), _fading_mean(F.log1p("count"), decay).alias("level"))
+        for decay in DECAYS
     )
     # Errors in hundredths take few values, which keeps the exact percentile small and repeatable.
     best = (
-        past.select("count", F.array(*attempts).alias("attempts"))
-        .select("count", F.inline("attempts"))
-        .selectExpr("decay", "CAST(round(100 * (log1p(count) - level)) AS INT) AS error")
-        .where("error IS NOT NULL")
+        past.groupBy("entity_id", "days_before")
+        .agg(F.expr("sum(IF(age = target, count, 0)) AS actual"), F.array(*attempts).alias("tried"))
+        .select("actual", F.inline("tried"))
+        .selectExpr("decay", "CAST(round(100 * (log1p(actual) - level)) AS INT) AS error")
         .groupBy("decay")
         .agg(F.sum(F.abs("error")).alias("total"), F.percentile("error", COVERAGE).alias("margin"))
         .orderBy("total", F.desc("decay"))
@@ -93,16 +83,8 @@ def _learn(past: DataFrame) -> tuple[float, float | None]:
     return (best.decay, max(best.margin / 100, 0.0)) if best else (DECAYS[0], None)
 
 
-def _level(decay: float) -> Column:
-    return _fading_mean(F.log1p("count"), decay)
-
-
 def _fading_mean(value: Column, decay: float) -> Column:
-    """The weighted mean of a value over the entity's earlier days."""
-    earlier = _in_time().rowsBetween(Window.unboundedPreceding, -1)
-    weight = F.pow(F.lit(decay), "age")
-    return F.sum(weight * value).over(earlier) / F.sum(weight).over(earlier)
-
-
-def _in_time() -> WindowSpec:
-    return Window.partitionBy("entity_id").orderBy(F.desc("age"))
+    """Aggregate: the weighted mean of a value over all days before the target."""
+    days, between = F.col("days_before"), F.col("age") - F.col("target") - 1
+    weights = days if decay == 1 else (1 - F.pow(decay, days)) / (1 - decay)
+    return F.sum(F.when(between >= 0, F.pow(decay, between) * value).otherwise(0)) / weights

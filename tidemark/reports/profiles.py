@@ -1,17 +1,16 @@
 """Grouping entities by the time of day at which they change, for a polling schedule per group."""
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.errors import TidemarkError
 from tidemark.operators.changes import distinct_changes
 from tidemark.sources.scratch import materialize
 
 DAY_PARTS = ["night", "morning", "afternoon", "evening"]
 
-_SEED_PROFILES = 200
-_SEED_ATTEMPTS = 16
-_MAX_ITERATIONS = 200
+Centres = list[list[float]]
+
 # Shares are summed as decimals, so that a centre does not depend on the order of the rows.
 _EXACT = "decimal(18,16)"
 
@@ -26,64 +25,57 @@ def activity_profiles(journal: DataFrame) -> DataFrame:
     return distinct_changes(timed, "day_part").groupBy("entity_id").agg(*shares)
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 3) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int = 3, max_passes: int = 1_000) -> DataFrame:
     """Add ``cluster_no`` and the ``distance`` to the cluster's mean, by k-means.
 
-    Every iteration is one aggregation over all profiles, which returns one row per cluster. Unlike
-    MLlib's, the result does not depend on how the rows are partitioned, so a schedule only changes
-    when the data does.
+    All profiles start as one cluster. Whenever there are too few, at first or because one ran
+    empty, the widest is split. Every pass is one aggregation over all profiles. Unlike MLlib's, the
+    result does not depend on how the rows are partitioned, so a schedule only changes when the data
+    does. Raises ``TidemarkError`` if the centres still move after ``max_passes``.
     """
     profiles = materialize(profiles)
-    centres = _starting_centres(profiles, clusters)
-    for _ in range(_MAX_ITERATIONS):
-        means = (F.avg(F.col(name).cast(_EXACT)).cast("double") for name in DAY_PARTS)
-        moved = centres.copy()
-        for number, *mean in profiles.groupBy(_nearest(centres).cluster_no).agg(*means).collect():
-            moved[number] = mean
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return profiles.withColumn("nearest", _nearest(centres)).select(
-        *profiles.columns, "nearest.cluster_no", "nearest.distance"
-    )
+    centres = [[0.0] * len(DAY_PARTS)]
+    for _ in range(max_passes):
+        before, centres = centres, _next_centres(profiles, centres, clusters) or centres
+        if centres == before:
+            return profiles.withColumn("nearest", _nearest(centres)).select(
+                *profiles.columns, "nearest.cluster_no", "nearest.distance"
+            )
+    raise TidemarkError(f"The clusters have not settled after {max_passes} passes.")
 
 
-def _nearest(centres: np.ndarray) -> Column:
+def _nearest(centres: Centres) -> Column:
     """The struct of ``distance`` and ``cluster_no`` for the centre that is closest to a profile."""
     squares = " + ".join(f"pow({name} - c[{index}], 2)" for index, name in enumerate(DAY_PARTS))
-    listed = ", ".join(f"array({', '.join(f'{x!r}D' for x in row)})" for row in centres.tolist())
+    listed = ", ".join(f"array({', '.join(f'{x!r}D' for x in row)})" for row in centres)
     return F.expr(f"""array_min(transform(array({listed}),
         (c, number) -> named_struct('distance', sqrt({squares}), 'cluster_no', number)))""")
 
 
-def _starting_centres(profiles: DataFrame, clusters: int) -> np.ndarray:
-    """The best of several quick trials on a fixed number of distinct profiles, chosen by hash."""
-    distinct = profiles.groupBy(*DAY_PARTS).count()
-    sample = np.array(distinct.orderBy(F.xxhash64(*DAY_PARTS), *DAY_PARTS).take(_SEED_PROFILES))
-    if not len(sample):
-        return np.zeros((1, len(DAY_PARTS)))
-    points, weights = sample[:, :-1], sample[:, -1]
-    random = np.random.default_rng(0)
-    trials = (
-        _trial(points, weights, random.choice(points, min(clusters, len(points)), replace=False))
-        for _ in range(_SEED_ATTEMPTS)
+def _next_centres(profiles: DataFrame, centres: Centres, wanted: int) -> Centres:
+    """The means of the non-empty clusters; if these are too few, the widest has two instead."""
+
+    def mean(value: Column) -> Column:
+        return F.avg(value.cast(_EXACT)).cast("double")
+
+    shares = [F.col(name) for name in DAY_PARTS]
+    spreads = (
+        F.struct(F.count("*") * (mean(x * x) - mean(x) ** 2), F.max(x) - F.min(x)) for x in shares
+    )
+    summary = profiles.groupBy(_nearest(centres).cluster_no).agg(
+        F.array(*map(mean, shares)).alias("mean"), F.array(*spreads).alias("spreads")
     )
-    _, centres = min(trials, key=lambda trial: trial[0])
-    return centres[np.lexsort(centres.T)]
-
-
-def _trial(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """The cost and centres that k-means reaches from ``centres``; infinite if one runs empty."""
-    assigned = None
-    for _ in range(_MAX_ITERATIONS):
-        squares = ((points[:, None] - centres) ** 2).sum(axis=2)
-        if np.array_equal(nearest := squares.argmin(axis=1), assigned):
-            break
-        assigned = nearest
-        members = (assigned == np.arange(len(centres))[:, None]) * weights
-        if not members.any(axis=1).all():
-            return np.inf, centres
-        centres = members @ points / members.sum(axis=1, keepdims=True)
-    return squares.min(axis=1) @ weights, centres
+    found = sorted(summary.collect())
+    means = [cluster.mean for cluster in found]
+    cuts = [
+        (squares, extent, number, part)
+        for number, cluster in enumerate(found)
+        for part, (squares, extent) in enumerate(cluster.spreads)
+        if extent > 0
+    ]
+    if len(means) < wanted and cuts:
+        _, extent, number, part = max(cuts)
+        means.append(list(means[number]))
+        means[number][part] -= extent / 100
+        means[-1][part] += extent / 100
+    return means
