@@ -1,32 +1,18 @@
 """The graph of foreign keys within each source database.
 
-Nearly every database is small, and is walked inside one task after a single shuffle. A database
-with more than ``spark.tidemark.groupRows`` references is solved by repeated joins instead, which
-shorten chains as they go.
+All databases are solved together by repeated joins, which shorten chains as they go.
 """
 
-from collections import Counter, deque
-from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidemark.operators.catalog import CATALOG_KEY, DATABASE
 from tidemark.operators.skew import join_lookup
-from tidemark.session import group_limit
 from tidemark.sources.scratch import materialize
 
 _SOURCE = [*DATABASE, "source"]
-_PATHS = pa.schema(
-    dict.fromkeys(DATABASE, pa.string())
-    | dict.fromkeys(["table_no", "steps", "origin"], pa.int64())
-)
-_ROWS_PER_BATCH = 10_000
 
 # Following a cycle would double a length for ever. No path without a cycle is this long.
 _LONGEST_PATH = 2**40
@@ -40,7 +26,7 @@ def truncation_order(catalog: DataFrame) -> DataFrame:
     """
     references = _references(catalog)
     referrers = references.groupBy(*CATALOG_KEY).agg(F.count("*").alias("referrers"))
-    waves = _solve(references, _longest_paths_in_task, _longest_paths_by_joins)
+    waves = _longest_paths(references)
     return (
         catalog.join(referrers, CATALOG_KEY, "left")
         .join(waves, CATALOG_KEY, "left")
@@ -52,9 +38,25 @@ def truncation_order(catalog: DataFrame) -> DataFrame:
     )
 
 
+def dependency_levels(catalog: DataFrame) -> DataFrame:
+    """Add each table's ``level``: 0 if it refers to no other, else 1 above the highest of those.
+
+    It is null where following the references runs into a cycle.
+    """
+    tables = catalog.select(*CATALOG_KEY)
+    known = join_lookup(_references(catalog), tables, CATALOG_KEY, "left_semi")
+    downward = materialize(known.selectExpr(*DATABASE, "table_no AS source", "source AS table_no"))
+    children = downward.groupBy(*CATALOG_KEY).agg(F.count("*").alias("parents"))
+    return (
+        catalog.join(children, CATALOG_KEY, "left")
+        .join(_longest_paths(downward), CATALOG_KEY, "left")
+        .selectExpr(*catalog.columns, "CAST(IF(parents IS NULL, 0, steps) AS INT) AS level")
+    )
+
+
 def tracking_closure(catalog: DataFrame) -> DataFrame:
     """The untracked tables that tracked ones lead to, with the ``hops`` from the nearest."""
-    nearest = _solve(_references(catalog), _nearest_tracked_in_task, _nearest_tracked_by_joins)
+    nearest = _nearest_tracked(_references(catalog))
     return (
         catalog.where("NOT tracked")
         .join(nearest, CATALOG_KEY)
@@ -78,74 +80,7 @@ def _references(catalog: DataFrame) -> DataFrame:
     return edges.where("source != table_no")
 
 
-def _solve(
-    references: DataFrame,
-    in_task: Callable[[dict, set], dict],
-    by_joins: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """The best path to each table, as its number of ``steps`` and the table it starts from."""
-
-    def in_tasks(edges: DataFrame) -> DataFrame:
-        by_database = edges.repartition(*DATABASE).sortWithinPartitions(*DATABASE)
-        return by_database.mapInArrow(partial(_solve_databases, in_task), from_arrow_schema(_PATHS))
-
-    sizes = references.groupBy(*DATABASE).count()
-    large = sizes.where(F.col("count") > group_limit(references.sparkSession)).drop("count")
-    if large.isEmpty():
-        return in_tasks(references)
-    large = materialize(large)
-    solved = by_joins(materialize(join_lookup(references, large, DATABASE, "left_semi")))
-    return in_tasks(join_lookup(references, large, DATABASE, "left_anti")).unionByName(solved)
-
-
-def _solve_databases(
-    solve: Callable[[dict, set], dict], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Solve the databases of a sorted partition, holding the edges of one at a time."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    found = []
-    for database, edges in groupby(rows, itemgetter(*DATABASE)):
-        targets, tracked = {}, set()
-        for edge in edges:
-            targets.setdefault(edge["source"], []).append(edge["table_no"])
-            if edge["tracked"]:
-                tracked.add(edge["source"])
-        found += [(*database, table, *path) for table, path in solve(targets, tracked).items()]
-        if len(found) >= _ROWS_PER_BATCH:
-            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_PATHS)))
-            found = []
-    yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_PATHS)))
-
-
-def _longest_paths_in_task(targets: dict, _tracked: set) -> dict:
-    """Peel off tables that nothing refers to. A table's last referrer has the highest wave."""
-    waiting = Counter(table for referred in targets.values() for table in referred)
-    paths = {table: (0, table) for table in targets if table not in waiting}
-    queue = deque(paths)
-    while queue:
-        steps, origin = paths[source := queue.popleft()]
-        for table in targets.get(source, ()):
-            waiting[table] -= 1
-            if not waiting[table]:
-                paths[table] = (steps + 1, origin)
-                queue.append(table)
-    return paths
-
-
-def _nearest_tracked_in_task(targets: dict, tracked: set) -> dict:
-    """Breadth-first search. Starting in table order makes the lowest origin win every tie."""
-    paths = {table: (0, table) for table in sorted(tracked)}
-    queue = deque(paths)
-    while queue:
-        steps, origin = paths[source := queue.popleft()]
-        for table in targets.get(source, ()):
-            if table not in paths:
-                paths[table] = (steps + 1, origin)
-                queue.append(table)
-    return paths
-
-
-def _longest_paths_by_joins(references: DataFrame) -> DataFrame:
+def _longest_paths(references: DataFrame) -> DataFrame:
     """Advance until no edge can be retired; edges that remain come from a cycle."""
     paths, edges = _start(references, references)
     while True:
@@ -155,7 +90,7 @@ def _longest_paths_by_joins(references: DataFrame) -> DataFrame:
             return paths.join(blocked, CATALOG_KEY, "left_anti").select(*CATALOG_KEY, "path.*")
 
 
-def _nearest_tracked_by_joins(references: DataFrame) -> DataFrame:
+def _nearest_tracked(references: DataFrame) -> DataFrame:
     """Advance until no table finds a better path."""
     paths, edges = _start(references.where("tracked"), references)
     while True:
