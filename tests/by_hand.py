@@ -67,7 +67,12 @@ def read_envelope(body):
 
 def _read_change(node):
     context = child_text(node, "context")
-    key = {column.tagName: text(column) for column in children(node) if column.tagName != "context"}
+    key = {}
+    for column in children(node):
+        if exact := attribute(column, "tidemark-member"):
+            key |= json.loads(b"{%b}" % base64.b64decode(exact))
+        elif column.tagName != "context":
+            key[column.tagName] = text(column)
     return (
         int(attribute(node, "version")),
         attribute(node, "operation"),

@@ -20,6 +20,8 @@ from tests.support import (
     run_sql,
 )
 from tidemark.errors import Problem
+from tidemark.operators import envelopes
+from tidemark.operators.changes import unpack_keys
 from tidemark.plans import loading, publishing
 from tidemark.queries import all_queries, documents
 from tidemark.queries.common import NET, PENDING
@@ -30,14 +32,6 @@ def _compact(value) -> str:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
-def _as_texts(row_key: str) -> str:
-    """A key as XML can hold it: every value is text, and nulls are left out."""
-    members = json.loads(row_key).items()
-    return _compact(
-        {k: v if isinstance(v, str) else _compact(v) for k, v in members if v is not None}
-    )
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -62,7 +56,7 @@ def test_exported_envelopes_hold_the_pending_changes_in_order(store, fleet_dir,
         GROUP BY ALL ORDER BY 1, 2, row_key""",
     )
     waiting = {
-        entity_id: [(*row[1:-1], _as_texts(row[-1])) for row in group]
+        entity_id: [(*row[1:-1], _compact(json.loads(row[-1]))) for row in group]
         for entity_id, group in groupby(netted, lambda row: row[0])
     }
 
@@ -87,9 +81,7 @@ def test_exported_envelopes_hold_the_pending_changes_in_order(store, fleet_dir,
     for *columns, body in exported:
         parsed = by_hand.read_envelope(body)
         assert columns[2:] == [parsed["entity"], parsed["max_version"], parsed["change_count"]]
-        found.append(
-            (*columns, [(*c[:3], c[3].replace("_x0020_", " ")) for c in parsed["changes"]])
-        )
+        found.append((*columns, parsed["changes"]))
     assert found == ordered(expected)
 
 
@@ -99,6 +91,7 @@ def test_any_key_survives_export_and_ingest(store, tmp_path):
         {"Unit Cost [€]": "1", "1st": "2", "context": "3", "a_x0041_": "4", "größe": "5", "📦": "6"},
         {"bell": "\x07", "a:b": "]]>"},
         {"plain": "{a},$1 }", "other": ""},
+        {"number": 1, "text": "1", "none": None, "nested": {"a": [1, ":"]}, "": "no name"},
     ]
     journal = [
         change(0, n, context=bytes(range(128))) | {"row_key": _compact(k)}
@@ -132,6 +125,61 @@ def test_loading_the_same_envelopes_again_adds_nothing(spark, store):
         assert error_counts(store) == {Problem.UNREADABLE_ENVELOPE.number: 2}
 
 
+def _replies(spark, *key_columns, processed="2024-05-01T00:00:02"):
+    header = f"<processed>{processed}</processed><change_count>1</change_count>"
+    bodies = (
+        f'<entity_changes entity="S.T">{header}<all_changes><change version="4" operation="U">'
+        f"{columns}</change></all_changes></entity_changes>"
+        for columns in key_columns
+    )
+    return frame(spark, ENVELOPES, [(n, 1, at(0), body) for n, body in enumerate(bodies)])
+
+
+def _keys(replies) -> list[str]:
+    items = envelopes.envelope_items(envelopes.parse_envelopes(replies))
+    return [row_key for _, row_key in rows(items, "envelope_id", "row_key")]
+
+
+def test_key_columns_are_taken_as_written(spark):
+    written = {
+        "<lot_x202405_no>1</lot_x202405_no>": {"lot_x202405_no": "1"},
+        "<pos_x1000_mm>&#50;</pos_x1000_mm>": {"pos_x1000_mm": "2"},
+        '<id encoding="base64">/w==</id>': {"id": "/w=="},
+        '<id tidemark-member="/w==">3</id><empty/>': {"id": "3", "empty": ""},
+    }
+    assert _keys(_replies(spark, *written)) == list(map(_compact, written.values()))
+
+
+def test_usual_envelopes_need_no_xml_parser(spark, monkeypatch):
+    monkeypatch.setattr(envelopes, "_parse_body", lambda body: None)
+    written = {
+        '\n <context></context>\n <a> "\\&quot;&amp;lt;$1 </a>\n': {"a": ' "\\"&lt;$1 '},
+        "<change>é</change><max_version></max_version>": {"change": "é", "max_version": ""},
+        "": {},
+    }
+    assert _keys(_replies(spark, *written)) == list(map(_compact, written.values()))
+
+
+def test_a_duration_beyond_32_bits_is_reported(spark, store):
+    loading.ingest_envelopes(store, _replies(spark, "", processed="2999-01-01T00:00:00"))
+    assert rows(store.read(VERSION_LOG), "duration_s") == [(2**31 - 1,)]
+    assert error_counts(store) == {Problem.DURATION_OUT_OF_RANGE.number: 1}
+
+
+def test_numbers_in_keys_keep_every_digit(spark):
+    values = ["12345678901234567.89", "12345678901234567.88", "0.0001", "1e999", '[1.10,{"a":" "}]']
+    items = [(n, f'{{ "k" : {value.replace(",", " , ")} }}') for n, value in enumerate(values)]
+    found = unpack_keys(frame(spark, "n int, row_key string", [*items, (9, "{}")]), "n")
+    assert rows(found, "n", "key_value") == list(enumerate(values))
+
+
+def test_manifests_may_start_with_a_byte_order_mark_or_a_document_type(store):
+    starts = ["\ufeff", "<!DOCTYPE entities>", '<?xml version="1.0"?><!DOCTYPE e SYSTEM "a>" []>\n']
+    tables = [(".", "a", n, "s", "t", True, text + manifest("id")) for n, text in enumerate(starts)]
+    fill(store, CATALOG, tables)
+    assert rows(loading.inspect_manifests(store), "column_name") == [("id",)] * 3
+
+
 def test_malformed_manifests_go_to_the_error_table(store):
     whole = manifest("id")
     texts = [whole, None, "<entities/>", whole[:-11], whole + whole, "<other/>"]

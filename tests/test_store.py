@@ -49,7 +49,7 @@ def test_a_failed_job_publishes_only_its_failure(spark, store):
     assert store.position("done") is None
     assert error_counts(store) == {Problem.JOB_FAILED.number: 1}
     (record,) = records(store.read(ERRORS))
-    assert record["operator"] == "renumber" and "ZeroDivisionError" in record["payload"]
+    assert record["procedure_name"] == "renumber" and "ZeroDivisionError" in record["payload"]
     assert len(store.unused_segments()) == 1
 
 

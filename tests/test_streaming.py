@@ -20,7 +20,8 @@ from tests.support import (
 )
 from tidemark.errors import Problem
 from tidemark.plans.bookkeeping import all_or_nothing, committed_items
-from tidemark.sources.tables import ITEM_LOG, JOURNAL, SNAPSHOTS, VERSION_LOG
+from tidemark.sources.store import Store
+from tidemark.sources.tables import ITEM_LOG, JOURNAL, REGISTRY, SNAPSHOTS, VERSION_LOG
 from tidemark.streaming import extraction, feeds, runner, snapshots
 from tidemark.streaming.live_tables import LiveTable
 from tidemark.streaming.replay import Recording, replay
@@ -70,7 +71,7 @@ def test_a_repeated_batch_is_extracted_once(spark, store, monkeypatch):
 
 
 def test_a_running_stream_keeps_its_run_log_in_few_pieces(spark, store, monkeypatch):
-    monkeypatch.setattr(extraction, "MAX_SEGMENTS", 1)
+    monkeypatch.setattr(runner, "MAX_SEGMENTS", 1)
     register_tables(store, 1)
     journal = _recording(spark, JOURNAL, *([change("a", version)] for version in (1, 2, 3)))
     query = extraction.stream_extract(store, journal.stream, {"processingTime": "0 seconds"})
@@ -126,6 +127,28 @@ def test_hourly_counts_are_current_after_every_batch(spark, store):
         assert rows(feeds.HOURLY_VOLUME.read(store)) == [(1, at(0), *counts)]
 
 
+@pytest.mark.parametrize("start", [feeds.stream_hourly_volume, feeds.stream_tracked_feed])
+def test_the_work_of_an_unordered_batch_does_not_grow(spark, store, monkeypatch, start):
+    register_tables(store, 1)
+    batches = [[change(n, 1), change(n, 2, hour=99), change("repeat", 1)] for n in range(10)]
+    journal = _recording(spark, JOURNAL, *batches)
+    tables_read, read = set(), Store.read_with_segments
+    monkeypatch.setattr(
+        Store, "read_with_segments", lambda own, table: tables_read.add(table) or read(own, table)
+    )
+    query = start(store, journal.stream, {"processingTime": "0 seconds"})
+    try:
+        for number in range(10):
+            journal.deliver(number)
+            while store.position(f"stream/{start.__name__}") != number:
+                query.processAllAvailable()
+        done = [batch for batch in query.recentProgress if batch.numInputRows]
+    finally:
+        query.stop()
+    assert tables_read <= set(REGISTRY)
+    assert [batch.stateOperators[-1].numRowsUpdated for batch in done[:9]] == [3] + [2] * 8
+
+
 def test_the_feed_is_read_by_authority(spark, store):
     register_tables(store, 1)
     journal = _recording(

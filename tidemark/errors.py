@@ -22,13 +22,16 @@ class Problem(Enum):
     NO_KEY = 53203, "No primary key is recorded for the entity."
     UNTRACKED = 53204, "The source does not track the table."
     STALE = 53205, "Changes above the entity's mark have expired; it needs a reseed."
+    NO_USABLE_EXPORT = 53206, "The entity is stale, and no export is recent enough to reseed it."
 
     DATABASE_NOT_FOUND = 53301, "The authority's database is not in the catalog."
     TABLE_NOT_FOUND = 53302, "The entity's table is not in the catalog."
+    CYCLIC_REFERENCES = 53303, "The table's foreign keys lead to a cycle; its changes get no batch."
 
     UNREADABLE_LINE = 53401, "The line is not a journal row."
     UNREADABLE_ENVELOPE = 53402, "The body is not a change envelope."
     MALFORMED_MANIFEST = 53403, "The key manifest is not well-formed."
+    DURATION_OUT_OF_RANGE = 53404, "The reply's duration exceeds 32 bits; its run holds the limit."
 
     JOB_FAILED = 53900, "The job failed and published nothing."
 
@@ -36,11 +39,24 @@ class Problem(Enum):
         self.number = number
         self.description = description
 
+    @classmethod
+    def numbered(cls, number: int) -> "Problem":
+        """The problem that an error number stands for."""
+        return next(problem for problem in cls if problem.number == number)
+
 
 class TidemarkError(Exception):
     """Base class of the errors that the library raises itself."""
 
 
+class RefusedError(TidemarkError):
+    """A job cannot do what it was called for, because of a numbered ``problem``."""
+
+    def __init__(self, problem: Problem, subject: str):
+        super().__init__(f"{subject} was refused. {problem.description}")
+        self.problem = problem
+
+
 class DuplicateKeyError(TidemarkError):
     """Different rows share a key that has to identify one row."""
 

@@ -16,6 +16,10 @@ _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_MEMBER = f"{_PLAIN_STRING}:{_PLAIN_STRING}"
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
 
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}:,]|[^\s"\[\]{}:,]++'
+# Control characters, which well-formed JSON never holds as they are.
+_AFTER_NAME, _AFTER_VALUE = "\x01", "\x02"
+
 
 def encode_key(schema: StructType, columns: Sequence[str]) -> Column:
     """Pack key columns as in ``{"site_no":"7","sku":"KA-1"}``; null if any of them is null.
@@ -39,27 +43,74 @@ def encode_key(schema: StructType, columns: Sequence[str]) -> Column:
 
 
 def is_json_object(column: str) -> Column:
-    """Whether the text is one well-formed JSON object and nothing else; null for null.
+    """Whether the text is one well-formed JSON object and nothing else; null for null."""
+    return F.col(column).rlike(_PLAIN_OBJECT) | _parses_as_object(F.col(column))
+
 
-    Spark's parser stops after the first value. Text after it shows when the key is put into an
-    array, which then does not have the expected length.
+def key_members(column: str) -> Column:
+    """A row key as a map from column name to text, in key order; null if it is malformed.
+
+    A value that is neither a string nor null gives its compact JSON, with numbers as written.
     """
-    text = F.col(column)
+
+    def with_text_value(member: Column) -> Column:
+        quoted = F.concat(F.lit('"'), escape_quotes(member.value), F.lit('"'))
+        as_is = member.value.startswith('"') | (member.value == "null")
+        return F.concat_ws(":", member.key, F.when(as_is, member.value).otherwise(quoted))
+
+    text, members = F.col(column), F.transform(written_members(column), with_text_value)
+    only_texts = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+    plain = F.when(text.rlike(_PLAIN_OBJECT), text)
+    return _members(plain.when(_parses_as_object(text), only_texts))
+
+
+def written_members(column: str) -> Column:
+    """The ``key`` and ``value`` of each member of a well-formed object, as compact JSON texts."""
+
+    def take(state: Column, token: Column) -> Column:
+        depth = state.depth + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        written = (
+            F.when((state.depth == 0) | (depth == 0), "")
+            .when((depth == 1) & (token == ":"), _AFTER_NAME)
+            .when((depth == 1) & (token == ","), _AFTER_VALUE)
+            .otherwise(token)
+        )
+        return F.struct(depth.alias("depth"), F.concat(state.text, written).alias("text"))
+
+    def parted(member: Column) -> Column:
+        return F.struct(
+            F.substring_index(member, _AFTER_NAME, 1).alias("key"),
+            F.substring_index(member, _AFTER_NAME, -1).alias("value"),
+        )
+
+    tokens = F.regexp_extract_all(column, F.lit(_JSON_TOKEN), 0)
+    marked = F.aggregate(tokens, F.expr("named_struct('depth', 0, 'text', '')"), take).text
+    return F.transform(F.array_remove(F.split(marked, _AFTER_VALUE), ""), parted)
+
+
+def escape_quotes(text: Column) -> Column:
+    """A text without control characters as the inside of a JSON string."""
+    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
+
+
+def unquoted(value: Column) -> Column:
+    """The text of a JSON string; any other JSON value as it is."""
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")
+    return F.when(value.startswith('"'), parsed[0]).otherwise(value)
+
+
+def _parses_as_object(text: Column) -> Column:
+    """Spark's parser stops after the first value. What follows shows in the length of an array."""
 
     def array_length(ending: str) -> Column:
         return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
 
-    return text.rlike(_PLAIN_OBJECT) | (
+    return (
         _members(text).isNotNull()
         & array_length("]").eqNullSafe(1)
         & array_length(",0]").eqNullSafe(2)
     )
 
 
-def key_members(column: str) -> Column:
-    """A row key as a map from column name to text, in key order; null if it is malformed."""
-    return F.when(is_json_object(column), _members(F.col(column)))
-
-
 def _members(text: Column) -> Column:
     return F.from_json(text, "map<string,string>", STRICT_JSON)

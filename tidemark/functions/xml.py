@@ -17,7 +17,7 @@ _NAME_START = (
     r"\x{3041}-\x{3094}\x{30A1}-\x{30FA}\x{4E00}-\x{9FA5}\x{AC00}-\x{D7A3}"
 )
 _NAME_REST = _NAME_START + r"0-9.\-"
-ESCAPED_NAME_CHARACTER = r"_x([0-9A-F]{4,6})_"
+_ESCAPED_NAME_CHARACTER = r"_x([0-9A-F]{4,6})_"
 
 
 def escape_text(text: Column | str) -> Column:
@@ -25,6 +25,13 @@ def escape_text(text: Column | str) -> Column:
     return _escape(text, _TEXT_ESCAPES)
 
 
+def unescape(text: Column) -> Column:
+    """Resolve the five entities that XML predefines."""
+    for name, character in {"lt": "<", "gt": ">", "quot": '"', "apos": "'", "amp": "&"}.items():
+        text = F.replace(text, F.lit(f"&{name};"), F.lit(character))
+    return text
+
+
 def escape_name(name: Column) -> Column:
     """Any column name as an element name: ``Unit Cost`` becomes ``Unit_x0020_Cost``."""
 
@@ -35,7 +42,7 @@ def escape_name(name: Column) -> Column:
         escaped = F.format_string("_x%04X_", F.ascii(character))
         return F.when(allowed & (character != "_"), character).otherwise(escaped)
 
-    usable = name.rlike(rf"\A(?!.*{ESCAPED_NAME_CHARACTER})[{_NAME_START}][{_NAME_REST}]*+\z")
+    usable = name.rlike(rf"\A(?!.*{_ESCAPED_NAME_CHARACTER})[{_NAME_START}][{_NAME_REST}]*+\z")
     escaped_name = F.array_join(F.transform(F.split(name, ""), escape_character), "")
     return F.when(usable, name).otherwise(escaped_name)
 

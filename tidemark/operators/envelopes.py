@@ -9,13 +9,15 @@
       </all_changes>
     </entity_changes>
 
-Apart from the base64 ``context``, the children of a change are its key columns. Two conventions
-keep every key exact: characters that can't be in an element name are written as ``_xHHHH_``, and a
-value with characters that XML forbids is written with ``encoding="base64"``.
+Apart from the base64 ``context``, the children of a change are its key columns, whose names and
+texts are taken as written. Where an element cannot carry a column exactly (its name is no XML name,
+or its value is no string or has characters that XML forbids), the export adds the attribute
+``tidemark-member``: the column's JSON in base64, which a reader then takes instead.
 """
 
 import base64
-import re
+import json
+from contextlib import suppress
 from datetime import datetime
 from functools import partial
 from xml.etree import ElementTree
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tidemark.functions import xml
-from tidemark.functions.row_keys import is_json_object, key_members
+from tidemark.functions.row_keys import escape_quotes, is_json_object, unquoted, written_members
 from tidemark.functions.times import seconds_between
 from tidemark.operators.changes import KEY, net_changes
 from tidemark.operators.skew import Groups, Preceding, join_lookup
@@ -35,16 +37,37 @@ from tidemark.operators.text import ordered_list
 CHANGES_PER_ENVELOPE = 1000
 
 _CHANGE_TEXTS = pa.struct(
-    dict.fromkeys(["version", "operation", "context"], pa.string())
-    | {"key": pa.map_(pa.string(), pa.string())}
+    dict.fromkeys(["version", "operation", "context", "row_key"], pa.string())
 )
 _HEADER_ELEMENTS = ["max_version", "processed", "change_count"]
 _ENVELOPE_TEXTS = pa.struct(
     dict.fromkeys(["entity", *_HEADER_ELEMENTS], pa.string()) | {"changes": pa.list_(_CHANGE_TEXTS)}
 )
 
+_EXACT_MEMBER = "tidemark-member"
+
+# The way nearly all sources write an envelope. Whatever matches is well-formed, and can be taken
+# apart by patterns: no comments, character references, further attributes or nested key columns.
+_GAP = r"[ \t\r\n]*+"
+_NAME = r"[A-Za-z_][\w.-]*+"
+_CHARACTERS = r'[^<>&"\x00-\x1F\x{FFFE}\x{FFFF}]++|&(?:lt|gt|quot|apos|amp);'
+_USUAL_HEADER = (
+    rf'\A{_GAP}<entity_changes entity="((?:{_CHARACTERS})*+)">{_GAP}'
+    rf"(?:<max_version>(\w++)</max_version>{_GAP})?"
+    rf"<processed>([\w:. -]*+)</processed>{_GAP}<change_count>(\w*+)</change_count>{_GAP}"
+)
+_USUAL_CHANGE = (
+    rf'<change version="([\w.-]*+)" operation="([\w ]*+)">{_GAP}'
+    rf"(?:<context(>[\w+/=]*+)</context>{_GAP})?"
+    rf'((?:<(?!context>)(?<name>{_NAME})>(?:{_CHARACTERS}|")*+</\k<name>>{_GAP})*+)</change>'
+)
+_USUAL_BODY = (
+    rf"{_USUAL_HEADER}(?:<all_changes>{_GAP}(?:{_USUAL_CHANGE}{_GAP})*+</all_changes>{_GAP})?"
+    rf"</entity_changes>{_GAP}\z"
+)
+
 # A key that needs no escaping at all, as most don't, becomes XML by a single replacement.
-_SIMPLE_MEMBER = r'"(?!context"|\w*_x)[A-Za-z_]\w*+":"[ -~&&[^"\\&<>]]*+"'
+_SIMPLE_MEMBER = r'"(?!context")[A-Za-z_]\w*+":"[ -~&&[^"\\&<>]]*+"'
 _SIMPLE_KEY = rf"\A\{{{_SIMPLE_MEMBER}(?:,{_SIMPLE_MEMBER})*+\}}\z"
 
 _READABLE = r"""
@@ -60,12 +83,15 @@ _READABLE = r"""
 def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     """Parse each ``body`` once, for ``envelope_headers`` and ``envelope_items``.
 
-    A body is ``readable`` as a whole or not at all. Only unreadable bodies are kept.
+    A body is ``readable`` as a whole or not at all. Only unreadable bodies are kept. Those in the
+    usual layout are read by built-in functions, and only the others by a full XML parser.
     """
     parse = F.arrow_udf(_parse_bodies, from_arrow_type(_ENVELOPE_TEXTS))
+    texts = F.when(F.col("usual"), _usual_texts()).otherwise(parse(F.expr("IF(usual, NULL, body)")))
     # Filters don't move below a generator, so the XML is parsed once rather than once per use.
     return (
-        envelopes.withColumn("texts", parse("body"))
+        envelopes.withColumn("usual", F.col("body").rlike(_USUAL_BODY))
+        .select(*envelopes.columns, texts.alias("texts"))
         .withColumn("texts", F.explode(F.array(F.when(F.expr(_READABLE), F.col("texts")))))
         .withColumn("readable", F.col("texts").isNotNull())
         .withColumn("body", F.expr("IF(readable, NULL, body)"))
@@ -97,7 +123,7 @@ def envelope_items(parsed: DataFrame, *columns: str) -> DataFrame:
         "try_cast(col.version AS BIGINT) AS version",
         "col.operation",
         "unbase64(col.context) AS context",
-        "to_json(col.key) AS row_key",
+        "col.row_key",
     )
 
 
@@ -152,7 +178,7 @@ def _chunks(chunk_size: int, changes: DataFrame, preceding: Preceding) -> DataFr
 
 
 def _change_element() -> Column:
-    any_key = F.array_join(F.transform(F.map_entries(key_members("row_key")), _key_element), "")
+    any_key = F.array_join(F.transform(written_members("row_key"), _key_element), "")
     simple_key = F.regexp_replace("row_key", r'[{,]"(\w+)":"([^"]*)"\}?', "<$1>$2</$1>")
     key = F.when(F.col("row_key").rlike(_SIMPLE_KEY), simple_key).otherwise(any_key)
     opening = F.expr("""concat('<change version="', version, '" operation="', operation, '">')""")
@@ -161,45 +187,71 @@ def _change_element() -> Column:
 
 
 def _key_element(member: Column) -> Column:
+    column, text = unquoted(member.key), unquoted(member.value)
     # A key column called "context" has its first letter escaped, to tell it from the real context.
-    name = F.when(member.key == "context", "_x0063_ontext").otherwise(xml.escape_name(member.key))
-    encoded = xml.element(
-        name, xml.base64_text(member.value.cast("binary")), encoding=F.lit("base64")
+    name = F.when(column == "context", "_x0063_ontext").otherwise(xml.escape_name(column))
+    exact = (name == column) & member.value.startswith('"') & ~text.rlike(xml.FORBIDDEN_CHARACTERS)
+    spelled = xml.base64_text(F.concat_ws(":", member.key, member.value).cast("binary"))
+    return xml.element(name, xml.escape_text(text), **{_EXACT_MEMBER: F.when(~exact, spelled)})
+
+
+def _usual_texts() -> Column:
+    """What ``_parse_body`` gives, for a ``body`` that matches ``_USUAL_BODY``."""
+
+    def change(found: Column) -> Column:
+        escaped = escape_quotes(F.replace(found.columns, F.lit("&quot;"), F.lit('"')))
+        members = F.regexp_replace(escaped, rf"<({_NAME})>([^<]*+)<[^>]++>{_GAP}", ',"$1":"$2"')
+        row_key = F.concat(F.lit("{"), F.substr(xml.unescape(members), F.lit(2)), F.lit("}"))
+        return F.struct(
+            found.version.alias("version"),
+            found.operation.alias("operation"),
+            F.when(found.context != "", F.substr(found.context, F.lit(2))).alias("context"),
+            row_key.alias("row_key"),
+        )
+
+    entity, max_version, processed, change_count = (
+        F.regexp_extract("body", _USUAL_HEADER, group) for group in range(1, 5)
+    )
+    parts = (
+        F.regexp_extract_all("body", F.lit(_USUAL_CHANGE), group).alias(name)
+        for group, name in enumerate(["version", "operation", "context", "columns"], 1)
+    )
+    return F.struct(
+        xml.unescape(entity).alias("entity"),
+        F.nullif(max_version, F.lit("")).alias("max_version"),
+        processed.alias("processed"),
+        change_count.alias("change_count"),
+        F.transform(F.arrays_zip(*parts), change).alias("changes"),
     )
-    plain = xml.element(name, xml.escape_text(member.value))
-    return F.when(member.value.rlike(xml.FORBIDDEN_CHARACTERS), encoded).otherwise(plain)
 
 
 def _parse_bodies(bodies: pa.Array) -> pa.Array:
     """Python does this step because ``from_xml`` loses the order of children it wasn't told of."""
-    return pa.array([_parse_body(body.as_py()) for body in bodies], _ENVELOPE_TEXTS)
+    parsed = [_parse_body(body) if body else None for body in bodies.to_pylist()]
+    return pa.array(parsed, _ENVELOPE_TEXTS)
 
 
-def _parse_body(body: str | None) -> tuple | None:
+def _parse_body(body: str) -> tuple | None:
     try:
-        root = ElementTree.fromstring(body or "")
-        changes = [_parse_change(change) for change in root.iterfind("all_changes/change")]
+        root = ElementTree.fromstring(body)
     except (ElementTree.ParseError, ValueError):
         return None
     if root.tag != "entity_changes":
         return None
+    changes = [_parse_change(change) for change in root.iterfind("all_changes/change")]
     return (root.get("entity"), *map(root.findtext, _HEADER_ELEMENTS), changes)
 
 
 def _parse_change(change: ElementTree.Element) -> tuple:
     context = change.findtext("context")
-    key = [_parse_key_column(child) for child in change if child.tag != "context"]
+    key = "{" + ",".join(_member(child) for child in change if child.tag != "context") + "}"
     return change.get("version"), change.get("operation"), context and "".join(context.split()), key
 
 
-def _parse_key_column(column: ElementTree.Element) -> tuple[str, str]:
-    name, text = column.tag, "".join(column.itertext())
-    if "_x" in name:
-        name = re.sub(xml.ESCAPED_NAME_CHARACTER, _unescaped_character, name)
-    if column.get("encoding") == "base64":
-        text = base64.b64decode(text).decode()
-    return name, text
-
-
-def _unescaped_character(escape: re.Match) -> str:
-    return int(escape[1], 16).to_bytes(4).decode("utf-32-be")
+def _member(column: ElementTree.Element) -> str:
+    with suppress(KeyError, ValueError):
+        exact = base64.b64decode(column.attrib[_EXACT_MEMBER]).decode()
+        if len(json.loads("{" + exact + "}")) == 1:
+            return exact
+    written = column.tag, "".join(column.itertext())
+    return ":".join(json.dumps(text, ensure_ascii=False) for text in written)

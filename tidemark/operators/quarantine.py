@@ -1,5 +1,6 @@
 """Rules over rows, and the error records for the rows that break them."""
 
+import platform
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -51,8 +52,9 @@ def error_records(rows: DataFrame, operator: str, at: datetime | None = None) ->
         "error_number",
         F.expr(f"map({_DESCRIPTIONS})[error_number] AS description"),
         moment(at or utc_now()).alias("logged_at"),
-        F.lit(operator).alias("operator"),
+        F.lit(operator).alias("procedure_name"),
         F.current_user().alias("user_name"),
+        F.lit(platform.node()).alias("machine_name"),
         F.to_json(content, JSON_MICROSECONDS).alias("payload"),
     )
 

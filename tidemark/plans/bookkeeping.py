@@ -3,25 +3,35 @@
 import functools
 import logging
 import time
+import traceback
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.errors import DuplicateKeyError, Problem
+from tidemark.errors import DuplicateKeyError, Problem, RefusedError
 from tidemark.functions.times import moment, utc_now
 from tidemark.operators.changes import summarize_changes
 from tidemark.operators.merge import DUPLICATE_KEY_MESSAGE
 from tidemark.operators.numbering import assign_ids
 from tidemark.operators.quarantine import error_records
+from tidemark.operators.retention import reported_versions, with_reported
 from tidemark.operators.skew import join_lookup
 from tidemark.operators.tracking import logged_items
+from tidemark.sources.scratch import materialize
 from tidemark.sources.store import Store
-from tidemark.sources.tables import ERRORS, ITEM_LOG, VERSION_LOG
+from tidemark.sources.tables import (
+    ERRORS,
+    ITEM_LOG,
+    JOURNAL,
+    OWED_CHANGES,
+    PRUNED_RANGES,
+    VERSION_LOG,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -51,9 +61,23 @@ def job(function: Callable) -> Callable:
     return run
 
 
+def append_errors(store: Store, records: DataFrame) -> DataFrame:
+    """Give error records their ids and the store's caller, append them, and return them."""
+    if caller := store.caller:
+        stamp = {"user_name": F.lit(caller.user), "machine_name": F.lit(caller.machine)}
+        records = records.withColumns(stamp | {"logged_at": moment(caller.at or utc_now())})
+    # The partition that a record comes from keeps a flood of equal ones from meeting in one task.
+    spread = records.withColumn("origin", F.spark_partition_id())
+
+    def numbered(highest_id: int) -> DataFrame:
+        return assign_ids(spread, "error_id", highest_id, ["origin", "payload"]).drop("origin")
+
+    return store.append_numbered(ERRORS, "error_id", numbered)
+
+
 def log_errors(store: Store, flagged: DataFrame, operator: str) -> DataFrame:
     """Append an error record for each row that has an ``error_number``; return them as stored."""
-    return store.append(ERRORS, error_records(flagged, operator))
+    return append_errors(store, error_records(flagged, operator))
 
 
 def log_error(store: Store, error_number: int, operator: str, **details) -> None:
@@ -64,12 +88,12 @@ def log_error(store: Store, error_number: int, operator: str, **details) -> None
 def log_new_errors(store: Store, flagged: DataFrame, operator: str) -> DataFrame:
     """Like ``log_errors``, but skip the rows that an earlier run of ``operator`` has reported."""
     records = error_records(flagged, operator)
-    if not store.is_blank(ERRORS):
+    if not store.is_blank(ERRORS) and not (records := materialize(records)).isEmpty():
         identity = F.expr("unhex(sha2(concat(error_number, payload), 256)) AS identity")
-        earlier = store.read(ERRORS).where(F.col("operator") == operator)
+        earlier = store.read(ERRORS).where(F.col("procedure_name") == operator)
         reported = earlier.select(identity).distinct()
         records = join_lookup(records.select("*", identity), reported, "identity", "left_anti")
-    return store.append(ERRORS, records.drop("identity"))
+    return append_errors(store, records.drop("identity"))
 
 
 @dataclass(frozen=True)
@@ -111,7 +135,7 @@ def log_runs(
     runs: DataFrame,
     items: DataFrame,
     started: datetime | None = None,
-    version_if_empty: int | None = None,
+    version_if_empty: Column | int | None = None,
 ) -> Extraction:
     """Store ``items`` and then one row for each of ``runs``, even for those without items.
 
@@ -145,14 +169,28 @@ def committed_items(store: Store, *run_columns: str) -> DataFrame:
     return logged_items(store.read(ITEM_LOG), store.read(VERSION_LOG), *run_columns)
 
 
+def reported_changes(store: Store) -> DataFrame:
+    """The journal's changes, each with whether it was ever ``reported`` to consumers."""
+    journal, pruned, owed = (store.read(table) for table in (JOURNAL, PRUNED_RANGES, OWED_CHANGES))
+    return with_reported(journal, reported_versions(journal, committed_items(store), pruned, owed))
+
+
 def _single_row(store: Store, **values) -> DataFrame:
     columns = (F.lit(value).alias(name) for name, value in values.items())
     return store.spark.range(1, numPartitions=1).select(*columns)
 
 
 def _record_failure(store: Store, operator: str, error: Exception) -> None:
+    """Log an exception, with the last line of the library that it passed through."""
     try:
-        details = {"exception": type(error).__name__, "message": str(error)}
-        log_error(store, Problem.JOB_FAILED.number, operator, **details)
+        *_, (module, line) = (
+            (frame.f_globals["__name__"], line)
+            for frame, line in traceback.walk_tb(error.__traceback__)
+            if frame.f_globals.get("__name__", "").startswith("tidemark.")
+        )
+        problem = error.problem if isinstance(error, RefusedError) else Problem.JOB_FAILED
+        details = {"exception": type(error).__name__, "message": str(error), "module": module}
+        record = error_records(_single_row(store, error_number=problem.number, **details), operator)
+        append_errors(store, record.withColumn("line_number", F.lit(line)))
     except Exception:
         _log.exception("Could not record the failure of %s", operator)

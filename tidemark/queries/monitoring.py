@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.queries.common import CHANGES, OPERATION_COUNTS, PENDING, read
+from tidemark.queries.common import CHANGES, MARKS, OPERATION_COUNTS, PENDING, read
 from tidemark.queries.upkeep import CLEANUP_TIME
 from tidemark.reports import activity, health
 from tidemark.sources.tables import AUTHORITIES, ENTITIES, ERROR_LOG, JOURNAL, VERSION_LOG
@@ -95,7 +95,7 @@ def needed_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 NEEDED_RETENTION_SQL = f"""
-WITH {CHANGES},
+WITH {CHANGES}, {MARKS},
 waits AS (
     SELECT c.entity_id,
         date_diff('second', commit_ts, coalesce(min(started), '{CLEANUP_TIME}')) AS wait_s
@@ -103,11 +103,15 @@ waits AS (
     GROUP BY c.entity_id, c.version, commit_ts),
 needs AS (
     SELECT entity_id, greatest(ceil(max(wait_s) / 3600), 0)::BIGINT AS needed
-    FROM waits GROUP BY entity_id)
+    FROM entities LEFT JOIN waits USING (entity_id)
+    WHERE wait_s IS NOT NULL OR min_valid_version > 0 GROUP BY entity_id)
 SELECT authority_id, retention_hours, max(needed) AS needed_hours,
     first(entity_id ORDER BY needed DESC, entity_id) AS slowest_entity_id,
-    count(*) FILTER (needed > retention_hours) AS entities_at_risk
+    count(*) FILTER (needed > retention_hours OR coalesce(mark, 0) < min_valid_version)
+        AS entities_at_risk,
+    bool_or(min_valid_version > 0) AS is_lower_bound
 FROM needs JOIN entities e USING (entity_id) JOIN authorities USING (authority_id)
+LEFT JOIN marks USING (entity_id)
 WHERE e.active GROUP BY ALL"""
 
 

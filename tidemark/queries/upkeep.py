@@ -1,26 +1,32 @@
 """Upkeep of a store: quarantine, retention, pruning and guarded truncation."""
 
-from datetime import datetime
+from contextlib import suppress
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.errors import Problem
+from tidemark.errors import Problem, RefusedError
 from tidemark.operators.quarantine import rejected_rows
-from tidemark.plans import cleanup, loading
+from tidemark.plans import cleanup, extraction, loading
 from tidemark.queries.common import new_store
 from tidemark.reports.inventory import log_inventory
+from tidemark.sources.store import Caller, Store
 from tidemark.sources.tables import (
     AUTHORITIES,
     ENTITIES,
     ENTITY_KEYS,
+    ERROR_LOG,
+    ERRORS,
     ITEM_LOG,
     JOURNAL,
     VERSION_LOG,
 )
 
 CLEANUP_TIME = datetime(2024, 5, 7)
+POLLER = Caller("svc_poll", "collector-new", at=datetime(2024, 5, 7))
 PRUNE_BEFORE = datetime(2024, 5, 4)
 TRUNCATION_ATTEMPTS = (
     ENTITIES,
@@ -146,3 +152,18 @@ FROM facts, LATERAL (VALUES
     (6, 'entity_keys', keys, 0),
     (7, 'entities', if(tied_keys = 0, 0, tables), 0)
 ) attempts(attempt, table_name, rows_before, blocking_rows)"""
+
+
+def record_job_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Add rejected rows and a failed call to the collectors' error log; return all of it."""
+    root = new_store(spark, folder, ENTITIES).root
+    store = Store(spark, root, POLLER)
+    store.adopt_files(ERROR_LOG.path_in(folder), ERRORS)
+    last_old_id = store.highest_id(ERRORS, "error_id")
+    loading.quarantine_journal(store, JOURNAL.read(spark, folder))
+
+    later = Store(spark, root, replace(POLLER, at=POLLER.at + timedelta(minutes=10)))
+    with suppress(RefusedError):
+        unregistered = later.highest_id(ENTITIES, "entity_id") + 1
+        extraction.extract_entity(later, unregistered, must_run=True)
+    return later.read(ERRORS).drop("payload").withColumn("added", F.col("error_id") > last_old_id)

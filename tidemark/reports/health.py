@@ -10,7 +10,7 @@ from tidemark.functions.times import hours, moment, seconds_between, whole_secon
 from tidemark.operators.changes import CHANGE, KEY, distinct_changes, valid_rows
 from tidemark.operators.retention import entity_retention
 from tidemark.operators.skew import Groups, Preceding, join_lookup
-from tidemark.operators.tracking import pending
+from tidemark.operators.tracking import pending, with_marks
 from tidemark.sources.scratch import materialize
 
 
@@ -85,12 +85,8 @@ def extraction_lag(journal: DataFrame, version_log: DataFrame) -> DataFrame:
     Changes and runs are merged into one sequence per entity by falling version, in which the
     covering run is simply the earliest one so far. The percentiles come from a histogram of lags.
     """
-    changes = valid_rows(journal).select(*CHANGE, whole_seconds("commit_ts").alias("committed"))
-    runs = version_log.where("version IS NOT NULL")
-    runs = runs.select("entity_id", "version", whole_seconds("started").alias("started"))
-    sequence = changes.unionByName(runs, allowMissingColumns=True)
-    entities = Groups(journal.select("entity_id").union(runs.select("entity_id")), ["entity_id"])
-    histogram = materialize(entities.process(sequence, _lag_histogram))
+    entities, histogram = _lags(journal, version_log)
+    histogram = materialize(histogram)
     totals = histogram.groupBy("entity_id").agg(
         F.expr("sum(IF(lag IS NULL, 0, changes)) AS covered"),
         F.expr("sum(IF(lag IS NULL, changes, 0)) AS uncovered"),
@@ -108,14 +104,19 @@ def needed_retention(
     """Per authority: the hours of retention under which no active entity would have lost a change.
 
     That is the longest that a change waited for its run, or has been pending at ``as_of``. The
-    result names the ``slowest_entity_id``, and counts the entities that outwait the retention.
+    result names the ``slowest_entity_id``, and counts as at risk the entities that outwait the
+    retention or have lost changes already. Waits of expired changes can't be seen any more, so
+    where an entity has any, ``is_lower_bound`` says that the true need may be higher.
     """
-    extracted = extraction_lag(journal, version_log).selectExpr("entity_id", "max_lag_s AS wait_s")
+    extracted = _lags(journal, version_log)[1].selectExpr("entity_id", "lag AS wait_s")
     waiting = pending(journal, version_log).withColumn("now", moment(as_of))
     waits = extracted.union(waiting.select("entity_id", seconds_between("commit_ts", "now")))
     needed_hours = F.expr("greatest(ceil(max(wait_s) / 3600), 0) AS hours")
     per_entity = (
-        waits.groupBy("entity_id").agg(needed_hours).join(entities.where("active"), "entity_id")
+        with_marks(entities.where("active"), version_log)
+        .join(waits.groupBy("entity_id").agg(needed_hours), "entity_id", "left")
+        .where("hours IS NOT NULL OR min_valid_version > 0")
+        .fillna(0, "hours")
     )
     return (
         join_lookup(
@@ -128,7 +129,10 @@ def needed_retention(
         .agg(
             F.max("hours").alias("needed_hours"),
             F.expr("min_by(entity_id, struct(-hours, entity_id)) AS slowest_entity_id"),
-            F.expr("count_if(hours > retention_hours) AS entities_at_risk"),
+            F.expr("count_if(hours > retention_hours OR mark < min_valid_version)").alias(
+                "entities_at_risk"
+            ),
+            F.expr("bool_or(min_valid_version > 0) AS is_lower_bound"),
         )
     )
 
@@ -212,6 +216,16 @@ def error_bursts(error_log: DataFrame, gap_seconds: int = 300) -> DataFrame:
     )
 
 
+def _lags(journal: DataFrame, version_log: DataFrame) -> tuple[Groups, DataFrame]:
+    """The entities as groups, and their ``_lag_histogram``."""
+    changes = valid_rows(journal).select(*CHANGE, whole_seconds("commit_ts").alias("committed"))
+    runs = version_log.where("version IS NOT NULL")
+    runs = runs.select("entity_id", "version", whole_seconds("started").alias("started"))
+    sequence = changes.unionByName(runs, allowMissingColumns=True)
+    entities = Groups(journal.select("entity_id").union(runs.select("entity_id")), ["entity_id"])
+    return entities, entities.process(sequence, _lag_histogram)
+
+
 def _lag_histogram(sequence: DataFrame, preceding: Preceding) -> DataFrame:
     """The number of ``changes`` per entity and ``lag``, which is null for uncovered ones."""
     runs_first = [F.desc("version"), F.asc_nulls_first("row_key")]

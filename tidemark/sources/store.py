@@ -10,8 +10,10 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +25,29 @@ from tidemark.sources.tables import Table
 
 SEGMENT = "store_segment"
 _ADOPTED = "adopted"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Caller:
+    """On whose behalf jobs run, where that is not this process's user, machine and clock."""
+
+    user: str
+    machine: str
+    at: datetime | None = None
 
 
 class Store:
     """Handle on the store at ``root``. Jobs that run at the same time need a handle each."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, caller: Caller | None = None):
         self.spark = spark
+        self.caller = caller
         self.root = str(root).rstrip("/")
         self.in_transaction = False
         self._commits = Folder(spark, f"{self.root}/commits")
         self._lock = threading.Lock()
+        self._numbering = threading.Lock()
         self._number = 0
         self._state = {"adopted": {}, "segments": {}, "highest": {}, "positions": {}}
         if published := self._commits.names():
@@ -60,21 +74,27 @@ class Store:
 
     def adopt(self, folder: str, *tables: Table) -> None:
         """Start tables that the store lacks from an input folder, without copying their rows."""
-        folder = Folder(self.spark, folder).full_path()
-        with self._editing() as state:
+        with self.transaction():
             for table in tables:
-                if table.name not in state["segments"]:
-                    state["segments"][table.name] = []
-                    state["adopted"][table.name] = table.path_in(folder)
-                    state["highest"].pop(table.name, None)
+                self.adopt_files(table.path_in(folder), table)
+
+    def adopt_files(self, path: str, table: Table) -> None:
+        """Start a table that the store lacks from the Parquet files at ``path``."""
+        with self._editing() as state:
+            if table.name not in state["segments"]:
+                state["segments"][table.name] = []
+                state["adopted"][table.name] = Folder(self.spark, path).full_path()
+                state["highest"].pop(table.name, None)
 
     def is_blank(self, table: Table) -> bool:
         """Whether the table has no files at all. This runs no Spark job."""
-        return not self.segments(table) and table.name not in self._state["adopted"]
+        return not self.segments(table)
 
     def segments(self, table: Table) -> list[str]:
-        """The names of the writes that the table consists of. A segment never changes."""
-        return list(self._current()["segments"].get(table.name, []))
+        """The names of the table's writes and of its adopted input. None ever gains a row."""
+        state = self._current()
+        written = (place.split("/")[0] for place in state["segments"].get(table.name, []))
+        return [_ADOPTED] * (table.name in state["adopted"]) + list(dict.fromkeys(written))
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with its partition column; none if it was never written."""
@@ -111,23 +131,40 @@ class Store:
                     highest[column] = max(highest[column], value)
         return self._read_segments(table, [segment], rows.schema).drop(SEGMENT)
 
+    def append_numbered(
+        self, table: Table, column: str, number: Callable[[int], DataFrame]
+    ) -> DataFrame:
+        """Append ``number(highest id so far)``. Threads that do so take turns."""
+        with self._numbering:
+            return self.append(table, number(self.highest_id(table, column)))
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from the table itself, its whole content."""
         with self.transaction():
             self.clear(table)
             return self.append(table, rows)
 
-    def remove_rows(self, table: Table, kept: DataFrame, removed: DataFrame) -> None:
-        """Apply a split of ``read_with_segments``, rewriting only the segments that lose rows."""
-        touched = [row[SEGMENT] for row in removed.select(SEGMENT).distinct().collect()]
-        if not touched:
+    def rewrite(
+        self, table: Table, places: Collection[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the rows of some segments, or of folders from ``place_of``, by their ``change``.
+
+        It sees only those rows, so the other files are neither read nor written.
+        """
+        if not places:
             return
+        chosen = F.col(SEGMENT).isin(*places) | place_of(table).isin(*places)
+        in_parts = {place.split("/")[0] for place in places if "/" in place}
         with self.transaction():
-            self.append(table, kept.where(F.col(SEGMENT).isin(touched)).drop(SEGMENT))
+            self.append(table, change(self.read_with_segments(table).where(chosen).drop(SEGMENT)))
             with self._editing() as state:
-                segments = state["segments"][table.name]
-                segments[:] = [segment for segment in segments if segment not in touched]
-                if _ADOPTED in touched:
+                state["segments"][table.name] = [
+                    place
+                    for old in state["segments"][table.name]
+                    for place in (self._places_in(table.name, old) if old in in_parts else [old])
+                    if place not in places and place.split("/")[0] not in places
+                ]
+                if _ADOPTED in places:
                     del state["adopted"][table.name]
 
     def clear(self, table: Table, restart_ids: bool = False) -> None:
@@ -158,9 +195,12 @@ class Store:
         """Folders that no table uses any more. They may be removed while no job is running."""
         unused = []
         for name in Folder(self.spark, f"{self.root}/tables").names():
-            folder = Folder(self.spark, self._table_path(name))
-            used = {self._segment_path(name, s) for s in self._current()["segments"].get(name, [])}
-            unused += sorted({f"{folder.path}/{entry}" for entry in folder.names()} - used)
+            used = set(self._current()["segments"].get(name, []))
+            in_parts = {place.split("/")[0] for place in used if "/" in place}
+            for entry in Folder(self.spark, self._table_path(name)).names():
+                segment = entry.removeprefix(f"{SEGMENT}=")
+                places = self._places_in(name, segment) if segment in in_parts else [segment]
+                unused += [self._segment_path(name, place) for place in places if place not in used]
         return unused
 
     def _table_path(self, name: str) -> str:
@@ -169,6 +209,10 @@ class Store:
     def _segment_path(self, name: str, segment: str) -> str:
         return f"{self._table_path(name)}/{SEGMENT}={segment}"
 
+    def _places_in(self, name: str, segment: str) -> list[str]:
+        folders = Folder(self.spark, self._segment_path(name, segment)).names()
+        return [f"{segment}/{folder}" for folder in folders]
+
     def _write(self, table: Table, rows: DataFrame, segment: str) -> dict[str, int]:
         """Write a segment, and return the highest ids in it."""
         rows, folders = table.with_folder(rows), table.folder_schema.names
@@ -225,6 +269,20 @@ class Store:
         self._number += 1
 
 
+def place_of(table: Table) -> Column:
+    """The smallest part of a table that holds a row of ``read_with_segments``: its folder."""
+    if not table.folder:
+        return F.col(SEGMENT).alias("place")
+    value = F.coalesce(F.col(table.folder[0]).cast("string"), F.lit(_NULL_FOLDER))
+    folder = F.concat(SEGMENT, F.lit(f"/{table.folder[0]}="), value)
+    return F.when(F.col(SEGMENT) == _ADOPTED, _ADOPTED).otherwise(folder).alias("place")
+
+
+def places_of(rows: DataFrame) -> set[str]:
+    """The distinct values in a column made by ``place_of``."""
+    return {row.place for row in rows.select("place").distinct().collect()}
+
+
 def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
 

@@ -111,6 +111,10 @@ SNAPSHOTS = Table(
     "barcode string, quantity int, unit_cost decimal(12,2), status string, active boolean, "
     "note string, counted_at timestamp_ntz, refill_site_no bigint, refill_sku string",
 )
+# All keys of a table at one version of its source. An empty table has a single null key.
+KEY_EXPORTS = Table(
+    "key_exports", "entity_id bigint, source_version bigint, taken_at timestamp_ntz, row_key string"
+)
 ENVELOPES = Table(
     "change_envelopes",
     "envelope_id bigint, entity_id bigint, requested_at timestamp_ntz, body string",
@@ -131,17 +135,19 @@ ITEM_LOG = Table(
     id_columns=("item_id", "run_id"),
 )
 
-# Rows and jobs that Tidemark rejected, and the failed calls that the collectors report.
-ERRORS = Table(
-    "errors",
-    "error_number int, description string, logged_at timestamp_ntz, operator string, "
-    "user_name string, payload string",
+# What pruning leaves in place of the items that it removes: see ``retention.reported_versions``.
+PRUNED_RANGES = Table(
+    "pruned_ranges", "entity_id bigint, pruned_version bigint, pruned_until timestamp_ntz"
 )
+OWED_CHANGES = Table("owed_changes", "entity_id bigint, row_key string, version bigint")
+
+# The failed calls that collectors report. A store's own errors also keep the rejected row.
 ERROR_LOG = Table(
     "error_log",
     "error_id bigint, error_number int, description string, logged_at timestamp_ntz, "
     "procedure_name string, line_number int, user_name string, machine_name string",
 )
+ERRORS = Table("errors", f"{ERROR_LOG.ddl}, payload string", id_columns=("error_id",))
 STATEMENTS = Table(
     "statement_calls",
     "statement_id bigint, template string, params string, param_list array<string>",

@@ -5,24 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.errors import Problem
-from tidemark.operators.changes import valid_rows
+from tidemark.operators.changes import net_changes, valid_rows
 from tidemark.operators.quarantine import CHANGE_RULES, with_error_number
 from tidemark.operators.skew import join_lookup
-from tidemark.operators.tracking import with_marks
-from tidemark.plans.bookkeeping import log_errors
-from tidemark.plans.cleanup import compact
-from tidemark.plans.extraction import extract_from
+from tidemark.operators.tracking import only
+from tidemark.plans.bookkeeping import log_errors, log_runs, with_run_ids
 from tidemark.plans.loading import ENVELOPE_LOG, ingest_envelopes
 from tidemark.session import in_parallel
-from tidemark.sources.store import Store
+from tidemark.sources.store import SEGMENT, Store, place_of, places_of
 from tidemark.sources.tables import ENTITIES, ITEM_LOG, VERSION_LOG, Table
-from tidemark.streaming.runner import start_stream
+from tidemark.streaming.runner import keep_compact, read_once, start_stream
 
-# A table that every batch reads in full is rewritten once it has more pieces than this.
-MAX_SEGMENTS = 30
+# The marks from which the last batch started, and the id that it reserved for each entity's run.
+BATCH_STARTS = Table("batch_starts", "entity_id bigint, mark bigint, active boolean, run_id bigint")
+_MARKED_SEGMENTS = "marked_segments"
 
-ARRIVED_RUNS = Table("arrived_runs", "run_id bigint, entity_id bigint, started timestamp_ntz")
-WAITING_ITEMS = Table("waiting_items", ITEM_LOG.ddl)
+ARRIVED_RUNS = Table(
+    "arrived_runs", "run_id bigint, entity_id bigint, started timestamp_ntz", sorted_by=("run_id",)
+)
+WAITING_ITEMS = Table("waiting_items", ITEM_LOG.ddl, sorted_by=("run_id",))
 RELEASED_ITEMS = Table("released_items", f"{ITEM_LOG.ddl}, entity_id bigint, started timestamp_ntz")
 
 
@@ -55,41 +56,76 @@ def stream_committed_items(
     return start_stream(store, "stream_committed_items", arrivals, _release_batch, trigger)
 
 
-def _keep_compact(store: Store, table: Table) -> None:
-    if len(store.segments(table)) > MAX_SEGMENTS:
-        compact(store, table)
-
-
 def _ingest_batch(store: Store, batch: DataFrame) -> None:
-    _keep_compact(store, ENVELOPE_LOG)
+    keep_compact(store, ENVELOPE_LOG)
     ingest_envelopes(store, batch)
 
 
 def _extract_batch(store: Store, batch: DataFrame) -> None:
-    _keep_compact(store, VERSION_LOG)
-    active = store.read(ENTITIES).where("active").select("entity_id")
-    marks = with_marks(active, store.read(VERSION_LOG))
-    changed = valid_rows(batch).groupBy("entity_id").agg(F.max("landed_ts").alias("landed_until"))
-
+    starts = _start_batch(store).where("active").drop("active")
     rules = {**CHANGE_RULES, Problem.LATE_CHANGE: "mark IS NULL OR version > mark"}
-    judged = with_error_number(join_lookup(batch, marks, "entity_id", "left"), rules)
-    in_parallel(
-        store.spark,
-        lambda: extract_from(store, batch, changed.join(marks, "entity_id")),
-        lambda: log_errors(store, judged, "stream_extract"),
+    judged = with_error_number(join_lookup(batch, starts, "entity_id", "left"), rules)
+    with read_once(judged) as rows:
+        changes = valid_rows(rows).where("run_id IS NOT NULL")
+        runs = changes.groupBy("run_id", "entity_id", F.col("mark").alias("mark_before")).agg(
+            F.max("landed_ts").alias("landed_until")
+        )
+        items = net_changes(changes.where("version > mark"), ["run_id", "row_key"])
+        in_parallel(
+            store.spark,
+            lambda: log_runs(store, runs, items),
+            lambda: log_errors(store, rows.drop("run_id"), "stream_extract"),
+        )
+
+
+def _start_batch(store: Store) -> DataFrame:
+    """Bring ``BATCH_STARTS`` up to date from the runs that were logged since it was written.
+
+    Only if another job has rewritten the version log in between is all of it read again.
+    """
+    marked = store.position(_MARKED_SEGMENTS, [])
+    logged = store.read_with_segments(VERSION_LOG)
+    if set(marked) <= set(store.segments(VERSION_LOG)):
+        recent = logged.where(~F.col(SEGMENT).isin(marked)).select("entity_id", "version")
+        logged = recent.union(store.read(BATCH_STARTS).select("entity_id", "mark"))
+    flags = store.read(ENTITIES).select("entity_id", "active")
+    per_entity = (
+        logged.unionByName(flags, allowMissingColumns=True)
+        .groupBy("entity_id")
+        .agg(F.expr("coalesce(max(version), 0) AS mark"), F.bool_or("active").alias("active"))
     )
+    starts = store.replace(BATCH_STARTS, with_run_ids(store, per_entity))
+    keep_compact(store, VERSION_LOG)
+    store.set_position(_MARKED_SEGMENTS, store.segments(VERSION_LOG))
+    return starts
 
 
 def _release_batch(store: Store, batch: DataFrame) -> None:
-    _keep_compact(store, ARRIVED_RUNS)
+    """Stored runs and waiting items are only searched for the run ids that the batch brings."""
+    for table in (ARRIVED_RUNS, WAITING_ITEMS):
+        keep_compact(store, table)
     new_runs = batch.where("run IS NOT NULL").select("run.*")
-    runs = new_runs.unionByName(store.read(ARRIVED_RUNS))
-    items = batch.where("item IS NOT NULL").select("item.*").unionByName(store.read(WAITING_ITEMS))
-    matched = join_lookup(items, runs, "run_id", "left")
-    waiting = matched.where("entity_id IS NULL").select(*ITEM_LOG.schema.names)
-    in_parallel(
-        store.spark,
-        lambda: store.append(ARRIVED_RUNS, new_runs),
-        lambda: store.append(RELEASED_ITEMS, matched.where("entity_id IS NOT NULL")),
-        lambda: store.replace(WAITING_ITEMS, waiting),
+    new_items = batch.where("item IS NOT NULL").select("item.*")
+    bounds = batch.agg(*(end(f"{kind}.run_id") for kind in batch.columns for end in (F.min, F.max)))
+    first_item, last_item, first_run, last_run = bounds.first()
+
+    earlier = store.read(ARRIVED_RUNS).where(F.col("run_id").between(first_item, last_item))
+    runs = new_runs.unionByName(only(earlier, "run_id", new_items))
+    waiting = store.read_with_segments(WAITING_ITEMS).where(
+        F.col("run_id").between(first_run, last_run)
+    )
+    waiting = waiting.select(*new_items.columns, place_of(WAITING_ITEMS))
+    freed = store.append(RELEASED_ITEMS, join_lookup(waiting, new_runs, "run_id"))
+    store.rewrite(
+        WAITING_ITEMS,
+        places_of(freed),
+        lambda items: join_lookup(items, new_runs.select("run_id"), "run_id", "left_anti"),
     )
+    with read_once(join_lookup(new_items, runs, "run_id", "left")) as matched:
+        unmatched = matched.where("entity_id IS NULL").select(*new_items.columns)
+        in_parallel(
+            store.spark,
+            lambda: store.append(ARRIVED_RUNS, new_runs),
+            lambda: store.append(RELEASED_ITEMS, matched.where("entity_id IS NOT NULL")),
+            lambda: store.append(WAITING_ITEMS, unmatched),
+        )

@@ -1,6 +1,7 @@
 """Streams over the raw journal: a clean feed, the net state, hourly counts and late arrivals.
 
-None of them sets a watermark, because no change may be dropped for coming late.
+None of them sets a watermark, because no change may be dropped for coming late. Repeats are
+recognised in Spark's state store, so a batch shuffles only its own rows, however long the history.
 """
 
 from pyspark.sql import DataFrame
@@ -8,17 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.times import hour_start, seconds_between
-from tidemark.operators.changes import KEY, commit_span, net_changes, operation_counts, valid_rows
+from tidemark.operators.changes import (
+    CHANGE,
+    KEY,
+    is_change,
+    net_changes,
+    operation_counts,
+    valid_rows,
+)
 from tidemark.operators.quarantine import CHANGE_RULES, with_error_number
 from tidemark.operators.skew import join_lookup
 from tidemark.operators.tracking import filter_tracked
 from tidemark.plans.bookkeeping import log_errors
-from tidemark.plans.loading import append_unseen
 from tidemark.session import in_parallel
 from tidemark.sources.store import Store
 from tidemark.sources.tables import AUTHORITIES, CATALOG, ENTITIES, JOURNAL, Table
 from tidemark.streaming.live_tables import LiveTable
-from tidemark.streaming.runner import start_stream
+from tidemark.streaming.runner import keep_compact, read_once, start_stream
 
 # A folder per authority would mean ever more small files; a fixed number of buckets does not.
 FEED_BUCKETS = 8
@@ -42,12 +49,6 @@ HOURLY_VOLUME = LiveTable(
     "max_version bigint",
     keys=("entity_id", "hour_start"),
 )
-# The changes counted so far, by which a repeat is recognised however late it comes.
-COUNTED_CHANGES = Table(
-    "counted_changes",
-    "entity_id bigint, row_key string, version bigint, operation string, commit_ts timestamp_ntz, "
-    "landed_ts timestamp_ntz",
-)
 
 STREAM_MARKS = Table("stream_marks", "entity_id bigint, mark bigint")
 LATE_CHANGES = Table("late_changes", f"{JOURNAL.ddl}, mark bigint, delay_s bigint")
@@ -57,7 +58,9 @@ def stream_tracked_feed(
     store: Store, journal: DataFrame, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append each change of an active, tracked entity to ``TRACKED_FEED``, once."""
-    return start_stream(store, "stream_tracked_feed", journal, _route_batch, trigger)
+    damaged = journal.where(~is_change().eqNullSafe(True))
+    arrivals = valid_rows(journal).dropDuplicates(CHANGE).union(damaged)
+    return start_stream(store, "stream_tracked_feed", arrivals, _route_batch, trigger)
 
 
 def read_feed(store: Store, authority_id: int) -> DataFrame:
@@ -81,8 +84,15 @@ def stream_hourly_volume(
     store: Store, journal: DataFrame, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the distinct changes per entity and commit hour in ``HOURLY_VOLUME``."""
-    changes = valid_rows(journal).select(*COUNTED_CHANGES.schema.names)
-    return start_stream(store, "stream_hourly_volume", changes, _count_batch, trigger)
+    counts = (
+        valid_rows(journal)
+        .dropDuplicates(CHANGE)
+        .groupBy("entity_id", hour_start("commit_ts").alias("hour_start"))
+        .agg(*operation_counts(), F.max("version").alias("max_version"))
+    )
+    return start_stream(
+        store, "stream_hourly_volume", counts, HOURLY_VOLUME.update, trigger, "update"
+    )
 
 
 def stream_late_changes(
@@ -93,26 +103,11 @@ def stream_late_changes(
 
 
 def _route_batch(store: Store, batch: DataFrame) -> None:
+    keep_compact(store, TRACKED_FEED)
     registry = (store.read(table) for table in (ENTITIES, AUTHORITIES, CATALOG))
-    tracked = filter_tracked(valid_rows(batch), *registry)
-    in_parallel(
-        store.spark,
-        lambda: append_unseen(store, TRACKED_FEED, tracked),
-        lambda: log_errors(store, with_error_number(batch, CHANGE_RULES), "stream_tracked_feed"),
-    )
-
-
-def _count_batch(store: Store, batch: DataFrame) -> None:
-    keys = list(HOURLY_VOLUME.keys)
-    fresh = append_unseen(store, COUNTED_CHANGES, batch)
-    added = fresh.groupBy("entity_id", hour_start("commit_ts").alias("hour_start"))
-    added = added.agg(*operation_counts(), F.max("version").alias("max_version"))
-
-    first, last = commit_span(fresh)
-    recent = HOURLY_VOLUME.read(store).where(F.col("hour_start").between(hour_start(first), last))
-    touched = added.unionByName(recent.join(added, keys, "left_semi")).groupBy(*keys)
-    totals = (F.sum(name).alias(name) for name in ("inserts", "updates", "deletes"))
-    HOURLY_VOLUME.update(store, touched.agg(*totals, F.max("max_version").alias("max_version")))
+    with read_once(batch):
+        log_errors(store, with_error_number(batch, CHANGE_RULES), "stream_tracked_feed")
+        store.append(TRACKED_FEED, filter_tracked(valid_rows(batch), *registry))
 
 
 def _watch_batch(store: Store, batch: DataFrame) -> None:

@@ -1,15 +1,20 @@
 """Reading a folder as a stream, and applying each micro-batch to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.errors import TidemarkError
 from tidemark.plans.bookkeeping import all_or_nothing
+from tidemark.plans.cleanup import merge_segments
 from tidemark.sources.store import Store
 from tidemark.sources.tables import Table
 
+# So many segments of about the same size are left unmerged.
+MAX_SEGMENTS = 30
+
 BatchJob = Callable[[Store, DataFrame], object]
 
 
@@ -48,6 +53,29 @@ def start_stream(
     )
 
 
+def keep_compact(store: Store, table: Table) -> None:
+    """Merge the segments that batches append, and in turn the results of such merges.
+
+    Segments thus stay few, while a row is rewritten only once for each thirtyfold growth.
+    """
+    position = f"merges/{table.name}"
+    merges = {name: store.position(position, {}).get(name, 0) for name in store.segments(table)}
+    for level in sorted(set(merges.values())):
+        if len(peers := [name for name in merges if merges[name] == level]) > MAX_SEGMENTS:
+            merge_segments(store, table, peers)
+            merges = {name: merges.get(name, level + 1) for name in store.segments(table)}
+            store.set_position(position, merges)
+
+
+@contextmanager
+def read_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch cached while several writes use it."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 def _apply_once(
     store: Store, position: str, apply: BatchJob, batch: DataFrame, number: int
 ) -> None:
