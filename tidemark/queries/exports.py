@@ -7,7 +7,7 @@ from tidemark.functions.row_keys import encode_key
 from tidemark.operators import integrity, merge, unique_keys
 from tidemark.operators.changes import with_key_columns
 from tidemark.operators.snapshots import snapshot, snapshot_version
-from tidemark.plans import capture, replicas
+from tidemark.plans import capture, history, replicas
 from tidemark.queries.common import (
     BIN_CHANGES,
     BIN_ENTITY,
@@ -289,3 +289,42 @@ removed(snapshot_no, site_no, sku, depth, missing_site_no, missing_sku) AS (
     FROM removed r JOIN bins b
         ON b.snapshot_no = r.snapshot_no AND b.refill_site_no = r.site_no AND b.refill_sku = r.sku)
 SELECT * FROM removed"""
+
+
+def maintain_row_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that each bin has had, when it was valid and which columns ended it."""
+    exports, store = SNAPSHOTS.read(spark, folder), new_store(spark, folder)
+    for (number,) in sorted(exports.select("snapshot_no").distinct().collect()):
+        history.apply_export(store, exports.where(F.col("snapshot_no") == number), BIN_KEY)
+    return history.read_history(store, exports).select(
+        *(*BIN_KEY, "period_no", "quantity", "unit_cost", "status"),
+        *("valid_from", "valid_to", "ended_by", "changed_columns"),
+    )
+
+
+_PAYLOAD = (
+    "barcode quantity unit_cost status active note counted_at refill_site_no refill_sku".split()
+)
+_CHANGED = ", ".join(f"IF(b.{c} IS DISTINCT FROM n.{c}, '{c}', NULL)" for c in _PAYLOAD)
+
+MAINTAIN_ROW_HISTORY_SQL = f"""
+WITH {BINS},
+times AS (
+    SELECT snapshot_no, max(taken_at) AS since, lead(snapshot_no) OVER turn AS next_no,
+        lead(max(taken_at)) OVER turn AS until
+    FROM bins GROUP BY snapshot_no WINDOW turn AS (ORDER BY snapshot_no)),
+steps AS (
+    SELECT b.*, since, until, concat_ws(',', {_CHANGED}) AS changed, CASE
+        WHEN next_no IS NULL THEN NULL WHEN n.sku IS NULL THEN 'D' WHEN changed != '' THEN 'U'
+        END AS ending
+    FROM bins b JOIN times USING (snapshot_no)
+    LEFT JOIN bins n ON n.snapshot_no = next_no AND n.site_no = b.site_no AND n.sku = b.sku),
+periods AS (
+    SELECT *, 1 + count(ending) OVER (PARTITION BY site_no, sku ORDER BY snapshot_no
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS period_no
+    FROM steps)
+SELECT site_no, sku, period_no::INT AS period_no, quantity, unit_cost, status,
+    first(since ORDER BY snapshot_no) AS valid_from,
+    max(until) FILTER (ending IS NOT NULL) AS valid_to, max(ending) AS ended_by,
+    max(changed) FILTER (ending = 'U') AS changed_columns
+FROM periods GROUP BY ALL"""

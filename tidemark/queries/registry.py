@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import catalog, dependencies
 from tidemark.operators.skew import join_lookup
-from tidemark.plans import onboarding
-from tidemark.queries.common import MATCHES, new_store, read, same
+from tidemark.plans import onboarding, replay_order
+from tidemark.queries.common import MATCHES, NET_OPERATION, PENDING, new_store, read, same
 from tidemark.reports.inventory import authority_inventory
 from tidemark.sources.tables import (
     AUTHORITIES,
@@ -268,3 +268,34 @@ SELECT server_name, database_name, table_no, schema_name, name, min(steps) AS ho
     first(origin ORDER BY steps, origin) AS nearest_table_no
 FROM walks JOIN source_tables USING (server_name, database_name, table_no)
 WHERE NOT tracked GROUP BY ALL"""
+
+
+def order_changes_for_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's pending net changes in batches that never break a foreign key."""
+    return replay_order.plan_replay(new_store(spark, folder, *REGISTRY, JOURNAL, VERSION_LOG))
+
+
+ORDER_CHANGES_FOR_REPLAY_SQL = f"""
+WITH RECURSIVE {_REFERENCES}, {PENDING}, {MATCHES},
+walks AS (
+    SELECT server_name, database_name, table_no, size, 0 AS steps
+    FROM source_tables JOIN sizes USING (server_name, database_name)
+    UNION
+    SELECT server_name, database_name, source, size, steps + 1
+    FROM walks JOIN refs USING (server_name, database_name, table_no) WHERE steps < size),
+levels AS (
+    SELECT server_name, database_name, table_no, nullif(max(steps), max(size))::INT AS level
+    FROM walks GROUP BY ALL),
+placed AS (
+    SELECT m.authority_id, entity_id,
+        first(level ORDER BY table_no, server_name, database_name) AS level
+    FROM matches m JOIN levels USING (server_name, database_name, table_no)
+    JOIN entities USING (entity_id) WHERE active GROUP BY ALL),
+netted AS (
+    SELECT authority_id, entity_id, row_key, max(version) AS version,
+        {NET_OPERATION} AS operation, level
+    FROM pending JOIN placed USING (entity_id) GROUP BY ALL)
+SELECT *, IF(level IS NULL, NULL, dense_rank() OVER (
+    PARTITION BY authority_id, level IS NULL
+    ORDER BY operation = 'D', IF(operation = 'D', -level, level)))::INT AS batch_no
+FROM netted"""
