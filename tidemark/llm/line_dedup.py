@@ -64,8 +64,11 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     A text that loses nothing stays as it is, even if null.
     """
-    cuts = materialize(bitmaps.where("n_dropped > 0").dropDuplicates(["key"]))
-    joined = keyed(docs, key=document_key()).join(cuts, "key", "left")
+    # Bitmaps grow with the corpus, so they are never broadcast. A hash join sorts no text.
+    cuts = bitmaps.where("n_dropped > 0").dropDuplicates(["key"])
+    joined = keyed(docs, key=document_key()).join(
+        materialize(cuts).hint("shuffle_hash"), "key", "left"
+    )
     lines = F.when(F.isnotnull("keep"), F.split(whole_text("row.text"), "\n"))
     kept = F.flatten(F.transform("keep", lambda run: F.slice("lines", run.start + 1, run.length)))
     # Naming ``lines`` twice keeps the optimizer from splitting the text again for every run.
