@@ -62,6 +62,14 @@ def test_each_table_is_read_from_its_own_mark(spark, store, monkeypatch):
     assert error_counts(store) == {Problem.STALE.number: 1, Problem.UNTRACKED.number: 1}
 
 
+def test_the_feed_of_a_live_source_writes_nothing(spark, store):
+    register_tables(store, 2, 3, 4)
+    feed = remote.feed_from_database(store, 1, StandIn(spark, "jdbc:unused"))
+    assert rows(feed.changes, "entity_id", "version", "operation") == [(2, 5, "I"), (2, 9, "D")]
+    assert rows(feed.stale, "entity_id") == [(3,)]
+    assert store.is_blank(VERSION_LOG) and not error_counts(store)
+
+
 def test_spark_accepts_the_options_and_goes_on_to_look_for_a_connector(spark):
     database = SourceDatabase(spark, "jdbc:nonesuch://host.invalid", {"fetchsize": "1000"})
     with pytest.raises(Py4JJavaError, match="No suitable"):

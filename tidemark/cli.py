@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from tidemark.errors import TidemarkError
 from tidemark.functions.times import utc_now
 from tidemark.plans import capture, cleanup, extraction, lifecycle, loading, onboarding, publishing
+from tidemark.plans.history import apply_export, read_history
 from tidemark.plans.remote import extract_from_database
+from tidemark.plans.replay_order import plan_replay
 from tidemark.queries import all_queries
 from tidemark.session import build_session
 from tidemark.sources import tables
@@ -121,10 +123,7 @@ def _extract(store, as_of):
 @_command("entity")
 def _extract_entity(store, entity):
     """Log a run for one table."""
-    runs = extraction.extract_entity(store, entity).runs
-    if runs.isEmpty():
-        raise TidemarkError(f"Entity {entity} was refused; the error table says why.")
-    return runs
+    return extraction.extract_entity(store, entity, must_run=True).runs
 
 
 @_command("authority", "connection")
@@ -212,6 +211,26 @@ def _export_manifests(store, folder):
     return publishing.export_manifests(store, folder).drop("body")
 
 
+@_command("path", "--as-of")
+def _reseed_stale(store, path, as_of):
+    """Restart all stale tables from a Parquet table of key exports."""
+    return lifecycle.reseed_stale(store, _read(store, tables.KEY_EXPORTS, path), as_of or utc_now())
+
+
+@_command("path", "keys")
+def _history(store, path, keys):
+    """Bring the history of a table up to date from one Parquet export."""
+    export = store.spark.read.parquet(path)
+    apply_export(store, export, keys)
+    return read_history(store, export)
+
+
+@_command()
+def _plan_replay(store):
+    """Arrange the pending changes in batches that respect foreign keys."""
+    return plan_replay(store)
+
+
 @_command("requests", "path", "--as-of")
 def _cycle(store, requests, path, as_of):
     """Onboard, load a Parquet delivery, extract, expire and retire. Restart with the same time."""

@@ -1,7 +1,8 @@
 """Extraction straight from a live source database, without a stored journal."""
 
+from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 from tidemark.errors import Problem
 from tidemark.functions.names import TABLE_NAME, with_table_name
 from tidemark.operators.quarantine import first_broken_rule
-from tidemark.operators.tracking import only, with_marks
+from tidemark.operators.tracking import extract_authority, only, with_marks
 from tidemark.plans.bookkeeping import job, log_errors
-from tidemark.plans.extraction import extract_from
+from tidemark.plans.extraction import Feed, extract_from
 from tidemark.sources.database import SourceDatabase
 from tidemark.sources.scratch import materialize
 from tidemark.sources.store import Store
-from tidemark.sources.tables import ENTITIES, VERSION_LOG
+from tidemark.sources.tables import ENTITIES, JOURNAL, VERSION_LOG
 
 # Every table is a relation of its own, so one Spark plan reads only this many of them.
 TABLES_PER_PLAN = 64
@@ -33,26 +34,46 @@ def extract_from_database(store: Store, authority_id: int, database: SourceDatab
     The database itself says which tables it tracks, by which keys, and how far back. An entity that
     it does not track, or whose mark it has expired, gets an error record instead.
     """
+    checked = _check_at_source(store, authority_id, database)
+    log_errors(store, checked.select("entity_id", "mark", "error_number"), "extract_from_database")
+
+    runs = VERSION_LOG.no_rows(store.spark)
+    for entity_ids, journal in _journals(database, checked):
+        targets = only(checked, "entity_id", entity_ids).select("entity_id", "mark")
+        runs = runs.unionByName(extract_from(store, journal, targets).runs)
+    return runs
+
+
+def feed_from_database(store: Store, authority_id: int, database: SourceDatabase) -> Feed:
+    """What ``extract_from_database`` would take now. No log is written and no mark moves."""
+    checked = _check_at_source(store, authority_id, database)
+    changes = JOURNAL.no_rows(store.spark)
+    for _, journal in _journals(database, checked):
+        changes = changes.unionByName(journal, allowMissingColumns=True)
+    stale = checked.where(F.col("error_number") == Problem.STALE.number)
+    return Feed(
+        extract_authority(changes, checked), stale.select("entity_id", "authority_id", "mark")
+    )
+
+
+def _check_at_source(store: Store, authority_id: int, database: SourceDatabase) -> DataFrame:
     entities = only(store.read(ENTITIES), "authority_id", [authority_id]).where("active")
-    wanted = with_table_name(entities).select("entity_id", *TABLE_NAME)
+    wanted = with_table_name(entities).select("entity_id", "authority_id", *TABLE_NAME)
     tracked = with_table_name(database.tracked_tables())
-    checked = materialize(
+    return materialize(
         with_marks(wanted, store.read(VERSION_LOG))
         .join(tracked.dropDuplicates(TABLE_NAME), TABLE_NAME, "left")
         .withColumn("error_number", first_broken_rule(_SOURCE_CHECKS))
     )
-    log_errors(store, checked.select("entity_id", "mark", "error_number"), "extract_from_database")
 
-    runs = VERSION_LOG.no_rows(store.spark)
+
+def _journals(database: SourceDatabase, checked: DataFrame) -> Iterator[tuple[list, DataFrame]]:
+    """The ids and the changes of the eligible entities, a plan's worth at a time."""
     eligible = checked.where("error_number IS NULL").toLocalIterator()
-    while tables := list(islice(eligible, TABLES_PER_PLAN)):
+    for tables in batched(eligible, TABLES_PER_PLAN):
         # The source goes on changing, so it is read once; a retry could otherwise see other rows.
         journal = materialize(reduce(DataFrame.union, (_journal(database, t) for t in tables)))
-        targets = only(checked, "entity_id", [table.entity_id for table in tables])
-        runs = runs.unionByName(
-            extract_from(store, journal, targets.select("entity_id", "mark")).runs
-        )
-    return runs
+        yield [table.entity_id for table in tables], journal
 
 
 def _journal(database: SourceDatabase, table: Row) -> DataFrame:
