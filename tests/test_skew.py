@@ -1,12 +1,13 @@
 """Hot keys are spread over tasks without changing any result."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, ordered, plan_of, rows
-from tidemark.operators.numbering import assign_ids
+from tidemark.operators.numbering import assign_ids, number_groups
 from tidemark.operators.skew import BLOCK, Groups, join_lookup
 
 
@@ -81,3 +82,13 @@ def test_ids_are_distinct_ordered_and_independent_of_partitioning(spark):
     assert first == second
     assert len(set(ids)) == 3000 and 500 < min(ids) and max(ids) < 500 + 2 * 3000
     assert all(a < b < c for a, b, c in zip(ids[::3], ids[1::3], ids[2::3]))
+
+
+@pytest.mark.parametrize("aggregated", [True, False])
+def test_groups_are_numbered_within_a_single_shuffle(spark, aggregated):
+    table = spark.range(3000, numPartitions=20).selectExpr("string(id) AS name")
+    groups = table.groupBy("name").count() if aggregated else table
+    numbered = number_groups(groups, "id", 2**40, ["name"])
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(numbered), re.MULTILINE)) == 1
+    ids = [number for (number,) in rows(numbered, "id")]
+    assert len(set(ids)) == 3000 and 2**40 < min(ids) and max(ids) <= 2**40 + 8 * 3000

@@ -70,6 +70,18 @@ def test_a_repeated_batch_is_extracted_once(spark, store, monkeypatch):
     assert error_counts(store) == {Problem.MISSING_KEY.number: 1, Problem.LATE_CHANGE.number: 1}
 
 
+def test_a_batch_of_only_late_changes_logs_one_empty_run(spark, store):
+    register_tables(store, 1, 2)
+    late = [change("b", 2, landed=7), change("c", 3, landed=9), change("c", 3, landed=9)]
+    journal = _recording(spark, JOURNAL, [change("a", 5, landed=1)], late)
+    replay(partial(extraction.stream_extract, store), journal)
+    logged = store.read(VERSION_LOG)
+    assert rows(logged, "entity_id", "mark_before", "version", "change_count", "landed_until") == [
+        (1, 0, 5, 1, at(1)),
+        (1, 5, None, 0, at(9)),
+    ]
+
+
 def test_a_running_stream_keeps_its_run_log_in_few_pieces(spark, store, monkeypatch):
     monkeypatch.setattr(runner, "MAX_SEGMENTS", 1)
     register_tables(store, 1)

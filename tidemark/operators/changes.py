@@ -15,6 +15,7 @@ OPERATIONS = ("I", "U", "D")
 KEY = ["entity_id", "row_key"]
 CHANGE = [*KEY, "version"]
 
+_IS_CHANGE = "_is_change"
 _KNOWN = "_known"
 
 
@@ -136,15 +137,22 @@ def summarize_changes(
 ) -> DataFrame:
     """Highest ``version``, ``change_count`` and the counts by operation, overall or per group.
 
-    With ``groups``, each of its rows gets a summary: null version and zeros if it has no changes.
+    With ``groups``, just the groups in it get a summary: null version and zeros if one has no
+    changes. Its other columns come along, with their highest value where a group has several rows.
     """
-    summary = changes.groupBy(*by).agg(
-        F.max("version").alias("version"), F.count("*").alias("change_count"), *operation_counts()
-    )
+    measures = F.max("version").alias("version"), F.count(_IS_CHANGE).alias("change_count")
+    rows = changes.select(*by, "version", "operation", F.lit(True).alias(_IS_CHANGE))
     if groups is None:
-        return summary
-    counts = ["change_count", "inserts", "updates", "deletes"]
-    return groups.join(summary, list(by), "left").fillna(0, counts)
+        return rows.groupBy(*by).agg(*measures, *operation_counts())
+    # One aggregation over both sides takes a single shuffle, where a join would add another.
+    carried = (F.max(name).alias(name) for name in groups.columns if name not in by)
+    return (
+        rows.unionByName(groups.withColumn(_KNOWN, F.lit(True)), allowMissingColumns=True)
+        .groupBy(*by)
+        .agg(*carried, *measures, *operation_counts(), F.bool_or(_KNOWN).alias(_KNOWN))
+        .where(_KNOWN)
+        .drop(_KNOWN)
+    )
 
 
 def project_change_keys(changes: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:

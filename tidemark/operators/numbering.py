@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.session import shuffle_partitions
 
 _LANES_PER_PARTITION = 8
+# The low 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
+_ROWS_PER_PARTITION = 1 << 33
 
 
 def assign_ids(
@@ -26,3 +28,19 @@ def assign_ids(
         .withColumn(column, turn * lanes + F.col("_lane") + (above + 1))
         .drop("_lane")
     )
+
+
+def number_groups(groups: DataFrame, column: str, above: int, keys: Sequence[str]) -> DataFrame:
+    """Add distinct ids greater than ``above`` to the result of an aggregation by ``keys``.
+
+    Each partition of the aggregation is a lane, so its rows are not shuffled again; other input is
+    shuffled once. A retried task gives the same ids, but unlike with ``assign_ids`` another run may
+    not, since Spark merges small partitions by their size.
+    """
+    lanes = shuffle_partitions(groups.sparkSession)
+    turn = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+    return (
+        groups.repartition(lanes, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(column, turn * lanes + F.spark_partition_id() + (above + 1))
+    )

@@ -17,7 +17,7 @@ from tidemark.errors import DuplicateKeyError, Problem, RefusedError
 from tidemark.functions.times import moment, utc_now
 from tidemark.operators.changes import summarize_changes
 from tidemark.operators.merge import DUPLICATE_KEY_MESSAGE
-from tidemark.operators.numbering import assign_ids
+from tidemark.operators.numbering import assign_ids, number_groups
 from tidemark.operators.quarantine import error_records
 from tidemark.operators.retention import reported_versions, with_reported
 from tidemark.operators.skew import join_lookup
@@ -35,6 +35,8 @@ from tidemark.sources.tables import (
 
 _log = logging.getLogger(__name__)
 
+_ITEM_KEYS = ("run_id", "row_key")
+
 
 @contextmanager
 def all_or_nothing(store: Store, operator: str) -> Iterator[None]:
@@ -114,12 +116,10 @@ def with_run_ids(store: Store, rows: DataFrame, key: str = "entity_id") -> DataF
     return assign_ids(rows, "run_id", highest_run_id(store), [key])
 
 
-def append_item_log(
-    store: Store, items: DataFrame, keys: Sequence[str] = ("run_id", "row_key")
-) -> DataFrame:
+def append_item_log(store: Store, items: DataFrame, keys: Sequence[str] = _ITEM_KEYS) -> DataFrame:
     """Number items, which ``keys`` identify, and add them to the item log."""
     highest_id = store.highest_id(ITEM_LOG, "item_id")
-    return store.append(ITEM_LOG, assign_ids(items, "item_id", highest_id, keys))
+    return store.append(ITEM_LOG, number_groups(items, "item_id", highest_id, keys))
 
 
 def append_version_log(
@@ -136,14 +136,16 @@ def log_runs(
     items: DataFrame,
     started: datetime | None = None,
     version_if_empty: Column | int | None = None,
+    keys: Sequence[str] = _ITEM_KEYS,
 ) -> Extraction:
     """Store ``items`` and then one row for each of ``runs``, even for those without items.
 
-    Versions and counts are taken from the stored items, so the two logs cannot disagree.
+    Versions and counts are taken from the stored items, so the two logs cannot disagree. ``keys``
+    identify an item; if the items were netted by them, numbering takes no further shuffle.
     """
     started, begun = started or utc_now(), time.time()
     with store.transaction():
-        stored = append_item_log(store, items)
+        stored = append_item_log(store, items, keys)
         summaries = summarize_changes(stored, ["run_id"], groups=runs)
         summaries = summaries.withColumn("version", F.coalesce("version", F.lit(version_if_empty)))
         duration_s = int(time.time()) - int(begun)
@@ -161,7 +163,7 @@ def log_single_run(
     run_id = highest_run_id(store) + 1
     run = _single_row(store, run_id=run_id, entity_id=entity_id, mark_before=mark_before)
     items = items.withColumn("run_id", F.lit(run_id))
-    return log_runs(store, run, items, version_if_empty=version_if_empty)
+    return log_runs(store, run, items, version_if_empty=version_if_empty, keys=["row_key"])
 
 
 def committed_items(store: Store, *run_columns: str) -> DataFrame:

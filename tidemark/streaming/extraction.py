@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.errors import Problem
 from tidemark.operators.changes import net_changes, valid_rows
+from tidemark.operators.numbering import number_groups
 from tidemark.operators.quarantine import CHANGE_RULES, with_error_number
 from tidemark.operators.skew import join_lookup
 from tidemark.operators.tracking import only
-from tidemark.plans.bookkeeping import log_errors, log_runs, with_run_ids
+from tidemark.plans.bookkeeping import highest_run_id, log_errors, log_runs
 from tidemark.plans.loading import ENVELOPE_LOG, ingest_envelopes
 from tidemark.session import in_parallel
 from tidemark.sources.store import SEGMENT, Store, place_of, places_of
@@ -67,8 +68,8 @@ def _extract_batch(store: Store, batch: DataFrame) -> None:
     judged = with_error_number(join_lookup(batch, starts, "entity_id", "left"), rules)
     with read_once(judged) as rows:
         changes = valid_rows(rows).where("run_id IS NOT NULL")
-        runs = changes.groupBy("run_id", "entity_id", F.col("mark").alias("mark_before")).agg(
-            F.max("landed_ts").alias("landed_until")
+        runs = changes.selectExpr(
+            "run_id", "entity_id", "mark AS mark_before", "landed_ts AS landed_until"
         )
         items = net_changes(changes.where("version > mark"), ["run_id", "row_key"])
         in_parallel(
@@ -94,7 +95,8 @@ def _start_batch(store: Store) -> DataFrame:
         .groupBy("entity_id")
         .agg(F.expr("coalesce(max(version), 0) AS mark"), F.bool_or("active").alias("active"))
     )
-    starts = store.replace(BATCH_STARTS, with_run_ids(store, per_entity))
+    numbered = number_groups(per_entity, "run_id", highest_run_id(store), ["entity_id"])
+    starts = store.replace(BATCH_STARTS, numbered)
     keep_compact(store, VERSION_LOG)
     store.set_position(_MARKED_SEGMENTS, store.segments(VERSION_LOG))
     return starts
