@@ -1,6 +1,7 @@
 """The sample that classifiers learn from, and their accuracy on texts that they have not seen."""
 
 import random
+import string
 
 import pytest
 
@@ -72,6 +73,16 @@ def test_toxicity_scorer(spark):
     assert scores[905] < 0.3 <= with_rude_end
 
 
+def test_insults_that_only_all_examples_together_reveal_are_learned(spark):
+    # Made-up insults, of which each is in just six of the sixty toxic examples.
+    rare = ["".join(random.Random(n).choices(string.ascii_lowercase, k=11)) for n in range(10)]
+    examples = training(spark, lambda seed: f"{insulting(seed)} {rare[seed // 4 % 10]}")
+    score = fit_toxicity_scorer(*examples).probability("text")
+    unseen = [(0, f"{insult} {prose(100, insult)} {insult} {insult}") for insult in rare]
+    assert min(applied(spark, score, unseen)) >= 0.3
+    assert max(applied(spark, score, [(0, prose(100, insult)) for insult in rare])) < 0.3
+
+
 def test_without_labels_the_scores_are_neutral(spark):
     nothing = documents(spark, [(1, "text")]), frame(spark, LABELS, []), "mark"
     probabilities = fit_subword_classifier(*nothing).probabilities("text")

@@ -2,8 +2,9 @@
 
 One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a text
 is compressed with both, and its *gain* is the number of bytes that the toxic one saves. A logistic
-curve, calibrated on texts that the dictionaries have not seen, turns the number of windows above
-each of several gain thresholds into a probability.
+curve turns the number of windows above each of several gain thresholds into a probability. It is
+calibrated fold by fold, with trial dictionaries that have not seen the fold, so that every example
+serves both the curve and the final dictionaries.
 
 Labels belong to whole texts, of which most windows are harmless. The toxic dictionary therefore
 learns only from the windows that are far more common in toxic texts than in others.
@@ -12,7 +13,7 @@ learns only from the windows that are far more common in toxic texts than in oth
 import math
 import random
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
 
@@ -22,19 +23,20 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 
 from tidemark.llm.batches import over_texts
-from tidemark.llm.sampling import labelled_sample
+from tidemark.llm.sampling import Sample, labelled_sample
 from tidemark.llm.words import PLAIN_WORD, word_bytes
 
 _WORD_BYTES = word_bytes(PLAIN_WORD)
 # Windows repeat, and each distinct one is compressed once per slice; so slices are large.
 _SLICE_BYTES = 32 << 20
 _GAIN_THRESHOLDS = 6
-_CALIBRATION_ONE_IN = 3
+_FOLDS = 3
 _RIDGE = 0.3
 
-# A window is telling if it or its stem is this many times as common in toxic texts as in others,
-# with a log-likelihood ratio of at least so many nats.
-_MIN_LIFT, _MIN_EVIDENCE, _STEM_BYTES = 20, 7, 5
+# A window is telling if it or one of its stems is this many times as common in toxic texts as in
+# others, with a log-likelihood ratio of at least so many nats.
+_MIN_LIFT, _MIN_EVIDENCE = 10, 7
+_STEM_BYTES = (5, 6, 7)
 _TRAINING_WINDOWS, _WINDOWS_PER_SAMPLE = 200_000, 16
 _LEVEL = 9
 # Zstandard stores a tiny input as it is. A run of zeros behind it makes compression worth while.
@@ -94,21 +96,33 @@ def fit_toxicity_scorer(
     ones see phrases, but their harmless words add noise to the gain.
     """
     sample = labelled_sample(docs, labels, label, 2, max_rows, max_bytes)
-    calibrates = np.zeros(len(sample.labels), bool)
-    tallies = []
-    for value in (0, 1):
-        calibrates[np.flatnonzero(sample.labels == value)[::_CALIBRATION_ONE_IN]] = True
-        texts = sample.texts.filter((sample.labels == value) & ~calibrates)
-        tallies.append(_Tally(_windows(text.as_py(), window_words) for text in texts))
-    ordinary, toxic = tallies
-    dictionaries = Dictionaries(
-        _train_dictionary(_telling_windows(toxic, ordinary), dictionary_bytes),
-        _train_dictionary(ordinary.windows, dictionary_bytes),
-        window_words,
-    )
-    evidence = dictionaries.evidence(sample.texts.filter(calibrates))
-    weights = _calibrate(evidence, sample.labels[calibrates], sample.weights[calibrates])
-    return ToxicityScorer(dictionaries, weights)
+    return _fit(sample, window_words, dictionary_bytes)
+
+
+def _fit(sample: Sample, window_words: int, dictionary_bytes: int) -> ToxicityScorer:
+    folds = np.zeros(len(sample.labels), int)
+    folds[np.argsort(sample.labels, kind="stable")] = np.arange(len(folds)) % _FOLDS
+
+    def tally(fold: int, label: int) -> Counter:
+        counts = Counter()
+        for text in sample.texts.filter((folds == fold) & (sample.labels == label)):
+            counts.update(set(_windows(text.as_py(), window_words)))
+        return counts
+
+    def train(tallies: Sequence[tuple[Counter, Counter]]) -> Dictionaries:
+        ordinary, toxic = (sum(of_label, Counter()) for of_label in zip(*tallies))
+        return Dictionaries(
+            _train_dictionary(_telling_windows(toxic, ordinary), dictionary_bytes),
+            _train_dictionary(ordinary, dictionary_bytes),
+            window_words,
+        )
+
+    tallies = [(tally(fold, 0), tally(fold, 1)) for fold in range(_FOLDS)]
+    evidence = np.zeros((len(folds), 2 * (_GAIN_THRESHOLDS + 1)))
+    for fold in range(_FOLDS):
+        trial = train(tallies[:fold] + tallies[fold + 1 :])
+        evidence[folds == fold] = trial.evidence(sample.texts.filter(folds == fold))
+    return ToxicityScorer(train(tallies), _calibrate(evidence, sample.labels, sample.weights))
 
 
 class _Gains(dict):
@@ -125,16 +139,6 @@ class _Gains(dict):
         return gain
 
 
-class _Tally:
-    """In how many texts each window and each stem occurs."""
-
-    def __init__(self, texts: Iterable[list[bytes]]):
-        self.windows, self.stems = Counter(), Counter()
-        for distinct in map(set, texts):
-            self.windows.update(distinct)
-            self.stems.update({window[:_STEM_BYTES] for window in distinct})
-
-
 def _windows(text: str, size: int) -> list[bytes]:
     words = text.lower().encode().translate(_WORD_BYTES).split()
     if size == 1:
@@ -142,8 +146,9 @@ def _windows(text: str, size: int) -> list[bytes]:
     return [b" ".join(words[start : start + size]) for start in range(len(words))]
 
 
-def _telling_windows(toxic: _Tally, ordinary: _Tally) -> dict[bytes, int]:
-    odds = (toxic.windows.total() + 1) / (ordinary.windows.total() + 1)
+def _telling_windows(toxic: Counter, ordinary: Counter) -> dict[bytes, int]:
+    """Given how many texts of each kind hold a window, the counts of those that mark toxic ones."""
+    odds = (toxic.total() + 1) / (ordinary.total() + 1)
 
     def telling(in_toxic: int, in_ordinary: int) -> bool:
         if in_toxic < _MIN_LIFT * odds * in_ordinary:
@@ -152,12 +157,20 @@ def _telling_windows(toxic: _Tally, ordinary: _Tally) -> dict[bytes, int]:
         observed = (in_toxic, expected * odds), (in_ordinary, expected)
         return sum(n * math.log(n / by_chance) for n, by_chance in observed if n) >= _MIN_EVIDENCE
 
-    stems = {stem for stem, n in toxic.stems.items() if telling(n, ordinary.stems[stem])}
-    return {
-        window: n
-        for window, n in toxic.windows.items()
-        if window[:_STEM_BYTES] in stems or telling(n, ordinary.windows[window])
-    }
+    chosen = {window: n for window, n in toxic.items() if telling(n, ordinary[window])}
+    for size in _STEM_BYTES:
+        in_toxic, elsewhere = _stem_counts(toxic, size), _stem_counts(ordinary, size)
+        stems = {stem for stem, n in in_toxic.items() if telling(n, elsewhere[stem])}
+        chosen |= {window: n for window, n in toxic.items() if window[:size] in stems}
+    return chosen
+
+
+def _stem_counts(windows: Counter, size: int) -> Counter:
+    """Pool the forms of a word, each of which may be too rare to tell anything on its own."""
+    stems = Counter()
+    for window, n in windows.items():
+        stems[window[:size]] += n
+    return stems
 
 
 def _train_dictionary(counts: dict[bytes, int], size: int) -> bytes:
