@@ -2,8 +2,15 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on everything that the stage before it kept. All but the last return the columns of ``docs``.
+
+As a job: ``spark-submit corpus_pipeline.py INPUT OUTPUT``.
 """
 
+import argparse
+import uuid
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +21,11 @@ from tidemark.llm.line_dedup import drop_repeated_lines
 from tidemark.llm.near_duplicates import drop_near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.queries import default_encoder
-from tidemark.sources.scratch import materialize
+from tidemark.session import build_session
+from tidemark.sources.files import Folder
+from tidemark.sources.scratch import materialize, scratch_path
+
+_INPUT, _FINISHED = "input.txt", "finished.txt"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +81,47 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet under ``spark.checkpoint.dir`` and read again, so a lost
     executor never sets the work back by more than a part of one stage.
     """
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *_, sequences = write_stages(spark, sf_dir, scratch_path(spark, "pipeline")).values()
+    return spark.read.parquet(sequences)
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Run the stages that ``output`` lacks, and return the Parquet folder of each by its name.
+
+    A job that failed thus goes on at the stage that it was in. Every attempt writes a folder of its
+    own, which counts once the stage's ``finished.txt`` names it; nothing is overwritten or removed.
+    An ``output`` that was begun for another input folder is refused. Changed tables need a new one.
+    """
+    root, source = Folder(spark, output), Folder(spark, sf_dir).full_path()
+    if not root.has(_INPUT):
+        root.publish_text(_INPUT, source)
+    if (begun_for := root.read_text(_INPUT)) != source:
+        raise FileExistsError(f"{output} holds the results of {begun_for}.")
+    docs, results = DOCUMENTS.read(spark, sf_dir), {}
+    for name, stage in STAGES:
+        folder = Folder(spark, f"{root.path}/{name}")
+        results[name] = _written_once(folder, partial(stage, spark, docs, sf_dir))
+        docs = spark.read.parquet(results[name])
+    return results
+
+
+def _written_once(folder: Folder, compute: Callable[[], DataFrame]) -> str:
+    if not folder.has(_FINISHED):
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        materialize(compute(), f"{folder.path}/{attempt}")
+        folder.publish_text(_FINISHED, attempt)
+    return f"{folder.path}/{folder.read_text(_FINISHED)}"
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print the number of rows and the folder of each stage."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the stages; give it again to resume")
+    arguments, spark = parser.parse_args(), build_session()
+    for name, path in write_stages(spark, arguments.input, arguments.output).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
