@@ -1,6 +1,7 @@
 """What each stage does to planted cases, and that it leaves the rest alone."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.made_up import LONG_TEXT, documents, prose
@@ -42,3 +43,24 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     for table in (DOCUMENTS, BENCHMARK):
         pq.write_table(arrow_table(table, []), table.path_in(tmp_path))
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_a_failed_job_goes_on_at_its_stage(spark, tmp_path, monkeypatch):
+    pq.write_table(arrow_table(DOCUMENTS, [(1,), (2,), (3,)]), DOCUMENTS.path_in(tmp_path))
+    conditions = ["doc_id > 1", "raise_error(string(doc_id)) IS NULL", "doc_id < 3"]
+
+    def stage(spark, docs, folder):
+        return docs.where(conditions.pop(0))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    folder, output = str(tmp_path), str(tmp_path / "output")
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.write_stages(spark, folder, output)
+    results = corpus_pipeline.write_stages(spark, folder, output)
+    assert [rows(spark.read.parquet(path), "doc_id") for path in results.values()] == [
+        [(2,), (3,)],
+        [(2,)],
+    ]
+    assert corpus_pipeline.write_stages(spark, folder, output) == results
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_stages(spark, str(tmp_path / "other"), output)
