@@ -60,7 +60,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_documents: int = 5) -
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Per row: ``row``, with all its columns and the kept lines as its text, and ``n_dropped``.
+    """Per row: ``n_lines``, ``n_dropped`` and ``row``, all its columns with the kept lines as text.
 
     A text that loses nothing stays as it is, even if null.
     """
@@ -75,6 +75,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     text = F.when(F.isnull("lines"), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     return joined.withColumn("lines", lines).select(
         F.col("row").withField("text", text).alias("row"),
+        F.coalesce("n_lines", F.size(F.split(whole_text("row.text"), "\n"))).alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),
     )
 

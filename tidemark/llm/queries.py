@@ -151,12 +151,10 @@ GROUP BY t.id
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the long lines that five or more share."""
-    docs = DOCUMENTS.read(spark, folder).select(
-        "doc_id", "text", F.size(F.split(whole_text(), "\n")).cast("bigint").alias("n_lines")
-    )
+    docs = DOCUMENTS.read(spark, folder).select("doc_id", "text")
     kept = F.sha2(whole_text("row.text"), 256)
     return apply_bitmaps(docs, keep_bitmaps(docs)).select(
-        "row.doc_id", "row.n_lines", "n_dropped", kept.alias("kept_sha256")
+        "row.doc_id", "n_lines", "n_dropped", kept.alias("kept_sha256")
     )
 
 
