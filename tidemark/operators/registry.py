@@ -12,6 +12,7 @@ from tidemark.operators.numbering import assign_ids
 from tidemark.operators.quarantine import first_broken_rule
 from tidemark.operators.skew import join_lookup
 from tidemark.operators.tracking import catalog_by_name, locate
+from tidemark.sources.scratch import materialize
 
 LOCAL_SERVER = "."
 
@@ -120,7 +121,7 @@ def refresh_keys(
         ordered_values("column_name", "entity_key_id").alias("recorded")
     )
     wanted = found.selectExpr("entity_id", "key_columns.column_name AS wanted")
-    differing = (
+    differing = materialize(
         entities.select("entity_id")
         .join(wanted, "entity_id", "left")
         .join(recorded, "entity_id", "left")
