@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.event_log import measured
 from tests.support import (
     at,
     change,
@@ -52,6 +53,24 @@ def _lose_the_acknowledgement(monkeypatch, start, recording):
         start(recording.stream).awaitTermination()
 
 
+def _shuffled_per_batch(store, start, *recordings):
+    """Feed a running stream; return the rows that each batch shuffles, and Spark's progress."""
+    query = start(store, *(one.stream for one in recordings), {"processingTime": "0 seconds"})
+    shuffled = []
+    try:
+        for number in sorted(recordings[0].batches):
+            with measured(store.spark) as work:
+                for recording in recordings:
+                    applied = store.position(f"stream/{start.__name__}")
+                    recording.deliver(number)
+                    while store.position(f"stream/{start.__name__}") == applied:
+                        query.processAllAvailable()
+            shuffled.append(work.shuffled_rows)
+        return shuffled, [batch for batch in query.recentProgress if batch.numInputRows]
+    finally:
+        query.stop()
+
+
 def test_a_repeated_batch_is_extracted_once(spark, store, monkeypatch):
     register_tables(store, 1)
     journal = _recording(
@@ -148,15 +167,8 @@ def test_the_work_of_an_unordered_batch_does_not_grow(spark, store, monkeypatch,
     monkeypatch.setattr(
         Store, "read_with_segments", lambda own, table: tables_read.add(table) or read(own, table)
     )
-    query = start(store, journal.stream, {"processingTime": "0 seconds"})
-    try:
-        for number in range(10):
-            journal.deliver(number)
-            while store.position(f"stream/{start.__name__}") != number:
-                query.processAllAvailable()
-        done = [batch for batch in query.recentProgress if batch.numInputRows]
-    finally:
-        query.stop()
+    shuffled, done = _shuffled_per_batch(store, start, journal)
+    assert 0 < max(shuffled[2:]) <= max(shuffled[:2])
     assert tables_read <= set(REGISTRY)
     assert [batch.stateOperators[-1].numRowsUpdated for batch in done[:9]] == [3] + [2] * 8
 
@@ -184,6 +196,18 @@ def test_items_wait_for_their_run_and_runs_for_their_items(spark, store):
     assert rows(store.read(extraction.WAITING_ITEMS), "item_id") == [(3,)]
 
 
+def test_releasing_items_shuffles_no_stored_runs_or_waiting_items(spark, store):
+    run_ids = [range(number, 200, 10) for number in range(10)]
+    runs = _recording(spark, VERSION_LOG, *([(run, 1) for run in ids] for ids in run_ids))
+    # Each batch of items spans all run ids, and half of its items never get a run.
+    item_batches = ([(n, n) for run in ids for n in (run, run + 1000)] for ids in run_ids[::-1])
+    items = _recording(spark, ITEM_LOG, *item_batches)
+    shuffled, _ = _shuffled_per_batch(store, extraction.stream_committed_items, items, runs)
+    rows_per_batch = 20 + 40
+    assert max(shuffled) <= rows_per_batch
+    assert rows(store.read(extraction.RELEASED_ITEMS), "item_id") == [(n,) for n in range(200)]
+
+
 def test_exports_that_arrive_together_are_merged_in_order(spark, store):
     def bin_row(number, sku):
         return (number, at(number), number, 1, sku, f"code {number}", number)
