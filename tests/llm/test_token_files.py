@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.made_up import ODD_ROWS, documents, prose
 from tests.support import frame, ordered, records
-from tidemark.llm import perfect_hash
+from tidemark.llm import perfect_hash, tokens
 from tidemark.llm.queries import default_encoder
 from tidemark.llm.token_files import TokenFiles, write_token_files
 from tidemark.llm.tokens import Encoder
@@ -39,6 +39,16 @@ def test_ids_equal_those_of_whole_texts(name, end_id):
     assert [list(np.frombuffer(ids, encoder.id_type)) for ids in found] == token_ids(encoder, texts)
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 500, 1 << 20])
+def test_ids_do_not_depend_on_what_a_worker_remembers(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", remembered_bytes)
+    encoder = default_encoder()
+    texts = [prose(seed % 7 * 20, seed % 11, ("aa", "bb")[seed % 2]) for seed in range(60)]
+    tasks = (encoder.encode([pa.record_batch({"doc_id": [1], "text": [text]})]) for text in texts)
+    found = [list(np.frombuffer(ids[0].as_py(), encoder.id_type)) for ((_, ids),) in tasks]
+    assert found == token_ids(encoder, texts)
+
+
 @pytest.mark.parametrize("keys", [1, 2, 3, 10, 50_000])
 def test_the_hash_is_minimal_and_perfect(keys):
     first, second = np.random.default_rng(keys).integers(0, 2**64, (2, keys), np.uint64)

@@ -39,11 +39,18 @@ def over_texts(
     @F.arrow_udf(result_type)
     def sliced(*columns: pa.Array) -> pa.Array:
         stretches = text_slices(*columns, limit=limit)
-        return pa.concat_arrays([work(*(column[rows] for column in columns)) for rows in stretches])
+        results = [work(*(column[rows] for column in columns)) for rows in stretches]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return sliced(*map(whole_text, texts))
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed, or a worker would hold its peak while it waits for a task."""
+    pa.default_memory_pool().release_unused()
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries end to end, and the ``len(values) + 1`` bounds."""
     values = values.cast(pa.large_binary())

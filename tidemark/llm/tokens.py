@@ -6,15 +6,17 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tidemark.llm.batches import binaries, bounds_of, raw_bytes, text_slices
+from tidemark.llm.batches import binaries, bounds_of, raw_bytes, release_memory, text_slices
 
-_SLICE_BYTES = 4 << 20
-_REMEMBERED_BYTES, _BYTES_PER_ENTRY = 64 << 20, 120
+_SLICE_BYTES = 2 << 20
+_REMEMBERED_BYTES = 12 << 20
 # Latin, Greek or Cyrillic letters after an optional blank, which are never split any further.
 _ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-ωЀ-ҁ]+")
 
@@ -45,7 +47,7 @@ class Encoder:
         A text's ids, then ``end_id``, make one binary of ``id_type`` values. The tokenizer adds no
         special tokens, so an empty text gives ``end_id`` alone.
         """
-        known = _KnownPieces(self)
+        known = _known_pieces(self)
         for batch in batches:
             for rows in text_slices(batch["text"], limit=_SLICE_BYTES):
                 texts = batch["text"][rows]
@@ -54,33 +56,46 @@ class Encoder:
                 bounds = bounds[bounds_of(counts)] // self.id_type.itemsize
                 ended = np.insert(data.view(self.id_type), bounds[1:], self.end_id)
                 yield batch["doc_id"][rows], binaries(ended, bounds + np.arange(len(bounds)))
+        release_memory()
 
 
-class _KnownPieces(dict):
-    """The ids of the pieces that a task has met. Pieces repeat, so few need the tokenizer."""
+class _KnownPieces:
+    """The ids of the pieces that were met last. Pieces repeat, so few need the tokenizer."""
 
     def __init__(self, encoder: Encoder):
-        self._encoder, self._held = encoder, 0
+        self._encoder = encoder
         self._tokenizer = Tokenizer.from_str(encoder.definition)
         self._merge, self._alphabet = self._tokenizer.model.tokenize, _byte_alphabet()
+        self._recent = self._encoded(pa.array([], pa.string()))
 
     def ids_of(self, pieces: pa.Array) -> pa.Array:
-        if self._held > _REMEMBERED_BYTES:
-            self.clear()
-            self._held = 0
-        pieces = pieces.dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        return pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(pieces.indices)
-
-    def __missing__(self, piece: str) -> bytes:
+        pieces = pieces.cast(pa.string()).dictionary_encode()
+        places = pc.index_in(self._recent["piece"], pieces.dictionary)
+        is_new = np.ones(len(pieces.dictionary), bool)
+        is_new[known := places.drop_null().to_numpy()] = False
+        again, older = (self._recent.filter(met) for met in (places.is_valid(), places.is_null()))
+        recent = pa.concat_batches([again, self._encoded(pieces.dictionary.filter(is_new)), older])
+        self._recent = recent[: len(recent) * _REMEMBERED_BYTES // max(recent.nbytes, 1)]
+        order = np.argsort(np.concatenate([known, np.flatnonzero(is_new)]))
+        return recent["ids"].take(order).take(pieces.indices)
+
+    def _encoded(self, pieces: pa.Array) -> pa.RecordBatch:
+        ids = pa.array(map(self._ids, pieces.to_numpy(zero_copy_only=False)), pa.binary())
+        return pa.record_batch({"piece": pieces, "ids": ids})
+
+    def _ids(self, piece: str) -> bytes:
         if self._encoder.by_piece and _ONE_WORD.fullmatch(piece):
             spelled, _ = codecs.charmap_decode(piece.encode(), "strict", self._alphabet)
             ids = [token.id for token in self._merge(spelled)]
         else:
             ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
-        self[piece] = packed = array(self._encoder.id_type.char, ids).tobytes()
-        self._held += len(piece) + len(packed) + _BYTES_PER_ENTRY
-        return packed
+        return array(self._encoder.id_type.char, ids).tobytes()
+
+
+@lru_cache(maxsize=1)
+def _known_pieces(encoder: Encoder) -> _KnownPieces:
+    """Spark reuses its Python workers, so a task goes on with what the one before has learned."""
+    return _KnownPieces(encoder)
 
 
 def _byte_alphabet() -> str:
