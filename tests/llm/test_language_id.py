@@ -1,7 +1,9 @@
 """The models against the textbook recursion, their accuracy, and what they reject."""
 
 import math
+import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -72,6 +74,28 @@ def test_pruned_models_stay_within_their_bound_and_ties_go_by_name(spark):
     assert (guess["lang"], guess["score"]) == ("ab", pytest.approx(0.5))
 
 
+def test_a_rare_language_keeps_its_model_beside_one_that_overflows_the_bound(spark):
+    # Random letters, made up for the test, stand for a language with very many n-grams.
+    large = "".join(random.Random(0).choices(string.ascii_lowercase + "   ", k=3_000))
+    training = {"cc": [prose(8, seed, "cc") for seed in range(3)], "zz": [large] * 50}
+    docs = documents(spark, [(0, text, lang) for lang in training for text in training[lang]])
+    model = fit_language_identifier(docs, order=3, max_ngrams=500)
+    rows = list(enumerate([prose(10, "new", "cc"), large[:40]]))
+    guesses = applied(spark, model.predict("text"), rows)
+    assert [(one["lang"], one["rejected"]) for one in guesses] == [("cc", False), ("zz", False)]
+    for (_, text), found in zip(rows, applied(spark, model.entropies("text"), rows)):
+        assert found == pytest.approx([kneser_ney_entropy(one, text) for one in training.values()])
+
+
+def test_results_do_not_depend_on_where_the_entries_are_kept(spark, monkeypatch):
+    docs, rows = documents(spark, TRAINING), TRAINING[::20] + ODD_ROWS
+    expected = applied(spark, fit_language_identifier(docs).predict("text"), rows)
+    monkeypatch.setattr("tidemark.llm.language_id._SHARD_ENTRIES", 200)
+    model = fit_language_identifier(docs, max_ngrams=0)
+    assert all(len(model.shards[lang]) > 1 for lang in SYLLABLES)
+    assert applied(spark, model.predict("text"), rows) == expected
+
+
 def test_without_examples_nothing_is_named_or_rejected(spark):
     model = fit_language_identifier(documents(spark, [(1, "some text", None)]))
     (guess,) = applied(spark, model.predict("text"), [(1, "some text")])

@@ -3,31 +3,38 @@
 A text is reduced to its lower-cased letters and marks, with one blank for every run of anything
 else. The hash of an n-gram is the hashes of its characters side by side in one integer, so that a
 mask gives its suffix and a shift its context. Spark counts the n-grams of all labelled texts and
-derives the continuation counts; each language and order then becomes a pair of sorted hash arrays.
+smooths them into a table. Its most frequent entries go to the tasks as sorted hash arrays. All
+others stay in the shared folder, from which a task reads them one shard at a time.
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import bounds_of, lists, over_texts, records, text_slices
+from tidemark.llm.batches import bounds_of, changes, lists, over_texts, records, text_slices
 from tidemark.llm.corpus import whole_text
 from tidemark.llm.words import code_points
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import materialize, scratch_path
 
 UNDETERMINED = "und"
 
 _SLICE_BYTES = 2 << 20
+_SHARD_ENTRIES = 500_000
+_ENTRY = ["order", "gram", "probability", "backoff"]
 _CALIBRATION_ONE_IN = 8
 _STEPS_PER_BIT = 20
 # The share of foreign texts that may look more familiar than the typical nearest foreign one.
@@ -35,7 +42,7 @@ _NEAREST_FOREIGN = 0.05
 
 
 class _Level(NamedTuple):
-    """One order of one language: discounted probabilities, and what each context passes down."""
+    """Entries of one order and language: discounted probabilities, and what contexts pass down."""
 
     order: int
     grams: np.ndarray
@@ -46,11 +53,15 @@ class _Level(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The models of some languages, and the cross-entropy above which each rejects a text."""
+    """The models of some languages, and the cross-entropy above which each rejects a text.
+
+    A language's entries are those in ``models`` together with those in the files of ``shards``.
+    """
 
     order: int
     models: dict[str, list[_Level]]
     limits: dict[str, float] = field(default_factory=dict)
+    shards: dict[str, list[str]] = field(default_factory=dict)
 
     def predict(self, text: Column | str) -> Column:
         """A struct of ``lang``, ``score``, ``entropy`` and ``rejected``.
@@ -96,25 +107,40 @@ class LanguageIdentifier:
         judged = np.flatnonzero(lengths)
         starts = bounds_of(lengths)[judged]
         width = _character_bits(self.order)
+        suffixes = [
+            np.unique(distinct & ((1 << width * length) - 1), return_inverse=True)
+            for length in range(1, self.order + 1)
+        ]
         bits = np.zeros((len(texts), len(self.models)))
-        for column, levels in enumerate(self.models.values()):
+        for column, language in enumerate(self.models):
+            terms = self._terms(language, [wanted for wanted, _ in suffixes])
             probability = np.full(len(distinct), 2.0**-width)
-            for level in levels:
-                suffixes = distinct & ((1 << width * level.order) - 1)
-                probability *= _look_up(level.contexts, level.backoffs, suffixes >> width, 1.0)
-                probability += _look_up(level.grams, level.probabilities, suffixes, 0.0)
+            for (_, suffix), own, backoffs in zip(suffixes, *terms):
+                probability = own[suffix] + backoffs[suffix] * probability
             bits[judged, column] = np.add.reduceat((-np.log2(probability))[places], starts)
         return bits, lengths
 
+    def _terms(self, language: str, wanted: list[np.ndarray]) -> tuple[list, list]:
+        """For the n-grams wanted of each order: their discounted probabilities and backoffs."""
+        width = _character_bits(self.order)
+        own = [np.zeros(len(grams)) for grams in wanted]
+        backoffs = [np.ones(len(grams)) for grams in wanted]
+        stored = (_levels(_read_shard(uri), width) for uri in self.shards.get(language, []))
+        for level in chain(self.models[language], chain.from_iterable(stored)):
+            at, grams = level.order - 1, wanted[level.order - 1]
+            own[at] = _look_up(level.grams, level.probabilities, grams, own[at])
+            backoffs[at] = _look_up(level.contexts, level.backoffs, grams >> width, backoffs[at])
+        return own, backoffs
+
 
 def fit_language_identifier(
     docs: DataFrame, order: int = 4, max_ngrams: int = 2_000_000, false_rejections: float = 0.001
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang`` of all rows that have a language and a letter.
 
-    Repeated rows count each time. All models together keep at most ``max_ngrams`` entries, which
-    bounds what is sent to the tasks; beyond that the rarest give their probability to the next
-    lower order.
+    Repeated rows count each time, and every n-gram is kept. At most ``max_ngrams`` entries are sent
+    to the tasks. They read the others from ``spark.checkpoint.dir``, which takes longer but gives
+    the same results.
 
     Rejection is calibrated on an eighth of the texts, with models that have not seen them. A
     language's limit lies halfway between its own texts and the nearest foreign ones, but so high
@@ -165,7 +191,7 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, lengths
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float):
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: np.ndarray):
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[places] == wanted, values[places], default)
 
@@ -184,31 +210,69 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.
 def _estimate(counts: DataFrame, order: int, max_ngrams: int) -> LanguageIdentifier:
     """Smooth the counts of the longest n-grams into a model per language."""
     entries = _kneser_ney_counts(counts, order)
-    tiers = entries.groupBy("lang", "order", "tier").count().collect()
-    sizes, of_level = defaultdict(int), defaultdict(dict)
-    for language, level, tier, size in tiers:
+    tiers = entries.groupBy("lang", "tier").count().collect()
+    sizes = defaultdict(int)
+    for _, tier, size in tiers:
         sizes[tier] += size
-        of_level[language, level][tier] = size
     while sum(sizes.values()) > max_ngrams:
         del sizes[min(sizes)]
-    kept = entries.where(F.col("tier") >= min(sizes, default=math.inf)).drop("tier")
-    table = kept.toArrow().sort_by("gram").to_pandas(strings_to_categorical=True)
-    models = defaultdict(list)
-    for (language, level), rows in table.groupby(["lang", "order"], observed=True):
-        once, twice = (of_level[language, level].get(tier, 0) for tier in (1, 2))
-        discount = (once + 1) / (once + 2 * twice + 2)
-        grams = rows["gram"].to_numpy()
-        probabilities = ((rows["n"] - discount) / rows["total"]).to_numpy()
-        contexts, context = np.unique(grams >> _character_bits(order), return_inverse=True)
-        backoffs = np.maximum(1 - np.bincount(context, probabilities), np.finfo(float).eps)
-        models[language].append(_Level(int(level), grams, probabilities, contexts, backoffs))
-    return LanguageIdentifier(order, dict(sorted(models.items())))
+    sent = F.col("tier") >= min(sizes, default=math.inf)
+    smoothed = _smooth(entries)
+    table = smoothed.where(sent).select("lang", *_ENTRY).toArrow().sort_by("gram")
+    models = {
+        language: _levels(table.filter(pc.equal(table["lang"], language)), _character_bits(order))
+        for language in sorted({row.lang for row in tiers})
+    }
+    return LanguageIdentifier(order, models, shards=_write_shards(smoothed.where(~sent)))
+
+
+def _smooth(entries: DataFrame) -> DataFrame:
+    """Add each entry's discounted ``probability`` and the ``backoff`` of its context."""
+    level = ["lang", "order"]
+    once, twice = (F.count_if(F.col("n") == n) for n in (1, 2))
+    discounts = entries.groupBy(level).agg(((once + 1) / (once + 2 * twice + 2)).alias("discount"))
+    return entries.join(F.broadcast(discounts), level).selectExpr(
+        "*", "(n - discount) / total AS probability", "discount * siblings / total AS backoff"
+    )
+
+
+def _write_shards(entries: DataFrame) -> dict[str, list[str]]:
+    """Store entries in sorted files of bounded size, and return the files of each language."""
+    spark = entries.sparkSession
+    path, keys = scratch_path(spark, "language-models"), ["model", "order", "gram"]
+    # A label can be any text, so its digest names the folder.
+    rows = entries.select("lang", *_ENTRY, F.sha2("lang", 256).alias("model"))
+    writer = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).write
+    writer.option("maxRecordsPerFile", _SHARD_ENTRIES).partitionBy("model").parquet(path)
+    files = spark.read.schema(rows.schema).parquet(path).select("lang", "_metadata.file_path")
+    shards = defaultdict(list)
+    for language, uri in files.distinct().collect():
+        shards[language].append(uri)
+    return dict(shards)
+
+
+def _read_shard(uri: str) -> pa.Table:
+    system, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    with system.open_input_file(path) as file:
+        return pq.ParquetFile(file).read(_ENTRY, use_threads=False)
+
+
+def _levels(entries: pa.Table, width: int) -> list[_Level]:
+    """The arrays for entries of one language, which are sorted by n-gram within each order."""
+    orders, *columns = (entries[name].to_numpy() for name in _ENTRY)
+    levels = []
+    for order in np.flatnonzero(np.bincount(orders)).tolist():
+        grams, probabilities, backoffs = (column[orders == order] for column in columns)
+        first = changes(grams >> width)
+        levels.append(_Level(order, grams, probabilities, grams[first] >> width, backoffs[first]))
+    return levels
 
 
 def _kneser_ney_counts(counts: DataFrame, order: int) -> DataFrame:
     """Per language, order and n-gram: ``n``, its context's ``total``, and a coarse ``tier`` of n.
 
     Below the highest order, ``n`` counts the different characters that precede the n-gram.
+    ``siblings`` is the number of n-grams with the same context.
     """
     width = _character_bits(order)
 
@@ -222,7 +286,7 @@ def _kneser_ney_counts(counts: DataFrame, order: int) -> DataFrame:
         .withColumns({"longer": suffix("order + 1"), "gram": suffix("order")})
         .groupBy("lang", "order", "gram")
         .agg(n.alias("n"))
-        .withColumn("total", F.sum("n").over(context))
+        .withColumns({"total": F.sum("n").over(context), "siblings": F.count("*").over(context)})
         .withColumn("tier", F.least("n", 1 + F.floor(4 * F.log2("n"))))
     )
 
