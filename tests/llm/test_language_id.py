@@ -96,6 +96,22 @@ def test_results_do_not_depend_on_where_the_entries_are_kept(spark, monkeypatch)
     assert applied(spark, model.predict("text"), rows) == expected
 
 
+def test_languages_with_very_few_texts_reject_unknown_ones(spark):
+    docs = documents(spark, TRAINING[:62] + TRAINING[-1:])
+    model = fit_language_identifier(docs)
+    assert set(model.limits) == set(SYLLABLES)
+    rows = [(0, prose(60, "new", lang)) for lang in SYLLABLES] + [(0, "пример текста")]
+    guesses = applied(spark, model.predict("text"), rows)
+    assert [guess["rejected"] for guess in guesses] == [False, False, False, True]
+
+
+def test_wrong_labels_do_not_raise_a_limit(spark, identifier):
+    # Made up for the test: a text of one language under the label of another.
+    wrong = [(0, prose(60, "wrong0", "cc"), "bb")]
+    model = fit_language_identifier(documents(spark, TRAINING + wrong))
+    assert model.limits["bb"] <= identifier.limits["bb"]
+
+
 def test_without_examples_nothing_is_named_or_rejected(spark):
     model = fit_language_identifier(documents(spark, [(1, "some text", None)]))
     (guess,) = applied(spark, model.predict("text"), [(1, "some text")])

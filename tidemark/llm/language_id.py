@@ -25,7 +25,15 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import bounds_of, changes, lists, over_texts, records, text_slices
+from tidemark.llm.batches import (
+    bounds_of,
+    changes,
+    lists,
+    over_texts,
+    records,
+    release_memory,
+    text_slices,
+)
 from tidemark.llm.corpus import whole_text
 from tidemark.llm.words import code_points
 from tidemark.sources.scratch import materialize, scratch_path
@@ -34,8 +42,10 @@ UNDETERMINED = "und"
 
 _SLICE_BYTES = 2 << 20
 _SHARD_ENTRIES = 500_000
-_ENTRY = ["order", "gram", "probability", "backoff"]
-_CALIBRATION_ONE_IN = 8
+_FOLDS = 8
+# Counts and probabilities have a column for each fold that is left out. The last leaves out none.
+_LEFT_OUT = range(_FOLDS + 1)
+_COUNTS = [f"n{k}" for k in _LEFT_OUT]
 _STEPS_PER_BIT = 20
 # The share of foreign texts that may look more familiar than the typical nearest foreign one.
 _NEAREST_FOREIGN = 0.05
@@ -56,12 +66,14 @@ class LanguageIdentifier:
     """The models of some languages, and the cross-entropy above which each rejects a text.
 
     A language's entries are those in ``models`` together with those in the files of ``shards``.
+    ``left_out`` is the fold of the training texts that the models have not seen, by default none.
     """
 
     order: int
     models: dict[str, list[_Level]]
     limits: dict[str, float] = field(default_factory=dict)
     shards: dict[str, list[str]] = field(default_factory=dict)
+    left_out: int = _FOLDS
 
     def predict(self, text: Column | str) -> Column:
         """A struct of ``lang``, ``score``, ``entropy`` and ``rejected``.
@@ -125,8 +137,9 @@ class LanguageIdentifier:
         width = _character_bits(self.order)
         own = [np.zeros(len(grams)) for grams in wanted]
         backoffs = [np.ones(len(grams)) for grams in wanted]
-        stored = (_levels(_read_shard(uri), width) for uri in self.shards.get(language, []))
-        for level in chain(self.models[language], chain.from_iterable(stored)):
+        shards = (_read_shard(uri, self.left_out) for uri in self.shards.get(language, []))
+        stored = (level for shard in shards for level in _levels(shard, width))
+        for level in chain(self.models[language], stored):
             at, grams = level.order - 1, wanted[level.order - 1]
             own[at] = _look_up(level.grams, level.probabilities, grams, own[at])
             backoffs[at] = _look_up(level.contexts, level.backoffs, grams >> width, backoffs[at])
@@ -142,25 +155,23 @@ def fit_language_identifier(
     to the tasks. They read the others from ``spark.checkpoint.dir``, which takes longer but gives
     the same results.
 
-    Rejection is calibrated on an eighth of the texts, with models that have not seen them. A
+    Rejection is calibrated on all texts, each scored by models that have not seen its fold. A
     language's limit lies halfway between its own texts and the nearest foreign ones, but so high
-    that at most ``false_rejections`` of its own exceed it. Without such texts it has no limit.
+    that at most ``false_rejections`` of its own exceed it. A text that another language explains
+    better may be mislabelled, and is not counted as its own. A language that is left without own
+    texts, such as one with a single example, has its limit at the nearest foreign ones.
     """
     text = whole_text()
     examples = docs.where(F.isnotnull("lang")).select(
         F.col("lang").cast("string"),
-        (F.pmod(F.xxhash64(text), _CALIBRATION_ONE_IN) == 0).alias("calibrates"),
+        F.pmod(F.xxhash64(text), _FOLDS).alias("fold"),
         text.alias("text"),
     )
-    partial_counts = examples.mapInArrow(
-        partial(_count_ngrams, order=order), "lang string, calibrates boolean, gram long, n long"
+    counts = examples.mapInArrow(
+        partial(_count_ngrams, order=order), "lang string, fold long, gram long, n long"
     )
-    counts = materialize(
-        partial_counts.groupBy("lang", "calibrates", "gram").agg(F.sum("n").alias("n"))
-    )
-    trial = _estimate(counts.where("NOT calibrates"), order, max_ngrams)
-    limits = _calibrate(trial, examples.where("calibrates"), false_rejections)
-    return replace(_estimate(counts, order, max_ngrams), limits=limits)
+    *trials, identifier = _estimate(counts, order, max_ngrams)
+    return replace(identifier, limits=_calibrate(identifier, trials, examples, false_rejections))
 
 
 def _character_bits(order: int) -> int:
@@ -198,68 +209,89 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default:
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        groups = batch.select(["lang", "calibrates"]).to_pandas().groupby(["lang", "calibrates"])
-        for (language, calibrates), rows in groups.indices.items():
+        groups = batch.select(["lang", "fold"]).to_pandas().groupby(["lang", "fold"])
+        for (language, fold), rows in groups.indices.items():
             texts = batch["text"].take(rows)
             for stretch in text_slices(texts, limit=_SLICE_BYTES):
                 grams, counts = pc.value_counts(_ngrams(texts[stretch], order)[0]).flatten()
-                group = [pa.repeat(value, len(grams)) for value in (language, bool(calibrates))]
-                yield pa.record_batch([*group, grams, counts], ["lang", "calibrates", "gram", "n"])
+                group = [pa.repeat(value, len(grams)) for value in (language, int(fold))]
+                yield pa.record_batch([*group, grams, counts], ["lang", "fold", "gram", "n"])
 
 
-def _estimate(counts: DataFrame, order: int, max_ngrams: int) -> LanguageIdentifier:
-    """Smooth the counts of the longest n-grams into a model per language."""
+def _estimate(counts: DataFrame, order: int, max_ngrams: int) -> list[LanguageIdentifier]:
+    """Smooth the counts of the longest n-grams into models without each fold, and then with all."""
     entries = _kneser_ney_counts(counts, order)
-    tiers = entries.groupBy("lang", "tier").count().collect()
+    tiers = entries.groupBy("lang", "tier").agg(F.count("*").alias("size"), *_sums()).collect()
     sizes = defaultdict(int)
-    for _, tier, size in tiers:
-        sizes[tier] += size
+    for row in tiers:
+        sizes[row.tier] += row.size
     while sum(sizes.values()) > max_ngrams:
         del sizes[min(sizes)]
-    sent = F.col("tier") >= min(sizes, default=math.inf)
-    smoothed = _smooth(entries)
-    table = smoothed.where(sent).select("lang", *_ENTRY).toArrow().sort_by("gram")
+    smoothed = _smooth(entries).withColumn("sent", F.col("tier") >= min(sizes, default=math.inf))
+    every_shard, unsent = defaultdict(list), defaultdict(list)
+    for language, sent, uri in _write_shards(smoothed).collect():
+        every_shard[language].append(uri)
+        if not sent:
+            unsent[language].append(uri)
+    *of_trials, languages = (sorted({row.lang for row in tiers if row[n]}) for n in _COUNTS)
+    trials = [
+        LanguageIdentifier(order, {one: [] for one in known}, shards=every_shard, left_out=fold)
+        for fold, known in enumerate(of_trials)
+    ]
+    table = smoothed.where("sent").select("lang", *_entry(_FOLDS)).toArrow().sort_by("gram")
+    labels, table = table["lang"], table.drop_columns("lang")
     models = {
-        language: _levels(table.filter(pc.equal(table["lang"], language)), _character_bits(order))
-        for language in sorted({row.lang for row in tiers})
+        language: _levels(table.filter(pc.equal(labels, language)), _character_bits(order))
+        for language in languages
     }
-    return LanguageIdentifier(order, models, shards=_write_shards(smoothed.where(~sent)))
+    return [*trials, LanguageIdentifier(order, models, shards=dict(unsent))]
+
+
+def _entry(left_out: int) -> list[str]:
+    return ["order", "gram", f"probability{left_out}", f"backoff{left_out}"]
+
+
+def _sums() -> list[Column]:
+    return [F.sum(n).alias(n) for n in _COUNTS]
+
+
+def _per_fold(name: str, expression: str) -> list[Column]:
+    """A numbered column for each fold that is left out, whose number stands in for ``{k}``."""
+    return [F.expr(expression.format(k=k)).alias(f"{name}{k}") for k in _LEFT_OUT]
 
 
 def _smooth(entries: DataFrame) -> DataFrame:
-    """Add each entry's discounted ``probability`` and the ``backoff`` of its context."""
-    level = ["lang", "order"]
-    once, twice = (F.count_if(F.col("n") == n) for n in (1, 2))
-    discounts = entries.groupBy(level).agg(((once + 1) / (once + 2 * twice + 2)).alias("discount"))
-    return entries.join(F.broadcast(discounts), level).selectExpr(
-        "*", "(n - discount) / total AS probability", "discount * siblings / total AS backoff"
+    """Each entry's discounted ``probability`` and the ``backoff`` of its context."""
+    discount = "(count_if(n{k} = 1) + 1) / (count_if(n{k} = 1) + 2 * count_if(n{k} = 2) + 2)"
+    discounts = entries.groupBy("lang", "order").agg(*_per_fold("discount", discount))
+    return entries.join(F.broadcast(discounts), ["lang", "order"]).select(
+        *("lang", "order", "gram", "tier"),
+        *_per_fold("probability", "if(n{k} > 0, (n{k} - discount{k}) / total{k}, 0)"),
+        *_per_fold("backoff", "if(total{k} > 0, discount{k} * siblings{k} / total{k}, 1)"),
     )
 
 
-def _write_shards(entries: DataFrame) -> dict[str, list[str]]:
-    """Store entries in sorted files of bounded size, and return the files of each language."""
-    spark = entries.sparkSession
-    path, keys = scratch_path(spark, "language-models"), ["model", "order", "gram"]
+def _write_shards(entries: DataFrame) -> DataFrame:
+    """Store entries in sorted files of bounded size; return each one's ``lang``, ``sent``, URI."""
+    spark, folders = entries.sparkSession, ["model", "sent"]
+    path, keys = scratch_path(spark, "language-models"), [*folders, "order", "gram"]
     # A label can be any text, so its digest names the folder.
-    rows = entries.select("lang", *_ENTRY, F.sha2("lang", 256).alias("model"))
+    rows = entries.drop("tier").withColumn("model", F.sha2("lang", 256))
     writer = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).write
-    writer.option("maxRecordsPerFile", _SHARD_ENTRIES).partitionBy("model").parquet(path)
-    files = spark.read.schema(rows.schema).parquet(path).select("lang", "_metadata.file_path")
-    shards = defaultdict(list)
-    for language, uri in files.distinct().collect():
-        shards[language].append(uri)
-    return dict(shards)
+    writer.option("maxRecordsPerFile", _SHARD_ENTRIES).partitionBy(*folders).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    return written.select("lang", "sent", "_metadata.file_path").distinct()
 
 
-def _read_shard(uri: str) -> pa.Table:
+def _read_shard(uri: str, left_out: int) -> pa.Table:
     system, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
     with system.open_input_file(path) as file:
-        return pq.ParquetFile(file).read(_ENTRY, use_threads=False)
+        return pq.ParquetFile(file).read(_entry(left_out), use_threads=False)
 
 
 def _levels(entries: pa.Table, width: int) -> list[_Level]:
     """The arrays for entries of one language, which are sorted by n-gram within each order."""
-    orders, *columns = (entries[name].to_numpy() for name in _ENTRY)
+    orders, *columns = (column.to_numpy() for column in entries.columns)
     levels = []
     for order in np.flatnonzero(np.bincount(orders)).tolist():
         grams, probabilities, backoffs = (column[orders == order] for column in columns)
@@ -279,37 +311,65 @@ def _kneser_ney_counts(counts: DataFrame, order: int) -> DataFrame:
     def suffix(length: str) -> Column:
         return F.expr(f"gram & (shiftleft(1L, {width} * least({length}, {order})) - 1)")
 
-    n = F.when(F.col("order") == order, F.sum("n")).otherwise(F.count_distinct("longer"))
+    n = [F.col(name) for name in _COUNTS]
     context = Window.partitionBy("lang", "order", F.shiftright("gram", width))
     return materialize(
-        counts.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(order))))
-        .withColumns({"longer": suffix("order + 1"), "gram": suffix("order")})
-        .groupBy("lang", "order", "gram")
-        .agg(n.alias("n"))
-        .withColumns({"total": F.sum("n").over(context), "siblings": F.count("*").over(context)})
-        .withColumn("tier", F.least("n", 1 + F.floor(4 * F.log2("n"))))
+        counts.groupBy("lang", "gram")
+        .agg(*_per_fold("n", "sum(if(fold = {k}, 0, n))"))
+        .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(order))))
+        .groupBy("lang", "order", suffix("order + 1").alias("gram"))
+        .agg(*_sums())
+        .withColumn("highest", F.col("order") == order)
+        .groupBy("lang", "order", suffix("order").alias("gram"))
+        .agg(*_per_fold("n", "sum(if(highest, n{k}, least(n{k}, 1)))"))
+        .select(
+            "*",
+            *(F.sum(n[k]).over(context).alias(f"total{k}") for k in _LEFT_OUT),
+            *(F.count_if(n[k] > 0).over(context).alias(f"siblings{k}") for k in _LEFT_OUT),
+            F.least(n[_FOLDS], 1 + F.floor(4 * F.log2(n[_FOLDS]))).alias("tier"),
+        )
     )
 
 
+def _score_left_out(
+    batches: Iterator[pa.RecordBatch], trials: list[LanguageIdentifier]
+) -> Iterator[pa.RecordBatch]:
+    """The entropy of each text, in steps, under each model that has not seen it."""
+    for batch in batches:
+        for fold, trial in enumerate(trials):
+            unseen = batch.filter(pc.equal(batch["fold"], fold))
+            languages = pa.array(list(trial.models), pa.string())
+            for stretch in text_slices(unseen["text"], limit=_SLICE_BYTES):
+                bits, lengths = trial._code_lengths(unseen["text"][stretch])
+                labels = pc.index_in(unseen["lang"][stretch], languages).fill_null(-1).to_numpy()
+                own = labels[:, None] == np.arange(len(languages))
+                doubtful = own & (bits > bits.min(axis=1, initial=np.inf, keepdims=True))
+                text, model = np.nonzero((lengths[:, None] > 0) & ~doubtful)
+                steps = np.ceil(bits[text, model] / lengths[text] * _STEPS_PER_BIT).astype(np.int64)
+                columns = [languages.take(model), own[text, model], steps]
+                yield pa.record_batch(columns, ["lang", "own", "step"])
+        release_memory()
+
+
 def _calibrate(
-    trial: LanguageIdentifier, examples: DataFrame, false_rejections: float
+    identifier: LanguageIdentifier,
+    trials: list[LanguageIdentifier],
+    examples: DataFrame,
+    false_rejections: float,
 ) -> dict[str, float]:
     """Each language's limit, from histograms of the entropies of its own and of foreign texts."""
-    languages = list(trial.models)
-    own = F.col("lang") == F.lit(languages).cast("array<string>")[F.col("model")]
-    steps = (
-        examples.select("lang", F.posexplode(trial.entropies("text")).alias("model", "entropy"))
-        .groupBy("model", own, F.ceil(F.col("entropy") * _STEPS_PER_BIT))
-        .count()
+    steps = examples.mapInArrow(
+        partial(_score_left_out, trials=trials), "lang string, own boolean, step long"
     )
     histograms = defaultdict(list)
-    for model, is_own, step, texts in sorted(steps.collect()):
-        histograms[languages[model], is_own].append((step / _STEPS_PER_BIT, texts))
+    for language, is_own, step, texts in sorted(steps.groupBy(steps.columns).count().collect()):
+        histograms[language, is_own].append((step / _STEPS_PER_BIT, texts))
     limits = {}
-    for language in languages:
+    for language in identifier.models:
+        foreign = histograms[language, False] or [(_character_bits(identifier.order), 1)]
+        limits[language] = nearest = _quantile(foreign, _NEAREST_FOREIGN)
         if familiar := histograms[language, True]:
-            foreign = histograms[language, False] or [(_character_bits(trial.order), 1)]
-            halfway = (_quantile(familiar, 0.5) + _quantile(foreign, _NEAREST_FOREIGN)) / 2
+            halfway = (_quantile(familiar, 0.5) + nearest) / 2
             limits[language] = max(halfway, _quantile(familiar, 1 - false_rejections))
     return limits
 
