@@ -12,6 +12,7 @@ DOCUMENTS = Table(
 )
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 BENCHMARK = Table("benchmark", "item_id bigint, text string")
+EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<double>")
 
 
 def whole_text(text: Column | str = "text") -> Column:
