@@ -9,19 +9,24 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tests.llm.test_pii import pattern_spans
 from tests.llm.test_quality_rules import BASE_COLUMNS, base_measures
 from tests.llm.test_secret_scan import base_spans
 from tests.llm.test_token_files import token_ids
+from tests.llm.test_whitening import whitened_by_hand
 from tests.support import arrow_table, assert_matches_sql, records, rows
 from tidemark.llm import queries
-from tidemark.llm.corpus import BENCHMARK, DOCUMENTS, LABELS
+from tidemark.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS
 
 
 def column(folder: str, table, name: str) -> dict:
     return dict(sorted((row["doc_id"], row[name]) for row in records(folder, table)))
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.deduplicated_lines])
+@pytest.mark.parametrize(
+    "query",
+    [queries.benchmark_contamination, queries.deduplicated_lines, queries.best_matching_documents],
+)
 def test_query_matches_sql(spark, small_dir, query):
     sql = getattr(queries, f"{query.__name__.upper()}_SQL")
     assert_matches_sql(query(spark, small_dir), small_dir, sql)
@@ -47,6 +52,31 @@ def test_quality_verdicts(spark, sample_dir):
     assert mean(row["kept"] == labels[row["doc_id"]] for row in judged) > 0.97
 
 
+def test_personal_data(spark, sample_dir):
+    found = {row["doc_id"]: row for row in records(queries.personal_data(spark, sample_dir))}
+    texts, false_alarms = column(sample_dir, DOCUMENTS, "text"), 0
+    assert found.keys() == texts.keys()
+    for doc_id, text in texts.items():
+        spans, row = [":".join(map(str, span)) for span in pattern_spans(text)], found[doc_id]
+        assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        for kind in ("email", "ip", "card", "phone"):
+            assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans)
+        assert [span for span in row["spans"].split(",") if span in spans] == spans
+        false_alarms += bool(row["spans"] and not spans)
+    assert false_alarms <= len(texts) / 200
+
+
+def test_whitened_embeddings(spark, sample_dir):
+    vectors = sorted((row["vec_id"], row["embedding"]) for row in records(sample_dir, EMBEDDINGS))
+    count, deviations, whitened, explained = whitened_by_hand([vector for _, vector in vectors])
+    result = queries.whitened_embeddings(spark, sample_dir)
+    found = np.array(rows(result), object).reshape(len(vectors), 4, -1).transpose(2, 0, 1)
+    assert (found[1] == [1, 2, 3, 4]).all() and (found[2] == count).all()
+    assert (found[3].T == deviations).all()
+    assert found[4].astype(float) == pytest.approx(whitened, abs=1e-9)
+    assert found[5][0].tolist() == pytest.approx(explained) and found[6].max() < 1e-12
+
+
 def test_stored_token_ids(spark, small_dir):
     texts = column(small_dir, DOCUMENTS, "text")
     encoded = token_ids(queries.default_encoder(), texts.values())
@@ -79,9 +109,12 @@ def test_held_out_accuracy(spark, sample_dir, query, predicted, table, truth, le
         queries.quality_scores,
         queries.stored_token_ids,
         queries.toxicity_scores,
+        queries.personal_data,
+        queries.best_matching_documents,
+        queries.whitened_embeddings,
     ],
 )
 def test_operators_outside_the_pipeline_take_empty_tables(spark, tmp_path, query):
-    for table in (DOCUMENTS, LABELS, BENCHMARK):
+    for table in (DOCUMENTS, LABELS, BENCHMARK, EMBEDDINGS):
         pq.write_table(arrow_table(table, []), table.path_in(tmp_path))
     assert rows(query(spark, str(tmp_path))) == []

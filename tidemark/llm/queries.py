@@ -11,18 +11,22 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, whole_text
+from tidemark.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, whole_text
 from tidemark.llm.decontamination import find_contamination
 from tidemark.llm.language_id import fit_language_identifier
+from tidemark.llm.lexical_search import search_documents
 from tidemark.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tidemark.llm.near_duplicates import find_near_duplicates
 from tidemark.llm.packing import pack_documents
+from tidemark.llm.pii import find_pii, fit_pii_tagger
+from tidemark.llm.pii_patterns import PATTERN_KINDS
 from tidemark.llm.quality_classifier import fit_subword_classifier
 from tidemark.llm.quality_rules import judge_quality
 from tidemark.llm.secret_scan import BASE_RULES, scan_secrets
 from tidemark.llm.token_files import TokenFiles, write_token_files
 from tidemark.llm.tokens import Encoder
 from tidemark.llm.toxicity import fit_toxicity_scorer
+from tidemark.llm.whitening import whiten_embeddings
 from tidemark.sources.scratch import scratch_path
 from tidemark.sources.store import Store
 
@@ -48,17 +52,13 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda found: found.kind.isin(*kinds))
 
-    def listed(findings: Column | str) -> Column:
-        spans = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
-        return F.array_join(spans, ",")
-
     ledger = Store(spark, scratch_path(spark, "secret-ledger"))
     base = [rule.kind for rule in BASE_RULES]
     return scan_secrets(DOCUMENTS.read(spark, folder).select("doc_id", "text"), ledger).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
-        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
-        listed("findings").alias("spans"),
+        F.sha2(_listed(of_kinds(*base)), 256).alias("base_sha256"),
+        _listed("findings").alias("spans"),
     )
 
 
@@ -187,6 +187,74 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _scored(spark, folder, _in_fold(2, of=4), score)
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data. Counts and digest cover the pattern matches."""
+    docs = DOCUMENTS.read(spark, folder)
+    matched = F.filter("spans", lambda span: span.matched)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("bigint")
+
+    return find_pii(docs, fit_pii_tagger(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(_listed(matched), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+    )
+
+
+def best_matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    return search_documents(DOCUMENTS.read(spark, folder), BENCHMARK.read(spark, folder))
+
+
+BEST_MATCHING_DOCUMENTS_SQL = r"""
+WITH terms AS (
+    SELECT is_item, id, term, count(*) AS tf FROM (
+        SELECT is_item, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+              UNION ALL SELECT true, item_id, text FROM benchmark))
+    GROUP BY ALL
+), counts AS (
+    SELECT id, term, tf, sum(tf) OVER (PARTITION BY id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item
+), scores AS (
+    SELECT i.id AS item_id, d.id AS doc_id, sum(
+        floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * d.tf // (1000 * d.tf + 8 * (10 + 90 * n * docs // total))))::BIGINT AS score
+    FROM counts d JOIN (FROM terms WHERE is_item) i USING (term),
+         (SELECT count(DISTINCT id) AS docs, sum(tf) AS total FROM counts)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's whitened value on each of the four leading components."""
+    result = whiten_embeddings(EMBEDDINGS.read(spark, folder))
+    explained = F.lit(result.model.explained.tolist()).cast("array<double>")
+    return result.rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(result.model.count).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        explained[F.col("pos")].alias("explained"),
+        F.lit(result.identity_error).alias("identity_error"),
+    )
+
+
+def _listed(spans: Column | str) -> Column:
+    written = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+    return F.array_join(written, ",")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
 
