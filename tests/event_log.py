@@ -11,6 +11,7 @@ from pathlib import Path
 @dataclass
 class Work:
     jobs: int = 0
+    read_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
 
@@ -36,7 +37,9 @@ def measured(spark) -> Iterator[Work]:
             context.removeSparkListener(log)
             log.stop()
         for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
-            written = event.get("Task Metrics", {}).get("Shuffle Write Metrics", {})
+            metrics = event.get("Task Metrics", {})
+            written = metrics.get("Shuffle Write Metrics", {})
+            work.read_rows += metrics.get("Input Metrics", {}).get("Records Read", 0)
             work.jobs += event["Event"] == "SparkListenerJobStart"
             work.shuffled_rows += written.get("Shuffle Records Written", 0)
             work.shuffled_bytes += written.get("Shuffle Bytes Written", 0)

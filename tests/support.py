@@ -111,6 +111,14 @@ def manifest(*columns: str) -> str:
     return f"<entities><entity><primary_keys>{names}</primary_keys></entity></entities>"
 
 
+def reply(number: int) -> tuple:
+    """An envelope with this id, whose one change has it as its version."""
+    change = f'<change version="{number}" operation="U"><id>1</id></change>'
+    header = f"<processed>{START.isoformat()}</processed><change_count>1</change_count>"
+    content = f"{header}<all_changes>{change}</all_changes>"
+    return number, 1, START, f'<entity_changes entity="S.T1">{content}</entity_changes>'
+
+
 def register_tables(store, *entity_ids: int) -> None:
     """One authority that keeps changes for 48 hours, with active, keyed and tracked entities."""
     fill(store, AUTHORITIES, [(1, "Depot", "depot", ".", None, None, 48, True)])

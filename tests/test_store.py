@@ -1,5 +1,6 @@
 """The store publishes writes together, and never damages what it has."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -50,23 +51,48 @@ def test_a_failed_job_publishes_only_its_failure(spark, store):
     assert error_counts(store) == {Problem.JOB_FAILED.number: 1}
     (record,) = records(store.read(ERRORS))
     assert record["procedure_name"] == "renumber" and "ZeroDivisionError" in record["payload"]
-    assert len(store.unused_segments()) == 1
+    assert len(list(store.unused_folders())) == 1
 
 
-def test_a_failed_inner_block_leaves_the_outer_one_intact(store):
-    with store.transaction():
-        store.set_position("outer", 1)
-        with pytest.raises(KeyError), store.transaction():
+def test_an_inner_block_shares_the_fate_of_the_outer_one(spark, store):
+    with pytest.raises(KeyError), store.transaction():
+        with store.transaction():
             store.set_position("inner", 2)
-            raise KeyError
-    assert (store.position("outer"), store.position("inner")) == (1, None)
+        assert Store(spark, store.root).position("inner") is None
+        raise KeyError
+    assert store.position("inner") is None
 
 
-def test_the_slower_of_two_writers_is_refused(spark, store):
+def test_the_slower_of_two_writers_is_refused_and_none_of_its_rows_appear(spark, store):
     with pytest.raises(ConcurrentWriteError), store.transaction():
         store.set_position("winner", "slow")
-        Store(spark, store.root).set_position("winner", "fast")
+        append(store, LEFT, [(1,)])
+        with (rival := Store(spark, store.root)).transaction():
+            rival.set_position("winner", "fast")
+            append(rival, LEFT, [(2,)])
+        append(store, LEFT, [(3,)])
     assert store.position("winner") == "fast"
+    append(store, LEFT, [(4,)])
+    assert rows(store.read_batches(LEFT)) == [(2, 2), (4, 4)]
+    assert [path[-2:] for path in store.unused_folders()] == ["=1", "=3"]
+
+
+def test_commits_stay_the_same_size_over_a_hundred_batches(spark, store):
+    for number in range(1, 101):
+        with store.transaction():
+            append(store, LEFT, [(number,)])
+            store.set_position("step", number)
+        assert Store(spark, store.root).position("step") == number
+    commits = [path.read_text() for path in Path(store.root, "commits").glob("*.json")]
+    assert len(commits) == 100 and len({re.sub(r"\d+", "0", text) for text in commits}) == 1
+    assert rows(store.read_batches(LEFT)) == [(number, number) for number in range(1, 101)]
+
+
+def test_batches_that_are_not_wanted_are_not_listed(store):
+    for number in (1, 2, 3):
+        append(store, LEFT, [(number,)])
+    recent = store.read_batches(LEFT, range(3, 99))
+    assert rows(recent) == [(3, 3)] and len(recent.inputFiles()) == 1
 
 
 def test_adopted_files_are_read_in_place_and_never_changed(store, small_dir):
@@ -96,7 +122,7 @@ def test_the_journal_lies_in_date_folders_also_after_compaction(store):
     before = rows(store.read(JOURNAL))
     compact(store, JOURNAL)
 
-    assert len(store.segments(JOURNAL)) == 1 and rows(store.read(JOURNAL)) == before
+    assert len(store.batches(JOURNAL)) == 1 and rows(store.read(JOURNAL)) == before
     second_day = store.read(JOURNAL).where("commit_date = '2024-05-02'")
     assert rows(second_day, "version") == [(2,), (3,)]
     assert "PartitionFilters: [isnotnull(commit_date" in plan_of(second_day)

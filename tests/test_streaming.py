@@ -1,7 +1,9 @@
 """Streams apply each batch exactly once, across failures and restarts."""
 
+import re
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.event_log import measured
 from tests.support import (
+    append,
     at,
     change,
     error_counts,
@@ -17,13 +20,16 @@ from tests.support import (
     key,
     plan_of,
     register_tables,
+    reply,
     rows,
 )
 from tidemark.errors import Problem
 from tidemark.plans.bookkeeping import all_or_nothing, committed_items
+from tidemark.plans.cleanup import compact, truncate_guarded
+from tidemark.plans.loading import ENVELOPE_LOG, ingest_envelopes
 from tidemark.sources.store import Store
-from tidemark.sources.tables import ITEM_LOG, JOURNAL, REGISTRY, SNAPSHOTS, VERSION_LOG
-from tidemark.streaming import extraction, feeds, runner, snapshots
+from tidemark.sources.tables import ENVELOPES, ITEM_LOG, JOURNAL, REGISTRY, SNAPSHOTS, VERSION_LOG
+from tidemark.streaming import extraction, feeds, releases, runner, snapshots
 from tidemark.streaming.live_tables import LiveTable
 from tidemark.streaming.replay import Recording, replay
 
@@ -53,10 +59,11 @@ def _lose_the_acknowledgement(monkeypatch, start, recording):
         start(recording.stream).awaitTermination()
 
 
-def _shuffled_per_batch(store, start, *recordings):
-    """Feed a running stream; return the rows that each batch shuffles, and Spark's progress."""
-    query = start(store, *(one.stream for one in recordings), {"processingTime": "0 seconds"})
-    shuffled = []
+def _work_per_batch(store, start, *recordings, **options):
+    """Feed a running stream; return the work that each batch takes, and Spark's progress."""
+    streams = (one.stream for one in recordings)
+    query = start(store, *streams, {"processingTime": "0 seconds"}, **options)
+    done = []
     try:
         for number in sorted(recordings[0].batches):
             with measured(store.spark) as work:
@@ -65,12 +72,25 @@ def _shuffled_per_batch(store, start, *recordings):
                     recording.deliver(number)
                     while store.position(f"stream/{start.__name__}") == applied:
                         query.processAllAvailable()
-            shuffled.append(work.shuffled_rows)
-        return shuffled, [batch for batch in query.recentProgress if batch.numInputRows]
+            done.append(work)
+        return done, [batch for batch in query.recentProgress if batch.numInputRows]
     finally:
         query.stop()
 
 
+def _assert_flat(work, settled_after, slack=0):
+    """Cached partitions count as rows read; ``slack`` allows for their varying number."""
+    for measure in ("read_rows", "shuffled_rows"):
+        values = [getattr(batch, measure) for batch in work]
+        assert 0 < max(values[settled_after:]) <= max(values[:settled_after]) + slack, values
+
+
+def _commit_sizes(store):
+    """The length of each commit, were every number in it a single digit."""
+    commits = sorted(Path(store.root, "commits").glob("*.json"))
+    return [len(re.sub(r"\d+", "0", path.read_text())) for path in commits]
+
+
 def test_a_repeated_batch_is_extracted_once(spark, store, monkeypatch):
     register_tables(store, 1)
     journal = _recording(
@@ -101,20 +121,58 @@ def test_a_batch_of_only_late_changes_logs_one_empty_run(spark, store):
     ]
 
 
-def test_a_running_stream_keeps_its_run_log_in_few_pieces(spark, store, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_SEGMENTS", 1)
+def test_an_extraction_batch_costs_the_same_however_long_the_logs_are(spark, store):
     register_tables(store, 1)
-    journal = _recording(spark, JOURNAL, *([change("a", version)] for version in (1, 2, 3)))
-    query = extraction.stream_extract(store, journal.stream, {"processingTime": "0 seconds"})
-    try:
-        for number in range(3):
-            journal.deliver(number)
-            while store.position("stream/stream_extract") != number:
-                query.processAllAvailable()
-    finally:
-        query.stop()
-    assert len(store.segments(VERSION_LOG)) <= 2
-    assert rows(store.read(VERSION_LOG), "mark_before", "version") == [(0, 1), (1, 2), (2, 3)]
+    batches = ([change("a", version), change(None, version)] for version in range(1, 9))
+    journal = _recording(spark, JOURNAL, *batches)
+    work, _ = _work_per_batch(store, extraction.stream_extract, journal)
+    _assert_flat(work, settled_after=3)
+    assert len(set(_commit_sizes(store)[-7:])) == 1
+    assert rows(store.read(VERSION_LOG), "mark_before", "version") == [(n, n + 1) for n in range(8)]
+
+
+def test_marks_follow_what_other_jobs_do_between_batches(spark, store):
+    def truncate():
+        for table in (ITEM_LOG, VERSION_LOG):
+            truncate_guarded(store, table.name)
+
+    register_tables(store, 1)
+    journal = _recording(spark, JOURNAL, *([change("a", version)] for version in (1, 6, 7, 8)))
+    in_between = [
+        lambda: append(store, VERSION_LOG, [(1_000, 1, 5)]),
+        lambda: compact(store, VERSION_LOG),
+        truncate,
+        lambda: None,
+    ]
+    for number, (mark, other_job) in enumerate(zip([0, 5, 6, 0], in_between)):
+        journal.deliver(number)
+        extraction.stream_extract(store, journal.stream).awaitTermination()
+        assert rows(store.read(VERSION_LOG), "version", "mark_before")[-1][1] == mark
+        other_job()
+
+
+def test_a_batch_of_unordered_replies_reads_none_of_the_earlier_ones(spark, store):
+    batches = ([reply(n) for n in (*range(number, 200, 8), 999)] for number in range(8))
+    replies = _recording(spark, ENVELOPES, *batches)
+    work, _ = _work_per_batch(store, extraction.stream_envelopes, replies)
+    _assert_flat(work, settled_after=1, slack=10)
+    assert rows(store.read(ITEM_LOG), "version") == [(n,) for n in (*range(200), 999)]
+    assert len(set(_commit_sizes(store))) == 1
+
+
+def test_replies_count_once_across_backfills_failures_and_compaction(spark, store, monkeypatch):
+    batches = [[1, 2, 2], [2, 3, 4], [1, 5], [3, 5, 6, 7]]
+    replies = _recording(spark, ENVELOPES, *(map(reply, ids) for ids in batches))
+    start = partial(extraction.stream_envelopes, store)
+    ingest_envelopes(store, frame(spark, ENVELOPES, [reply(1), reply(6)]))
+    _lose_the_acknowledgement(monkeypatch, start, replies)
+    ingest_envelopes(store, frame(spark, ENVELOPES, [reply(2), reply(3)]))
+    for number in (1, 2, 3):
+        replies.deliver(number)
+        start(replies.stream).awaitTermination()
+        if number == 2:
+            compact(store, ENVELOPE_LOG)
+    assert rows(committed_items(store), "version") == [(n,) for n in range(1, 8)]
 
 
 def test_a_batch_that_fails_halfway_is_done_again(spark, store, monkeypatch):
@@ -163,11 +221,12 @@ def test_the_work_of_an_unordered_batch_does_not_grow(spark, store, monkeypatch,
     register_tables(store, 1)
     batches = [[change(n, 1), change(n, 2, hour=99), change("repeat", 1)] for n in range(10)]
     journal = _recording(spark, JOURNAL, *batches)
-    tables_read, read = set(), Store.read_with_segments
+    tables_read, read = set(), Store.read_batches
     monkeypatch.setattr(
-        Store, "read_with_segments", lambda own, table: tables_read.add(table) or read(own, table)
+        Store, "read_batches", lambda own, table: tables_read.add(table) or read(own, table)
     )
-    shuffled, done = _shuffled_per_batch(store, start, journal)
+    work, done = _work_per_batch(store, start, journal)
+    shuffled = [batch.shuffled_rows for batch in work]
     assert 0 < max(shuffled[2:]) <= max(shuffled[:2])
     assert tables_read <= set(REGISTRY)
     assert [batch.stateOperators[-1].numRowsUpdated for batch in done[:9]] == [3] + [2] * 8
@@ -185,15 +244,20 @@ def test_the_feed_is_read_by_authority(spark, store):
     assert error_counts(store) == {Problem.INVALID_VERSION.number: 1}
 
 
-def test_items_wait_for_their_run_and_runs_for_their_items(spark, store):
+@pytest.mark.parametrize("patience", [0, 4])
+def test_items_wait_for_their_run_and_runs_for_their_items(spark, store, monkeypatch, patience):
     items = _recording(spark, ITEM_LOG, [(1, 10), (2, 20), (3, 99)], [], [(4, 10), (5, 30)])
-    runs = _recording(spark, VERSION_LOG, [(10, 1)], [(20, 1), (30, 1)])
-    for number, released in enumerate([[1], [1, 2], [1, 2, 4, 5]]):
+    runs = _recording(spark, VERSION_LOG, [(10, 1)], [(20, 1), (30, 1)], [(20, 1)])
+    start = partial(releases.stream_committed_items, store, runs=runs.stream, patience=patience)
+    runs.deliver(0)
+    _lose_the_acknowledgement(monkeypatch, start, items)
+    assert rows(store.read(releases.RELEASED_ITEMS), "item_id") == [(1,)]
+    for number, released in enumerate([[1, 2], [1, 2, 4, 5]], 1):
         items.deliver(number)
         runs.deliver(number)
-        extraction.stream_committed_items(store, items.stream, runs.stream).awaitTermination()
-        assert rows(store.read(extraction.RELEASED_ITEMS), "item_id") == [(n,) for n in released]
-    assert rows(store.read(extraction.WAITING_ITEMS), "item_id") == [(3,)]
+        start(items.stream).awaitTermination()
+        assert rows(store.read(releases.RELEASED_ITEMS), "item_id") == [(n,) for n in released]
+    assert rows(releases.unreleased_items(store), "item_id", "overdue") == [(3, patience == 0)]
 
 
 def test_releasing_items_shuffles_no_stored_runs_or_waiting_items(spark, store):
@@ -202,10 +266,22 @@ def test_releasing_items_shuffles_no_stored_runs_or_waiting_items(spark, store):
     # Each batch of items spans all run ids, and half of its items never get a run.
     item_batches = ([(n, n) for run in ids for n in (run, run + 1000)] for ids in run_ids[::-1])
     items = _recording(spark, ITEM_LOG, *item_batches)
-    shuffled, _ = _shuffled_per_batch(store, extraction.stream_committed_items, items, runs)
+    work, _ = _work_per_batch(store, releases.stream_committed_items, items, runs)
     rows_per_batch = 20 + 40
-    assert max(shuffled) <= rows_per_batch
-    assert rows(store.read(extraction.RELEASED_ITEMS), "item_id") == [(n,) for n in range(200)]
+    assert max(batch.shuffled_rows for batch in work) <= rows_per_batch
+    assert rows(store.read(releases.RELEASED_ITEMS), "item_id") == [(n,) for n in range(200)]
+    assert rows(releases.unreleased_items(store), "item_id") == [(n,) for n in range(1000, 1200)]
+
+
+def test_neither_old_runs_nor_the_items_of_crashed_ones_are_read_again(spark, store):
+    # Every other run has crashed.
+    run_ids = [range(first, first + 40) for first in range(0, 320, 40)]
+    runs = _recording(spark, VERSION_LOG, *([(run, 1) for run in ids[::2]] for ids in run_ids))
+    items = _recording(spark, ITEM_LOG, *([(run, run) for run in ids] for ids in run_ids))
+    work, _ = _work_per_batch(store, releases.stream_committed_items, items, runs, patience=2)
+    _assert_flat(work, settled_after=3, slack=10)
+    assert rows(store.read(releases.RELEASED_ITEMS), "item_id") == [(n,) for n in range(0, 320, 2)]
+    assert len(set(_commit_sizes(store)[-8:])) == 1
 
 
 def test_exports_that_arrive_together_are_merged_in_order(spark, store):
@@ -233,4 +309,4 @@ def test_a_live_table_compacts_without_changing(spark, store):
         expected[number % 2] = value
         table.update(store, frame(spark, table.ddl, [(number % 2, value)]))
         assert dict(rows(table.read(store))) == expected
-        assert len(store.segments(table.revisions)) <= 2
+        assert len(store.batches(table.revisions)) <= 2

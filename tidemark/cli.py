@@ -195,7 +195,7 @@ def _compact(store, table):
 @_command()
 def _unused(store):
     """List the folders that no table uses any more."""
-    for path in store.unused_segments():
+    for path in store.unused_folders():
         print(path)
 
 

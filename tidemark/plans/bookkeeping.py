@@ -70,11 +70,10 @@ def append_errors(store: Store, records: DataFrame) -> DataFrame:
         records = records.withColumns(stamp | {"logged_at": moment(caller.at or utc_now())})
     # The partition that a record comes from keeps a flood of equal ones from meeting in one task.
     spread = records.withColumn("origin", F.spark_partition_id())
-
-    def numbered(highest_id: int) -> DataFrame:
-        return assign_ids(spread, "error_id", highest_id, ["origin", "payload"]).drop("origin")
-
-    return store.append_numbered(ERRORS, "error_id", numbered)
+    with store.numbering:
+        highest_id = store.highest_id(ERRORS, "error_id")
+        numbered = assign_ids(spread, "error_id", highest_id, ["origin", "payload"])
+        return store.append(ERRORS, numbered.drop("origin"))
 
 
 def log_errors(store: Store, flagged: DataFrame, operator: str) -> DataFrame:

@@ -13,14 +13,22 @@ from tidemark.operators.tracking import catalog_by_name, locate, pending
 from tidemark.plans.bookkeeping import job, log_new_errors
 from tidemark.sources.scratch import materialize
 from tidemark.sources.store import Store
-from tidemark.sources.tables import AUTHORITIES, CATALOG, ENTITIES, JOURNAL, VERSION_LOG, Table
+from tidemark.sources.tables import (
+    AUTHORITIES,
+    CATALOG,
+    ENTITIES,
+    JOURNAL,
+    VERSION_LOG,
+    FolderColumn,
+    Table,
+)
 
 _BUCKETS = 8
 REPLAY_BATCHES = Table(
     "replay_batches",
     "authority_id bigint, entity_id bigint, row_key string, version bigint, operation string, "
     "level int, batch_no int",
-    folder=("authority_bucket", "int", f"pmod(authority_id, {_BUCKETS})"),
+    folders=(FolderColumn("authority_bucket", "int", f"pmod(authority_id, {_BUCKETS})"),),
     sorted_by=("authority_id", "batch_no"),
 )
 

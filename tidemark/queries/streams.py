@@ -31,7 +31,7 @@ from tidemark.sources.tables import (
     VERSION_LOG,
     Table,
 )
-from tidemark.streaming import extraction, feeds, snapshots
+from tidemark.streaming import extraction, feeds, releases, snapshots
 from tidemark.streaming.replay import Recording, by_day, replay, scattered
 
 UNORDERED_BATCHES = 3
@@ -177,8 +177,8 @@ def stream_committed_items(spark: SparkSession, folder: str) -> DataFrame:
     """Follow both logs, and hand on each item once its run row has arrived."""
     store = new_store(spark, folder)
     logs = (_record(spark, folder, table) for table in (ITEM_LOG, VERSION_LOG))
-    replay(partial(extraction.stream_committed_items, store), *logs)
-    return store.read(extraction.RELEASED_ITEMS).select(
+    replay(partial(releases.stream_committed_items, store), *logs)
+    return store.read(releases.RELEASED_ITEMS).select(
         "item_id", "run_id", "entity_id", "started", "row_key", "version", "operation"
     )
 

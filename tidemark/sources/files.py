@@ -9,6 +9,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -24,6 +25,14 @@ class Folder:
         """Make the folder and its parents."""
         self._files.mkdirs(self._hadoop_path(self.path))
 
+    def claim(self) -> bool:
+        """Reserve the folder for this caller; false if anyone has done so before."""
+        try:
+            self.publish_text("_claimed", "")
+        except FileExistsError:
+            return False
+        return True
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of that name."""
         return self._files.exists(self._entry(name))

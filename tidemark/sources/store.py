@@ -1,31 +1,28 @@
 """A folder of Parquet tables whose writes become visible together.
 
-Spark writes every DataFrame to a new *segment* folder. A small numbered JSON file under
-``commits/`` lists the segments that make up each table, and publishing the next such file is the
-only step that readers can see. Nothing is overwritten or removed, so a job that stops halfway
-leaves the earlier state intact and a DataFrame that is being read stays valid.
+Every table is partitioned by ``BATCH``, the number of the write that added a row. A small commit
+file says up to which number each table is complete, and publishing the next such file is the only
+step that readers can see. Nothing is overwritten or removed, so a job that stops halfway leaves the
+earlier state intact and a DataFrame that is being read stays valid.
 """
 
-import copy
 import json
 import threading
-import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Container, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import count, groupby
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidemark.errors import ConcurrentWriteError
 from tidemark.sources.files import Folder
-from tidemark.sources.tables import Table
+from tidemark.sources.tables import BATCH, Table
 
-SEGMENT = "store_segment"
-_ADOPTED = "adopted"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# The batch that stands for input files, which are read where they are.
+ADOPTED = 0
 
 
 @dataclass(frozen=True)
@@ -45,32 +42,35 @@ class Store:
         self.caller = caller
         self.root = str(root).rstrip("/")
         self.in_transaction = False
+        # Held by a thread from reading a highest id until it has appended the rows above it.
+        self.numbering = threading.Lock()
         self._commits = Folder(spark, f"{self.root}/commits")
-        self._lock = threading.Lock()
-        self._numbering = threading.Lock()
-        self._number = 0
-        self._state = {"adopted": {}, "segments": {}, "highest": {}, "positions": {}}
-        if published := self._commits.names():
-            self._load(int(published[-1].removesuffix(".json")))
+        self._number, self._state = 0, {}
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish the writes of the block together, or none of them if it raises.
-
-        Reads in the block see its own writes. A nested block joins the outer one.
-        """
-        outermost = not self.in_transaction
-        before = self._current()
-        self.in_transaction = True
+        """Publish the writes of the outermost such block together, or none of them if it raises."""
+        if self.in_transaction:
+            yield
+            return
+        committed = self._current()
+        self._state, self.in_transaction = dict(committed), True
         try:
             yield
-            if outermost and self._state != before:
+            if self._state != committed:
                 self._publish()
-        except BaseException:
-            self._state = before
-            raise
+            committed = self._state
         finally:
-            self.in_transaction = not outermost
+            self._state, self.in_transaction = committed, False
+
+    def position(self, name: str, default=None):
+        """How far a job has come: the value last given to ``set_position``."""
+        return self._current().get(name, default)
+
+    def set_position(self, name: str, value) -> None:
+        """Record a job's progress, in the same commit as the rows that it stands for."""
+        with self.transaction():
+            self._state[name] = value
 
     def adopt(self, folder: str, *tables: Table) -> None:
         """Start tables that the store lacks from an input folder, without copying their rows."""
@@ -80,38 +80,31 @@ class Store:
 
     def adopt_files(self, path: str, table: Table) -> None:
         """Start a table that the store lacks from the Parquet files at ``path``."""
-        with self._editing() as state:
-            if table.name not in state["segments"]:
-                state["segments"][table.name] = []
-                state["adopted"][table.name] = Folder(self.spark, path).full_path()
-                state["highest"].pop(table.name, None)
+        if "batches" not in self._entry(table.name):
+            self._record(table, [ADOPTED], input=Folder(self.spark, path).full_path(), highest={})
+
+    def batches(self, table: Table) -> list[int]:
+        """The rising numbers of the table's batches. None ever gains a row or is used again."""
+        return _numbers(self._entry(table.name))
 
     def is_blank(self, table: Table) -> bool:
         """Whether the table has no files at all. This runs no Spark job."""
-        return not self.segments(table)
-
-    def segments(self, table: Table) -> list[str]:
-        """The names of the table's writes and of its adopted input. None ever gains a row."""
-        state = self._current()
-        written = (place.split("/")[0] for place in state["segments"].get(table.name, []))
-        return [_ADOPTED] * (table.name in state["adopted"]) + list(dict.fromkeys(written))
+        return not self.batches(table)
 
     def read(self, table: Table) -> DataFrame:
-        """The table's current rows, with its partition column; none if it was never written."""
-        return self.read_with_segments(table).drop(SEGMENT)
-
-    def read_with_segments(self, table: Table) -> DataFrame:
-        """Like ``read``, with each row's ``SEGMENT``. Filters on it skip whole segments."""
-        state = self._current()
-        segments, adopted = state["segments"].get(table.name), state["adopted"].get(table.name)
-        if segments and not adopted:
-            return self._read_segments(table, segments, table.schema)
-        reader = self.spark.read.schema(table.ddl)
-        rows = reader.parquet(adopted) if adopted else table.no_rows(self.spark)
-        rows = table.with_folder(rows.select(*table.schema.names, F.lit(_ADOPTED).alias(SEGMENT)))
-        if segments:
-            rows = rows.unionByName(self._read_segments(table, segments, table.schema))
-        return rows
+        """The table's current rows, with its folder columns; none if it was never written."""
+        return self.read_batches(table).drop(BATCH)
+
+    def read_batches(self, table: Table, wanted: Container[int] | None = None) -> DataFrame:
+        """Like ``read``, with each row's ``BATCH``. Unwanted batches are not even listed."""
+        entry = self._entry(table.name)
+        numbers = [number for number in _numbers(entry) if wanted is None or number in wanted]
+        places = self._places(table.name, numbers, entry.get("dropped", []))
+        rows = table.scan(self._folder(table.name), places)
+        if ADOPTED not in numbers:
+            return rows
+        adopted = table.with_folders(self.spark.read.schema(table.ddl).parquet(entry["input"]))
+        return adopted.withColumn(BATCH, F.lit(ADOPTED)).unionByName(rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as stored.
@@ -119,24 +112,17 @@ class Store:
         Declared columns that ``rows`` lack are null. Other columns describe this write only: they
         come back in the result, but are no part of the table.
         """
-        rows = table.conform(rows)
-        segment = f"s{uuid.uuid4().hex}"
+        rows, ids = table.conform(rows), Observation()
         with self.transaction():
-            self._look_up_ids(table)
-            written_ids = self._write(table, rows, segment)
-            with self._editing() as state:
-                state["segments"].setdefault(table.name, []).append(segment)
-                for column, value in written_ids.items():
-                    highest = state["highest"][table.name]
-                    highest[column] = max(highest[column], value)
-        return self._read_segments(table, [segment], rows.schema).drop(SEGMENT)
-
-    def append_numbered(
-        self, table: Table, column: str, number: Callable[[int], DataFrame]
-    ) -> DataFrame:
-        """Append ``number(highest id so far)``. Threads that do so take turns."""
-        with self._numbering:
-            return self.append(table, number(self.highest_id(table, column)))
+            highest = {column: self.highest_id(table, column) for column in table.id_columns}
+            # Numbers that a failed job or another writer has taken are passed over.
+            unused = count(self._entry(table.name).get("written", ADOPTED) + 1)
+            number = next(one for one in unused if self._folder(table.name, one).claim())
+            observed = rows.observe(ids, *_highest_ids(table)) if highest else rows
+            table.write(observed, self._folder(table.name, number))
+            highest = {column: max(value, ids.get[column]) for column, value in highest.items()}
+            self._record(table, [*self.batches(table), number], written=number, highest=highest)
+        return table.scan(self._folder(table.name), [number], rows.schema).drop(BATCH)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from the table itself, its whole content."""
@@ -147,120 +133,71 @@ class Store:
     def rewrite(
         self, table: Table, places: Collection[str], change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the rows of some segments, or of folders from ``place_of``, by their ``change``.
-
-        It sees only those rows, so the other files are neither read nor written.
-        """
-        if not places:
+        """Replace the rows in folders from ``Table.place`` by their ``change``; read no others."""
+        if not (touched := {int(place.split("/")[0]) for place in places}):
             return
-        chosen = F.col(SEGMENT).isin(*places) | place_of(table).isin(*places)
-        in_parts = {place.split("/")[0] for place in places if "/" in place}
         with self.transaction():
-            self.append(table, change(self.read_with_segments(table).where(chosen).drop(SEGMENT)))
-            with self._editing() as state:
-                state["segments"][table.name] = [
-                    place
-                    for old in state["segments"][table.name]
-                    for place in (self._places_in(table.name, old) if old in in_parts else [old])
-                    if place not in places and place.split("/")[0] not in places
-                ]
-                if _ADOPTED in places:
-                    del state["adopted"][table.name]
+            chosen = self.read_batches(table, touched).where(table.place().isin(*places))
+            self.append(table, change(chosen.drop(BATCH)))
+            dropped = [*self._entry(table.name).get("dropped", []), *places]
+            emptied = {n for n in touched if not self._places(table.name, [n], dropped)}
+            dropped = [place for place in dropped if int(place.split("/")[0]) not in emptied]
+            self._record(table, sorted({*self.batches(table)} - emptied), dropped=dropped)
 
     def clear(self, table: Table, restart_ids: bool = False) -> None:
         """Empty a table. It keeps its schema, and by default its ids are not given out again."""
-        with self.transaction():
-            self._look_up_ids(table)
-            with self._editing() as state:
-                state["segments"][table.name] = []
-                state["adopted"].pop(table.name, None)
-                if restart_ids:
-                    state["highest"].pop(table.name, None)
+        kept = () if restart_ids else table.id_columns
+        highest = {column: self.highest_id(table, column) for column in kept}
+        self._record(table, [], dropped=[], highest=highest)
 
     def highest_id(self, table: Table, column: str) -> int:
-        """The highest value that an id column has ever held; at least 0."""
-        self._look_up_ids(table)
-        return self._state["highest"][table.name][column]
-
-    def position(self, name: str, default=None):
-        """How far a job has come: the value last given to ``set_position``."""
-        return self._current()["positions"].get(name, default)
-
-    def set_position(self, name: str, value) -> None:
-        """Record a job's progress, in the same commit as the rows that it stands for."""
-        with self._editing() as state:
-            state["positions"][name] = value
+        """The highest value that an id column has ever held; at least 0. Only input is searched."""
+        if not self._entry(table.name).get("highest") and (numbers := self.batches(table)):
+            found = self.read(table).agg(*_highest_ids(table)).first()
+            self._record(table, numbers, highest=found.asDict())
+        return self._entry(table.name).get("highest", {}).get(column, 0)
 
-    def unused_segments(self) -> list[str]:
+    def unused_folders(self) -> Iterator[str]:
         """Folders that no table uses any more. They may be removed while no job is running."""
-        unused = []
         for name in Folder(self.spark, f"{self.root}/tables").names():
-            used = set(self._current()["segments"].get(name, []))
-            in_parts = {place.split("/")[0] for place in used if "/" in place}
-            for entry in Folder(self.spark, self._table_path(name)).names():
-                segment = entry.removeprefix(f"{SEGMENT}=")
-                places = self._places_in(name, segment) if segment in in_parts else [segment]
-                unused += [self._segment_path(name, place) for place in places if place not in used]
-        return unused
-
-    def _table_path(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
-
-    def _segment_path(self, name: str, segment: str) -> str:
-        return f"{self._table_path(name)}/{SEGMENT}={segment}"
-
-    def _places_in(self, name: str, segment: str) -> list[str]:
-        folders = Folder(self.spark, self._segment_path(name, segment)).names()
-        return [f"{segment}/{folder}" for folder in folders]
-
-    def _write(self, table: Table, rows: DataFrame, segment: str) -> dict[str, int]:
-        """Write a segment, and return the highest ids in it."""
-        rows, folders = table.with_folder(rows), table.folder_schema.names
-        if table.sorted_by:
-            rows = rows.sortWithinPartitions(*folders, *table.sorted_by)
-        written = Observation()
-        if table.id_columns:
-            rows = rows.observe(written, *_highest_ids(table))
-        rows.write.partitionBy(*folders).parquet(self._segment_path(table.name, segment))
-        return written.get if table.id_columns else {}
-
-    def _read_segments(self, table: Table, segments: list[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(
-            StructType([*schema, *table.folder_schema]).add(SEGMENT, "string")
-        )
-        paths = (self._segment_path(table.name, segment) for segment in segments)
-        return reader.option("basePath", self._table_path(table.name)).parquet(*paths)
-
-    def _look_up_ids(self, table: Table) -> None:
-        """Only an adopted table is searched for its highest ids, once; writes keep them current."""
-        if table.id_columns and table.name not in self._current()["highest"]:
-            found = dict.fromkeys(table.id_columns, 0)
-            if not self.is_blank(table):
-                found = self.read(table).agg(*_highest_ids(table)).first().asDict()
-            with self._editing() as state:
-                state["highest"].setdefault(table.name, found)
-
-    @contextmanager
-    def _editing(self) -> Iterator[dict]:
-        """A copy of the state that replaces it afterwards, so that a rollback needs no undoing."""
-        with self.transaction(), self._lock:
-            state = copy.deepcopy(self._state)
-            yield state
-            self._state = state
+            entry = self._entry(name)
+            present = {int(one.removeprefix(f"{BATCH}=")) for one in self._folder(name).names()}
+            for place in [*sorted(present - {*_numbers(entry)}), *entry.get("dropped", [])]:
+                if (folder := self._folder(name, place)).has("."):
+                    yield folder.path
+
+    def _folder(self, name: str, place: int | str | None = None) -> Folder:
+        path = f"{self.root}/tables/{name}"
+        return Folder(self.spark, f"{path}/{BATCH}={place}" if place else path)
+
+    def _entry(self, name: str) -> dict:
+        return self.position(f"table/{name}", {})
+
+    def _record(self, table: Table, numbers: list[int], **facts) -> None:
+        """Consecutive numbers are kept as one range, so appending never enlarges a commit."""
+        runs = (list(run) for _, run in groupby(enumerate(numbers), lambda one: one[1] - one[0]))
+        facts["batches"] = [[run[0][1], run[-1][1]] for run in runs]
+        self.set_position(f"table/{table.name}", self._entry(table.name) | facts)
+
+    def _places(self, name: str, numbers: list[int], dropped: list[str]) -> list[str]:
+        """The written ones of these batches: whole, or else their folders that are not dropped."""
+        in_parts, places = {place.split("/")[0] for place in dropped if "/" in place}, []
+        for batch in (str(number) for number in numbers if number != ADOPTED):
+            parts = self._folder(name, batch).names() if batch in in_parts else [""]
+            places += [f"{batch}/{part}".rstrip("/") for part in parts]
+        return [place for place in places if place not in dropped]
 
     def _current(self) -> dict:
-        if not self.in_transaction:
-            latest = self._number
-            while self._commits.has(_commit_name(latest + 1)):
-                latest += 1
-            if latest > self._number:
-                self._load(latest)
+        """The latest commit, which doubling steps find without listing the earlier ones."""
+        latest, step = self._number, int(not self.in_transaction)
+        while step:
+            found = self._commits.has(_commit_name(latest + step))
+            latest, step = (latest + step, 2 * step) if found else (latest, step // 2)
+        if latest > self._number:
+            self._state = json.loads(self._commits.read_text(_commit_name(latest)))
+            self._number = latest
         return self._state
 
-    def _load(self, number: int) -> None:
-        self._state = json.loads(self._commits.read_text(_commit_name(number)))
-        self._number = number
-
     def _publish(self) -> None:
         try:
             self._commits.publish_text(_commit_name(self._number + 1), json.dumps(self._state))
@@ -269,20 +206,15 @@ class Store:
         self._number += 1
 
 
-def place_of(table: Table) -> Column:
-    """The smallest part of a table that holds a row of ``read_with_segments``: its folder."""
-    if not table.folder:
-        return F.col(SEGMENT).alias("place")
-    value = F.coalesce(F.col(table.folder[0]).cast("string"), F.lit(_NULL_FOLDER))
-    folder = F.concat(SEGMENT, F.lit(f"/{table.folder[0]}="), value)
-    return F.when(F.col(SEGMENT) == _ADOPTED, _ADOPTED).otherwise(folder).alias("place")
-
-
 def places_of(rows: DataFrame) -> set[str]:
-    """The distinct values in a column made by ``place_of``."""
+    """The distinct values in a column made by ``Table.place``."""
     return {row.place for row in rows.select("place").distinct().collect()}
 
 
+def _numbers(entry: dict) -> list[int]:
+    return [n for first, last in entry.get("batches", []) for n in range(first, last + 1)]
+
+
 def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
 

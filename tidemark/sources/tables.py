@@ -1,27 +1,43 @@
 """The declared tables: the registry, the journal, the logs and the inputs that feed them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.sources.files import Folder
+
+BATCH = "store_batch"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+class FolderColumn(NamedTuple):
+    """A column that is derived by an SQL expression, and by which files are partitioned."""
+
+    name: str
+    data_type: str
+    expression: str
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name and columns, and how a store lays it out.
+    """A table's name and columns, and how its files are laid out.
 
-    ``id_columns`` hold ids that must never be given out twice. ``folder`` is the name, the type and
-    the SQL expression of a derived column by which the files are partitioned. ``sorted_by`` orders
-    the rows within each file, so that filters on these columns skip row groups.
+    ``id_columns`` hold ids that must never be given out twice. ``sorted_by`` orders the rows within
+    each file, so that filters on these columns skip row groups. ``looked_up_by`` does so for a
+    column in which single values are searched, and also gives it a Bloom filter.
     """
 
     name: str
     ddl: str
     id_columns: tuple[str, ...] = ()
-    folder: tuple[str, str, str] | None = None
+    folders: tuple[FolderColumn, ...] = ()
     sorted_by: tuple[str, ...] = ()
+    looked_up_by: str | None = None
 
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> "Table":
@@ -33,24 +49,56 @@ class Table:
         """The columns as a Spark schema."""
         return StructType.fromDDL(self.ddl)
 
-    @cached_property
-    def folder_schema(self) -> StructType:
-        """The partition column, if any, as a Spark schema."""
-        return StructType.fromDDL(" ".join(self.folder[:2])) if self.folder else StructType()
+    @property
+    def folder_names(self) -> list[str]:
+        """The names of the folder columns."""
+        return [column.name for column in self.folders]
 
-    def with_folder(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column, if the table has one."""
-        if not self.folder:
-            return rows
-        name, data_type, expression = self.folder
-        return rows.withColumn(name, F.expr(expression).cast(data_type))
+    @property
+    def order(self) -> list[str]:
+        """The columns by which the rows are arranged, those of the folders first."""
+        return [name for name in (*self.folder_names, self.looked_up_by, *self.sorted_by) if name]
+
+    def with_folders(self, rows: DataFrame) -> DataFrame:
+        """Add the folder columns."""
+        derived = {name: F.expr(f"CAST({value} AS {kind})") for name, kind, value in self.folders}
+        return rows.withColumns(derived) if derived else rows
+
+    def place(self) -> Column:
+        """The part of the table that is rewritten as one: a batch, or one of its outer folders."""
+        parts = [F.col(BATCH).cast("string")]
+        for name in self.folder_names[:1]:
+            parts += [F.lit(f"/{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_FOLDER))]
+        return F.concat(*parts).alias("place")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns, null where ``rows`` lack them, followed by their other columns."""
-        own = {*self.schema.names, *self.folder_schema.names}
+        own = {*self.schema.names, *self.folder_names}
         others = [field for field in rows.schema.toNullable() if field.name not in own]
         return rows.to(StructType([*self.schema, *others]))
 
+    def write(self, rows: DataFrame, folder: Folder) -> None:
+        """Add rows to a folder as files in the table's layout."""
+        if self.order:
+            rows = self.with_folders(rows).sortWithinPartitions(*self.order)
+        # A store's commit says when a folder is complete, so Spark's own marker is not needed.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        if self.looked_up_by:
+            writer.option(f"parquet.bloom.filter.enabled#{self.looked_up_by}", True)
+            writer.option("parquet.bloom.filter.adaptive.enabled", True)
+        writer.parquet(folder.path, "append", self.folder_names)
+
+    def scan(
+        self, folder: Folder, places: Sequence[int | str], schema: StructType | None = None
+    ) -> DataFrame:
+        """The rows in some places of a stored table, with the folder columns and ``BATCH``."""
+        derived = (f"{name} {data_type}" for name, data_type, _ in self.folders)
+        ddl = ", ".join([schema.toDDL() if schema else self.ddl, *derived, f"{BATCH} bigint"])
+        if not places:
+            return Table(self.name, ddl).no_rows(folder.spark)
+        reader = folder.spark.read.schema(ddl).option("basePath", folder.path)
+        return reader.parquet(*(f"{folder.path}/{BATCH}={place}" for place in places))
+
     def no_rows(self, spark: SparkSession) -> DataFrame:
         """The empty table. The optimizer sees that it is empty, so joins with it cost nothing."""
         return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{self.ddl}>>)) LIMIT 0")
@@ -102,7 +150,7 @@ JOURNAL = Table(
     "change_journal",
     "entity_id bigint, row_key string, version bigint, operation string, context binary, "
     "commit_ts timestamp_ntz, landed_ts timestamp_ntz",
-    folder=("commit_date", "date", "commit_ts"),
+    folders=(FolderColumn("commit_date", "date", "commit_ts"),),
     sorted_by=("entity_id", "version"),
 )
 SNAPSHOTS = Table(

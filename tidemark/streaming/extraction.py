@@ -1,4 +1,7 @@
-"""Streams that write the extraction logs, and the stream that hands their items to consumers."""
+"""Streams that write the extraction logs, from the raw journal or from XML replies.
+
+Neither reads back what it has logged, so a batch costs the same however long the logs have grown.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,23 +12,19 @@ from tidemark.operators.changes import net_changes, valid_rows
 from tidemark.operators.numbering import number_groups
 from tidemark.operators.quarantine import CHANGE_RULES, with_error_number
 from tidemark.operators.skew import join_lookup
-from tidemark.operators.tracking import only
 from tidemark.plans.bookkeeping import highest_run_id, log_errors, log_runs
-from tidemark.plans.loading import ENVELOPE_LOG, ingest_envelopes
+from tidemark.plans.loading import ENVELOPE_LOG, log_envelopes, unseen_envelopes
 from tidemark.session import in_parallel
-from tidemark.sources.store import SEGMENT, Store, place_of, places_of
-from tidemark.sources.tables import ENTITIES, ITEM_LOG, VERSION_LOG, Table
-from tidemark.streaming.runner import keep_compact, read_once, start_stream
+from tidemark.sources.store import Store
+from tidemark.sources.tables import ENTITIES, VERSION_LOG, Table
+from tidemark.streaming.runner import read_once, start_stream
 
 # The marks from which the last batch started, and the id that it reserved for each entity's run.
 BATCH_STARTS = Table("batch_starts", "entity_id bigint, mark bigint, active boolean, run_id bigint")
-_MARKED_SEGMENTS = "marked_segments"
-
-ARRIVED_RUNS = Table(
-    "arrived_runs", "run_id bigint, entity_id bigint, started timestamp_ntz", sorted_by=("run_id",)
-)
-WAITING_ITEMS = Table("waiting_items", ITEM_LOG.ddl, sorted_by=("run_id",))
-RELEASED_ITEMS = Table("released_items", f"{ITEM_LOG.ddl}, entity_id bigint, started timestamp_ntz")
+# The last batch of the version log that those marks take in.
+_MARKED_BATCH = "marked_batch"
+# The first and the last of the batches that the stream has added to the envelope log in a row.
+_STREAMED_BATCHES = "streamed_envelope_batches"
 
 
 def stream_extract(store: Store, journal: DataFrame, trigger: dict | None = None) -> StreamingQuery:
@@ -39,27 +38,22 @@ def stream_extract(store: Store, journal: DataFrame, trigger: dict | None = None
 def stream_envelopes(
     store: Store, replies: DataFrame, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Load XML replies into the logs as they arrive. A reply that comes twice is loaded once."""
-    return start_stream(store, "stream_envelopes", replies, _ingest_batch, trigger)
-
-
-def stream_committed_items(
-    store: Store, items: DataFrame, runs: DataFrame, trigger: dict | None = None
-) -> StreamingQuery:
-    """Append each item to ``RELEASED_ITEMS`` as soon as both it and its run row have arrived.
+    """Load XML replies into the logs as they arrive. A reply that comes twice is loaded once.
 
-    The two may be any time apart, so a stream-stream join would have to hold every item for ever,
-    and all items of a run in one partition. Here only the items that still wait are kept.
+    Spark's state store knows the ids that the stream has seen, in whatever order they came. The
+    envelope log is searched only where other jobs have written it, as in a backfill.
     """
-    arrivals = items.select(F.struct(*ITEM_LOG.schema.names).alias("item")).unionByName(
-        runs.select(F.struct(*ARRIVED_RUNS.schema.names).alias("run")), allowMissingColumns=True
-    )
-    return start_stream(store, "stream_committed_items", arrivals, _release_batch, trigger)
+    first_arrivals = replies.dropDuplicates(["envelope_id"])
+    return start_stream(store, "stream_envelopes", first_arrivals, _ingest_batch, trigger)
 
 
 def _ingest_batch(store: Store, batch: DataFrame) -> None:
-    keep_compact(store, ENVELOPE_LOG)
-    ingest_envelopes(store, batch)
+    logged, (first, last) = store.batches(ENVELOPE_LOG), store.position(_STREAMED_BATCHES, (0, -1))
+    by_others = {number for number in logged if not first <= number <= last}
+    with read_once(batch):
+        log_envelopes(store, unseen_envelopes(store, batch, by_others))
+    added = store.batches(ENVELOPE_LOG)[-1]
+    store.set_position(_STREAMED_BATCHES, [first if logged[-1:] == [last] else added, added])
 
 
 def _extract_batch(store: Store, batch: DataFrame) -> None:
@@ -82,13 +76,14 @@ def _extract_batch(store: Store, batch: DataFrame) -> None:
 def _start_batch(store: Store) -> DataFrame:
     """Bring ``BATCH_STARTS`` up to date from the runs that were logged since it was written.
 
-    Only if another job has rewritten the version log in between is all of it read again.
+    Only if another job has replaced the version log in between is all of it read again.
     """
-    marked = store.position(_MARKED_SEGMENTS, [])
-    logged = store.read_with_segments(VERSION_LOG)
-    if set(marked) <= set(store.segments(VERSION_LOG)):
-        recent = logged.where(~F.col(SEGMENT).isin(marked)).select("entity_id", "version")
-        logged = recent.union(store.read(BATCH_STARTS).select("entity_id", "mark"))
+    marked, batches = store.position(_MARKED_BATCH, -1), store.batches(VERSION_LOG)
+    latest = max(batches, default=marked)
+    logged = store.read_batches(VERSION_LOG, range(marked + 1, latest + 1))
+    logged = logged.select("entity_id", "version")
+    if marked in batches:
+        logged = logged.union(store.read(BATCH_STARTS).select("entity_id", "mark"))
     flags = store.read(ENTITIES).select("entity_id", "active")
     per_entity = (
         logged.unionByName(flags, allowMissingColumns=True)
@@ -96,38 +91,5 @@ def _start_batch(store: Store) -> DataFrame:
         .agg(F.expr("coalesce(max(version), 0) AS mark"), F.bool_or("active").alias("active"))
     )
     numbered = number_groups(per_entity, "run_id", highest_run_id(store), ["entity_id"])
-    starts = store.replace(BATCH_STARTS, numbered)
-    keep_compact(store, VERSION_LOG)
-    store.set_position(_MARKED_SEGMENTS, store.segments(VERSION_LOG))
-    return starts
-
-
-def _release_batch(store: Store, batch: DataFrame) -> None:
-    """Stored runs and waiting items are only searched for the run ids that the batch brings."""
-    for table in (ARRIVED_RUNS, WAITING_ITEMS):
-        keep_compact(store, table)
-    new_runs = batch.where("run IS NOT NULL").select("run.*")
-    new_items = batch.where("item IS NOT NULL").select("item.*")
-    bounds = batch.agg(*(end(f"{kind}.run_id") for kind in batch.columns for end in (F.min, F.max)))
-    first_item, last_item, first_run, last_run = bounds.first()
-
-    earlier = store.read(ARRIVED_RUNS).where(F.col("run_id").between(first_item, last_item))
-    runs = new_runs.unionByName(only(earlier, "run_id", new_items))
-    waiting = store.read_with_segments(WAITING_ITEMS).where(
-        F.col("run_id").between(first_run, last_run)
-    )
-    waiting = waiting.select(*new_items.columns, place_of(WAITING_ITEMS))
-    freed = store.append(RELEASED_ITEMS, join_lookup(waiting, new_runs, "run_id"))
-    store.rewrite(
-        WAITING_ITEMS,
-        places_of(freed),
-        lambda items: join_lookup(items, new_runs.select("run_id"), "run_id", "left_anti"),
-    )
-    with read_once(join_lookup(new_items, runs, "run_id", "left")) as matched:
-        unmatched = matched.where("entity_id IS NULL").select(*new_items.columns)
-        in_parallel(
-            store.spark,
-            lambda: store.append(ARRIVED_RUNS, new_runs),
-            lambda: store.append(RELEASED_ITEMS, matched.where("entity_id IS NOT NULL")),
-            lambda: store.append(WAITING_ITEMS, unmatched),
-        )
+    store.set_position(_MARKED_BATCH, latest)
+    return store.replace(BATCH_STARTS, numbered)

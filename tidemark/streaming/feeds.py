@@ -23,16 +23,16 @@ from tidemark.operators.tracking import filter_tracked
 from tidemark.plans.bookkeeping import log_errors
 from tidemark.session import in_parallel
 from tidemark.sources.store import Store
-from tidemark.sources.tables import AUTHORITIES, CATALOG, ENTITIES, JOURNAL, Table
+from tidemark.sources.tables import AUTHORITIES, CATALOG, ENTITIES, JOURNAL, FolderColumn, Table
 from tidemark.streaming.live_tables import LiveTable
-from tidemark.streaming.runner import keep_compact, read_once, start_stream
+from tidemark.streaming.runner import read_once, start_stream
 
 # A folder per authority would mean ever more small files; a fixed number of buckets does not.
 FEED_BUCKETS = 8
 TRACKED_FEED = Table(
     "tracked_feed",
     f"authority_id bigint, {JOURNAL.ddl}",
-    folder=("authority_bucket", "int", f"pmod(authority_id, {FEED_BUCKETS})"),
+    folders=(FolderColumn("authority_bucket", "int", f"pmod(authority_id, {FEED_BUCKETS})"),),
     sorted_by=("authority_id", "version"),
 )
 
@@ -103,7 +103,6 @@ def stream_late_changes(
 
 
 def _route_batch(store: Store, batch: DataFrame) -> None:
-    keep_compact(store, TRACKED_FEED)
     registry = (store.read(table) for table in (ENTITIES, AUTHORITIES, CATALOG))
     with read_once(batch):
         log_errors(store, with_error_number(batch, CHANGE_RULES), "stream_tracked_feed")

@@ -31,7 +31,7 @@ class LiveTable:
     def read(self, store: Store) -> DataFrame:
         """The current row of every key. Filters on key columns reach the files."""
         stored = store.read(self.revisions)
-        if len(store.segments(self.revisions)) <= 1:
+        if len(store.batches(self.revisions)) <= 1:
             return stored.drop("revision")
         values = [name for name in stored.columns if name not in (*self.keys, "revision")]
         return stored.groupBy(*self.keys).agg(
@@ -41,7 +41,7 @@ class LiveTable:
     def update(self, store: Store, rows: DataFrame) -> None:
         """Make ``rows`` the current rows of their keys."""
         with store.transaction():
-            revision = len(store.segments(self.revisions))
+            revision = len(store.batches(self.revisions))
             store.append(self.revisions, rows.withColumn("revision", F.lit(revision).cast("long")))
             if revision >= self.compact_every:
                 store.replace(self.revisions, self.read(store).selectExpr("*", "0L AS revision"))

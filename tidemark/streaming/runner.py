@@ -8,13 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.errors import TidemarkError
 from tidemark.plans.bookkeeping import all_or_nothing
-from tidemark.plans.cleanup import merge_segments
 from tidemark.sources.store import Store
 from tidemark.sources.tables import Table
 
-# So many segments of about the same size are left unmerged.
-MAX_SEGMENTS = 30
-
 BatchJob = Callable[[Store, DataFrame], object]
 
 
@@ -34,9 +30,10 @@ def start_stream(
 ) -> StreamingQuery:
     """Start a stream that calls ``apply(store, batch)``, or resume it from its checkpoint.
 
-    A batch's writes and its number are published in one commit. If Spark repeats the batch after a
-    failure, the number shows that it was applied. ``trigger`` holds the arguments of Spark's
-    ``trigger``; by default the stream takes what has arrived and stops.
+    Each write of a batch is a numbered partition of its table, and all are published in one commit
+    together with the batch's own number. If Spark repeats the batch after a failure, the number
+    shows that it was applied. ``trigger`` holds the arguments of Spark's ``trigger``; by default
+    the stream takes what has arrived and stops.
     """
     own_handle = Store(store.spark, store.root)
 
@@ -53,20 +50,6 @@ def start_stream(
     )
 
 
-def keep_compact(store: Store, table: Table) -> None:
-    """Merge the segments that batches append, and in turn the results of such merges.
-
-    Segments thus stay few, while a row is rewritten only once for each thirtyfold growth.
-    """
-    position = f"merges/{table.name}"
-    merges = {name: store.position(position, {}).get(name, 0) for name in store.segments(table)}
-    for level in sorted(set(merges.values())):
-        if len(peers := [name for name in merges if merges[name] == level]) > MAX_SEGMENTS:
-            merge_segments(store, table, peers)
-            merges = {name: merges.get(name, level + 1) for name in store.segments(table)}
-            store.set_position(position, merges)
-
-
 @contextmanager
 def read_once(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch cached while several writes use it."""
