@@ -24,6 +24,13 @@ def spark():
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # Without its native library, Hadoop starts a process for every file and checksum file.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing."
+                "FileSystemBasedCheckpointFileManager"
+            ),
         }
     )
     session.sparkContext.setLogLevel("OFF")
@@ -66,6 +73,14 @@ def as_if_large(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def unmerged_partitions(spark):
+    """Keep the partitions of a shuffle apart, however small they are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(params=["small", "large"])
 def either_size(request):
     """Run a test on the ordinary paths and on those for large data."""

@@ -31,6 +31,7 @@ def test_one_table_is_picked_out_in_the_scan(plan):
         ("decode_row_keys", 0),
         ("net_changes_between", 1),
         ("key_lifetimes", 1),
+        ("key_audit_trails", 1),
         ("commit_summaries", 1),
         ("approx_key_profile", 1),
     ],

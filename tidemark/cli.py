@@ -211,6 +211,18 @@ def _export_manifests(store, folder):
     return publishing.export_manifests(store, folder).drop("body")
 
 
+@_command("folder")
+def _export_manifest_files(store, folder):
+    """Write each source's registered keys as one XML document in ordered text files."""
+    return publishing.export_manifest_files(store, folder).drop("text")
+
+
+@_command("folder")
+def _export_audit_report(store, folder):
+    """Write what was reported for each key as ordered JSON lines."""
+    return publishing.export_audit_report(store, folder)
+
+
 @_command("path", "--as-of")
 def _reseed_stale(store, path, as_of):
     """Restart all stale tables from a Parquet table of key exports."""

@@ -44,8 +44,7 @@ def ordered_list(
 ) -> DataFrame:
     """One row per group, with each of ``lists`` joined into a text, and further ``measures``.
 
-    A list is a single value, so one task builds it. Where groups can be very long, call this twice:
-    for stretches of each group, and then for the finished stretches.
+    A list is a single value, so one task builds it. For long groups, see ``ordered_parts``.
     """
     joined = (
         F.array_join(ordered_values(value, *order_by), separator).alias(name)

@@ -1,17 +1,22 @@
-"""Results for other systems: XML documents, daily key sketches and the run-duration model."""
+"""Results for other systems: XML documents, audit reports, key sketches and the duration model."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import moment, utc_now
+from tidemark.functions.times import JSON_MICROSECONDS, moment, utc_now
+from tidemark.functions.xml import element
+from tidemark.operators.changes import KEY
 from tidemark.operators.envelopes import CHANGES_PER_ENVELOPE, encode_envelopes
-from tidemark.operators.manifests import encode_manifests
+from tidemark.operators.manifests import ROOT, encode_manifests, manifest_parts, parse_manifests
+from tidemark.operators.parts import PART_BYTES
 from tidemark.operators.tracking import pending
-from tidemark.plans.bookkeeping import job
+from tidemark.plans.bookkeeping import committed_items, job
 from tidemark.reports.durations import fit_duration_model, score_durations
 from tidemark.reports.estimates import daily_key_sketches
+from tidemark.reports.trails import audit_trail_parts
+from tidemark.sources.ordered_text import write_ordered_lines
 from tidemark.sources.scratch import materialize
 from tidemark.sources.store import Store
 from tidemark.sources.tables import ENTITIES, ENTITY_KEYS, JOURNAL, VERSION_LOG, Table
@@ -21,6 +26,11 @@ KEY_SKETCHES = Table(
 )
 DURATION_MODEL = Table("duration_model", "intercept double, slope double, training_runs bigint")
 
+_TRAIL_LINE = (
+    "entity_id bigint, row_key string, part_no bigint, start bigint, entries bigint, "
+    "first_reported timestamp_ntz, text string"
+)
+
 
 def export_envelopes(
     store: Store,
@@ -41,6 +51,50 @@ def export_manifests(store: Store, folder: str) -> DataFrame:
     return materialize(encode_manifests(store.read(ENTITIES), store.read(ENTITY_KEYS)), folder)
 
 
+def export_manifest_files(store: Store, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Write each authority's manifest, of any size, as text files; return its ``manifest_parts``.
+
+    The files in ``authority_id=N`` of the new folder are one XML document when put end to end. Each
+    line between the root's tags is a part, so ``read_manifest_files`` can read them in parallel.
+    """
+    parts = materialize(manifest_parts(store.read(ENTITIES), store.read(ENTITY_KEYS), part_bytes))
+    tags = parts.where("part_no = 1").selectExpr(
+        "authority_id", "part_no", f"stack(2, 0, '<{ROOT}>', 2, '</{ROOT}>') AS (section, text)"
+    )
+    lines = tags.union(parts.selectExpr("authority_id", "part_no", "1", "text"))
+    write_ordered_lines(lines, folder, F.col("text"), ["section", "part_no"], by=["authority_id"])
+    return parts
+
+
+def read_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per key column in the files of ``export_manifest_files``, with its ``ordinal``.
+
+    A line that is not well-formed fails the job.
+    """
+    lines = spark.read.text(str(folder), recursiveFileLookup=True)
+    authority = F.regexp_extract("_metadata.file_path", r"/authority_id=(-?\d+)/[^/]*$", 1)
+    entities = lines.where(~F.col("value").isin(f"<{ROOT}>", f"</{ROOT}>")).select(
+        authority.cast("bigint").alias("authority_id"),
+        F.explode(F.split("value", "(?<=</entity>)(?=.)")).alias("entity"),
+    )
+    parsed = parse_manifests(entities.withColumn("key_manifest", element(ROOT, F.col("entity"))))
+    refusal = F.raise_error(F.concat(F.lit("Malformed manifest element: "), "entity"))
+    columns = parsed.select("authority_id", F.posexplode(F.coalesce("key_columns", refusal)))
+    return columns.select("authority_id", (F.col("pos") + 1).alias("ordinal"), "col.*")
+
+
+def export_audit_report(store: Store, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Write the trails of all keys to a new folder as one ordered report; return it as read back.
+
+    Each line is one of the ``audit_trail_parts`` as JSON, in the order of entity, key and part.
+    """
+    parts = audit_trail_parts(committed_items(store, "started"), part_bytes)
+    line = F.to_json(F.struct(*parts.columns), JSON_MICROSECONDS)
+    write_ordered_lines(parts, folder, line, [*KEY, "part_no"])
+    reader = store.spark.read.schema(_TRAIL_LINE).options(mode="FAILFAST", **JSON_MICROSECONDS)
+    return reader.json(str(folder))
+
+
 @job
 def update_key_sketches(store: Store) -> DataFrame:
     """Merge the journal into the stored daily sketches, which outlive its retention.

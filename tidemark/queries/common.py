@@ -13,6 +13,9 @@ BIN_ENTITY = 3
 BIN_KEY_SCHEMA = StructType([StructField("site_no", LongType()), StructField("sku", StringType())])
 BIN_KEY = BIN_KEY_SCHEMA.names
 
+# The length of the lines in exported text files, short enough for editors and line-based tools.
+LINE_BYTES = 2048
+
 
 def new_store(spark: SparkSession, folder: str, *tables: Table) -> Store:
     """A new store in the shared folder, starting with the given input tables."""

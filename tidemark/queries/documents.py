@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators.changes import unpack_keys
 from tidemark.operators.text import format_template, split_distinct
 from tidemark.plans import loading, publishing
-from tidemark.queries.common import context_hex, new_store
+from tidemark.queries.common import LINE_BYTES, context_hex, new_store
 from tidemark.sources.scratch import scratch_path
 from tidemark.sources.tables import (
     CATALOG,
@@ -54,6 +54,42 @@ def export_key_manifests(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.export_manifests(store, scratch_path(spark, "manifests"))
 
 
+def export_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each source's manifest as ordered text files of any size; return their parts."""
+    store = new_store(spark, folder, ENTITIES, ENTITY_KEYS)
+    return publishing.export_manifest_files(store, scratch_path(spark, "manifests"), LINE_BYTES)
+
+
+def _escaped(text: str, in_attribute: bool = True) -> str:
+    """SQL: a text as XML content, or as the value of an attribute."""
+    references = {"&": "amp", "<": "lt", ">": "gt", "\r": "#13", "\n": "#10"}
+    references |= {'"': "quot", "\t": "#9"} if in_attribute else {}
+    for character, name in references.items():
+        text = f"replace({text}, chr({ord(character)}), '&{name};')"
+    return text
+
+
+EXPORT_MANIFEST_FILES_SQL = f"""
+WITH keys AS (
+    SELECT entity_id, count(*) AS key_columns, string_agg(
+        '<column_name>' || {_escaped("column_name", in_attribute=False)} || '</column_name>', ''
+        ORDER BY entity_key_id) AS content
+    FROM entity_keys GROUP BY entity_id),
+elements AS (
+    SELECT authority_id, entity_id, key_columns, printf(
+        '<entity schema="%s" entity="%s"><primary_keys name="pk_%s">%s</primary_keys></entity>',
+        {_escaped("schema_name")}, {_escaped("name")}, {_escaped("lower(name)")}, content) AS xml
+    FROM entities JOIN keys USING (entity_id)),
+placed AS (
+    SELECT *, (sum(strlen(xml)) OVER (PARTITION BY authority_id ORDER BY entity_id)
+        - strlen(xml))::BIGINT AS place
+    FROM elements)
+SELECT authority_id, place // {LINE_BYTES} + 1 AS part_no, min(place) AS start,
+    count(*) AS entity_count, sum(key_columns)::BIGINT AS column_count,
+    string_agg(xml, '' ORDER BY place) AS text
+FROM placed GROUP BY ALL"""
+
+
 def decode_row_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The logged keys of all tables as one row per key column, for looking rows up."""
     return unpack_keys(ITEM_LOG.read(spark, folder), "item_id")

@@ -9,7 +9,8 @@ from tidemark.operators.backlog import plan_runs
 from tidemark.operators.changes import KEY, distinct_changes, valid_rows
 from tidemark.operators.consumers import changes_with_rows
 from tidemark.operators.snapshots import snapshot
-from tidemark.operators.tracking import only, pending
+from tidemark.operators.tracking import logged_items, only, pending
+from tidemark.plans import publishing
 from tidemark.queries.common import (
     BIN_CHANGES,
     BIN_ENTITY,
@@ -17,15 +18,19 @@ from tidemark.queries.common import (
     BIN_KEY_SCHEMA,
     BINS,
     CHANGES,
+    LINE_BYTES,
     LOGGED,
     NET,
     NET_OPERATION,
     PENDING,
     bin_journal,
     context_hex,
+    new_store,
     read,
 )
 from tidemark.reports import activity
+from tidemark.reports.trails import audit_trails
+from tidemark.sources.scratch import scratch_path
 from tidemark.sources.tables import ITEM_LOG, JOURNAL, SNAPSHOTS, VERSION_LOG
 
 SINCE_VERSION, UNTIL_VERSION = 30_000_000, 50_000_000
@@ -120,7 +125,7 @@ GROUP BY ALL"""
 
 def key_audit_trails(spark: SparkSession, folder: str) -> DataFrame:
     """The ordered history of everything that was reported for each key."""
-    return activity.audit_trails(*read(spark, folder, ITEM_LOG, VERSION_LOG))
+    return audit_trails(logged_items(*read(spark, folder, ITEM_LOG, VERSION_LOG), "started"))
 
 
 KEY_AUDIT_TRAILS_SQL = f"""
@@ -132,6 +137,29 @@ FROM (SELECT entity_id, row_key, version, operation, min(started) AS started
 GROUP BY ALL"""
 
 
+def export_audit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all trails as one ordered text of short lines; return the lines as read back."""
+    store = new_store(spark, folder, ITEM_LOG, VERSION_LOG)
+    return publishing.export_audit_report(store, scratch_path(spark, "audit-report"), LINE_BYTES)
+
+
+EXPORT_AUDIT_REPORT_SQL = f"""
+WITH {LOGGED},
+entries AS (
+    SELECT entity_id, row_key, version, operation, operation || '@' || version AS entry,
+        min(started) AS started
+    FROM logged GROUP BY ALL),
+placed AS (
+    SELECT *, (sum(strlen(entry) + 2) OVER (
+        PARTITION BY entity_id, row_key ORDER BY version, operation
+    ) - strlen(entry) - 2)::BIGINT AS place
+    FROM entries)
+SELECT entity_id, row_key, place // {LINE_BYTES} + 1 AS part_no, min(place) AS start,
+    count(*) AS entries, min(started) AS first_reported,
+    string_agg(entry, ', ' ORDER BY place) AS text
+FROM placed GROUP BY ALL"""
+
+
 def key_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
     """The version intervals in which each key existed."""
     return changes.key_lifetimes(JOURNAL.read(spark, folder))

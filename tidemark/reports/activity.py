@@ -1,4 +1,4 @@
-"""How much changes, and where: commits, hot keys, daily volume and each key's reported history."""
+"""How much changes, and where: commits, hot keys, daily volume and what a consumer missed."""
 
 from datetime import datetime
 
@@ -14,14 +14,10 @@ from tidemark.operators.changes import (
     operation_counts,
 )
 from tidemark.operators.skew import Groups, Preceding
-from tidemark.operators.text import ordered_list
 from tidemark.operators.tracking import logged_items, with_authority
 
 COUNTS = ["inserts", "updates", "deletes"]
 
-# A page of an audit trail covers 2**20 versions.
-_PAGE_BITS = 20
-
 
 def commit_summaries(journal: DataFrame, entities: DataFrame) -> DataFrame:
     """One row per source transaction: all changes of one authority that share a version."""
@@ -79,32 +75,6 @@ def catch_up(item_log: DataFrame, version_log: DataFrame, since: datetime) -> Da
     return net_changes(items, KEY, runs, order=F.struct("version", "item_id"))
 
 
-def audit_trail_pages(item_log: DataFrame, version_log: DataFrame) -> DataFrame:
-    """What was reported for each key, as texts such as ``I@120, U@135`` of bounded length.
-
-    A ``page`` covers a fixed range of versions, so even the hottest key is spread over many tasks.
-    """
-    entries = (
-        logged_items(item_log, version_log, "started")
-        .groupBy(*KEY, "version", "operation")
-        .agg(F.min("started").alias("started"))
-    )
-    return ordered_list(
-        entries,
-        [*KEY, F.shiftright("version", _PAGE_BITS).alias("page")],
-        ["version", "operation"],
-        measures=[F.count("*").alias("entries"), F.min("started").alias("first_reported")],
-        trail=F.concat_ws("@", "operation", "version"),
-    )
-
-
-def audit_trails(item_log: DataFrame, version_log: DataFrame) -> DataFrame:
-    """Each key's ``audit_trail_pages`` joined into one text, which Spark limits to 2 GB."""
-    measures = [*_sums("entries"), F.min("first_reported").alias("first_reported")]
-    pages = audit_trail_pages(item_log, version_log)
-    return ordered_list(pages, KEY, ["page"], measures=measures, trail="trail")
-
-
 def _commits(journal: DataFrame, preceding: Preceding) -> DataFrame:
     changes = distinct_changes(journal, "authority_id", "operation", "commit_ts", "landed_ts")
     commits = changes.groupBy("authority_id", "version").agg(
