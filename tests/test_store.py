@@ -19,9 +19,10 @@ LEFT, RIGHT = Table("left", "n int"), Table("right", "n int")
 
 
 def test_an_unwritten_table_is_empty_but_typed(store):
-    assert store.read(JOURNAL).dtypes[-2:] == [
+    assert store.read(JOURNAL).dtypes[-3:] == [
         ("landed_ts", "timestamp_ntz"),
         ("commit_date", "date"),
+        ("entity_bucket", "int"),
     ]
     assert rows(store.read(JOURNAL)) == []
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.changes import net_changes, valid_rows, with_key_columns
 from tidemark.operators.skew import join_lookup
+from tidemark.sources.buckets import by_key
 from tidemark.sources.scratch import materialize
 
 
@@ -38,7 +39,7 @@ def apply_changes(
     typed = with_key_columns(netted, replica.select(*keys).schema)
     last_operation = F.max_by("operation", F.struct("version", "row_key"))
     touched = materialize(typed.groupBy(*keys).agg((last_operation != "D").alias("alive")))
-    fresh = join_lookup(source, touched.where("alive"), keys, "left_semi").distinct()
+    fresh = by_key(join_lookup(source, touched.where("alive"), keys, "left_semi").distinct(), keys)
     untouched = replica.join(touched, list(keys), "left_anti")
     return untouched.withColumn("refreshed", F.lit(False)).unionByName(
         fresh.withColumn("refreshed", F.lit(True))

@@ -22,6 +22,7 @@ from tidemark.operators.quarantine import error_records
 from tidemark.operators.retention import reported_versions, with_reported
 from tidemark.operators.skew import join_lookup
 from tidemark.operators.tracking import logged_items
+from tidemark.sources.lookups import id_ranges, within
 from tidemark.sources.scratch import materialize
 from tidemark.sources.store import Store
 from tidemark.sources.tables import (
@@ -30,6 +31,8 @@ from tidemark.sources.tables import (
     JOURNAL,
     OWED_CHANGES,
     PRUNED_RANGES,
+    RUN_RANGE,
+    RUN_RANGE_BITS,
     VERSION_LOG,
 )
 
@@ -118,7 +121,8 @@ def with_run_ids(store: Store, rows: DataFrame, key: str = "entity_id") -> DataF
 def append_item_log(store: Store, items: DataFrame, keys: Sequence[str] = _ITEM_KEYS) -> DataFrame:
     """Number items, which ``keys`` identify, and add them to the item log."""
     highest_id = store.highest_id(ITEM_LOG, "item_id")
-    return store.append(ITEM_LOG, number_groups(items, "item_id", highest_id, keys))
+    numbered = number_groups(items, "item_id", highest_id, keys)
+    return store.append(ITEM_LOG, numbered).drop(RUN_RANGE.name)
 
 
 def append_version_log(
@@ -167,13 +171,31 @@ def log_single_run(
 
 def committed_items(store: Store, *run_columns: str) -> DataFrame:
     """What consumers read: the items that have a run row, with its entity and ``run_columns``."""
-    return logged_items(store.read(ITEM_LOG), store.read(VERSION_LOG), *run_columns)
+    items = store.read(ITEM_LOG).drop(RUN_RANGE.name)
+    return logged_items(items, store.read(VERSION_LOG), *run_columns)
 
 
-def reported_changes(store: Store) -> DataFrame:
-    """The journal's changes, each with whether it was ever ``reported`` to consumers."""
+def items_of_runs(store: Store, runs: DataFrame, *run_columns: str) -> DataFrame:
+    """The ``committed_items`` of some rows of the version log, read from their folders only."""
+    items = store.read(ITEM_LOG).where(may_belong_to(store, runs)).drop(RUN_RANGE.name)
+    return logged_items(items, runs, *run_columns)
+
+
+def may_belong_to(store: Store, runs: DataFrame) -> Column:
+    """A literal condition that all items of these runs meet, by which a scan skips the others."""
+    ranges = id_ranges(runs, "run_id", store.highest_id(VERSION_LOG, "run_id"))
+    folders = {(first >> RUN_RANGE_BITS, last >> RUN_RANGE_BITS) for first, last in ranges}
+    return within(RUN_RANGE.name, sorted(folders)) & within("run_id", ranges)
+
+
+def reported_changes(store: Store, items: DataFrame | None = None) -> DataFrame:
+    """The journal's changes, each with whether pruned items or these have ``reported`` it.
+
+    By default they are all committed items.
+    """
     journal, pruned, owed = (store.read(table) for table in (JOURNAL, PRUNED_RANGES, OWED_CHANGES))
-    return with_reported(journal, reported_versions(journal, committed_items(store), pruned, owed))
+    items = committed_items(store) if items is None else items
+    return with_reported(journal, reported_versions(journal, items, pruned, owed))
 
 
 def _single_row(store: Store, **values) -> DataFrame:

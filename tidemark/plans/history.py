@@ -1,6 +1,7 @@
 """The history of a table from its successive full exports: every state that each row has had."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from tidemark.plans.bookkeeping import job
 from tidemark.sources.store import Store
 from tidemark.sources.tables import Table
 
+# All key columns as one value, which also matches where a part is null.
+_KEY = "_key"
 _END = "valid_to timestamp_ntz, ended_by string, changed_columns string"
 
 
@@ -23,22 +26,25 @@ def apply_export(
 
     A period ends with ``U`` when a payload column changes and with ``D`` when its key is gone.
     Ended periods are appended and never read again: an export is only joined with each key's last
-    period. The job fails if different rows of the export share a key.
+    period, and those are bucketed, so only the export is shuffled. The job fails if different rows
+    of the export share a key.
     """
     number, taken_at = export.agg(F.max("snapshot_no"), F.max("taken_at")).first()
     if number is None or number <= store.position(f"history/{name}", number - 1):
         return False
-    last_periods, ended_periods = _tables(export, name)
     payload = [column for column in export.columns if column not in (*EXPORT_COLUMNS, *keys)]
-    key = F.struct(*keys).alias("key")
+    key = F.struct(*keys).alias(_KEY)
+    last_periods, ended_periods = _tables(export, name)
+    key_ddl = Table.like(name, export.select(key)).ddl
+    last_periods = replace(last_periods, ddl=f"{last_periods.ddl}, {key_ddl}", bucketed_by=(_KEY,))
     incoming = (
-        export.groupBy(*keys)
+        export.groupBy(key)
         .agg(F.min(F.struct(*payload)).alias("new"), F.max(F.struct(*payload)).alias("other"))
-        .where(refuse_duplicate_key(F.expr("new != other"), keys))
-        .select(key, "new")
+        .where(refuse_duplicate_key(F.expr("new != other"), [f"{_KEY}.*"]))
+        .select(_KEY, "new")
     )
     stored = store.read(last_periods).select(
-        key, F.struct(*payload).alias("old"), "period_no", "valid_from", "is_open"
+        _KEY, F.struct(*payload).alias("old"), "period_no", "valid_from", "is_open"
     )
 
     was_open = F.col("is_open").eqNullSafe(True)
@@ -47,13 +53,13 @@ def apply_export(
     begins = present & ~goes_on
     changed = (F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), c) for c in payload)
     ended = F.struct(
-        *("key.*", "old.*", "period_no", "valid_from"),
+        *(f"{_KEY}.*", "old.*", "period_no", "valid_from"),
         moment(taken_at).alias("valid_to"),
         F.when(present, "U").otherwise("D").alias("ended_by"),
         F.when(present, F.concat_ws(",", *changed)).alias("changed_columns"),
     )
-    merged = stored.join(incoming, "key", "full_outer").select(
-        *("key.*", "new.*"),
+    merged = stored.join(incoming, _KEY, "full_outer").select(
+        *(_KEY, f"{_KEY}.*", "new.*"),
         (F.coalesce("period_no", F.lit(0)) + begins.cast("int")).alias("period_no"),
         F.when(begins, moment(taken_at)).otherwise(F.col("valid_from")).alias("valid_from"),
         present.alias("is_open"),

@@ -12,15 +12,23 @@ from tidemark.operators.merge import upsert_rows
 from tidemark.operators.skew import join_lookup
 from tidemark.operators.tracking import only
 from tidemark.plans.bookkeeping import job
+from tidemark.plans.cleanup import entities_after_purges
+from tidemark.sources.buckets import by_key
+from tidemark.sources.journal_scope import JournalScope
 from tidemark.sources.store import Store
-from tidemark.sources.tables import ENTITIES, JOURNAL, Table
+from tidemark.sources.tables import JOURNAL, Table
 
 
 @job
-def create_replica(store: Store, name: str, rows: DataFrame, version: int = 0) -> Table:
-    """Store the distinct ``rows`` as a copy of a table at ``version``; return its declaration."""
-    replica = Table.like(name, rows)
-    store.replace(replica, rows.distinct())
+def create_replica(
+    store: Store, name: str, rows: DataFrame, version: int = 0, keys: Sequence[str] = ()
+) -> Table:
+    """Store the distinct ``rows`` as a copy of a table at ``version``; return its declaration.
+
+    With ``keys`` the copy is bucketed by them, and merges and refreshes shuffle only what comes in.
+    """
+    replica, distinct = Table.like(name, rows, keys), rows.distinct()
+    store.replace(replica, by_key(distinct, keys) if keys else distinct)
     store.set_position(f"replica/{name}", version)
     return replica
 
@@ -41,10 +49,10 @@ def refresh_replica(
     reached = store.position(f"replica/{replica.name}", 0)
     if version <= reached:
         return store.read(replica).withColumn("refreshed", F.lit(False))
-    entity = only(store.read(ENTITIES), "entity_id", [entity_id]).first()
+    entity = only(entities_after_purges(store), "entity_id", [entity_id]).first()
     if entity and entity.min_valid_version > reached:
         raise OutdatedSnapshotError(f"Changes that {replica.name} lacks have expired.")
-    changes = only(store.read(JOURNAL), "entity_id", [entity_id])
+    changes = JournalScope.of_entity(entity_id).narrow(store.read(JOURNAL))
     changes = changes.where(F.col("version").between(reached + 1, version))
     store.set_position(f"replica/{replica.name}", version)
     return store.replace(replica, apply_changes(store.read(replica), source, changes, keys))

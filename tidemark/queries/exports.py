@@ -73,7 +73,7 @@ def apply_changes_to_replica(spark: SparkSession, folder: str) -> DataFrame:
     """Bring a copy of export 2 up to export 4, touching only the keys that the journal reports."""
     exports, store = SNAPSHOTS.read(spark, folder), new_store(spark, folder, JOURNAL)
     replica = replicas.create_replica(
-        store, "bins", snapshot(exports, 2), snapshot_version(exports, 2)
+        store, "bins", snapshot(exports, 2), snapshot_version(exports, 2), BIN_KEY
     )
     refreshed = replicas.refresh_replica(
         store, replica, BIN_ENTITY, snapshot(exports, 4), BIN_KEY, snapshot_version(exports, 4)
@@ -97,7 +97,7 @@ def upsert_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Merge export 4 into a stored copy of export 1, updating only quantity and status."""
     target, incoming = _snapshots(spark, folder, 1, 4)
     store = new_store(spark, folder)
-    table = replicas.create_replica(store, "bins", target)
+    table = replicas.create_replica(store, "bins", target, keys=BIN_KEY)
     merged = replicas.merge_rows(store, table, incoming, BIN_KEY, MERGED_COLUMNS)
     return merged.select(*BIN_KEY, *MERGED_COLUMNS, "unit_cost", "note", "action")
 

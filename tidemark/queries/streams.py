@@ -146,7 +146,7 @@ def stream_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the warehouse bins from their exports, deactivating the keys that vanish."""
     store = new_store(spark, folder)
     exports = _record(spark, folder, SNAPSHOTS, F.col("snapshot_no"))
-    bins = snapshots.maintained_table("bins", exports.stream)
+    bins = snapshots.maintained_table("bins", exports.stream, BIN_KEY)
     start = partial(
         snapshots.stream_snapshot_upsert, store, bins, keys=BIN_KEY, update_cols=MERGED_COLUMNS
     )

@@ -157,6 +157,12 @@ class Store:
             self._record(table, numbers, highest=found.asDict())
         return self._entry(table.name).get("highest", {}).get(column, 0)
 
+    def reserve_ids(self, table: Table, column: str, up_to: int) -> None:
+        """Never give out the ids up to a value, such as those that rows elsewhere refer to."""
+        highest = {name: self.highest_id(table, name) for name in table.id_columns}
+        highest[column] = max(highest[column], up_to)
+        self._record(table, self.batches(table), highest=highest)
+
     def unused_folders(self) -> Iterator[str]:
         """Folders that no table uses any more. They may be removed while no job is running."""
         for name in Folder(self.spark, f"{self.root}/tables").names():

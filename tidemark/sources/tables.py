@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.sources.buckets import is_bucketed, read_buckets, write_buckets
 from tidemark.sources.files import Folder
 
 BATCH = "store_batch"
@@ -29,7 +30,8 @@ class Table:
 
     ``id_columns`` hold ids that must never be given out twice. ``sorted_by`` orders the rows within
     each file, so that filters on these columns skip row groups. ``looked_up_by`` does so for a
-    column in which single values are searched, and also gives it a Bloom filter.
+    column in which single values are searched, and also gives it a Bloom filter. A table that is
+    only ever replaced may instead be ``bucketed_by`` its key, so that joins never shuffle it.
     """
 
     name: str
@@ -38,11 +40,12 @@ class Table:
     folders: tuple[FolderColumn, ...] = ()
     sorted_by: tuple[str, ...] = ()
     looked_up_by: str | None = None
+    bucketed_by: tuple[str, ...] = ()
 
     @classmethod
-    def like(cls, name: str, rows: DataFrame) -> "Table":
+    def like(cls, name: str, rows: DataFrame, bucketed_by: Sequence[str] = ()) -> "Table":
         """Declare a table with the columns of ``rows``."""
-        return cls(name, rows.schema.toNullable().toDDL())
+        return cls(name, rows.schema.toNullable().toDDL(), bucketed_by=tuple(bucketed_by))
 
     @cached_property
     def schema(self) -> StructType:
@@ -64,6 +67,13 @@ class Table:
         derived = {name: F.expr(f"CAST({value} AS {kind})") for name, kind, value in self.folders}
         return rows.withColumns(derived) if derived else rows
 
+    def by_folder(self, rows: DataFrame) -> DataFrame:
+        """Bring each folder's rows together, or every task would write a file to every folder.
+
+        Spark splits the large folders over several tasks and lets small ones share one.
+        """
+        return self.with_folders(rows).hint("rebalance", *self.folder_names)
+
     def place(self) -> Column:
         """The part of the table that is rewritten as one: a batch, or one of its outer folders."""
         parts = [F.col(BATCH).cast("string")]
@@ -79,6 +89,8 @@ class Table:
 
     def write(self, rows: DataFrame, folder: Folder) -> None:
         """Add rows to a folder as files in the table's layout."""
+        if self.bucketed_by:
+            return write_buckets(rows, folder, self.bucketed_by)
         if self.order:
             rows = self.with_folders(rows).sortWithinPartitions(*self.order)
         # A store's commit says when a folder is complete, so Spark's own marker is not needed.
@@ -93,11 +105,15 @@ class Table:
     ) -> DataFrame:
         """The rows in some places of a stored table, with the folder columns and ``BATCH``."""
         derived = (f"{name} {data_type}" for name, data_type, _ in self.folders)
-        ddl = ", ".join([schema.toDDL() if schema else self.ddl, *derived, f"{BATCH} bigint"])
-        if not places:
+        stored = schema.toDDL() if schema else self.ddl
+        ddl = ", ".join([stored, *derived, f"{BATCH} bigint"])
+        paths = [f"{folder.path}/{BATCH}={place}" for place in places]
+        if not paths:
             return Table(self.name, ddl).no_rows(folder.spark)
-        reader = folder.spark.read.schema(ddl).option("basePath", folder.path)
-        return reader.parquet(*(f"{folder.path}/{BATCH}={place}" for place in places))
+        first = Folder(folder.spark, paths[0])
+        if self.bucketed_by and len(paths) == 1 and is_bucketed(first):
+            return read_buckets(first, stored).withColumn(BATCH, F.lit(places[0]).cast("bigint"))
+        return folder.spark.read.schema(ddl).option("basePath", folder.path).parquet(*paths)
 
     def no_rows(self, spark: SparkSession) -> DataFrame:
         """The empty table. The optimizer sees that it is empty, so joins with it cost nothing."""
@@ -117,6 +133,21 @@ class Table:
         return spark.read.schema(self.ddl).parquet(self.path_in(folder))
 
 
+# Neighbouring ids share a folder. A small fleet thus has few files, and a large one many folders,
+# of which a source needs at most one per table.
+_BUCKET_BITS, _BUCKETS = 10, 256
+ENTITY_BUCKET = FolderColumn(
+    "entity_bucket", "int", f"pmod(shiftright(entity_id, {_BUCKET_BITS}), {_BUCKETS})"
+)
+RUN_RANGE_BITS = 16
+RUN_RANGE = FolderColumn("run_range", "bigint", f"shiftright(run_id, {RUN_RANGE_BITS})")
+
+
+def entity_bucket(entity_id: int) -> int:
+    """The ``ENTITY_BUCKET`` of one entity."""
+    return (entity_id >> _BUCKET_BITS) % _BUCKETS
+
+
 AUTHORITIES = Table(
     "authorities",
     "authority_id bigint, name string, database_name string, server_name string, "
@@ -150,7 +181,7 @@ JOURNAL = Table(
     "change_journal",
     "entity_id bigint, row_key string, version bigint, operation string, context binary, "
     "commit_ts timestamp_ntz, landed_ts timestamp_ntz",
-    folders=(FolderColumn("commit_date", "date", "commit_ts"),),
+    folders=(FolderColumn("commit_date", "date", "commit_ts"), ENTITY_BUCKET),
     sorted_by=("entity_id", "version"),
 )
 SNAPSHOTS = Table(
@@ -181,6 +212,8 @@ ITEM_LOG = Table(
     "item_id bigint, run_id bigint, version bigint, operation string, context binary, "
     "row_key string",
     id_columns=("item_id", "run_id"),
+    folders=(RUN_RANGE,),
+    sorted_by=("run_id",),
 )
 
 # What pruning leaves in place of the items that it removes: see ``retention.reported_versions``.
@@ -189,6 +222,9 @@ PRUNED_RANGES = Table(
 )
 OWED_CHANGES = Table("owed_changes", "entity_id bigint, row_key string, version bigint")
 
+# What was purged from the journal when an entity's authority was disabled.
+PURGES = Table("purges", "entity_id bigint, removed_rows bigint, removed_version bigint")
+
 # The failed calls that collectors report. A store's own errors also keep the rejected row.
 ERROR_LOG = Table(
     "error_log",

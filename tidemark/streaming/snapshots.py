@@ -13,9 +13,9 @@ from tidemark.sources.tables import Table
 from tidemark.streaming.runner import start_stream
 
 
-def maintained_table(name: str, exports: DataFrame) -> Table:
-    """The table that ``stream_snapshot_upsert`` keeps for exports of this shape."""
-    return Table.like(name, _as_rows(exports))
+def maintained_table(name: str, exports: DataFrame, keys: Sequence[str] = ()) -> Table:
+    """The table that ``stream_snapshot_upsert`` keeps for such exports, bucketed by ``keys``."""
+    return Table.like(name, _as_rows(exports), keys)
 
 
 def stream_snapshot_upsert(
