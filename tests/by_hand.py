@@ -2,13 +2,24 @@
 
 import base64
 import json
-from collections import defaultdict
-from datetime import datetime
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 from tests.support import records
-from tidemark.sources.tables import AUTHORITIES, CATALOG, ENTITIES, ENTITY_KEYS, ENVELOPES, REQUESTS
+from tidemark.sources.tables import (
+    AUTHORITIES,
+    CATALOG,
+    ENTITIES,
+    ENTITY_KEYS,
+    ENVELOPES,
+    ITEM_LOG,
+    JOURNAL,
+    KEY_EXPORTS,
+    REQUESTS,
+    VERSION_LOG,
+)
 
 
 def children(parent, tag=None):
@@ -163,6 +174,11 @@ def enable_entities(folder):
         yield entity["entity_id"], active, active != entity["active"], len(columns), key_list
 
 
+def _listed_tables(request):
+    entries = (entry.strip(" ").split(".") for entry in (request["table_list"] or "").split(","))
+    return {tuple(map(_fold, halves)) for halves in entries if len(halves) == 2 and all(halves)}
+
+
 def initialise_registry(folder):
     catalog = _catalog_keys(folder)
     databases = {name[0] for name in catalog}
@@ -173,12 +189,124 @@ def initialise_registry(folder):
             continue
         spellings.setdefault(name, request["name"])
         places[name] = place
-        for entry in (request["table_list"] or "").split(","):
-            halves = entry.strip(" ").split(".")
-            if len(halves) == 2 and all(halves):
-                listed.add((name, *map(_fold, halves)))
+        listed |= {(name, *table) for table in _listed_tables(request)}
     for name, schema, table in listed:
         columns = catalog.get((places[name], schema, table))
         yield spellings[name], schema, table, columns is not None, ", ".join(
             columns
         ) if columns else None
+
+
+def _table_name(row):
+    return _fold(row["schema_name"]), _fold(row["name"])
+
+
+def _by_entity(folder, table):
+    grouped = defaultdict(list)
+    for row in records(folder, table):
+        grouped[row["entity_id"]].append(row)
+    return grouped
+
+
+def _save_authorities(authorities, requests, databases):
+    owners = defaultdict(set)
+    for authority in authorities.values():
+        owners[_place(authority)].add(_fold(authority["name"]))
+    for request in requests:
+        name, place = _fold(request["name"]), _place(request)
+        if name is None or place not in databases or owners.setdefault(place, {name}) != {name}:
+            continue
+        named = [one for one in authorities.values() if _fold(one["name"]) == name]
+        for authority in named:
+            authority |= {column: request[column] for column in ("server_name", "database_name")}
+        if not named:
+            active = None not in (request["endpoint"], request["broker"])
+            authorities[f"new {name}"] = request | {"active": active}
+
+
+def _register_entities(entities, authorities, requests):
+    known = {(entity["authority_id"], *_table_name(entity)) for entity in entities}
+    wanted = {
+        (authority_id, *table)
+        for request in requests
+        for authority_id, authority in authorities.items()
+        if _fold(authority["name"]) == _fold(request["name"])
+        for table in _listed_tables(request)
+    }
+    blank = {"entity_id": None, "active": False, "min_valid_version": 0, "keys": [], "reseeds": 0}
+    for values in wanted - known:
+        named = dict(zip(("authority_id", "schema_name", "name"), values))
+        entities.append(blank | named | {"runs": [], "journal": []})
+
+
+def tracking_lifecycle(folder, poll_times):
+    authorities = {row["authority_id"]: row for row in records(folder, AUTHORITIES)}
+    requests = sorted(records(folder, REQUESTS), key=lambda row: row["request_id"])
+    catalog, keys = _catalog_keys(folder), registered_keys(folder)
+    tracked = {(_place(t), *_table_name(t)) for t in records(folder, CATALOG) if t["tracked"]}
+    due, runs, exports = (_by_entity(folder, one) for one in (JOURNAL, VERSION_LOG, KEY_EXPORTS))
+    items = Counter(row["run_id"] for row in records(folder, ITEM_LOG))
+    entities = records(folder, ENTITIES)
+    for entity in entities:
+        logged = [(run["version"], items[run["run_id"]]) for run in runs[entity["entity_id"]]]
+        entity |= {"keys": keys[entity["entity_id"]], "runs": logged, "journal": [], "reseeds": 0}
+
+    def table(entity):
+        return _place(authorities[entity["authority_id"]]), *_table_name(entity)
+
+    def mark(entity):
+        return max((version for version, _ in entity["runs"] if version is not None), default=0)
+
+    def status(entity):
+        if entity["authority_id"] not in authorities:
+            return "no_authority"
+        checks = {
+            "inactive": entity["active"],
+            "no_key": entity["keys"],
+            "untracked": table(entity) in tracked,
+            "stale": mark(entity) >= entity["min_valid_version"],
+        }
+        return next((reason for reason, holds in checks.items() if not holds), "ok")
+
+    def poll(entity, since, time):
+        entity["journal"] += {
+            (row["row_key"], row["version"], row["commit_ts"])
+            for row in due[entity["entity_id"]]
+            if since <= row["landed_ts"] < time and row["operation"] in ("I", "U", "D")
+            if row["row_key"] is not None and (row["version"] or 0) > 0
+        }
+        if status(entity) == "ok":
+            taken = [change for change in entity["journal"] if change[1] > mark(entity)]
+            highest = max((version for _, version, _ in taken), default=None)
+            entity["runs"].append((highest, len({key for key, _, _ in taken})))
+        hours = authorities.get(entity["authority_id"], {}).get("retention_hours")
+        limit = datetime.min if hours is None else time - timedelta(hours=hours)
+        expired = [version for _, version, committed in entity["journal"] if committed < limit]
+        entity["min_valid_version"] = max([entity["min_valid_version"], *expired])
+        entity["journal"] = [change for change in entity["journal"] if change[2] >= limit]
+        copies = [row for row in exports[entity["entity_id"]] if row["taken_at"] < time]
+        version = max((row["source_version"] for row in copies), default=-1)
+        if status(entity) == "stale" and version >= entity["min_valid_version"]:
+            held = {row["row_key"] for row in copies if row["source_version"] == version}
+            entity["runs"].append((version, len(held - {None})))
+            entity["reseeds"] += 1
+
+    for since, time in zip([datetime.min, *poll_times], poll_times):
+        for entity in entities:
+            poll(entity, since, time)
+        if time == poll_times[0]:
+            _save_authorities(authorities, requests, {name[0] for name in catalog})
+            _register_entities(entities, authorities, requests)
+            for entity in (one for one in entities if one["authority_id"] in authorities):
+                entity |= {"active": table(entity) in catalog, "keys": catalog.get(table(entity))}
+                tracked.add(table(entity))
+
+    for entity in entities:
+        authority = authorities.get(entity["authority_id"], {})
+        if authority.get("active") is False:
+            entity |= {"active": False, "journal": []}
+        yield (
+            *(entity["entity_id"], authority.get("name"), entity["schema_name"], entity["name"]),
+            *(status(entity), mark(entity), entity["min_valid_version"], len(entity["runs"])),
+            *(sum(count for _, count in entity["runs"]), entity["reseeds"], len(entity["journal"])),
+        )

@@ -287,6 +287,15 @@ class _Maker(random.Random):
             text = ",".join(self.choices(values, k=self.randint(0, 6)))
             yield (number, self.maybe(template), self.maybe(text), self.maybe(listed, 0.4))
 
+    def key_exports(self):
+        keys = sorted({row_key for _, row_key, *_ in self.change_journal()}, key=str)
+        exported = [(25, 1, self.time(), None)]
+        for entity in range(2, 25):
+            for version in self.sample(range(0, 80_000_000, 10_000_000), self.randint(1, 3)):
+                taken_at, held = self.time(), self.sample(keys, len(keys) // 2)
+                exported += [(entity, version, taken_at, key) for key in held]
+        return self.with_repeats(exported)
+
 
 INPUT_TABLES = (
     *tables.REGISTRY,
@@ -298,6 +307,7 @@ INPUT_TABLES = (
     tables.ENVELOPES,
     tables.ERROR_LOG,
     tables.STATEMENTS,
+    tables.KEY_EXPORTS,
 )
 
 

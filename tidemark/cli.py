@@ -10,9 +10,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from tidemark.errors import TidemarkError
-from tidemark.functions.times import utc_now
+from tidemark.functions.times import moment, utc_now
 from tidemark.plans import capture, cleanup, extraction, lifecycle, loading, onboarding, publishing
+from tidemark.plans.bookkeeping import items_of_runs
 from tidemark.plans.history import apply_export, read_history
+from tidemark.plans.reconciliation import reconcile_keys
 from tidemark.plans.remote import extract_from_database
 from tidemark.plans.replay_order import plan_replay
 from tidemark.queries import all_queries
@@ -21,11 +23,14 @@ from tidemark.sources import tables
 from tidemark.sources.database import SourceDatabase
 from tidemark.sources.files import Folder
 from tidemark.sources.store import Store
-from tidemark.streaming.extraction import stream_extract
+from tidemark.streaming.extraction import stream_envelopes, stream_extract
+from tidemark.streaming.feeds import LATE_CHANGES, TRACKED_FEED
+from tidemark.streaming.releases import RELEASED_ITEMS
 from tidemark.streaming.runner import read_stream
 
 STARTING_TABLES = (*tables.REGISTRY, tables.JOURNAL, tables.VERSION_LOG, tables.ITEM_LOG)
-STORED_TABLES = {table.name: table for table in (*STARTING_TABLES, tables.ERRORS)}
+APPENDED_TABLES = (tables.ERRORS, loading.ENVELOPE_LOG, TRACKED_FEED, LATE_CHANGES, RELEASED_ITEMS)
+STORED_TABLES = {table.name: table for table in (*STARTING_TABLES, *APPENDED_TABLES)}
 
 
 def _time(text: str) -> datetime:
@@ -40,6 +45,8 @@ _ARGUMENTS = {
     "control_table": {"choices": cleanup.CONTROL_TABLES},
     "entity": {"type": int, "help": "entity id"},
     "authorities": {"type": int, "nargs": "+", "help": "authority ids"},
+    "since": {"type": _time, "help": "UTC time"},
+    "times": {"type": _time, "nargs": "+", "help": "UTC times"},
     "before": {"type": _time, "help": "UTC time"},
     "version": {"type": int, "help": "source version at which the copy was taken"},
     "keys": {"nargs": "+", "help": "key columns, in order"},
@@ -140,6 +147,12 @@ def _follow(store, path):
     stream_extract(store, read_stream(store.spark, tables.JOURNAL, path)).awaitTermination()
 
 
+@_command("path")
+def _follow_envelopes(store, path):
+    """Load the files of XML replies that have arrived in a folder since the last call."""
+    stream_envelopes(store, read_stream(store.spark, tables.ENVELOPES, path)).awaitTermination()
+
+
 @_command("--authorities")
 def _feed(store, authorities):
     """Show the pending net changes without logging them."""
@@ -251,6 +264,28 @@ def _cycle(store, requests, path, as_of):
     return lifecycle.tracking_status(store)
 
 
+@_command("path", "times")
+def _lifecycle(store, path, times):
+    """Poll a folder's journal at given times, with its requests and key exports. Restartable."""
+    inputs = (tables.REQUESTS, tables.JOURNAL, tables.KEY_EXPORTS)
+    lifecycle.run_lifecycle(store, *(table.read(store.spark, path) for table in inputs), times)
+    return lifecycle.tracking_status(store)
+
+
+@_command("path")
+def _reconcile(store, path):
+    """Find the inserts and deletes that consumers lack, from a Parquet table of key exports."""
+    return reconcile_keys(store, _read(store, tables.KEY_EXPORTS, path))
+
+
+@_command("since", "before")
+def _items(store, since, before):
+    """Show the items of the runs that started between two times."""
+    runs = store.read(tables.VERSION_LOG)
+    chosen = runs.where((runs.started >= moment(since)) & (runs.started < moment(before)))
+    return items_of_runs(store, chosen, "started")
+
+
 @_command()
 def _status(store):
     """Show where each registered table stands."""

@@ -10,7 +10,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.row_keys import encode_key
 from tidemark.functions.times import JSON_MICROSECONDS, moment
 from tidemark.operators.merge import refuse_duplicate_key
 from tidemark.operators.skew import join_lookup
@@ -29,13 +28,6 @@ def snapshot_version(exports: DataFrame, snapshot_no: int) -> int:
     return chosen.agg(F.max("source_version")).first()[0] or 0
 
 
-def exported_keys(exports: DataFrame, entity_id: int, keys: Sequence[str]) -> DataFrame:
-    """An entity's exports without their payload, in the shape of ``KEY_EXPORTS``."""
-    row_key = encode_key(exports.schema, keys).alias("row_key")
-    entity = F.lit(entity_id).cast("bigint").alias("entity_id")
-    return exports.select(entity, "source_version", "taken_at", row_key)
-
-
 def snapshot_differences(exports: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Compare every export with the one before it: I, U or D for each key that differs.
 
