@@ -20,18 +20,18 @@ def identifier(spark):
     return fit_language_identifier(documents(spark, TRAINING + ODD_ROWS + labelled_odd))
 
 
-def trigrams(text: str) -> list[str]:
-    padded = "  " + " ".join(re.findall(r"[^\W\d_]+", text.lower())) + " "
-    return [padded[at : at + 3] for at in range(len(padded) - 2)]
+def ngrams(text: str, order: int) -> list[str]:
+    padded = " " * (order - 1) + " ".join(re.findall(r"[^\W\d_]+", text.lower())) + " "
+    return [padded[at : at + order] for at in range(len(padded) - order + 1)]
 
 
-def kneser_ney_entropy(training: list[str], text: str) -> float:
-    levels = [Counter(gram for one in training for gram in trigrams(one))]
-    for _ in range(2):
+def kneser_ney_entropy(training: list[str], text: str, order: int = 3) -> float:
+    levels = [Counter(gram for one in training for gram in ngrams(one, order))]
+    for _ in range(order - 1):
         levels.insert(0, Counter(gram[1:] for gram in levels[0]))
     bits = 0
-    for gram in trigrams(text):
-        probability = 2.0**-20
+    for gram in ngrams(text, order):
+        probability = 2.0 ** -(62 // order)
         for length, counts in enumerate(levels, 1):
             of_counts = Counter(counts.values())
             discount = (of_counts[1] + 1) / (of_counts[1] + 2 * of_counts[2] + 2)
@@ -39,15 +39,16 @@ def kneser_ney_entropy(training: list[str], text: str) -> float:
                 own = max(counts[gram[-length:]] - discount, 0)
                 probability = (own + discount * len(siblings) * probability) / sum(siblings)
         bits -= math.log2(probability)
-    return bits / len(trigrams(text))
+    return bits / len(ngrams(text, order))
 
 
-def test_entropies_follow_the_recursion(spark):
+@pytest.mark.parametrize("order", [3, 4])
+def test_entropies_follow_the_recursion(spark, order):
     training = [prose(20, seed, "cc") for seed in range(12)] + ["É, oi! X"]
     texts = [prose(15, "new", "cc"), " Zebra 7 éé!", "a"]
-    model = fit_language_identifier(documents(spark, [(0, t, "cc") for t in training]), order=3)
+    model = fit_language_identifier(documents(spark, [(0, t, "cc") for t in training]), order)
     found = [only for (only,) in applied(spark, model.entropies("text"), enumerate(texts))]
-    assert found == pytest.approx([kneser_ney_entropy(training, text) for text in texts])
+    assert found == pytest.approx([kneser_ney_entropy(training, text, order) for text in texts])
 
 
 def test_unseen_texts_are_named_and_unknown_languages_rejected(spark, identifier):
@@ -66,20 +67,19 @@ def test_odd_rows(spark, identifier):
             assert guess == {"lang": "und", "score": 0, "entropy": None, "rejected": True}
 
 
-def test_pruned_models_stay_within_their_bound_and_ties_go_by_name(spark):
+def test_ties_go_by_name(spark):
     twins = [(seed, text, "ab") for seed, text, lang in TRAINING if lang == "bb"]
-    model = fit_language_identifier(documents(spark, TRAINING + twins), max_ngrams=900)
-    assert 400 < sum(len(level.grams) for one in model.models.values() for level in one) <= 900
+    model = fit_language_identifier(documents(spark, TRAINING + twins))
     (guess,) = applied(spark, model.predict("text"), [(0, prose(30, "new", "bb"))])
     assert (guess["lang"], guess["score"]) == ("ab", pytest.approx(0.5))
 
 
-def test_a_rare_language_keeps_its_model_beside_one_that_overflows_the_bound(spark):
+def test_a_rare_language_keeps_its_model_beside_a_very_large_one(spark):
     # Random letters, made up for the test, stand for a language with very many n-grams.
     large = "".join(random.Random(0).choices(string.ascii_lowercase + "   ", k=3_000))
     training = {"cc": [prose(8, seed, "cc") for seed in range(3)], "zz": [large] * 50}
     docs = documents(spark, [(0, text, lang) for lang in training for text in training[lang]])
-    model = fit_language_identifier(docs, order=3, max_ngrams=500)
+    model = fit_language_identifier(docs, order=3)
     rows = list(enumerate([prose(10, "new", "cc"), large[:40]]))
     guesses = applied(spark, model.predict("text"), rows)
     assert [(one["lang"], one["rejected"]) for one in guesses] == [("cc", False), ("zz", False)]
@@ -90,9 +90,9 @@ def test_a_rare_language_keeps_its_model_beside_one_that_overflows_the_bound(spa
 def test_results_do_not_depend_on_where_the_entries_are_kept(spark, monkeypatch):
     docs, rows = documents(spark, TRAINING), TRAINING[::20] + ODD_ROWS
     expected = applied(spark, fit_language_identifier(docs).predict("text"), rows)
-    monkeypatch.setattr("tidemark.llm.language_id._SHARD_ENTRIES", 200)
-    model = fit_language_identifier(docs, max_ngrams=0)
-    assert all(len(model.shards[lang]) > 1 for lang in SYLLABLES)
+    monkeypatch.setattr("tidemark.llm.language_id._SHARD_ENTRIES", 7)
+    model = fit_language_identifier(docs)
+    assert all(len(model.models[lang]) > 20 for lang in SYLLABLES)
     assert applied(spark, model.predict("text"), rows) == expected
 
 

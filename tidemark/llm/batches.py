@@ -28,6 +28,18 @@ def text_slices(*columns: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]
     return slices(sizes + _ROW_BYTES, limit)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they have at least so many rows."""
+    held, count = [], 0
+    for batch in batches:
+        held, count = [*held, batch], count + len(batch)
+        if count >= rows:
+            yield pa.concat_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.concat_batches(held)
+
+
 def over_texts(
     work: Callable[..., pa.Array], result_type: str, *texts: Column | str, limit: int = SLICE_BYTES
 ) -> Column:

@@ -3,45 +3,33 @@
 A text is reduced to its lower-cased letters and marks, with one blank for every run of anything
 else. The hash of an n-gram is the hashes of its characters side by side in one integer, so that a
 mask gives its suffix and a shift its context. Spark counts the n-grams of all labelled texts and
-smooths them into a table. Its most frequent entries go to the tasks as sorted hash arrays. All
-others stay in the shared folder, from which a task reads them one shard at a time.
+smooths them into sorted hash arrays, which keep every n-gram. Tasks search these in place, as
+``shards`` describes, so the cost of a text hardly depends on the size of the models.
 """
 
-import math
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import chain
 from typing import NamedTuple
 from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import (
-    bounds_of,
-    changes,
-    lists,
-    over_texts,
-    records,
-    release_memory,
-    text_slices,
-)
+from tidemark.llm.batches import bounds_of, lists, over_texts, records, release_memory, text_slices
 from tidemark.llm.corpus import whole_text
+from tidemark.llm.shards import mapped, write_shards
 from tidemark.llm.words import code_points
-from tidemark.sources.scratch import materialize, scratch_path
+from tidemark.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
 _SLICE_BYTES = 2 << 20
-_SHARD_ENTRIES = 500_000
+_SHARD_ENTRIES = 250_000
 _FOLDS = 8
 # Counts and probabilities have a column for each fold that is left out. The last leaves out none.
 _LEFT_OUT = range(_FOLDS + 1)
@@ -51,28 +39,25 @@ _STEPS_PER_BIT = 20
 _NEAREST_FOREIGN = 0.05
 
 
-class _Level(NamedTuple):
-    """Entries of one order and language: discounted probabilities, and what contexts pass down."""
+class _Shard(NamedTuple):
+    """The n-grams of one order and language from ``first`` to ``last``, and where they are."""
 
     order: int
-    grams: np.ndarray
-    probabilities: np.ndarray
-    contexts: np.ndarray
-    backoffs: np.ndarray
+    first: int
+    last: int
+    uri: str
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """The models of some languages, and the cross-entropy above which each rejects a text.
 
-    A language's entries are those in ``models`` together with those in the files of ``shards``.
     ``left_out`` is the fold of the training texts that the models have not seen, by default none.
     """
 
     order: int
-    models: dict[str, list[_Level]]
+    models: dict[str, list[_Shard]]
     limits: dict[str, float] = field(default_factory=dict)
-    shards: dict[str, list[str]] = field(default_factory=dict)
     left_out: int = _FOLDS
 
     def predict(self, text: Column | str) -> Column:
@@ -137,23 +122,31 @@ class LanguageIdentifier:
         width = _character_bits(self.order)
         own = [np.zeros(len(grams)) for grams in wanted]
         backoffs = [np.ones(len(grams)) for grams in wanted]
-        shards = (_read_shard(uri, self.left_out) for uri in self.shards.get(language, []))
-        stored = (level for shard in shards for level in _levels(shard, width))
-        for level in chain(self.models[language], stored):
-            at, grams = level.order - 1, wanted[level.order - 1]
-            own[at] = _look_up(level.grams, level.probabilities, grams, own[at])
-            backoffs[at] = _look_up(level.contexts, level.backoffs, grams >> width, backoffs[at])
+        probability, backoff = f"probability{self.left_out}", f"backoff{self.left_out}"
+        for order, first, last, uri in self.models[language]:
+            # All wanted n-grams whose context may be in the shard.
+            ends = first >> width << width, (last >> width) + 1 << width
+            stretch = slice(*np.searchsorted(wanted[order - 1], ends))
+            if not len(grams := wanted[order - 1][stretch]):
+                continue
+            shard = mapped(uri)
+            following = np.searchsorted(shard["gram"], grams)
+            # If an n-gram has siblings, one of them is next to where it would be.
+            for places in np.clip([following - 1, following], 0, len(shard["gram"]) - 1):
+                found = shard["gram"][places]
+                same, sibling = found == grams, found >> width == grams >> width
+                own[order - 1][stretch][same] = shard[probability][places[same]]
+                backoffs[order - 1][stretch][sibling] = shard[backoff][places[sibling]]
         return own, backoffs
 
 
 def fit_language_identifier(
-    docs: DataFrame, order: int = 4, max_ngrams: int = 2_000_000, false_rejections: float = 0.001
+    docs: DataFrame, order: int = 4, false_rejections: float = 0.001
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang`` of all rows that have a language and a letter.
 
-    Repeated rows count each time, and every n-gram is kept. At most ``max_ngrams`` entries are sent
-    to the tasks. They read the others from ``spark.checkpoint.dir``, which takes longer but gives
-    the same results.
+    Repeated rows count each time, texts of any length are read whole, and other columns are
+    ignored. An empty table gives no language. The models lie under ``spark.checkpoint.dir``.
 
     Rejection is calibrated on all texts, each scored by models that have not seen its fold. A
     language's limit lies halfway between its own texts and the nearest foreign ones, but so high
@@ -170,7 +163,7 @@ def fit_language_identifier(
     counts = examples.mapInArrow(
         partial(_count_ngrams, order=order), "lang string, fold long, gram long, n long"
     )
-    *trials, identifier = _estimate(counts, order, max_ngrams)
+    *trials, identifier = _estimate(counts, order)
     return replace(identifier, limits=_calibrate(identifier, trials, examples, false_rejections))
 
 
@@ -202,11 +195,6 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, lengths
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: np.ndarray):
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
-
-
 def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups = batch.select(["lang", "fold"]).to_pandas().groupby(["lang", "fold"])
@@ -218,37 +206,15 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.
                 yield pa.record_batch([*group, grams, counts], ["lang", "fold", "gram", "n"])
 
 
-def _estimate(counts: DataFrame, order: int, max_ngrams: int) -> list[LanguageIdentifier]:
+def _estimate(counts: DataFrame, order: int) -> list[LanguageIdentifier]:
     """Smooth the counts of the longest n-grams into models without each fold, and then with all."""
-    entries = _kneser_ney_counts(counts, order)
-    tiers = entries.groupBy("lang", "tier").agg(F.count("*").alias("size"), *_sums()).collect()
-    sizes = defaultdict(int)
-    for row in tiers:
-        sizes[row.tier] += row.size
-    while sum(sizes.values()) > max_ngrams:
-        del sizes[min(sizes)]
-    smoothed = _smooth(entries).withColumn("sent", F.col("tier") >= min(sizes, default=math.inf))
-    every_shard, unsent = defaultdict(list), defaultdict(list)
-    for language, sent, uri in _write_shards(smoothed).collect():
-        every_shard[language].append(uri)
-        if not sent:
-            unsent[language].append(uri)
-    *of_trials, languages = (sorted({row.lang for row in tiers if row[n]}) for n in _COUNTS)
-    trials = [
-        LanguageIdentifier(order, {one: [] for one in known}, shards=every_shard, left_out=fold)
-        for fold, known in enumerate(of_trials)
-    ]
-    table = smoothed.where("sent").select("lang", *_entry(_FOLDS)).toArrow().sort_by("gram")
-    labels, table = table["lang"], table.drop_columns("lang")
-    models = {
-        language: _levels(table.filter(pc.equal(labels, language)), _character_bits(order))
-        for language in languages
-    }
-    return [*trials, LanguageIdentifier(order, models, shards=dict(unsent))]
-
-
-def _entry(left_out: int) -> list[str]:
-    return ["order", "gram", f"probability{left_out}", f"backoff{left_out}"]
+    entries, models = _kneser_ney_counts(counts, order), defaultdict(list)
+    shards = write_shards(_smooth(entries), ["lang", "order"], "gram", _SHARD_ENTRIES)
+    for language, *shard in shards:
+        models[language].append(_Shard(*shard))
+    totals = sorted(entries.groupBy("lang").agg(*_sums()).collect())
+    known = ({row.lang: models[row.lang] for row in totals if row[n]} for n in _COUNTS)
+    return [LanguageIdentifier(order, some, left_out=fold) for fold, some in enumerate(known)]
 
 
 def _sums() -> list[Column]:
@@ -265,43 +231,14 @@ def _smooth(entries: DataFrame) -> DataFrame:
     discount = "(count_if(n{k} = 1) + 1) / (count_if(n{k} = 1) + 2 * count_if(n{k} = 2) + 2)"
     discounts = entries.groupBy("lang", "order").agg(*_per_fold("discount", discount))
     return entries.join(F.broadcast(discounts), ["lang", "order"]).select(
-        *("lang", "order", "gram", "tier"),
+        *("lang", "order", "gram"),
         *_per_fold("probability", "if(n{k} > 0, (n{k} - discount{k}) / total{k}, 0)"),
         *_per_fold("backoff", "if(total{k} > 0, discount{k} * siblings{k} / total{k}, 1)"),
     )
 
 
-def _write_shards(entries: DataFrame) -> DataFrame:
-    """Store entries in sorted files of bounded size; return each one's ``lang``, ``sent``, URI."""
-    spark, folders = entries.sparkSession, ["model", "sent"]
-    path, keys = scratch_path(spark, "language-models"), [*folders, "order", "gram"]
-    # A label can be any text, so its digest names the folder.
-    rows = entries.drop("tier").withColumn("model", F.sha2("lang", 256))
-    writer = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).write
-    writer.option("maxRecordsPerFile", _SHARD_ENTRIES).partitionBy(*folders).parquet(path)
-    written = spark.read.schema(rows.schema).parquet(path)
-    return written.select("lang", "sent", "_metadata.file_path").distinct()
-
-
-def _read_shard(uri: str, left_out: int) -> pa.Table:
-    system, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    with system.open_input_file(path) as file:
-        return pq.ParquetFile(file).read(_entry(left_out), use_threads=False)
-
-
-def _levels(entries: pa.Table, width: int) -> list[_Level]:
-    """The arrays for entries of one language, which are sorted by n-gram within each order."""
-    orders, *columns = (column.to_numpy() for column in entries.columns)
-    levels = []
-    for order in np.flatnonzero(np.bincount(orders)).tolist():
-        grams, probabilities, backoffs = (column[orders == order] for column in columns)
-        first = changes(grams >> width)
-        levels.append(_Level(order, grams, probabilities, grams[first] >> width, backoffs[first]))
-    return levels
-
-
 def _kneser_ney_counts(counts: DataFrame, order: int) -> DataFrame:
-    """Per language, order and n-gram: ``n``, its context's ``total``, and a coarse ``tier`` of n.
+    """Per language, order and n-gram: ``n`` and its context's ``total``.
 
     Below the highest order, ``n`` counts the different characters that precede the n-gram.
     ``siblings`` is the number of n-grams with the same context.
@@ -326,7 +263,6 @@ def _kneser_ney_counts(counts: DataFrame, order: int) -> DataFrame:
             "*",
             *(F.sum(n[k]).over(context).alias(f"total{k}") for k in _LEFT_OUT),
             *(F.count_if(n[k] > 0).over(context).alias(f"siblings{k}") for k in _LEFT_OUT),
-            F.least(n[_FOLDS], 1 + F.floor(4 * F.log2(n[_FOLDS]))).alias("tier"),
         )
     )
 
