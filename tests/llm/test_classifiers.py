@@ -1,13 +1,20 @@
 """The sample that classifiers learn from, and their accuracy on texts that they have not seen."""
 
 import random
+import re
 import string
+from collections import Counter, defaultdict
+from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, applied, documents, prose, words
 from tests.support import frame
-from tidemark.llm.quality_classifier import fit_subword_classifier
+from tidemark.errors import TidemarkError
+from tidemark.llm import toxicity
+from tidemark.llm.quality_classifier import Subwords, fit_subword_classifier
 from tidemark.llm.sampling import labelled_sample
 from tidemark.llm.toxicity import fit_toxicity_scorer
 
@@ -64,8 +71,79 @@ def test_subword_classifier(spark):
     assert scores[905] < 0.3
 
 
-def test_toxicity_scorer(spark):
-    score = fit_toxicity_scorer(*training(spark, insulting)).probability("text")
+def test_subword_classifier_equals_plain_features_and_descent(spark):
+    def shares(text: str) -> dict:
+        parts = text.split()
+        features = Counter(("word", word) for word in parts)
+        features.update(("pair", a, b) if a != b else "doubled" for a, b in zip(parts, parts[1:]))
+        for padded in (f" {word} " for word in parts):
+            for size in (3, 4, 5):
+                features.update(padded[at : at + size] for at in range(len(padded) - size + 1))
+        return {feature: count / features.total() for feature, count in features.items()}
+
+    def forward(text: str) -> tuple[np.ndarray, np.ndarray]:
+        average = sum(share * vectors[feature] for feature, share in shares(text).items())
+        odds = np.exp(average @ output + bias)
+        return average, odds / odds.sum()
+
+    texts = [(n, f"{prose(4, n, 'bb' if n % 3 else 'cc')} so so") for n in range(12)]
+    examples = documents(spark, texts), frame(spark, LABELS, [(n, n % 3 // 2) for n in range(12)])
+    # So many buckets that no two of these features share one.
+    model = fit_subword_classifier(*examples, "mark", 2, Subwords(bucket_bits=22), 2, epochs=2)
+
+    sample, chance = labelled_sample(*examples, "mark", 2, 99, 9_999), np.random.default_rng(0)
+    vectors, output, bias = defaultdict(lambda: np.zeros(2)), chance.normal(0, 0.5**0.5, (2, 2)), 0
+    for step, example in enumerate([*chance.permutation(12), *chance.permutation(12)]):
+        text, rate = sample.texts[example].as_py(), 0.3 * (1 - step / 24)
+        average, predicted = forward(text)
+        error = rate * (predicted - np.eye(2)[sample.labels[example]])
+        norm = sum(share**2 for share in shares(text).values())
+        for feature, share in shares(text).items():
+            vectors[feature] -= share / norm * (output @ error)
+        output, bias = output - np.outer(average, error), bias - error
+    found = applied(spark, model.probabilities("text"), texts)
+    assert np.array(found) == pytest.approx(np.array([forward(t)[1] for _, t in texts]), abs=1e-4)
+
+
+@pytest.fixture(scope="module")
+def scorer(spark):
+    return fit_toxicity_scorer(*training(spark, insulting))
+
+
+@pytest.mark.parametrize("window_words", [1, 3])
+def test_toxic_evidence_equals_compressing_each_window_on_its_own(scorer, window_words):
+    dictionaries = replace(scorer.dictionaries, window_words=window_words)
+    toxic, ordinary = map(toxicity._compressor, (dictionaries.toxic, dictionaries.ordinary))
+
+    def evidence(text: str) -> list[float]:
+        parts = re.findall(rb"[a-z0-9\x80-\xff]+", text.lower().encode())
+        windows = (b" ".join(parts[at : at + window_words]) for at in range(len(parts)))
+        framed = [b" %b %b" % (window, bytes(32)) for window in windows]
+        gains = np.array([len(ordinary.compress(one)) - len(toxic.compress(one)) for one in framed])
+        passages = [gains[at : at + 200] for at in range(len(gains) + 1)]
+        most = (max((passage >= least).sum() for passage in passages) for least in range(1, 7))
+        return [bool(parts), *map(np.log1p, most)]
+
+    texts = ["", "DRECKWIT!", "...", "É dreckwit", ". ".join(map(insulting, range(500, 505)))]
+    expected = np.array([evidence(text) for text in texts])
+    assert dictionaries.evidence(pa.array(texts)) == pytest.approx(expected)
+
+
+def test_harmless_text_does_not_dilute_a_toxic_passage(spark, scorer):
+    seeds = range(300, 310)
+    texts = [(n, f"{insulting(n)} {prose(extra, -n)}") for extra in (0, 2_000) for n in seeds]
+    scores = np.reshape(applied(spark, scorer.probability("text"), texts), (2, -1))
+    assert (scores[1] >= scores[0]).all() and scores.min() >= 0.3
+
+
+def test_a_calibration_that_has_not_settled_is_refused(monkeypatch):
+    monkeypatch.setattr(toxicity, "_MAX_STEPS", 1)
+    with pytest.raises(TidemarkError, match="not settled"):
+        toxicity._calibrate(np.eye(2), np.array([0, 1]), np.ones(2))
+
+
+def test_toxicity_scorer(spark, scorer):
+    score = scorer.probability("text")
     scores = assert_tells_apart(spark, score, insulting)
     assert scores[900] == scores[901] == scores[902] == 0
     rude_end = " ".join(INSULTS * 200).upper()

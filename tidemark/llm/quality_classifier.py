@@ -79,7 +79,8 @@ class SubwordClassifier:
     def probabilities(self, text: Column | str) -> Column:
         """An array with the probability of each class. The bias decides for a null or empty text.
 
-        Averaging and the output layer commute, so tasks only need the product of the two matrices.
+        A text of any length is read whole, and equal texts get equal results. Averaging and the
+        output layer commute, so tasks only need the product of the two matrices.
         """
         logits = np.ascontiguousarray((self.embeddings @ self.output).T)
         work = partial(_probabilities, subwords=self.subwords, logits=logits, bias=self.bias)
@@ -102,8 +103,8 @@ def fit_subword_classifier(
     """Learn to predict the column ``label`` of ``labels`` from the texts with the same ``doc_id``.
 
     The fit takes a sample of at most ``max_rows`` texts and ``max_bytes``; ``labelled_sample`` says
-    how nulls and repeated rows are treated. Equal inputs give an equal model. Without any example
-    all classes are equally likely.
+    how nulls, ties and repeated rows are treated. Other columns are ignored. Equal inputs give an
+    equal model. Without any example all classes are equally likely.
     """
     random = np.random.default_rng(seed)
     classifier = SubwordClassifier(

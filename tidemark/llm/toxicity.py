@@ -1,8 +1,9 @@
 """Toxicity by compression distance.
 
 One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a text
-is compressed with both, and its *gain* is the number of bytes that the toxic one saves. A logistic
-curve turns the number of windows above each of several gain thresholds into a probability. It is
+is compressed with both, and its *gain* is the number of bytes that the toxic one saves. For each of
+several gain thresholds, the passage with the most windows above it counts, so harmless text around
+a toxic passage never hides it. A logistic curve turns these numbers into a probability. It is
 calibrated fold by fold, with trial dictionaries that have not seen the fold, so that every example
 serves both the curve and the final dictionaries.
 
@@ -15,32 +16,37 @@ import random
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 
-from tidemark.llm.batches import over_texts
+from tidemark.errors import TidemarkError
+from tidemark.llm.batches import binaries, bounds_of, over_texts, raw_bytes
 from tidemark.llm.sampling import Sample, labelled_sample
 from tidemark.llm.words import PLAIN_WORD, word_bytes
 
 _WORD_BYTES = word_bytes(PLAIN_WORD)
 # Windows repeat, and each distinct one is compressed once per slice; so slices are large.
-_SLICE_BYTES = 32 << 20
+_SLICE_BYTES = 8 << 20
 _GAIN_THRESHOLDS = 6
+_PASSAGE_WINDOWS = 200
 _FOLDS = 3
-_RIDGE = 0.3
+_RIDGE, _MAX_STEPS, _TOLERANCE = 0.3, 200, 1e-9
 
 # A window is telling if it or one of its stems is this many times as common in toxic texts as in
 # others, with a log-likelihood ratio of at least so many nats.
 _MIN_LIFT, _MIN_EVIDENCE = 10, 7
 _STEM_BYTES = (5, 6, 7)
-_TRAINING_WINDOWS, _WINDOWS_PER_SAMPLE = 200_000, 16
+# Zstandard's trainer needs far more text than the dictionary holds, so few windows are repeated.
+_MIN_TRAINING_WINDOWS, _WINDOWS_PER_SAMPLE = 200_000, 16
 _LEVEL = 9
 # Zstandard stores a tiny input as it is. A run of zeros behind it makes compression worth while.
-_PADDING = bytes(32)
+_PADDING = "\0" * 32
 
 
 @dataclass(frozen=True)
@@ -52,14 +58,30 @@ class Dictionaries:
     window_words: int
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Per text: number and share of windows at each threshold, and its length; 0 if empty."""
-        gains = _Gains(self)
-        at_least = np.zeros((len(texts), _GAIN_THRESHOLDS + 1))
-        for row, text in zip(at_least, texts):
-            windows = _windows(text.as_py(), self.window_words)
-            found = np.fromiter(map(gains.__getitem__, windows), np.intp, len(windows))
-            row[::-1] = np.bincount(found, minlength=len(row))[::-1].cumsum()
-        return np.hstack([np.log1p(at_least), 10 * np.sqrt(at_least / at_least[:, :1].clip(1))])
+        """Per text: whether it has a word, and per threshold the log of its best count."""
+        owners, windows = _windows(texts, self.window_words)
+        encoded = windows.dictionary_encode()
+        gains = self.gains(encoded.dictionary)[encoded.indices.to_numpy()]
+        most = np.zeros((len(texts), _GAIN_THRESHOLDS))
+        for threshold, best in enumerate(most.T, 1):
+            hits = np.flatnonzero(gains >= threshold)
+            places = hits + owners[hits] * _PASSAGE_WINDOWS
+            ahead = np.searchsorted(places, places + _PASSAGE_WINDOWS) - np.arange(len(hits))
+            np.maximum.at(best, owners[hits], ahead)
+        return np.column_stack([np.bincount(owners, minlength=len(texts)) > 0, np.log1p(most)])
+
+    def gains(self, windows: pa.Array) -> np.ndarray:
+        """The bytes that the toxic dictionary saves on each window, compressed in one batch."""
+        if not len(windows):
+            return np.zeros(0, np.int64)
+        data, bounds = raw_bytes(pc.binary_join_element_wise("", windows, _PADDING, " "))
+        segments = np.column_stack([bounds[:-1], np.diff(bounds)]).tobytes()
+        framed = zstandard.BufferWithSegments(data, segments)
+        ordinary, toxic = (
+            np.fromiter(map(len, _compressor(one).multi_compress_to_buffer(framed)), np.int64)
+            for one in (self.ordinary, self.toxic)
+        )
+        return ordinary - toxic
 
 
 @dataclass(frozen=True)
@@ -70,7 +92,10 @@ class ToxicityScorer:
     weights: np.ndarray
 
     def probability(self, text: Column | str) -> Column:
-        """The probability that a text is toxic; 0 if it is null or has no word."""
+        """The probability that a text is toxic; 0 if it is null or has no word.
+
+        A text of any length is read whole. Equal texts score the same, and more text never less.
+        """
         return over_texts(self._probability, "double", text, limit=_SLICE_BYTES)
 
     def _probability(self, texts: pa.Array) -> pa.Array:
@@ -91,9 +116,9 @@ def fit_toxicity_scorer(
     """Learn from the texts whose ``doc_id`` has 1 (toxic) or 0 as its ``label`` in ``labels``.
 
     The fit takes a sample of at most ``max_rows`` texts and ``max_bytes``; ``labelled_sample`` says
-    how nulls and repeated rows are treated. Equal inputs give an equal model, and without any
-    example every text scores 0. Windows slide word by word and ignore case and punctuation. Longer
-    ones see phrases, but their harmless words add noise to the gain.
+    how nulls, ties and repeated rows are treated. Other columns are ignored. Equal inputs give an
+    equal model, and without any example every text scores 0. Windows slide word by word and ignore
+    case and punctuation. Longer ones see phrases, but their harmless words add noise to the gain.
     """
     sample = labelled_sample(docs, labels, label, 2, max_rows, max_bytes)
     return _fit(sample, window_words, dictionary_bytes)
@@ -104,10 +129,12 @@ def _fit(sample: Sample, window_words: int, dictionary_bytes: int) -> ToxicitySc
     folds[np.argsort(sample.labels, kind="stable")] = np.arange(len(folds)) % _FOLDS
 
     def tally(fold: int, label: int) -> Counter:
-        counts = Counter()
-        for text in sample.texts.filter((folds == fold) & (sample.labels == label)):
-            counts.update(set(_windows(text.as_py(), window_words)))
-        return counts
+        texts = sample.texts.filter((folds == fold) & (sample.labels == label))
+        owners, windows = _windows(texts, window_words)
+        encoded = windows.dictionary_encode()
+        pairs = np.unique(encoded.indices.to_numpy().astype(np.int64) * len(folds) + owners)
+        distinct = encoded.dictionary.cast(pa.binary()).to_pylist()
+        return Counter(dict(zip(distinct, np.bincount(pairs // len(folds)).tolist())))
 
     def train(tallies: Sequence[tuple[Counter, Counter]]) -> Dictionaries:
         ordinary, toxic = (sum(of_label, Counter()) for of_label in zip(*tallies))
@@ -118,32 +145,26 @@ def _fit(sample: Sample, window_words: int, dictionary_bytes: int) -> ToxicitySc
         )
 
     tallies = [(tally(fold, 0), tally(fold, 1)) for fold in range(_FOLDS)]
-    evidence = np.zeros((len(folds), 2 * (_GAIN_THRESHOLDS + 1)))
+    evidence = np.zeros((len(folds), 1 + _GAIN_THRESHOLDS))
     for fold in range(_FOLDS):
         trial = train(tallies[:fold] + tallies[fold + 1 :])
         evidence[folds == fold] = trial.evidence(sample.texts.filter(folds == fold))
     return ToxicityScorer(train(tallies), _calibrate(evidence, sample.labels, sample.weights))
 
 
-class _Gains(dict):
-    """The gain of each window, between 0 and the highest threshold, computed when first needed."""
-
-    def __init__(self, dictionaries: Dictionaries):
-        self._toxic = _compressor(dictionaries.toxic).compress
-        self._ordinary = _compressor(dictionaries.ordinary).compress
-
-    def __missing__(self, window: bytes) -> int:
-        framed = b" " + window + b" " + _PADDING
-        gain = len(self._ordinary(framed)) - len(self._toxic(framed))
-        self[window] = gain = min(max(gain, 0), _GAIN_THRESHOLDS)
-        return gain
-
-
-def _windows(text: str, size: int) -> list[bytes]:
-    words = text.lower().encode().translate(_WORD_BYTES).split()
-    if size == 1:
-        return words
-    return [b" ".join(words[start : start + size]) for start in range(len(words))]
+def _windows(texts: pa.Array, size: int) -> tuple[np.ndarray, pa.Array]:
+    """The text and the content of the window that starts at each word; shorter at a text's end."""
+    data, bounds = raw_bytes(pc.utf8_lower(texts))
+    blanked = np.frombuffer(data.tobytes().translate(_WORD_BYTES), np.uint8)
+    pieces = pc.ascii_split_whitespace(binaries(blanked, bounds).view(pa.string()))
+    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
+    owners = pc.list_parent_indices(pieces).to_numpy()[is_word]
+    words = pieces.flatten().filter(is_word)
+    ends, following = bounds_of(np.bincount(owners))[owners + 1], []
+    for step in range(1, size):
+        places = np.arange(len(words)) + step
+        following.append(words.take(pa.array(places, mask=places >= ends)))
+    return owners, pc.binary_join_element_wise(words, *following, " ", null_handling="skip")
 
 
 def _telling_windows(toxic: Counter, ordinary: Counter) -> dict[bytes, int]:
@@ -174,15 +195,17 @@ def _stem_counts(windows: Counter, size: int) -> Counter:
 
 
 def _train_dictionary(counts: dict[bytes, int], size: int) -> bytes:
-    """Train on windows drawn by frequency. A lack of windows gives an empty dictionary."""
+    """Train on every window, as often as it is counted. A lack of any gives an empty dictionary."""
     if not counts:
         return b""
-    windows, weights = zip(*sorted(counts.items()))
-    drawn = random.Random(0).choices(windows, weights, k=_TRAINING_WINDOWS)
-    samples = [b" %b " % b" ".join(some) for some in batched(drawn, _WINDOWS_PER_SAMPLE)]
+    windows = [window for window, count in sorted(counts.items()) for _ in range(count)]
+    windows *= math.ceil(_MIN_TRAINING_WINDOWS / len(windows))
+    random.Random(0).shuffle(windows)
+    samples = [b" %b " % b" ".join(some) for some in batched(windows, _WINDOWS_PER_SAMPLE)]
     return zstandard.train_dictionary(size, samples, k=64, d=6, level=_LEVEL).as_bytes()
 
 
+@lru_cache(maxsize=2)
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters.from_level(
         _LEVEL, source_size=64, dict_size=len(dictionary), min_match=4, write_dict_id=False
@@ -193,15 +216,25 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def _calibrate(evidence: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> np.ndarray:
+    """Logistic weights, all but the first at least 0, so that no window excuses a text."""
+    used = np.ones(evidence.shape[1], bool)
+    while (weights := _regress(evidence * used, labels, importance))[1:].min() < 0:
+        used[1 + weights[1:].argmin()] = False
+    return weights
+
+
+def _regress(evidence: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> np.ndarray:
     """Ridge logistic regression by Newton's method, with steps of bounded length."""
     weights = np.zeros(evidence.shape[1])
-    for _ in range(100):
+    for _ in range(_MAX_STEPS):
         predicted = _logistic(evidence @ weights)
         slope = evidence.T @ (importance * (predicted - labels)) + _RIDGE * weights
         curvature = (evidence.T * importance * predicted * (1 - predicted)) @ evidence
         step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
+        if np.linalg.norm(step) < _TOLERANCE:
+            return weights
         weights -= step / max(np.linalg.norm(step), 1)
-    return weights
+    raise TidemarkError(f"The toxicity calibration has not settled in {_MAX_STEPS} steps.")
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
