@@ -50,6 +50,12 @@ def documents(spark, values, partitions: int = 3):
     return frame(spark, DOCS, values).coalesce(partitions).selectExpr("*", *clashing)
 
 
+def bulky_documents(spark, values):
+    """Documents with 20 kB of noise in a further column, which shows up in any shuffle of them."""
+    noisy = [(*row, random.Random(n).randbytes(20_000)) for n, row in enumerate(values)]
+    return frame(spark, "doc_id bigint, text string, attachment binary", noisy)
+
+
 def applied(spark, column, values) -> list:
     """The values of an expression on ``text``, in the order of the rows."""
     return documents(spark, values).select(column.alias("value")).toArrow()["value"].to_pylist()

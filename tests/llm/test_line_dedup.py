@@ -5,7 +5,8 @@ from collections import defaultdict
 
 import pytest
 
-from tests.llm.made_up import ODD_ROWS, documents, prose
+from tests.event_log import measured
+from tests.llm.made_up import ODD_ROWS, bulky_documents, documents, prose
 from tests.support import ordered, records, rows
 from tidemark.llm.line_dedup import drop_repeated_lines, keep_bitmaps
 
@@ -53,3 +54,10 @@ def test_bitmaps_are_runs_of_kept_lines(spark):
     found = {row["key"]["doc_id"]: row for row in records(keep_bitmaps(docs, 1, 2))}
     assert found[1]["keep"] == [{"start": 0, "length": 2}, {"start": 4, "length": 1}]
     assert [(found[n]["n_lines"], found[n]["n_dropped"]) for n in (1, 2)] == [(6, 3), (1, 0)]
+
+
+def test_only_the_rows_that_change_are_shuffled(spark, as_if_large):
+    values = [(n, f"{prose(12, n)}\n{prose(12, 'shared' if n < 11 else -n)}") for n in range(100)]
+    with measured(spark) as work:
+        assert len(rows(drop_repeated_lines(bulky_documents(spark, values)))) == 100
+    assert 10 * 20_000 < work.shuffled_bytes < 15 * 20_000

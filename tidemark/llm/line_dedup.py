@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import changes
 from tidemark.llm.corpus import document_key, keyed, lower_ascii, whole_text
+from tidemark.llm.sieve import Sieve
 from tidemark.sources.scratch import materialize
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -29,9 +30,10 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_documents: int = 5) -
     stays only in that with the largest id, as often as it occurs there. ``keep`` lists the runs of
     set bits as ``(start, length)``, counting lines from 0.
 
-    A null or empty text is one empty line. Rows equal in id and text are one document and get equal
-    results. A null id is the smallest, and different texts under one id are ordered by a hash.
-    Other columns are ignored, and an empty table gives an empty result.
+    A null or empty text is one empty line, and one of any length is read whole. Rows equal in id
+    and text are one document and get equal results. A null id is the smallest, and different texts
+    under one id are ordered by a hash. Other columns are ignored, and an empty table gives an empty
+    result.
     """
     hashed = materialize(_hash_lines(docs, min_chars))
     occurrences = hashed.select("key", F.inline("lines"))
@@ -60,14 +62,18 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_documents: int = 5) -
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Per row: ``n_lines``, ``n_dropped`` and ``row``, all its columns with the kept lines as text.
+    """Per row: ``row``, all its columns with the kept lines as text, and ``n_dropped``.
 
-    A text that loses nothing stays as it is, even if null.
+    ``n_lines`` and ``n_chars`` describe the text as it was. A text that loses nothing stays as it
+    is, even if null. It is also finished where it is read: only the texts that pass a sieve of the
+    changed ones are shuffled to their bitmaps.
     """
-    # Bitmaps grow with the corpus, so they are never broadcast. A hash join sorts no text.
-    cuts = bitmaps.where("n_dropped > 0").dropDuplicates(["key"])
-    joined = keyed(docs, key=document_key()).join(
-        materialize(cuts).hint("shuffle_hash"), "key", "left"
+    cuts = materialize(bitmaps.where("n_dropped > 0").dropDuplicates(["key"]))
+    fingerprint = F.col("key.fingerprint")
+    likely, untouched = Sieve(cuts, fingerprint).split(keyed(docs, key=document_key()), fingerprint)
+    # Bitmaps grow with the corpus, so they are never broadcast; and a merge join can spill.
+    joined = likely.join(cuts.hint("merge"), "key", "left").unionByName(
+        untouched, allowMissingColumns=True
     )
     lines = F.when(F.isnotnull("keep"), F.split(whole_text("row.text"), "\n"))
     kept = F.flatten(F.transform("keep", lambda run: F.slice("lines", run.start + 1, run.length)))
@@ -77,12 +83,23 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         F.col("row").withField("text", text).alias("row"),
         F.coalesce("n_lines", F.size(F.split(whole_text("row.text"), "\n"))).alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),
+        F.length(whole_text("row.text")).alias("n_chars"),
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: int = 5) -> DataFrame:
-    """All rows and columns, with the lines that ``keep_bitmaps`` keeps. A text may end up empty."""
-    return apply_bitmaps(docs, keep_bitmaps(docs, min_chars, min_documents)).select("row.*")
+def drop_repeated_lines(
+    docs: DataFrame, min_chars: int = 40, min_documents: int = 5, drop_remnants: bool = False
+) -> DataFrame:
+    """All rows and columns, with the lines that ``keep_bitmaps`` keeps. A text may end up empty.
+
+    With ``drop_remnants``, a row goes if it loses most of its lines and also most of its
+    characters. It was a copy of other texts, and no later search for copies could recognise what is
+    left of it.
+    """
+    cut = apply_bitmaps(docs, keep_bitmaps(docs, min_chars, min_documents))
+    if drop_remnants:
+        cut = cut.where("2 * n_dropped <= n_lines OR 2 * length(row.text) >= n_chars")
+    return cut.select("row.*")
 
 
 def _hash_lines(docs: DataFrame, min_chars: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """A Bloom filter of fixed size, which keeps rows that cannot match out of a join's shuffle."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +24,14 @@ class Sieve:
 
     def sift(self, rows: DataFrame, hashes: Column) -> DataFrame:
         """The rows whose hash passes."""
+        return self.split(rows, hashes)[0]
+
+    def split(self, rows: DataFrame, hashes: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows whose hash passes, and those that are certain not to match."""
         cells, wanted = self._cells, _bits(hashes)
         passes = (cells.cell == _cell(hashes)) & (cells.bits.bitwiseAND(wanted) == wanted)
-        return rows.join(F.broadcast(cells), passes, "left_semi")
+        joined = partial(rows.join, F.broadcast(cells), passes)
+        return joined("left_semi"), joined("left_anti")
 
     def to_numpy(self) -> np.ndarray:
         """The 8 MB that ``passing`` needs inside a task."""
