@@ -36,6 +36,27 @@ def test_every_item_is_placed_once_in_the_smallest_bin_that_holds_its_company(si
         assert capacity == min(size for size in (8, 16, 32) if size >= load)
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 32)), st.sampled_from([4, 64, 49_152]))
+def test_bins_equal_those_of_a_scan_over_all_open_bins(sizes, attention_span):
+    costs, bins = training_costs([8, 16, 32], 8, attention_span), []
+
+    def cheapest(needed: int, expected: int) -> int:
+        fitting = (capacity for capacity in costs if capacity >= needed)
+        return min(fitting, key=lambda capacity: costs[capacity] / min(capacity, expected))
+
+    for turn, item in enumerate(sorted(range(len(sizes)), key=lambda item: -sizes[item])):
+        if not any(one["room"] >= sizes[item] for one in bins):
+            uncovered = sum(sizes) - sum(one["capacity"] for one in bins)
+            capacity = cheapest(sizes[item], max(sizes[item], uncovered))
+            bins.append({"capacity": capacity, "room": capacity, "items": [], "used": turn})
+        fitting = (one for one in bins if one["room"] >= sizes[item])
+        best = min(fitting, key=lambda one: (one["room"], -one["used"]))
+        best |= {"room": best["room"] - sizes[item], "items": [*best["items"], item], "used": turn}
+    loads = (one["capacity"] - one["room"] for one in bins)
+    assert best_fit(sizes, costs) == [(cheapest(n, n), one["items"]) for n, one in zip(loads, bins)]
+
+
 def test_several_lengths_cost_less_than_the_longest_alone():
     chance = random.Random(0)
     sizes = [min(1 + int(chance.lognormvariate(6.5, 1)), 8192) for _ in range(5_000)]

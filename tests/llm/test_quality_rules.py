@@ -3,12 +3,20 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
 from tests.llm.made_up import ODD_ROWS, documents, prose, words
 from tests.support import frame, ordered, plan_of, records, rows
-from tidemark.llm.quality_rules import BAD, Rule, fit_label_model, judge_quality, measure_texts
+from tidemark.llm.quality_rules import (
+    BAD,
+    LabelModel,
+    Rule,
+    fit_label_model,
+    judge_quality,
+    measure_texts,
+)
 
 BASE_COLUMNS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -48,6 +56,24 @@ def test_accuracies_are_recovered_without_labels(spark):
     assert model.accuracy_on_bad == pytest.approx(accuracies, abs=0.03)
 
 
+def test_the_posterior_follows_from_bayes_rule(spark):
+    rules = tuple(Rule(name, f"{name} < 0", f"{name} > 0") for name in "abc")
+    model = LabelModel(rules, 0.7, (0.9, 0.8, 0.6), (0.95, 0.55, 0.7))
+    votes = frame(spark, "a int, b int, c int", product((-1, 0, 1), repeat=3))
+    for *cast, found in rows(votes.select("*", model.posterior())):
+        good, bad = 0.7, 0.3
+        for vote, on_good, on_bad in zip(cast, model.accuracy_on_good, model.accuracy_on_bad):
+            good *= {1: on_good, 0: 1, -1: 1 - on_good}[vote]
+            bad *= {1: 1 - on_bad, 0: 1, -1: on_bad}[vote]
+        assert found == pytest.approx(good / (good + bad))
+
+
+def test_a_fit_that_has_not_settled_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr("tidemark.llm.quality_rules._MAX_ITERATIONS", 1)
+    fit_label_model(frame(spark, "a int", [(-1,)] * 9), [Rule("a", "a < 0", "a > 0")])
+    assert "not settled" in caplog.text
+
+
 def test_junk_goes_but_one_objection_is_outvoted(spark):
     good = [(seed, prose(80, seed)) for seed in range(60)] + [(60, prose(80, 60).upper())]
     # Deliberately corrupted prose.

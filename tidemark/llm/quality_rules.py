@@ -5,6 +5,7 @@ Each rule votes a text good or bad, or abstains. No labels are needed: expectati
 judged by its posterior probability of being good. One unreliable objection no longer removes it.
 """
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from tidemark.llm.corpus import array_sum, whole_text
 from tidemark.llm.words import SPACED_WORD
 from tidemark.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
 # The fit reads one row per combination of votes, of which there are at most 3 to this power.
@@ -129,7 +132,8 @@ def judge_quality(
 def fit_label_model(measures: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> LabelModel:
     """Estimate the rules' accuracies from all measured texts, in one aggregation.
 
-    Texts with the same votes are interchangeable, so the iterations only need their number.
+    Texts with the same votes are interchangeable, so the iterations only need their number. A fit
+    that has not settled when they run out is returned with a warning.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"A label model takes 1 to {MAX_RULES} rules.")
@@ -140,7 +144,8 @@ def fit_label_model(measures: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES)
     for _ in range(_MAX_ITERATIONS):
         before, model = _parameters(model), model._improved(patterns)
         if math.dist(before, _parameters(model)) < _TOLERANCE:
-            break
+            return model
+    _log.warning("The rules' accuracies have not settled in %d iterations.", _MAX_ITERATIONS)
     return model
 
 
