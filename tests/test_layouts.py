@@ -51,6 +51,14 @@ def test_reading_and_pruning_old_runs_touches_only_their_folders(store):
     assert set(store.read(ITEM_LOG).inputFiles()) == untouched
 
 
+def test_adopted_input_is_rewritten_whole_though_only_some_folders_lose_rows(store):
+    late_run = 1 << RUN_RANGE_BITS
+    fill(store, VERSION_LOG, [(1, 1, 1, 1, at(0)), (late_run, 1, 2, 1, at(9))])
+    fill(store, ITEM_LOG, [(run, run, 1, "U", None, key(run)) for run in (1, late_run)])
+    prune_logs(store, at(5))
+    assert rows(store.read(ITEM_LOG), "run_id") == [(late_run,)]
+
+
 def _numbers(spark, first: int, end: int, value: int = 0):
     return spark.range(first, end).withColumn("value", F.lit(value))
 

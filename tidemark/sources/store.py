@@ -19,10 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import ConcurrentWriteError
 from tidemark.sources.files import Folder
-from tidemark.sources.tables import BATCH, Table
-
-# The batch that stands for input files, which are read where they are.
-ADOPTED = 0
+from tidemark.sources.tables import ADOPTED, BATCH, Table
 
 
 @dataclass(frozen=True)

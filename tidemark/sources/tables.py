@@ -13,6 +13,8 @@ from tidemark.sources.buckets import is_bucketed, read_buckets, write_buckets
 from tidemark.sources.files import Folder
 
 BATCH = "store_batch"
+# The batch that stands for input files, which are read where they are and have no folders.
+ADOPTED = 0
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -79,7 +81,7 @@ class Table:
         parts = [F.col(BATCH).cast("string")]
         for name in self.folder_names[:1]:
             parts += [F.lit(f"/{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_FOLDER))]
-        return F.concat(*parts).alias("place")
+        return F.when(F.col(BATCH) == ADOPTED, parts[0]).otherwise(F.concat(*parts)).alias("place")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns, null where ``rows`` lack them, followed by their other columns."""
