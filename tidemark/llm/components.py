@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import gathered
 from tidemark.operators.skew import join_lookup
 from tidemark.sources.scratch import materialize
 
@@ -17,20 +19,24 @@ _LINK = "node bigint, root bigint"
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """For links given as two bigint columns: each ``node`` with the smallest of its component.
 
-    That smallest node, the ``root``, has no row of its own. The links of every partition are turned
-    into stars. Each further pass moves all links one step nearer to the root, brings a node's links
-    together and makes stars again. Chains at least halve, and a hub's links stay spread out.
+    That smallest node, the ``root``, has no row of its own. A pass turns the links of every
+    partition into stars, brings each node's links together and makes stars again; then all links
+    move one step nearer to the root. Chains at least halve, and a hub's links stay spread out.
+    Every pass is sized by its links, and no task holds much more than ``links_per_task`` at once.
     """
-    links = links.coalesce(max(math.ceil(links.count() / links_per_task), 1))
+    links, to_stars = links.toDF("node", "root"), partial(_to_stars, limit=links_per_task)
+    size = links.count()
     while True:
-        stars = materialize(links.mapInArrow(_to_stars, _LINK))
+        tasks = 1 + math.ceil(4 * size / links_per_task)
+        by_node = links.mapInArrow(to_stars, _LINK).repartition(tasks, "node")
+        stars = materialize(by_node.mapInArrow(to_stars, _LINK))
         if _unsettled(stars).isEmpty():
             return stars
         above = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        moved = join_lookup(stars, above, "root", "left").select(
+        links = join_lookup(stars, above, "root", "left").select(
             "node", F.coalesce("above", "root").alias("root")
         )
-        links = moved.mapInArrow(_to_stars, _LINK).repartition("node")
+        size = stars.count()
 
 
 def _unsettled(stars: DataFrame) -> DataFrame:
@@ -39,12 +45,13 @@ def _unsettled(stars: DataFrame) -> DataFrame:
     return mentions.groupBy("node").count().where("count > 1")
 
 
-def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's links by one from each node to the smallest that they connect it to."""
-    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not ends:
-        return
-    nodes, numbered = np.unique(np.hstack(ends), return_inverse=True)
+def _to_stars(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    return map(_stars, gathered(batches, limit))
+
+
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace some links by one from each node to the smallest that they connect it to."""
+    nodes, numbered = np.unique([end.to_numpy() for end in links.columns], return_inverse=True)
     pairs, roots = numbered.reshape(2, -1), np.arange(len(nodes))
     while pairs.size:
         np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
@@ -53,4 +60,4 @@ def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = roots[pairs]
         pairs = pairs[:, pairs[0] != pairs[1]]
     below = nodes != nodes[roots]
-    yield pa.record_batch({"node": nodes[below], "root": nodes[roots[below]]})
+    return pa.record_batch({"node": nodes[below], "root": nodes[roots[below]]})
