@@ -6,10 +6,11 @@ import re
 
 import pytest
 
-from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, prose, words
+from tests.event_log import measured
+from tests.llm.made_up import LONG_TEXT, ODD_ROWS, bulky_documents, documents, prose, words
 from tests.support import frame, ordered, records, rows
 from tidemark.llm.corpus import BENCHMARK
-from tidemark.llm.decontamination import Overlap, find_contamination
+from tidemark.llm.decontamination import Overlap, drop_contaminated, find_contamination
 
 
 def plain_words(text: str | None) -> list[bytes]:
@@ -70,3 +71,11 @@ def test_a_passage_at_the_end_of_a_long_text(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, [(1, "two words")]), frame(spark, BENCHMARK, []))
     assert rows(found) == [(1, 2, 0, [], [])]
+
+
+def test_clean_rows_are_not_shuffled(spark, as_if_large):
+    docs = bulky_documents(spark, [(n, prose(20, n)) for n in range(100)])
+    items = frame(spark, BENCHMARK, [(n, prose(12, n)) for n in range(10)])
+    with measured(spark) as work:
+        kept = rows(drop_contaminated(docs, items))
+    assert [row[0] for row in kept] == list(range(10, 100)) and work.shuffled_bytes < 15 * 20_000

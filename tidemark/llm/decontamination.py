@@ -5,7 +5,7 @@ and still match, it must hold one of any ``slack + 1``. So only that many, the r
 are joined with the documents' shingles. Bounds on length and position discard most of what joins,
 and the rest is verified on the words themselves, in a stretch of the window's size.
 
-The corpus is read twice, to count and to probe, and its texts are never shuffled. Only a sieve of
+The corpus is read twice, to count and to probe, and its texts are not shuffled. Only a sieve of
 fixed size is sent to the tasks, so the benchmark may be of any size.
 """
 
@@ -60,14 +60,21 @@ def find_contamination(
     occurrences, in words from 0 with the end excluded. ``n_hit`` counts the words within any, and
     ``item_ids`` lists the items that occur, sorted and once each.
 
-    A null or empty text has no words, in either table. A document without an id is treated like any
-    other, and an item without one hits but is not listed. Repeated rows get equal results. Other
-    columns are ignored, an empty benchmark hits nothing, and no documents give no rows.
+    A null or empty text has no words, in either table, and a long one is read whole. A document
+    without an id is treated like any other, and an item without one hits but is not listed.
+    Repeated rows get equal results. Other columns are ignored, an empty benchmark hits nothing, and
+    no documents give no rows.
     """
-    probed, occurrences = _occurrences(docs, benchmark, overlap)
-    spans = F.sort_array(F.collect_set(F.struct("start", "end")))
+    windows = materialize(_windows(benchmark, overlap))
+    probed, occurrences = _occurrences(docs, windows, overlap)
+    # Items are named once per document and phrase, however often the document repeats the phrase.
+    phrases = occurrences.select("key", "phrase").distinct()
+    named = join_lookup(phrases, windows.select("phrase", "item_id").distinct(), "phrase")
+    placed = occurrences.select("key", F.struct("start", "end").alias("span"))
+    found = placed.unionByName(named.drop("phrase"), allowMissingColumns=True)
+    spans = F.sort_array(F.collect_set("span"))
     covered = F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end - 1)))
-    hits = occurrences.groupBy("key").agg(
+    hits = found.groupBy("key").agg(
         F.size(F.array_distinct(covered)).cast("bigint").alias("n_hit"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         spans.alias("spans"),
@@ -83,17 +90,21 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """The rows in which no window occurs, with all their columns. Repeated rows stay repeated."""
-    _, occurrences = _occurrences(docs, benchmark, overlap)
-    contaminated = materialize(occurrences.select("key").distinct())
-    return keyed(docs, key=document_key()).join(contaminated, "key", "left_anti").select("row.*")
+    """The rows in which no window occurs, with all their columns. Repeated rows stay repeated.
+
+    Only the texts that pass a sieve of the contaminated ones take part in the join that drops
+    these.
+    """
+    _, occurrences = _occurrences(docs, materialize(_windows(benchmark, overlap)), overlap)
+    hit, fingerprint = materialize(occurrences.select("key").distinct()), F.col("key.fingerprint")
+    likely, clean = Sieve(hit, fingerprint).split(keyed(docs, key=document_key()), fingerprint)
+    return clean.unionByName(likely.join(hit, "key", "left_anti")).select("row.*")
 
 
 def _occurrences(
-    docs: DataFrame, benchmark: DataFrame, overlap: Overlap
+    docs: DataFrame, windows: DataFrame, overlap: Overlap
 ) -> tuple[DataFrame, DataFrame]:
-    """``key`` and ``n_words`` of all documents, and ``key``, ``start``, ``end`` and ``item_id``."""
-    windows = materialize(_windows(benchmark, overlap))
+    """``key`` and ``n_words`` of all documents, and ``key``, ``phrase``, ``start`` and ``end``."""
     widths = sorted(row.width for row in windows.select("width").distinct().collect())
     prefixes = materialize(_prefixes(docs, windows, widths))
     sieve = Sieve(prefixes, F.col("shingle")).to_numpy()
@@ -112,8 +123,7 @@ def _occurrences(
         .where(_missing_shingles(F.split("phrase", " "), stretch) <= F.col("slack"))
         .select("key", "phrase", "start", F.expr("start + size").alias("end"))
     )
-    items = windows.select("phrase", "item_id").distinct()
-    return probed, join_lookup(materialize(verified), items, "phrase")
+    return probed, materialize(verified)
 
 
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
