@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on everything that the stage before it kept. All but the last return the columns of ``docs``.
+Every stage reads texts of any length whole, and gives an empty result for an empty table.
 
 As a job: ``spark-submit corpus_pipeline.py INPUT OUTPUT``.
 """
@@ -40,9 +41,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each long line that five or more documents share in one of them; recount ``n_chars``.
 
-    Every row stays, even if its text is null or ends up empty, and other columns pass through.
+    A row that thereby loses most of its lines and most of its characters is the remnant of a copy,
+    and goes. All others stay, even with a null or empty text, and other columns pass through.
     """
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    kept = drop_repeated_lines(docs, drop_remnants=True)
+    return kept.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
