@@ -39,6 +39,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {one for row in packed for one in row["doc_ids"]} == {row[0] for row in clean}
 
 
+def test_six_near_copies_of_many_lines_leave_one_whole_document(spark):
+    lines = [prose(12, f"line{n}") for n in range(20)]
+    texts = ["\n".join([*lines[:n], f"edited {lines[n]}", *lines[n + 1 :]]) for n in range(6)]
+    short = [(10 + n, f"own {n}\n{prose(30, 'notice')}") for n in range(5)]
+    docs = documents(spark, [*enumerate(texts), *short])
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, ""))
+    assert rows(docs, "doc_id") == [(5,), *((doc_id,) for doc_id, _ in short)]
+    assert rows(docs, "doc_id", "text")[0] == (5, texts[5])
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     for table in (DOCUMENTS, BENCHMARK):
         pq.write_table(arrow_table(table, []), table.path_in(tmp_path))

@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from collections import Counter
 from itertools import accumulate
 from statistics import mean
 
@@ -101,10 +102,53 @@ def test_held_out_accuracy(spark, sample_dir, query, predicted, table, truth, le
     assert len(right) > 50 and mean(right) >= least
 
 
+def test_toxic_documents_are_found_and_clean_ones_left_alone(spark, sample_dir):
+    known = column(sample_dir, LABELS, "toxic")
+    held_out = records(queries.toxicity_scores(spark, sample_dir).where("held_out"))
+    outcomes = Counter((known.get(row["doc_id"]), row["predicted"]) for row in held_out)
+    assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] >= 0.75 * (outcomes[1, 1] + outcomes[0, 1])
+
+
+@pytest.mark.parametrize(
+    "query", [queries.document_languages, queries.quality_scores, queries.toxicity_scores]
+)
+def test_held_out_labels_never_reach_a_model(spark, small_dir, tmp_path, query):
+    expected = rows(query(spark, small_dir))
+    held_out = {doc_id for doc_id, is_held_out, *_ in expected if is_held_out}
+    wrong = {
+        DOCUMENTS: lambda row: {"lang": "xx"},
+        LABELS: lambda row: {"quality": 1 - row["quality"], "toxic": 1 - row["toxic"]},
+    }
+    for table, flip in wrong.items():
+        given = records(small_dir, table)
+        flipped = [row | flip(row) if row["doc_id"] in held_out else row for row in given]
+        pq.write_table(arrow_table(table, flipped), table.path_in(tmp_path))
+    assert held_out and rows(query(spark, str(tmp_path))) == expected
+
+
+def test_exact_copies_share_a_class(spark, small_dir):
+    texts = column(small_dir, DOCUMENTS, "text")
+    classes = dict(rows(queries.near_duplicate_classes(spark, small_dir), "doc_id", "class_id"))
+    assert classes.keys() == texts.keys()
+    assert len({(texts[n], classes[n]) for n in texts}) == len({*texts.values()})
+
+
+def test_packed_sequences_hold_all_tokens(spark, small_dir):
+    encoded = token_ids(queries.default_encoder(), column(small_dir, DOCUMENTS, "text").values())
+    packed = rows(queries.packed_sequences(spark, small_dir), "n_tokens")
+    assert sum(count for (count,) in packed) == sum(map(len, encoded))
+
+
 @pytest.mark.parametrize(
     "query",
     [
+        queries.near_duplicate_classes,
         queries.secret_findings,
+        queries.document_languages,
+        queries.packed_sequences,
+        queries.benchmark_contamination,
+        queries.deduplicated_lines,
         queries.quality_verdicts,
         queries.quality_scores,
         queries.stored_token_ids,
@@ -114,7 +158,7 @@ def test_held_out_accuracy(spark, sample_dir, query, predicted, table, truth, le
         queries.whitened_embeddings,
     ],
 )
-def test_operators_outside_the_pipeline_take_empty_tables(spark, tmp_path, query):
+def test_every_query_takes_empty_tables(spark, tmp_path, query):
     for table in (DOCUMENTS, LABELS, BENCHMARK, EMBEDDINGS):
         pq.write_table(arrow_table(table, []), table.path_in(tmp_path))
     assert rows(query(spark, str(tmp_path))) == []

@@ -93,7 +93,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all token ids, and check each document's as read back through the index."""
+    """Write all token ids, and check each document's as read back through the index.
+
+    The index finds documents by id. So a repeated id gives one row and a null id none, although
+    their tokens are written and count towards ``start``.
+    """
     docs, path = DOCUMENTS.read(spark, folder), scratch_path(spark, "token-files")
     written = write_token_files(docs, path, default_encoder())
     stored = TokenFiles.open(written.path).look_up(docs)
