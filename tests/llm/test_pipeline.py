@@ -42,7 +42,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_six_near_copies_of_many_lines_leave_one_whole_document(spark):
     lines = [prose(12, f"line{n}") for n in range(20)]
     texts = ["\n".join([*lines[:n], f"edited {lines[n]}", *lines[n + 1 :]]) for n in range(6)]
-    short = [(10 + n, f"own {n}\n{prose(30, 'notice')}") for n in range(5)]
+    short = [(10 + n, f"{prose(30, 'header')}\nown {n}\n{prose(30, 'footer')}") for n in range(5)]
     docs = documents(spark, [*enumerate(texts), *short])
     for _, stage in corpus_pipeline.STAGES[1:3]:
         docs = materialize(stage(spark, docs, ""))

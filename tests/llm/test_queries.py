@@ -1,6 +1,7 @@
 """The ready-made runs on a sample corpus and on empty tables."""
 
 import hashlib
+import os
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -102,12 +103,14 @@ def test_held_out_accuracy(spark, sample_dir, query, predicted, table, truth, le
     assert len(right) > 50 and mean(right) >= least
 
 
-def test_toxic_documents_are_found_and_clean_ones_left_alone(spark, sample_dir):
-    known = column(sample_dir, LABELS, "toxic")
-    held_out = records(queries.toxicity_scores(spark, sample_dir).where("held_out"))
+def test_toxic_documents_are_found_and_clean_ones_left_alone(spark):
+    # Only the largest sample has the dozens of toxic examples that each language needs.
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    known = column(folder, LABELS, "toxic")
+    held_out = records(queries.toxicity_scores(spark, folder).where("held_out"))
     outcomes = Counter((known.get(row["doc_id"]), row["predicted"]) for row in held_out)
-    assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[1, 0])
-    assert outcomes[1, 1] >= 0.75 * (outcomes[1, 1] + outcomes[0, 1])
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[0, 1])
 
 
 @pytest.mark.parametrize(

@@ -92,13 +92,14 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """All rows and columns, with the lines that ``keep_bitmaps`` keeps. A text may end up empty.
 
-    With ``drop_remnants``, a row goes if it loses most of its lines and also most of its
-    characters. It was a copy of other texts, and no later search for copies could recognise what is
-    left of it.
+    With ``drop_remnants``, a row goes if it loses all its lines, or more than a header and a footer
+    and thereby most of its lines and characters. It was mostly a copy of other texts, and no later
+    search for copies could recognise what is left of it.
     """
     cut = apply_bitmaps(docs, keep_bitmaps(docs, min_chars, min_documents))
     if drop_remnants:
-        cut = cut.where("2 * n_dropped <= n_lines OR 2 * length(row.text) >= n_chars")
+        gutted = "n_dropped > 2 AND 2 * n_dropped > n_lines AND 2 * length(row.text) < n_chars"
+        cut = cut.where(f"n_dropped < n_lines AND NOT ({gutted})")
     return cut.select("row.*")
 
 
