@@ -41,8 +41,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each long line that five or more documents share in one of them; recount ``n_chars``.
 
-    A row that thereby loses most of its lines and most of its characters is the remnant of a copy,
-    and goes. All others stay, even with a null or empty text, and other columns pass through.
+    A row that thereby loses most of its text, and not just a header and a footer, is the remnant of
+    a copy and goes. All others stay, even with a null or empty text, and other columns pass
+    through.
     """
     kept = drop_repeated_lines(docs, drop_remnants=True)
     return kept.withColumn("n_chars", F.length("text").cast("bigint"))
