@@ -82,6 +82,19 @@ def test_round_trip(spark, tmp_path):
         write_token_files(documents(spark, values), str(path), encoder)
 
 
+@pytest.mark.parametrize("count, shards", [(10, 1), (30, 3), (120, 12)])
+def test_shards_follow_the_size_of_the_corpus(spark, tmp_path, count, shards):
+    encoder, values = default_encoder(), [(n, f"{n:03d} " * 24) for n in range(count)]
+    files = write_token_files(documents(spark, values), str(tmp_path), encoder, shard_bytes=1_000)
+    assert len(files.shards) == shards
+
+    encoded = token_ids(encoder, [text for _, text in values])
+    found = records(files.look_up(documents(spark, values)))
+    assert sorted((row["doc_id"], row["start"], unpacked(row["ids"])) for row in found) == list(
+        zip(range(count), accumulate(map(len, encoded), initial=0), encoded)
+    )
+
+
 def test_keys_may_be_strings(spark, tmp_path):
     docs = frame(spark, "doc_id string, text string", [("é/1", "one"), ("", "two")])
     files = write_token_files(docs, str(tmp_path), default_encoder())

@@ -48,6 +48,7 @@ _RECORD = np.dtype(
 )
 _PLACE = "offset bigint, shard int, n_tokens int"
 _READ_IDS = 2 << 20
+_MIN_SHARD_BYTES = 1 << 20
 # The seed of Spark's xxhash64, and what sets a key's second hash apart from its first.
 _SEED, _SECOND = 42, "#"
 
@@ -141,9 +142,16 @@ class TokenFiles:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, encoder: Encoder, keys_per_part: int = 1_000_000
+    docs: DataFrame,
+    path: str,
+    encoder: Encoder,
+    keys_per_part: int = 1_000_000,
+    shard_bytes: int = 256 << 20,
 ) -> TokenFiles:
-    """Encode all documents into a new shared folder, with a shard per shuffle partition.
+    """Encode all documents into a new shared folder, with a shard per ``shard_bytes`` of text.
+
+    A small corpus gets smaller shards, down to a megabyte, so that it is encoded in parallel too.
+    A text of any length is encoded whole, and lies in one shard.
 
     Every row is written, a null or empty text as the end id alone. Rows without an id come first
     and are not indexed. Rows that share an id are ordered by a hash of their text, and the index
@@ -155,9 +163,9 @@ def write_token_files(
     if folder.names():
         raise FileExistsError(path)
     path, order = folder.full_path(), ["doc_id", F.xxhash64("text")]
+    texts = docs.select("doc_id", whole_text().alias("text"))
     places = materialize(
-        docs.select("doc_id", whole_text().alias("text"))
-        .repartitionByRange(shuffle_partitions(spark), *order)
+        texts.repartitionByRange(_shard_count(texts, encoder, shard_bytes), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(
             partial(_write_shard, path=path, encoder=encoder),
@@ -185,6 +193,12 @@ def write_token_files(
     return files
 
 
+def _shard_count(texts: DataFrame, encoder: Encoder, shard_bytes: int) -> int:
+    size = texts.agg(F.sum(F.octet_length("text") + encoder.id_type.itemsize)).first()[0] or 1
+    in_parallel = min(shuffle_partitions(texts.sparkSession), size // _MIN_SHARD_BYTES)
+    return max(in_parallel, math.ceil(size / shard_bytes))
+
+
 def _write_shard(
     batches: Iterator[pa.RecordBatch], path: str, encoder: Encoder
 ) -> Iterator[pa.RecordBatch]:
