@@ -136,6 +136,15 @@ def test_harmless_text_does_not_dilute_a_toxic_passage(spark, scorer):
     assert (scores[1] >= scores[0]).all() and scores.min() >= 0.3
 
 
+def test_a_dictionary_grows_with_its_distinct_windows_up_to_the_bound():
+    def size(distinct: int) -> int:
+        spelled = (random.Random(n).choices(string.ascii_lowercase, k=9) for n in range(distinct))
+        counts = {"".join(letters).encode(): 5 for letters in spelled}
+        return len(toxicity._train_dictionary(counts, 20_000))
+
+    assert size(1) <= 1_024 < size(100) <= 4_000 < size(5_000) <= 20_000
+
+
 def test_a_calibration_that_has_not_settled_is_refused(monkeypatch):
     monkeypatch.setattr(toxicity, "_MAX_STEPS", 1)
     with pytest.raises(TidemarkError, match="not settled"):

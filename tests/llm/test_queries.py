@@ -116,7 +116,6 @@ def test_toxicity_recall(toxic_outcomes):
     assert toxic_outcomes[1, 1] >= 0.9 * (toxic_outcomes[1, 1] + toxic_outcomes[1, 0])
 
 
-@pytest.mark.xfail(reason="The aim is not met yet: 110 of the 123 flagged texts are toxic.")
 def test_toxicity_precision(toxic_outcomes):
     assert toxic_outcomes[1, 1] >= 0.9 * (toxic_outcomes[1, 1] + toxic_outcomes[0, 1])
 

@@ -44,6 +44,9 @@ _MIN_LIFT, _MIN_EVIDENCE = 10, 7
 _STEM_BYTES = (5, 6, 7)
 # Zstandard's trainer needs far more text than the dictionary holds, so few windows are repeated.
 _MIN_TRAINING_WINDOWS, _WINDOWS_PER_SAMPLE = 200_000, 16
+# The trainer fills any further room with repeats of the commonest windows. These would hide the
+# rare ones from the compressor, which tries only so many matches.
+_ROOM_PER_BYTE, _MIN_DICTIONARY_BYTES = 4, 1_024
 _LEVEL = 9
 # Zstandard stores a tiny input as it is. A run of zeros behind it makes compression worth while.
 _PADDING = "\0" * 32
@@ -119,6 +122,7 @@ def fit_toxicity_scorer(
     how nulls, ties and repeated rows are treated. Other columns are ignored. Equal inputs give an
     equal model, and without any example every text scores 0. Windows slide word by word and ignore
     case and punctuation. Longer ones see phrases, but their harmless words add noise to the gain.
+    A dictionary grows with its distinct windows, up to ``dictionary_bytes``.
     """
     sample = labelled_sample(docs, labels, label, 2, max_rows, max_bytes)
     return _fit(sample, window_words, dictionary_bytes)
@@ -194,10 +198,12 @@ def _stem_counts(windows: Counter, size: int) -> Counter:
     return stems
 
 
-def _train_dictionary(counts: dict[bytes, int], size: int) -> bytes:
+def _train_dictionary(counts: dict[bytes, int], max_size: int) -> bytes:
     """Train on every window, as often as it is counted. A lack of any gives an empty dictionary."""
     if not counts:
         return b""
+    content = sum(len(window) + 1 for window in counts)
+    size = max(min(max_size, _ROOM_PER_BYTE * content), _MIN_DICTIONARY_BYTES)
     windows = [window for window, count in sorted(counts.items()) for _ in range(count)]
     windows *= math.ceil(_MIN_TRAINING_WINDOWS / len(windows))
     random.Random(0).shuffle(windows)
