@@ -1,29 +1,43 @@
 """Text of any length, written by many tasks as files that are in order when put end to end."""
 
+import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import shuffle_partitions
 from tidemark.sources.files import Folder
 from tidemark.sources.scratch import materialize
 
+FILE_BYTES = 256 << 20
 _FILE_NAME = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.txt")
 
 
 def write_ordered_lines(
-    rows: DataFrame, folder: str, line: Column, order_by: Sequence[str], by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    line: Column,
+    order_by: Sequence[str],
+    by: Sequence[str] = (),
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Write a ``line`` per row to a new folder, with a subfolder for each group of ``by``.
 
     A range partition gives every task a stretch of the order, and a task's number is in the name of
-    its files. So a large group is spread over many files, which ``files_in_order`` lists.
+    its files. So a large group is spread over many files, which ``files_in_order`` lists. The
+    stretches hold about equally many bytes, however the lines differ in length. There is one per
+    shuffle partition, or per ``file_bytes`` if that gives more. A null line is an empty one.
     """
-    keys = [*by, *order_by]
+    keys, size = [*by, *order_by], Observation()
+    lines = rows.select(*keys, F.coalesce(line, F.lit("")).alias("value"))
+    measures = F.sum(_line_bytes()).alias("total"), F.avg(_line_bytes()).alias("mean")
     # Finding the ranges takes a pass of its own, in which the lines would be computed once more.
-    lines = materialize(rows.select(*keys, line.alias("value")))
-    ranged = lines.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys)
+    lines = materialize(lines.observe(size, *measures))
+    total, mean = (size.get[name] or 1 for name in ("total", "mean"))
+    count = max(shuffle_partitions(rows.sparkSession), math.ceil(total / file_bytes))
+    ranged = _in_ranges_of_equal_bytes(lines, keys, count, mean)
     ranged.sortWithinPartitions(*keys).drop(*order_by).write.partitionBy(*by).text(str(folder))
 
 
@@ -33,3 +47,22 @@ def files_in_order(spark: SparkSession, folder: str) -> list[str]:
     names = filter(None, map(_FILE_NAME.fullmatch, listed.names()))
     numbered = sorted((int(name[1]), int(name[2]), name[0]) for name in names)
     return [f"{listed.path}/{name}" for _, _, name in numbered]
+
+
+def _line_bytes() -> Column:
+    return F.octet_length("value").cast("bigint") + 1
+
+
+def _in_ranges_of_equal_bytes(
+    lines: DataFrame, keys: Sequence[str], count: int, mean_bytes: float
+) -> DataFrame:
+    """Spark balances ranges by rows, so a long line takes along blank rows for its excess length.
+
+    These never outnumber the lines, and are dropped again on arrival.
+    """
+    excess = F.greatest(F.round(_line_bytes() / mean_bytes).cast("int") - 1, F.lit(0))
+    blanks = F.array_repeat(F.lit(None).cast("string"), excess)
+    weighted = lines.select(*keys, F.explode(F.concat(F.array("value"), blanks)).alias("value"))
+    # The optimizer would move a plain filter in front of the shuffle.
+    unless_blank = F.explode(F.array_compact(F.array("value")))
+    return weighted.repartitionByRange(count, *keys).select(*keys, unless_blank.alias("value"))
