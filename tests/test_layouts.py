@@ -12,7 +12,7 @@ from tidemark.plans.bookkeeping import items_of_runs
 from tidemark.plans.cleanup import compact, prune_logs
 from tidemark.plans.loading import load_journal
 from tidemark.sources.store import Store
-from tidemark.sources.tables import ITEM_LOG, JOURNAL, RUN_RANGE_BITS, VERSION_LOG
+from tidemark.sources.tables import ENTITIES, ITEM_LOG, JOURNAL, RUN_RANGE_BITS, VERSION_LOG
 
 
 def test_a_feed_reads_only_the_folders_of_its_authority(spark, store, either_size):
@@ -26,6 +26,20 @@ def test_a_feed_reads_only_the_folders_of_its_authority(spark, store, either_siz
     assert rows(changes.groupBy("entity_id").count()) == [(1, 20), (5_000, 20)]
 
 
+def test_entities_that_are_new_to_a_poll_read_only_their_folders_of_the_old_journal(spark, store):
+    fill(store, ENTITIES, [(2_000, 1, "S", "POLLED", True, 0)])
+    delivery = [change(n, 1, entity=2_000) for n in range(1_000)]
+    delivery += [change("a", 1, entity=entity) for entity in (1, 5_000)]
+    load_journal(store, frame(spark, JOURNAL, delivery))
+    extraction.poll_active(store)
+
+    append(store, ENTITIES, [(n, 1, "S", f"T{n}", True, 0) for n in (1, 5_000)])
+    with measured(spark) as work:
+        runs = extraction.poll_active(store).runs
+    assert rows(runs, "entity_id", "change_count") == [(1, 1), (2_000, 0), (5_000, 1)]
+    assert work.read_rows < 100
+
+
 def test_reading_and_pruning_old_runs_touches_only_their_folders(store):
     run_ids = [1 + (number << RUN_RANGE_BITS) for number in range(4)]
     fill(store, VERSION_LOG, [(run, 1, run, 1_000, at(hour)) for hour, run in enumerate(run_ids)])
