@@ -141,6 +141,29 @@ def test_a_crowd_from_one_template_loses_no_link_when_its_buckets_are_split(spar
     assert rows(found, "doc_id", "class_id") == list(enumerate(classes))
 
 
+def test_links_that_barely_stand_out_from_a_crowd_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_PIVOTS", 0)
+    monkeypatch.setattr(near_duplicates, "_SMALL_BUCKET", 40)
+    # Any two pages share 79 of 99 shingles, and the two with the same section share 80 of 98.
+    passage = " ".join(f"word{n}" for n in range(83))
+    pages = [f"{passage} section{n // 2}" + f" a{n} b{n} c{n}" * 3 for n in range(120)]
+    # Near copies of the first page make one class that is larger than a block.
+    copies = [f"{pages[0]}x{n}" for n in range(50)]
+    found = find_near_duplicates(documents(spark, list(enumerate(pages + copies))))
+    expected = [n - n % 2 for n in range(120)] + [0] * 50
+    assert rows(found, "doc_id", "class_id") == list(enumerate(expected))
+
+
+def test_a_tile_of_near_copies_returns_one_link_per_copy():
+    texts = pa.array([f"{prose(100, 'page')} end{n}" for n in range(300)])
+    nodes, bags = np.arange(300), Similarity().tokens(texts)
+    tile = {"node": nodes, "root": nodes, "size": bags.field("tokens").value_lengths()}
+    tile |= {name: bags.field(name) for name in ("tokens", "parity")}
+    tile |= dict.fromkeys(("block", "low", "high"), [0] * 300)
+    links = near_duplicates._joining_links(pa.table(tile), 0.8)
+    assert links.to_pydict() == {"node": [0] * 299, "other": list(range(1, 300))}
+
+
 def test_the_bound_within_a_bucket_equals_that_of_each_pair():
     parities = np.random.default_rng(0).integers(0, 16, (150, 16))
     nodes = np.arange(150)

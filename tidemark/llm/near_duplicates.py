@@ -7,15 +7,14 @@
    go through an exact prefix filter, which sets apart texts that merely share a passage. For each
    token that is left, a few pivots are verified against its holders in other classes.
 4. What that leaves open is a crowd of texts that all resemble each other, such as pages from one
-   template. Their buckets are split again by further signature components, until each is small
-   enough for a task to rule out its pairs by a bound, or until pivots settle it.
+   template. A crowd is cut into blocks, and every two blocks with an open token in common meet in
+   a tile. Its task compares them exactly, and returns only the links that join two classes.
 
-No bucket is capped, no large one is gathered in one task, and no two members of a class are
-compared again.
+Steps 3 and 4 lose no link. No bucket is capped, no large one is gathered in one task, and no two
+members of a class are compared again. The tiles of a crowd of many classes grow with its square.
 """
 
-from dataclasses import dataclass, replace
-from itertools import count
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +23,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.bag_minhash import Bags, band_hashes
-from tidemark.llm.batches import lists, over_texts, records
+from tidemark.llm.batches import bounds_of, lists, over_texts, records, spread
 from tidemark.llm.components import connected_components
 from tidemark.llm.corpus import content_address, keyed, whole_text
 from tidemark.llm.sieve import Sieve
 from tidemark.operators.skew import Groups, join_lookup
+from tidemark.session import shuffle_partitions
 from tidemark.sources.scratch import materialize
 
 _PIVOTS = 32
-_SMALL_BUCKET, _BLOCK_ROWS = 2048, 64
-# A link at the threshold goes on in 1.6 of the finer buckets on average, one at 0.6 in 0.5.
-_SPLIT_BANDS, _SPLIT_ROWS = 4, 4
+# About how many texts, and how many of their tokens, a task compares at once.
+_SMALL_BUCKET, _TILE_TOKENS = 2048, 1 << 20
+_BLOCK_ROWS = 64
 _PARITY_WORDS = 16
 # Keeps bounds that are computed in floating point on the safe side.
 _ROUNDING = 1e-6
@@ -46,9 +46,7 @@ class Similarity:
 
     Words are separated by ASCII white space and compare ignoring the case of A to Z. A link of
     similarity ``s`` escapes all bands with a probability of ``(1 - s**rows) ** bands``: by default
-    three in a million at the threshold, and less than one in a trillion from 0.9 on. Within a crowd
-    whose buckets must be split, however often, these are at most one in ten thousand and one in a
-    hundred billion.
+    three in a million at the threshold, and less than one in a trillion from 0.9 on.
     """
 
     threshold: float = 0.8
@@ -115,7 +113,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     spokes = members.where(F.col("node") != F.col("hub"))
     roots = connected_components(_verified(spokes.select("node", "hub"), texts, similarity))
     undecided = texts.join(_undecided(spokes, roots), "node")
-    return _classes(signed, nodes, _link_across_classes(undecided, spokes, roots, similarity))
+    return _classes(signed, nodes, _link_across_classes(undecided, roots, similarity))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -200,25 +198,23 @@ def _prefixes(bags: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _link_across_classes(
-    texts: DataFrame, buckets: DataFrame, roots: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Merge the classes of ``texts`` by their prefixes, and then by their ``buckets``."""
+def _link_across_classes(texts: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """Merge the classes of any two ``texts`` that are linked: by pivots, and the rest in tiles."""
     bag = over_texts(similarity.tokens, "tokens array<bigint>, parity array<bigint>", "text")
     bags = materialize(texts.withColumn("bag", bag).select(*texts.columns, "bag.*"))
     roots, left_open = _try_pivots(_prefixes(bags, similarity.threshold), bags, roots, similarity)
-    crowd = materialize(left_open.groupBy("node", "size").agg(F.max("reach").alias("reach")))
-    members = buckets.select(F.col("bucket").alias("token"), "node").join(crowd, "node")
-    for depth in count(1):
-        if left_open.isEmpty():
-            return roots
-        members = materialize(members)
-        sized = materialize(join_lookup(members, members.groupBy("token").count(), "token"))
-        small = sized.where(F.col("count").between(2, _SMALL_BUCKET))
-        large = sized.where(F.col("count") > _SMALL_BUCKET).drop("count")
-        roots = _try_small_buckets(small, bags, roots, similarity)
-        roots, left_open = _try_pivots(large, bags, roots, similarity)
-        members = _split(left_open, bags, replace(similarity, seed=similarity.seed + depth))
+    if left_open.isEmpty():
+        return roots
+    tiles = (
+        _tiles(left_open.select("token", "node"), _in_blocks(left_open, roots))
+        .join(bags.select("node", "tokens", "parity"), "node")
+        .repartition(shuffle_partitions(texts.sparkSession), "low", "high")
+        .groupBy("low", "high")
+    )
+    links = tiles.applyInArrow(
+        lambda tile: _joining_links(tile, similarity.threshold), "node long, other long"
+    )
+    return _merged(roots, materialize(links))
 
 
 def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -244,25 +240,71 @@ def _try_pivots(
     return roots, materialize(join_lookup(remaining, unsettled, "token"))
 
 
-def _split(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """Put each member of a bucket into several finer ones, by bands that it has not had before."""
-    finer = replace(similarity, bands=_SPLIT_BANDS, rows=_SPLIT_ROWS)
-    signed = bags.join(members, "node", "left_semi").select(
-        "node", F.explode(over_texts(finer.buckets, "array<bigint>", "text")).alias("band")
+def _in_blocks(holders: DataFrame, roots: DataFrame) -> DataFrame:
+    """Give each node a ``pool``, and the ``number`` of one of that pool's ``blocks``.
+
+    A block fills half a tile. A class that fills a block is a ``pure`` pool of its own. The other
+    nodes are pooled by crowd, which is all that their tokens connect.
+    """
+    hubs = holders.groupBy("token").agg(F.min("node").alias("hub"))
+    spokes = join_lookup(holders, hubs, "token").select("node", "hub").distinct()
+    crowds = connected_components(materialize(spokes))
+    nodes = _with_root(holders.select("node", "size").distinct(), crowds)
+    nodes = materialize(_with_root(nodes.withColumnRenamed("root", "crowd"), roots))
+    filled = 2 * F.sum(F.greatest("size", F.lit(_TILE_TOKENS // _SMALL_BUCKET))) / _TILE_TOKENS
+    pooled = join_lookup(nodes, nodes.groupBy("root").agg((filled >= 1).alias("pure")), "root")
+    pooled = materialize(pooled.withColumn("pool", F.expr("IF(pure, -1 - root, crowd)")))
+    pools = pooled.groupBy("pool").agg(F.ceil(filled).alias("blocks"))
+    number = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    return materialize(join_lookup(pooled, pools, "pool").withColumn("number", number))
+
+
+def _tiles(holders: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A node with its ``block``, in each tile (``low``, ``high``) where it may meet a partner.
+
+    A pure pool is met as a whole, which keeps the lists per token short, and never meets itself.
+    """
+    span = "struct(pool, IF(pure, 0, number) AS first, IF(pure, blocks - 1, number) AS last)"
+    spans = F.expr(f"sort_array(collect_set({span})) AS spans")
+    met = (
+        join_lookup(holders, holders.join(nodes, "node").groupBy("token").agg(spans), "token")
+        .select("node", "spans")
+        .distinct()
+        .select("node", F.explode("spans").alias("span"))
+        .distinct()
+        .join(nodes, "node")
+        .where("NOT pure OR span.pool != pool")
+        .withColumn("other_number", F.explode(F.sequence("span.first", "span.last")))
     )
-    banded = members.join(signed, "node")
-    return banded.withColumn("token", F.xxhash64("token", "band")).drop("band")
+    own, other = F.xxhash64("pool", "number"), F.xxhash64("span.pool", "other_number")
+    tile = F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
+    return met.select("node", "root", "size", own.alias("block"), *tile)
 
 
-def _try_small_buckets(
-    members: DataFrame, bags: DataFrame, roots: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Merge the classes that meet in these buckets. Only pairs that pass the bound leave a task."""
-    rooted = _with_root(members, roots).join(bags.select("node", "parity"), "node")
-    pairs = rooted.groupBy("token").applyInArrow(
-        lambda bucket: _close_pairs(bucket, similarity.threshold), "node long, other long"
+def _joining_links(tile: pa.Table, threshold: float) -> pa.Table:
+    """Pairs of roots that connect whatever the tile's links connect; fewer than it has nodes."""
+    tile = tile.sort_by("node")
+    nodes, roots, sizes, blocks = (
+        tile[name].to_numpy().copy() for name in ("node", "root", "size", "block")
     )
-    return _merged(roots, _verified(pairs, bags, similarity))
+    close = _close_pairs(tile, threshold)
+    pairs = np.searchsorted(nodes, [end.to_numpy() for end in close.columns])
+    if tile["low"][0] != tile["high"][0]:
+        pairs = pairs[:, blocks[pairs[0]] != blocks[pairs[1]]]
+    distinct, tokens = np.unique(pc.list_flatten(tile["tokens"]).to_numpy(), return_inverse=True)
+    starts, held, links = bounds_of(sizes), np.zeros(len(distinct), bool), []
+    firsts, cuts = np.unique(pairs[0], return_index=True)
+    for one, others in zip(firsts, np.split(pairs[1], cuts[1:])):
+        others = others[roots[others] != roots[one]]
+        own, (owners, places) = tokens[starts[one] : starts[one + 1]], spread(sizes[others])
+        held[own] = True
+        overlap = np.bincount(owners, held[tokens[starts[others][owners] + places]], len(others))
+        held[own] = False
+        linked = others[overlap / (sizes[one] + sizes[others] - overlap) >= threshold]
+        joined = np.unique(roots[linked])
+        links += [(roots[one], root) for root in joined]
+        roots[np.isin(roots, joined)] = roots[one]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "other"])
 
 
 def _close_pairs(bucket: pa.Table, threshold: float) -> pa.Table:
