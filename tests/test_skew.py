@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, ordered, plan_of, rows
 from tidemark.operators.numbering import assign_ids, number_groups
 from tidemark.operators.skew import BLOCK, Groups, join_lookup
+from tidemark.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -44,6 +45,14 @@ def test_a_lookup_is_broadcast_only_once_it_is_known_to_be_small(spark):
     assert "BroadcastHashJoin" in plan_of(join_lookup(huge, overestimated, "k"))
 
 
+def test_small_files_that_unpack_to_a_large_table_are_not_broadcast(spark):
+    names = spark.range(500_000).selectExpr("id AS k", "repeat('name', 40) AS name")
+    packed, huge = materialize(names), spark.range(10**7).toDF("k")
+    assert "BroadcastHashJoin" in plan_of(huge.join(packed, "k"))
+    assert "Broadcast" not in plan_of(join_lookup(huge, packed, "k"))
+    assert "Broadcast" not in plan_of(join_lookup(packed, huge, "k"))
+
+
 def test_a_hot_group_is_cut_into_ordered_blocks(spark, as_if_large):
     values = spark.range(4000).selectExpr("0 AS k", "id")
     groups = Groups(values, ["k"])
