@@ -3,8 +3,8 @@
 import random
 from functools import cache
 
-from tests.support import frame, rows
-from tidemark.operators.dependencies import tracking_closure, truncation_order
+from tests.support import frame, plan_of, rows
+from tidemark.operators.dependencies import dependency_levels, tracking_closure, truncation_order
 from tidemark.operators.integrity import cascading_orphans
 from tidemark.sources.tables import CATALOG
 
@@ -45,6 +45,12 @@ def test_waves_are_the_longest_chains_of_referrers(spark, either_size):
     assert dict(rows(truncation_order(_catalog(spark, graph)), "table_no", "wave")) == expected
 
 
+def test_levels_are_joined_to_the_catalog_without_a_broadcast(spark):
+    levels = dependency_levels(_catalog(spark, {1: {2}, 2: set()}))
+    assert "Broadcast" not in plan_of(levels)
+    assert rows(levels, "table_no", "level") == [(1, 1), (2, 0)]
+
+
 def test_the_closure_finds_the_nearest_tracked_table(spark, either_size):
     graph, tracked = _references(), {0, 40, CHAIN + 1, CHAIN + 2, 900}
     nearest = {}

@@ -1,6 +1,8 @@
 """The graph of foreign keys within each source database.
 
-All databases are solved together by repeated joins, which shorten chains as they go.
+All databases are solved together by repeated joins, which shorten chains as they go. Tables with a
+row per catalog table are merge-joined: their repeated names make small files, which Spark would
+broadcast although they are large in memory.
 """
 
 from collections.abc import Callable
@@ -48,8 +50,8 @@ def dependency_levels(catalog: DataFrame) -> DataFrame:
     downward = materialize(known.selectExpr(*DATABASE, "table_no AS source", "source AS table_no"))
     children = downward.groupBy(*CATALOG_KEY).agg(F.count("*").alias("parents"))
     return (
-        catalog.join(children, CATALOG_KEY, "left")
-        .join(_longest_paths(downward), CATALOG_KEY, "left")
+        catalog.join(children.hint("merge"), CATALOG_KEY, "left")
+        .join(_longest_paths(downward).hint("merge"), CATALOG_KEY, "left")
         .selectExpr(*catalog.columns, "CAST(IF(parents IS NULL, 0, steps) AS INT) AS level")
     )
 
@@ -86,7 +88,7 @@ def _longest_paths(references: DataFrame) -> DataFrame:
     while True:
         paths, edges, progress = _advance(paths, edges, F.max)
         if not progress["retired"]:
-            blocked = edges.select(*CATALOG_KEY).distinct()
+            blocked = edges.select(*CATALOG_KEY).distinct().hint("merge")
             return paths.join(blocked, CATALOG_KEY, "left_anti").select(*CATALOG_KEY, "path.*")
 
 
