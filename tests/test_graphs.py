@@ -51,6 +51,12 @@ def test_levels_are_joined_to_the_catalog_without_a_broadcast(spark):
     assert rows(levels, "table_no", "level") == [(1, 1), (2, 0)]
 
 
+def test_waves_are_joined_to_the_catalog_without_a_broadcast(spark):
+    waves = truncation_order(_catalog(spark, {1: {2}, 2: set()}))
+    assert "Broadcast" not in plan_of(waves)
+    assert rows(waves, "table_no", "wave") == [(1, 0), (2, 1)]
+
+
 def test_the_closure_finds_the_nearest_tracked_table(spark, either_size):
     graph, tracked = _references(), {0, 40, CHAIN + 1, CHAIN + 2, 900}
     nearest = {}

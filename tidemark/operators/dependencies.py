@@ -30,8 +30,8 @@ def truncation_order(catalog: DataFrame) -> DataFrame:
     referrers = references.groupBy(*CATALOG_KEY).agg(F.count("*").alias("referrers"))
     waves = _longest_paths(references)
     return (
-        catalog.join(referrers, CATALOG_KEY, "left")
-        .join(waves, CATALOG_KEY, "left")
+        catalog.join(referrers.hint("merge"), CATALOG_KEY, "left")
+        .join(waves.hint("merge"), CATALOG_KEY, "left")
         .selectExpr(
             *CATALOG_KEY,
             "coalesce(referrers, 0) AS referrers",
