@@ -3,7 +3,9 @@
 import pytest
 
 from tests.event_log import measured
+from tests.support import at
 from tidemark.operators.changes import key_lifetimes
+from tidemark.reports.health import needed_retention
 from tidemark.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 
 ROWS, TASK_ROWS = 40_000, 1_000
@@ -31,6 +33,19 @@ def journal(spark):
     )
 
 
+@pytest.fixture
+def entities(spark):
+    return spark.range(2000).selectExpr(
+        "id AS entity_id", "id AS authority_id", "true AS active", "0L AS min_valid_version"
+    )
+
+
+@pytest.fixture
+def runs(entities):
+    started = "TIMESTAMP_NTZ '2024-05-01 02:00:00' AS started"
+    return entities.selectExpr("entity_id", f"{ROWS}L AS version", started)
+
+
 def in_small_tasks(result) -> list:
     with measured(result.sparkSession) as work:
         found = result.collect()
@@ -41,3 +56,9 @@ def in_small_tasks(result) -> list:
 def test_lifetimes(journal):
     lives = in_small_tasks(key_lifetimes(journal))
     assert sorted(life.updates for life in lives) == [20] * 1800 + [4000]
+
+
+def test_needed_retention(spark, journal, runs, entities):
+    authorities = spark.range(10).selectExpr("id AS authority_id", "1 AS retention_hours")
+    needs = in_small_tasks(needed_retention(journal, runs, entities, authorities, at(9)))
+    assert [(need.needed_hours, need.entities_at_risk) for need in needs] == [(2, 1)] * 10
