@@ -5,6 +5,7 @@ import pytest
 from tests.event_log import measured
 from tests.support import at
 from tidemark.operators.changes import key_lifetimes
+from tidemark.reports.activity import commit_summaries
 from tidemark.reports.health import needed_retention
 from tidemark.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 
@@ -62,3 +63,10 @@ def test_needed_retention(spark, journal, runs, entities):
     authorities = spark.range(10).selectExpr("id AS authority_id", "1 AS retention_hours")
     needs = in_small_tasks(needed_retention(journal, runs, entities, authorities, at(9)))
     assert [(need.needed_hours, need.entities_at_risk) for need in needs] == [(2, 1)] * 10
+
+
+def test_commit_summaries(journal, entities):
+    commits = in_small_tasks(commit_summaries(journal, entities))
+    previous = {one.version: one.previous_version for one in commits if one.authority_id == 0}
+    assert len(commits) == ROWS
+    assert previous == {1: None} | {version: version - 10 for version in range(11, ROWS, 10)}
