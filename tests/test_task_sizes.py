@@ -1,12 +1,13 @@
 """Ordered scans take more tasks for more rows, so that no task grows with the table."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.event_log import measured
 from tests.support import at
 from tidemark.operators.changes import key_lifetimes
 from tidemark.reports.activity import commit_summaries
-from tidemark.reports.health import needed_retention
+from tidemark.reports.health import extraction_lag, needed_retention
 from tidemark.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 
 ROWS, TASK_ROWS = 40_000, 1_000
@@ -70,3 +71,10 @@ def test_commit_summaries(journal, entities):
     previous = {one.version: one.previous_version for one in commits if one.authority_id == 0}
     assert len(commits) == ROWS
     assert previous == {1: None} | {version: version - 10 for version in range(11, ROWS, 10)}
+
+
+def test_extraction_lag(journal, runs):
+    spaced = journal.withColumn("commit_ts", F.expr("landed_ts - version * INTERVAL 1 SECOND"))
+    lags = {lag.entity_id: lag for lag in in_small_tasks(extraction_lag(spaced, runs))}
+    assert len(lags) == 1801
+    assert (lags[0].covered, lags[0].p50_lag_s, lags[0].max_lag_s) == (4000, 19_991, 39_991)
