@@ -14,6 +14,7 @@ class Work:
     read_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
+    written_bytes: int = 0
     largest_task_rows: int = 0
 
 
@@ -44,5 +45,6 @@ def measured(spark) -> Iterator[Work]:
             work.jobs += event["Event"] == "SparkListenerJobStart"
             work.shuffled_rows += written.get("Shuffle Records Written", 0)
             work.shuffled_bytes += written.get("Shuffle Bytes Written", 0)
+            work.written_bytes += metrics.get("Output Metrics", {}).get("Bytes Written", 0)
             fetched = metrics.get("Shuffle Read Metrics", {}).get("Total Records Read", 0)
             work.largest_task_rows = max(work.largest_task_rows, fetched)
