@@ -28,7 +28,15 @@ from tidemark.plans.bookkeeping import all_or_nothing, committed_items
 from tidemark.plans.cleanup import compact, truncate_guarded
 from tidemark.plans.loading import ENVELOPE_LOG, ingest_envelopes
 from tidemark.sources.store import Store
-from tidemark.sources.tables import ENVELOPES, ITEM_LOG, JOURNAL, REGISTRY, SNAPSHOTS, VERSION_LOG
+from tidemark.sources.tables import (
+    ENTITIES,
+    ENVELOPES,
+    ITEM_LOG,
+    JOURNAL,
+    REGISTRY,
+    SNAPSHOTS,
+    VERSION_LOG,
+)
 from tidemark.streaming import extraction, feeds, releases, runner, snapshots
 from tidemark.streaming.live_tables import LiveTable
 from tidemark.streaming.replay import Recording, replay
@@ -131,6 +139,14 @@ def test_an_extraction_batch_costs_the_same_however_long_the_logs_are(spark, sto
     assert rows(store.read(VERSION_LOG), "mark_before", "version") == [(n, n + 1) for n in range(8)]
 
 
+def test_the_items_of_a_batch_share_few_folders(spark, store):
+    ids = spark.range(1, 20_001).toDF("entity_id")
+    store.append(ENTITIES, ids.withColumn("active", F.lit(True)))
+    changes = ids.crossJoin(frame(spark, JOURNAL, [change("a", 1)]).drop("entity_id"))
+    replay(partial(extraction.stream_extract, store), Recording(JOURNAL, changes, F.lit(0)))
+    assert rows(store.read(ITEM_LOG).groupBy("run_range").count()) == [(0, 20_000)]
+
+
 def test_marks_follow_what_other_jobs_do_between_batches(spark, store):
     def truncate():
         for table in (ITEM_LOG, VERSION_LOG):

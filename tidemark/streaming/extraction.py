@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.errors import Problem
 from tidemark.operators.changes import net_changes, valid_rows
-from tidemark.operators.numbering import number_groups
 from tidemark.operators.quarantine import CHANGE_RULES, with_error_number
 from tidemark.operators.skew import join_lookup
-from tidemark.plans.bookkeeping import highest_run_id, log_errors, log_runs
+from tidemark.plans.bookkeeping import log_errors, log_runs, with_run_ids
 from tidemark.plans.loading import ENVELOPE_LOG, log_envelopes, unseen_envelopes
 from tidemark.session import in_parallel
 from tidemark.sources.store import Store
@@ -90,6 +89,7 @@ def _start_batch(store: Store) -> DataFrame:
         .groupBy("entity_id")
         .agg(F.expr("coalesce(max(version), 0) AS mark"), F.bool_or("active").alias("active"))
     )
-    numbered = number_groups(per_entity, "run_id", highest_run_id(store), ["entity_id"])
+    # The ids must lie close together, since every task writes a file per range of run ids.
+    numbered = with_run_ids(store, per_entity)
     store.set_position(_MARKED_BATCH, latest)
     return store.replace(BATCH_STARTS, numbered)
