@@ -8,6 +8,7 @@ from tests.support import at
 from tidemark.operators.changes import key_lifetimes
 from tidemark.reports.activity import commit_summaries
 from tidemark.reports.health import extraction_lag, needed_retention
+from tidemark.reports.trails import audit_trail_parts
 from tidemark.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 
 ROWS, TASK_ROWS = 40_000, 1_000
@@ -78,3 +79,11 @@ def test_extraction_lag(journal, runs):
     lags = {lag.entity_id: lag for lag in in_small_tasks(extraction_lag(spaced, runs))}
     assert len(lags) == 1801
     assert (lags[0].covered, lags[0].p50_lag_s, lags[0].max_lag_s) == (4000, 19_991, 39_991)
+
+
+def test_audit_trail_parts(journal):
+    items = journal.withColumnRenamed("landed_ts", "started")
+    parts = in_small_tasks(audit_trail_parts(items, 500))
+    hot = sorted((part.part_no, part.text) for part in parts if part.entity_id == 0)
+    assert sum(part.entries for part in parts) == ROWS
+    assert ", ".join(text for _, text in hot) == ", ".join(f"U@{n}" for n in range(1, ROWS, 10))
