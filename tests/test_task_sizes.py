@@ -8,7 +8,7 @@ from tests.support import at
 from tidemark.operators.changes import key_lifetimes
 from tidemark.reports.activity import commit_summaries
 from tidemark.reports.health import extraction_lag, needed_retention
-from tidemark.reports.trails import audit_trail_parts
+from tidemark.reports.trails import audit_trail_parts, audit_trails
 from tidemark.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 
 ROWS, TASK_ROWS = 40_000, 1_000
@@ -87,3 +87,8 @@ def test_audit_trail_parts(journal):
     hot = sorted((part.part_no, part.text) for part in parts if part.entity_id == 0)
     assert sum(part.entries for part in parts) == ROWS
     assert ", ".join(text for _, text in hot) == ", ".join(f"U@{n}" for n in range(1, ROWS, 10))
+
+
+def test_audit_trails(journal):
+    trails = in_small_tasks(audit_trails(journal.withColumnRenamed("landed_ts", "started")))
+    assert sorted(trail.entries for trail in trails) == [20] * 1800 + [4000]
