@@ -1,11 +1,12 @@
-"""Ordered scans take more tasks for more rows, so that no task grows with the table."""
+"""Joins and ordered scans take more tasks for more rows, so that no task grows with the table."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.event_log import measured
-from tests.support import at
+from tests.support import at, ordered, rows
 from tidemark.operators.changes import key_lifetimes
+from tidemark.operators.skew import join_lookup
 from tidemark.reports.activity import commit_summaries
 from tidemark.reports.health import extraction_lag, needed_retention
 from tidemark.reports.trails import audit_trail_parts, audit_trails
@@ -49,6 +50,21 @@ def runs(entities):
     return entities.selectExpr("entity_id", f"{ROWS}L AS version", started)
 
 
+@pytest.fixture
+def from_start_to_end(spark, unmerged_partitions):
+    """Run a job without broadcasts. The steps that it takes before its result count too."""
+
+    def run(job, *arguments, shares=3) -> list:
+        with measured(spark) as work:
+            found = job(*arguments).collect()
+        assert work.largest_task_rows < shares * TASK_ROWS
+        return found
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield run
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def in_small_tasks(result) -> list:
     with measured(result.sparkSession) as work:
         found = result.collect()
@@ -92,3 +108,20 @@ def test_audit_trail_parts(journal):
 def test_audit_trails(journal):
     trails = in_small_tasks(audit_trails(journal.withColumnRenamed("landed_ts", "started")))
     assert sorted(trail.entries for trail in trails) == [20] * 1800 + [4000]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_shuffled_lookup_join(spark, from_start_to_end, how):
+    table = spark.range(ROWS, numPartitions=8).selectExpr(
+        "CASE id % 10 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id % 2000 END AS k"
+    )
+    lookup = spark.range(1500).selectExpr("id % 1000 AS k", "id AS v")
+    joined = from_start_to_end(join_lookup, table, lookup, "k", how)
+    assert ordered(map(tuple, joined)) == rows(table.join(lookup, "k", how))
+
+
+def test_needed_retention_of_a_large_fleet(spark, from_start_to_end, journal, runs, entities):
+    even = journal.withColumn("entity_id", F.col("version") % 2000)
+    authorities = spark.range(10).selectExpr("id AS authority_id", "1 AS retention_hours")
+    needs = from_start_to_end(needed_retention, even, runs, entities, authorities, at(9))
+    assert [(need.needed_hours, need.entities_at_risk) for need in needs] == [(2, 1)] * 10
