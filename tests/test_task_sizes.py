@@ -125,3 +125,12 @@ def test_needed_retention_of_a_large_fleet(spark, from_start_to_end, journal, ru
     authorities = spark.range(10).selectExpr("id AS authority_id", "1 AS retention_hours")
     needs = from_start_to_end(needed_retention, even, runs, entities, authorities, at(9))
     assert [(need.needed_hours, need.entities_at_risk) for need in needs] == [(2, 1)] * 10
+
+
+def test_one_commit_that_holds_all_changes(from_start_to_end, journal, entities):
+    keys = {"entity_id": F.expr("version % 400"), "row_key": F.expr("string(version)")}
+    bulk = journal.withColumns(keys).withColumn("version", F.expr("least(version, 1)"))
+    repeated = bulk.union(bulk.where("entity_id < 5"))
+    one_source = entities.withColumn("authority_id", F.expr("entity_id DIV 2000"))
+    (commit,) = from_start_to_end(commit_summaries, repeated, one_source)
+    assert tuple(commit) == (0, 1, None, 400, 0, ROWS, 0, at(0), at(2))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import moment
 from tidemark.operators.changes import (
+    CHANGE,
     KEY,
     OPERATIONS,
     distinct_changes,
@@ -22,7 +23,7 @@ COUNTS = ["inserts", "updates", "deletes"]
 def commit_summaries(journal: DataFrame, entities: DataFrame) -> DataFrame:
     """One row per source transaction: all changes of one authority that share a version."""
     owned = with_authority(journal, entities)
-    commits = Groups(owned, ["authority_id"]).process(owned, _commits)
+    commits = Groups(owned, ["authority_id"]).process(owned, _commits, distinct_by=CHANGE)
     return commits.select(
         "authority_id",
         "version",
