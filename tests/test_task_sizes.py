@@ -37,6 +37,18 @@ def journal(spark):
     )
 
 
+@pytest.fixture
+def one_key(spark):
+    """Twice as many changes, all of one key. The first hundred come twice."""
+    return spark.range(2 * ROWS + 100, numPartitions=2).selectExpr(
+        f"id DIV {3 * ROWS} AS entity_id",
+        "string(entity_id) AS row_key",
+        f"id % {2 * ROWS} + 1 AS version",
+        "'U' AS operation",
+        "TIMESTAMP_NTZ '2024-05-01 00:00:00' AS commit_ts",
+    )
+
+
 @pytest.fixture
 def entities(spark):
     return spark.range(2000).selectExpr(
@@ -134,3 +146,9 @@ def test_one_commit_that_holds_all_changes(from_start_to_end, journal, entities)
     one_source = entities.withColumn("authority_id", F.expr("entity_id DIV 2000"))
     (commit,) = from_start_to_end(commit_summaries, repeated, one_source)
     assert tuple(commit) == (0, 1, None, 400, 0, ROWS, 0, at(0), at(2))
+
+
+def test_extraction_lag_of_one_large_entity(from_start_to_end, one_key, runs):
+    # Blocks are hashed to tasks, so a few of them meet. A shuffle partition would hold ten.
+    (lag,) = from_start_to_end(extraction_lag, one_key, runs, shares=7)
+    assert tuple(lag) == (0, ROWS, ROWS, 7200, 7200, 7200)

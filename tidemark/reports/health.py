@@ -223,7 +223,7 @@ def _lags(journal: DataFrame, version_log: DataFrame) -> tuple[Groups, DataFrame
     runs = runs.select("entity_id", "version", whole_seconds("started").alias("started"))
     sequence = changes.unionByName(runs, allowMissingColumns=True)
     entities = Groups(journal.select("entity_id").union(runs.select("entity_id")), ["entity_id"])
-    return entities, entities.process(sequence, _lag_histogram)
+    return entities, entities.process(sequence, _lag_histogram, distinct_by=["row_key", "version"])
 
 
 def _lag_histogram(sequence: DataFrame, preceding: Preceding) -> DataFrame:
