@@ -1,4 +1,4 @@
-"""Joins and ordered scans take more tasks for more rows, so that no task grows with the table."""
+"""Joins, ordered scans and loads take more tasks for more rows, so no task grows with the table."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,10 +7,12 @@ from tests.event_log import measured
 from tests.support import at, ordered, rows
 from tidemark.operators.changes import key_lifetimes
 from tidemark.operators.skew import join_lookup
+from tidemark.plans.loading import load_journal
 from tidemark.reports.activity import commit_summaries
 from tidemark.reports.health import extraction_lag, needed_retention
 from tidemark.reports.trails import audit_trail_parts, audit_trails
 from tidemark.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
+from tidemark.sources.tables import JOURNAL
 
 ROWS, TASK_ROWS = 40_000, 1_000
 
@@ -152,3 +154,16 @@ def test_extraction_lag_of_one_large_entity(from_start_to_end, one_key, runs):
     # Blocks are hashed to tasks, so a few of them meet. A shuffle partition would hold ten.
     (lag,) = from_start_to_end(extraction_lag, one_key, runs, shares=7)
     assert tuple(lag) == (0, ROWS, ROWS, 7200, 7200, 7200)
+
+
+@pytest.mark.parametrize("known", [0, 500])
+def test_a_load_shuffles_each_change_once(spark, store, journal, known):
+    changes = JOURNAL.conform(journal)
+    if known:
+        load_journal(store, changes.where(F.col("version") <= known))
+    with measured(spark) as work:
+        added = load_journal(store, changes.union(changes.where("version % 400 = 0")))
+    assert work.shuffled_rows < 1.1 * ROWS
+    assert work.largest_task_rows < 3 * TASK_ROWS
+    assert added.count() == ROWS - known
+    assert rows(store.read(JOURNAL), *changes.columns) == rows(changes)
