@@ -8,11 +8,12 @@ from tests.support import at, ordered, rows
 from tidemark.operators.changes import key_lifetimes
 from tidemark.operators.skew import join_lookup
 from tidemark.plans.loading import load_journal
+from tidemark.plans.publishing import export_audit_report
 from tidemark.reports.activity import commit_summaries
 from tidemark.reports.health import extraction_lag, needed_retention
 from tidemark.reports.trails import audit_trail_parts, audit_trails
 from tidemark.session import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
-from tidemark.sources.tables import JOURNAL
+from tidemark.sources.tables import ITEM_LOG, JOURNAL, VERSION_LOG
 
 ROWS, TASK_ROWS = 40_000, 1_000
 
@@ -167,3 +168,12 @@ def test_a_load_shuffles_each_change_once(spark, store, journal, known):
     assert work.largest_task_rows < 3 * TASK_ROWS
     assert added.count() == ROWS - known
     assert rows(store.read(JOURNAL), *changes.columns) == rows(changes)
+
+
+def test_the_audit_report_of_one_large_key(spark, store, tmp_path, from_start_to_end, one_key):
+    items = one_key.withColumns({"item_id": F.col("version"), "run_id": F.col("version") % 2000})
+    store.append(ITEM_LOG, items.drop("entity_id", "commit_ts"))
+    store.append(VERSION_LOG, spark.range(2000).selectExpr("id AS run_id", "0L AS entity_id"))
+    lines = from_start_to_end(export_audit_report, store, tmp_path / "report", 500, shares=7)
+    trail = ", ".join(line.text for line in sorted(lines, key=lambda line: line.part_no))
+    assert trail.split(", ") == [f"U@{n + 1}" for n in range(2 * ROWS)]

@@ -18,7 +18,8 @@ def audit_trail_parts(items: DataFrame, part_bytes: int = PART_BYTES) -> DataFra
     ``items`` are logged items with the entity and the ``started`` of their run. A change that
     several runs reported is one entry. Even a key that holds most items is spread over all tasks.
     """
-    return Groups(items, KEY).process(items, partial(_parts, part_bytes=part_bytes))
+    work = partial(_parts, part_bytes=part_bytes)
+    return Groups(items, KEY).process(items, work, distinct_by=["version"])
 
 
 def audit_trails(items: DataFrame) -> DataFrame:
