@@ -177,3 +177,9 @@ def test_the_audit_report_of_one_large_key(spark, store, tmp_path, from_start_to
     lines = from_start_to_end(export_audit_report, store, tmp_path / "report", 500, shares=7)
     trail = ", ".join(line.text for line in sorted(lines, key=lambda line: line.part_no))
     assert trail.split(", ") == [f"U@{n + 1}" for n in range(2 * ROWS)]
+
+
+def test_the_audit_trail_of_one_large_key(from_start_to_end, one_key):
+    items = one_key.withColumnRenamed("commit_ts", "started")
+    (found,) = from_start_to_end(audit_trails, items, shares=7)
+    assert found.trail.split(", ") == [f"U@{n + 1}" for n in range(2 * ROWS)]

@@ -29,7 +29,8 @@ def audit_trails(items: DataFrame) -> DataFrame:
     def whole(some: DataFrame, preceding: Preceding) -> DataFrame:
         return joined_parts(_parts(some, preceding, PART_BYTES), KEY, SEPARATOR, measures)
 
-    return Groups(items, KEY).process(items, whole).withColumnRenamed("text", "trail")
+    trails = Groups(items, KEY).process(items, whole, distinct_by=["version"])
+    return trails.withColumnRenamed("text", "trail")
 
 
 def _parts(items: DataFrame, preceding: Preceding, part_bytes: int) -> DataFrame:
